@@ -1,0 +1,11 @@
+"""The plain SQL that states a query's result, used to test it against DuckDB."""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_statement(query: Callable) -> str | None:
+    """The ``.sql`` file beside the query's code, or None if its result cannot be stated exactly."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
