@@ -23,7 +23,7 @@ WHOLE_KEY_ROWS = 200_000
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICE_ROWS_SETTING = "spark.tidemark.ordering.maxSliceRows"
-SLICES_PER_TASK = 3
+SLICES_PER_TASK = 6
 SAMPLES_PER_SLICE = 16
 
 # Whatever the size of the input, this bounds the sample that is collected and the table of
@@ -102,19 +102,25 @@ class Ordering:
         )
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row. It rises along each key.
+        """Add ``_slice``, which rises along each cut key and is 0 for all other keys.
 
-        This is a binary search with one projection per level, which stays in generated code.
+        It is the number of cuts at or before the row, found by descending a search tree. Unrolling
+        the descent instead would soon generate a method too large for the JVM to compile.
         """
-        rows = rows.withColumns({"_position": self._position(), "_slice": F.lit(0)})
-        pivots_type = ArrayType(rows.schema["_position"].dataType)
-        position, found = F.col("_position"), F.col("_slice")
-        left, right = F.expr("2 * _slice"), F.expr("2 * _slice + 1")
-        for level in reversed(range(len(self.cuts).bit_length())):
-            texts = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
-            pivot = F.get(F.from_json(F.lit(f"[{texts}]"), pivots_type, JSON_OPTIONS), found)
-            rows = rows.withColumn("_slice", F.when(position >= pivot, right).otherwise(left))
-        return rows.drop("_position")
+        if not self.cuts:
+            return rows.withColumn("_slice", F.lit(0))
+        position_type = rows.select(self._position()).schema[0].dataType.toNullable()
+        strides = [2**level for level in reversed(range(len(self.cuts).bit_length()))]
+        levels = ",".join(f"[{','.join(self.cuts[n - 1 :: 2 * n])}]" for n in strides)
+        tree = F.from_json(F.lit(f"[{levels}]"), ArrayType(ArrayType(position_type)), JSON_OPTIONS)
+
+        def descend(node: Column, pivots: Column) -> Column:
+            passed = F.when(F.col("_position") >= F.get(pivots, node), 1).otherwise(0)
+            return F.shiftleft(node, 1).bitwiseOR(passed)
+
+        position = F.when(self.is_cut(), self._position().cast(position_type))
+        found = F.when(F.isnull("_position"), 0).otherwise(F.aggregate(tree, F.lit(0), descend))
+        return rows.withColumn("_position", position).withColumn("_slice", found).drop("_position")
 
     def is_cut(self) -> Column:
         """Whether the row's key is spread over several slices."""

@@ -68,10 +68,12 @@ def _release_across_slices(
         leftovers.join(F.broadcast(tops), F.struct(*keys) == F.col("_key"))
         .withColumn("_slice", first_greater)
         .select(*peaks.columns)
+        .unionByName(peaks)
+        .withColumnRenamed("_slice", "_target")
     )
     # A peak has n of 0, so it sorts before the leftovers of its own bucket and does not take them.
     next_peak = Following(F.col("released_by"))
-    met = scan(routed.unionByName(peaks), [*keys, "_slice"], ["bucket_no", "n"], _by=next_peak)
+    met = scan(routed, [*keys, "_target"], ["bucket_no", "n"], _by=next_peak)
     return met.where("n > 0").withColumn("released_by", F.col("_by"))
 
 

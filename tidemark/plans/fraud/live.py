@@ -18,13 +18,7 @@ from tidemark.plans.fraud.alerts import ALERTS, EXPIRED
 from tidemark.plans.fraud.rule import DEFAULT_RULE, FraudRule, account_payments
 from tidemark.sources.feeds import read_feed, with_processing_time
 from tidemark.sources.tables import PAYMENTS
-from tidemark.streaming.keyed import (
-    KeyContext,
-    KeyedFunction,
-    combine_in_tasks,
-    process_by_key,
-    wall_clock_settings,
-)
+from tidemark.streaming.keyed import KeyContext, KeyedFunction, combine_in_tasks, process_by_key
 from tidemark.streaming.replay import replay_in_order
 from tidemark.streaming.runs import StreamRun
 from tidemark.streaming.steps import MicroBatch, run_steps
@@ -86,7 +80,7 @@ def run_live_fraud_alerts(
         batch.emit(EXPIRED, expired.withColumn("expired_at", expired_at))
 
     both = seen.unionByName(remembered, allowMissingColumns=True)
-    run_steps(both, step, run, settings=wall_clock_settings(run))
+    run_steps(both, step, run, wall_clock_timers=True)
 
 
 def live_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,11 @@ HISTORY_BANDS = (5, 20, 100, 1000)
 
 FEATURE_SLOTS = 4096
 REGULARIZATION = 0.001
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 20
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
-    """``record_id``, ``arrival`` and the bands of every payment. No band looks at a later row."""
+def with_history(payments: DataFrame) -> DataFrame:
+    """Every payment with what its account did before it. Nothing depends on a later payment."""
     amount = F.col("amount")
     known = payments.select(
         "record_id",
@@ -49,7 +49,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
         F.unix_seconds("arrival").alias("second"),
         F.when(is_finite(amount), amount).alias("amount"),
     )
-    history = scan(
+    return scan(
         known,
         ["account_id"],
         PAYMENTS.arrival_order,
@@ -59,39 +59,46 @@ def payment_features(payments: DataFrame) -> DataFrame:
         earlier=RunningSum(F.lit(1), inclusive=False),
         earlier_cents=RunningSum(F.abs(to_cents(amount)), inclusive=False),
     )
+
+
+def with_features(history: DataFrame) -> DataFrame:
+    """Add the vector ``features`` to rows of ``with_history``, with a one for each of its bands."""
     amount_band = _band("amount", AMOUNT_BANDS)
-    recent = _band("if(second - previous.second < 600, previous.amount, NULL)", AMOUNT_BANDS)
+    recent_band = _band("if(second - previous.second < 600, previous.amount, NULL)", AMOUNT_BANDS)
     of_account = {
-        "after_amount": F.concat_ws("/", amount_band, recent),
-        "wait": _band("second - previous.second", WAIT_BANDS),
-        "since_tiny": _band("second - last_tiny", WAIT_BANDS),
-        "since_big": _band("second - last_big", WAIT_BANDS),
-        "times_usual": _band("try_divide(100 * amount * earlier, earlier_cents)", RATIO_BANDS),
-        "history": _band("earlier", HISTORY_BANDS),
+        "pair_band": amount_band * 100 + recent_band,
+        "wait_band": _band("second - previous.second", WAIT_BANDS),
+        "since_tiny_band": _band("second - last_tiny", WAIT_BANDS),
+        "since_big_band": _band("second - last_big", WAIT_BANDS),
+        "ratio_band": _band("try_divide(100 * amount * earlier, earlier_cents)", RATIO_BANDS),
+        "history_band": _band("earlier", HISTORY_BANDS),
     }
     has_account = F.isnotnull("account_id")
-    return history.select(
-        "record_id",
-        "arrival",
-        amount_band.alias("amount_band"),
-        utc_hour(F.col("arrival")).cast("string").alias("hour"),
-        *(F.when(has_account, band).alias(name) for name, band in of_account.items()),
+    bands = {
+        "amount_band": amount_band,
+        "hour_band": utc_hour(F.col("arrival")),
+        **{name: F.when(has_account, band) for name, band in of_account.items()},
+    }
+    names = list(bands)
+    hasher = FeatureHasher(
+        numFeatures=FEATURE_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
     )
+    return hasher.transform(history.withColumns(bands)).drop(*names)
 
 
 def train_model(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to ``payment_features`` that have an ``is_fraud`` label, and save it."""
+    """Fit the model to rows of ``with_history`` that have an ``is_fraud`` label, and save it."""
     regression = LogisticRegression(
         family="binomial", regParam=REGULARIZATION, standardization=False, maxIter=MAX_ITERATIONS
     )
-    labelled = _with_vector(examples).withColumn("label", F.col("is_fraud").cast("double"))
+    labelled = with_features(examples).withColumn("label", F.col("is_fraud").cast("double"))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     regression.fit(labelled.withMetadata("label", two_classes)).save(model_path)
 
 
-def score_payments(features: DataFrame, model_path: str) -> DataFrame:
-    """The probability of fraud for every row of ``payment_features``, by the saved model."""
-    predicted = LogisticRegressionModel.load(model_path).transform(_with_vector(features))
+def score_payments(history: DataFrame, model_path: str) -> DataFrame:
+    """The probability of fraud for every row of ``with_history``, by the saved model."""
+    predicted = LogisticRegressionModel.load(model_path).transform(with_features(history))
     return predicted.select("record_id", vector_to_array("probability")[1].alias("score"))
 
 
@@ -120,16 +127,16 @@ def run_fraud_scoring(
     Writes the model, ``SCORES`` and their ``QUALITY`` below ``output``, which must be new. With no
     labelled payment to learn from, there is no model and every score is one half.
     """
-    features = materialize(payment_features(PAYMENTS.read(spark, payments)))
+    history = materialize(with_history(PAYMENTS.read(spark, payments)))
     labels = payment_labels(FRAUD_REVIEWS.read(spark, reviews))
     is_past = F.col("arrival") < F.lit(cutoff)
-    examples = materialize(features.where(is_past).join(labels, "record_id"))
+    examples = materialize(history.where(is_past).join(labels, "record_id"))
 
     if examples.isEmpty():
-        scores = features.where(~is_past).withColumn("score", F.lit(0.5))
+        scores = history.where(~is_past).withColumn("score", F.lit(0.5))
     else:
         train_model(examples, f"{output}/model")
-        scores = score_payments(features.where(~is_past), f"{output}/model")
+        scores = score_payments(history.where(~is_past), f"{output}/model")
     SCORES.conform(scores).write.parquet(SCORES.path(output))
     score_quality(SCORES.read(spark, output), labels).write.parquet(QUALITY.path(output))
 
@@ -147,12 +154,6 @@ def _score_tables(spark: SparkSession, data_dir: str) -> str:
 
 
 def _band(value: str, upper_ends: Sequence[float]) -> Column:
-    """The name of the band in which the SQL expression ``value`` falls."""
-    cases = " ".join(f"WHEN ({value}) < {end} THEN '<{end}'" for end in upper_ends)
-    return F.expr(f"CASE WHEN ({value}) IS NULL THEN 'none' {cases} ELSE 'more' END")
-
-
-def _with_vector(features: DataFrame) -> DataFrame:
-    bands = [name for name, kind in features.dtypes if kind == "string"]
-    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=bands, outputCol="features")
-    return hasher.transform(features)
+    """The number of the band in which the SQL expression ``value`` falls, or -1 for null."""
+    ends = ", ".join(f"{end}D" for end in upper_ends)
+    return F.expr(f"if(({value}) IS NULL, -1, size(filter(array({ends}), e -> e <= {value})))")

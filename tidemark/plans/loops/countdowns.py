@@ -35,6 +35,11 @@ def count_down_ranges(ranges: DataFrame) -> DataFrame:
     return count_down(numbers.drop("lo", "hi")).drop("finished")
 
 
+def run_countdown(spark: SparkSession, ranges: str, output: str) -> None:
+    """Count down the numbers of stored ranges, and write the results to a new folder."""
+    count_down_ranges(NUMBER_RANGES.read(spark, ranges)).write.parquet(output)
+
+
 def run_bounded_countdown(
     spark: SparkSession, run: StreamRun, max_steps: int = STREAM_MAX_STEPS
 ) -> None:

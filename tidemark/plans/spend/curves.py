@@ -26,25 +26,28 @@ def account_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 24 hours of each day on which an account paid, with their totals and the running total.
 
-    A day is shuffled as one row of 24 sums and unfolded afterwards, so the filled-in hours never
-    pass through a shuffle or a sort.
+    The window runs over a day's active hours, so over 24 rows at most. Each of them then fills in
+    the silent hours next to it, which are thus never shuffled or sorted.
     """
     made_at = F.col("ts")
-    hourly = ", ".join(f"sum(if(hour = {hour}, cents, 0))" for hour in range(24))
-    so_far = ", ".join(
-        " + ".join(f"hourly[{earlier}]" for earlier in range(hour + 1)) for hour in range(24)
-    )
+    same_day = Window.partitionBy("account_id", "day").orderBy("active_hour")
+    spans = {
+        "so_far": F.sum("cents").over(same_day),
+        "first": F.when(F.row_number().over(same_day) == 1, 0).otherwise(F.col("active_hour")),
+        "last": F.lead("active_hour", default=24).over(same_day) - 1,
+    }
     return (
         spending(PAYMENTS.load(spark, data_dir))
-        .withColumn("hour", utc_hour(made_at))
-        .groupBy("account_id", bucket_number(made_at, DAY).alias("day"))
-        .agg(F.expr(f"array({hourly}) AS hourly"))
-        .selectExpr("*", f"posexplode(array({so_far})) AS (hour, so_far)")
+        .withColumns({"day": bucket_number(made_at, DAY), "active_hour": utc_hour(made_at)})
+        .groupBy("account_id", "day", "active_hour")
+        .agg(F.sum("cents").alias("cents"))
+        .withColumns(spans)
+        .withColumn("hour", F.explode(F.sequence("first", "last")))
         .select(
             "account_id",
             bucket_start(F.expr("day * 24 + hour"), HOUR).alias("hour_start"),
-            from_cents(F.expr("hourly[hour]")).alias("total"),
-            from_cents(F.col("so_far")).alias("day_total_so_far"),
+            from_cents(F.expr("if(hour = active_hour, cents, 0)")).alias("total"),
+            from_cents(F.expr("if(hour >= active_hour, so_far, 0)")).alias("day_total_so_far"),
         )
     )
 

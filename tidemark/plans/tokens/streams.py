@@ -1,6 +1,8 @@
 """Stream jobs that count the tokens of a line feed per window."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +49,17 @@ def run_word_count(spark: SparkSession, run: StreamRun, window: timedelta = WIND
     deliver(_count_per_window(tokens, run, window), WORD_COUNTS, run)
 
 
-def run_live_word_count(spark: SparkSession, run: StreamRun, window: timedelta = WINDOW) -> None:
-    """Count tokens per ``window`` of the wall clock, from plain text files."""
-    tokens = tokenize(with_processing_time(read_lines(spark, run), "arrival"))
+def run_live_word_count(
+    spark: SparkSession,
+    run: StreamRun,
+    window: timedelta = WINDOW,
+    read: Callable[[SparkSession, StreamRun], DataFrame] = read_lines,
+) -> None:
+    """Count tokens per ``window`` of the wall clock, by default from plain text files.
+
+    ``read`` may open any stream that has a column ``line``.
+    """
+    tokens = tokenize(with_processing_time(read(spark, run), "arrival"))
     if run.poll_every is not None:
         tokens = with_clock_ticks(tokens, "arrival")
     deliver(_count_per_window(tokens, run, window), WORD_COUNTS, run)
@@ -101,11 +111,9 @@ def window_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts per five seconds of the wall clock, as the archive is fed in as plain text."""
-    line = F.col("line")
-    run = replay_in_order(
-        spark, data_dir, TEXT_LINES, run_live_word_count, only=line.isNotNull(), as_text=line
-    )
+    """Token counts per five seconds of the wall clock, as the archive's lines are fed in."""
+    job = partial(run_live_word_count, read=read_line_records)
+    run = replay_in_order(spark, data_dir, TEXT_LINES, job, as_text=line_record())
     return WORD_COUNTS.read(spark, run.output)
 
 

@@ -5,11 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column takes milliseconds, in every micro-batch anew.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return builder.getOrCreate()
 
 
@@ -36,13 +42,16 @@ def int_setting(spark: SparkSession, name: str, default: int) -> int:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` that the session has not set itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -79,8 +79,8 @@ def process_by_key(
 
     A timer fires before any record of its key at or after its time, and also while the key is
     silent. With a timestamp column as ``clock``, the stream must be in order of it, and all timers
-    fire at the end of the input. With none, the wall clock is used; see ``wall_clock_settings``.
-    Neither the clock nor the order may be null.
+    fire at the end of the input. With none, the wall clock is used, and the job must be run with
+    ``wall_clock_timers``. Neither the clock nor the order may be null.
 
     Spark spends milliseconds on every group that it hands to Python. Where keys hold state only
     briefly, ``sharded`` shares that cost by hashing them into a few groups per task.
@@ -117,15 +117,6 @@ def process_by_key(
     )
 
 
-def wall_clock_settings(run: StreamRun) -> dict[str, str]:
-    """Settings for a job with wall-clock timers, which would keep a one-off run alive forever.
-
-    Such a run fires the timers that are due whenever it has input. A polling job needs no input.
-    """
-    polls = run.poll_every is not None
-    return {"spark.sql.streaming.noDataMicroBatches.enabled": str(polls).lower()}
-
-
 def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Shrink a stream before its shuffle, as Spark does for its own aggregates.
 

@@ -1,7 +1,7 @@
 """Where a stream job reads and writes, how long it runs, and how it learns that input is over."""
 
+import threading
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.times import interval
-from tidemark.session import is_local, parallelism, session_defaults
+from tidemark.session import is_local, parallelism, temporary_settings
 from tidemark.sinks.folders import Output
 from tidemark.storage import FileSystem
 
@@ -29,6 +29,8 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -58,39 +60,38 @@ class StreamRun:
             raise ValueError("a job cannot keep polling an input that has ended")
 
 
-def deliver(results: DataFrame, output: Output, run: StreamRun) -> None:
+def deliver(
+    results: DataFrame, output: Output, run: StreamRun, wall_clock_timers: bool = False
+) -> None:
     """Run a stream and append its rows, each exactly once, to one of the job's outputs."""
     writer = output.conform(results).writeStream.format("parquet")
-    execute(results.sparkSession, writer.option("path", output.path(run.output)), run)
+    writer = writer.option("path", output.path(run.output))
+    execute(results.sparkSession, writer, run, wall_clock_timers)
 
 
 def execute(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    run: StreamRun,
-    settings: Mapping[str, str] | None = None,
+    spark: SparkSession, writer: DataStreamWriter, run: StreamRun, wall_clock_timers: bool = False
 ) -> None:
-    """Start ``writer`` and wait until its input is used up or, if it polls, until it is stopped."""
-    files = FileSystem(spark, run.restart)
-    _check_output_belongs_to_restart(spark, run)
-    settings = {**STATE_DEFAULTS, **(settings or {})}
-    if files.is_local():
-        settings.update(LOCAL_DISK_DEFAULTS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+    """Start ``writer`` and wait until its input is used up or, if it polls, until it is stopped.
 
+    Timers on the wall clock would keep a one-off run alive forever. With ``wall_clock_timers``,
+    such a run fires them only while it has input. A polling job fires them with or without.
+    """
+    _check_output_belongs_to_restart(spark, run)
     writer = writer.option("checkpointLocation", f"{run.restart}/progress")
     if run.poll_every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(run.poll_every))
+    idle_batches = run.poll_every is not None or not wall_clock_timers
 
+    files = FileSystem(spark, run.restart)
     signals_end = run.end_of_input and files.exists(_signal_folder(run))
     if signals_end:
         if run.max_bytes_per_batch is not None:
-            _run_query(spark, writer, settings)
+            _run_query(spark, writer, run, idle_batches)
         files.write_text(f"{_signal_folder(run)}/{uuid.uuid4().hex}", "end of input\n")
-    _run_query(spark, writer, settings)
+    _run_query(spark, writer, run, idle_batches)
     if signals_end and not has_ended(spark, run):
         files.write_text(f"{run.restart}/ended", "")
 
@@ -118,9 +119,21 @@ def _signal_folder(run: StreamRun) -> str:
     return f"{run.restart}/signals"
 
 
-def _run_query(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
-    with session_defaults(spark, settings):
-        query = writer.start()
+def _run_query(
+    spark: SparkSession, writer: DataStreamWriter, run: StreamRun, idle_batches: bool
+) -> None:
+    defaults = dict(STATE_DEFAULTS)
+    if FileSystem(spark, run.restart).is_local():
+        defaults.update(LOCAL_DISK_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+
+    # A query copies the session's settings as it starts, so they need only hold for that moment.
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle_batches).lower()
+        with temporary_settings(spark, settings):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:

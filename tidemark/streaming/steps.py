@@ -10,7 +10,7 @@ A micro-batch reads only what its predecessor carried, and publishes each folder
 repeating it after a failure neither loses nor doubles a row.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 
@@ -97,6 +97,9 @@ class MicroBatch:
         return self._open_folder(f"{self._run.restart}/carried/{name}")
 
     def _publish(self) -> None:
+        """Write side by side, once the caches are full so that no two writes both fill them."""
+        for rows in self._cached:
+            rows.select().write.format("noop").mode("append").save()
         in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(in_job_group(write)) for write in self._writes]
@@ -113,11 +116,12 @@ def run_steps(
     run: StreamRun,
     *,
     sees_end: bool = False,
-    settings: Mapping[str, str] | None = None,
+    wall_clock_timers: bool = False,
 ) -> None:
     """Call ``step(rows, batch)`` for every micro-batch of ``stream``.
 
-    With ``sees_end``, ``batch.ends_input`` is true once the input is over.
+    With ``sees_end``, ``batch.ends_input`` is true once the input is over. Set
+    ``wall_clock_timers`` if the stream has timers on the wall clock.
     """
     spark = stream.sparkSession
     open_folder = cache(partial(BatchFolder, spark))
@@ -132,16 +136,19 @@ def run_steps(
         with MicroBatch(rows.sparkSession, run, number, ends_input, open_folder) as batch:
             step(rows, batch)
 
-    execute(spark, stream.writeStream.foreachBatch(process), run, settings)
+    execute(spark, stream.writeStream.foreachBatch(process), run, wall_clock_timers)
 
 
 def deliver_split(
     stream: DataFrame, condition: Column, matching: Output, other: Output, run: StreamRun
 ) -> None:
-    """Run a stream and append each row to exactly one of two outputs."""
+    """Run a stream and append each row to exactly one of two outputs.
+
+    Each output reads the micro-batch anew, so the stream and the condition must be deterministic.
+    """
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
-        for output, branch in zip((matching, other), split_by(batch.cache(rows), condition)):
+        for output, branch in zip((matching, other), split_by(rows, condition)):
             batch.emit(output, branch)
 
     run_steps(stream, step, run)
