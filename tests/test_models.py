@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Dataset, at, rows_of, write_table
+from tidemark.plans.catalog import sql_statement
 from tidemark.plans.fraud import score_model
+from tidemark.plans.fraud.alerts import fraud_detection_job
 from tidemark.plans.spend.forecast import FORECAST_CUTOFF, forecast_spend, hourly_spend_forecast
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENTS
 
@@ -50,6 +52,20 @@ def test_frauds_outscore_genuine_payments_as_the_job_reports(spark, sample, tmp_
     assert score_model.QUALITY.read(spark, tmp_path).first().auc == pytest.approx(auc)
 
 
+def test_score_bands_share_out_all_scored_payments_and_their_verdicts(sample):
+    sample.run(score_model.fraud_score_bands)
+    totals = sample.rows("SELECT sum(n), sum(frauds), sum(genuine), sum(missed_by_rule) FROM result")
+    assert totals == sample.rows(f"""
+        WITH labels AS (SELECT record_id, max(is_fraud) AS fraud FROM fraud_reviews GROUP BY ALL),
+        alerts AS ({sql_statement(fraud_detection_job)})
+        SELECT count(*), count_if(fraud), count_if(NOT fraud), count_if(fraud AND alerted_at ISNULL)
+        FROM payments LEFT JOIN labels USING (record_id) LEFT JOIN alerts USING (record_id)
+        WHERE arrival >= '2024-01-11'
+    """)
+    fraud_share = dict(sample.rows("SELECT score_from, frauds / (frauds + genuine) FROM result"))
+    assert fraud_share[0.0] < 0.1 and fraud_share[0.9] > 0.8
+
+
 def test_a_score_ignores_later_payments_and_the_verdicts_on_scored_ones(spark, tmp_path):
     payments = [(n, n % 3, None, at(10 * n), [0.5, 900.0, 20.0, 30.0][n % 4]) for n in range(20)]
     reviews = [(n, at(0), n % 4 < 2) for n in range(20)]

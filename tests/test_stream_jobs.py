@@ -193,7 +193,7 @@ def test_a_closed_window_is_delivered_and_sets_later_readings_aside(spark, feed)
     feed.land(TIMED_READINGS, reading(1, 1, 1, 4799), reading(2, 1, 2, 0), reading(3, 2, 4, 4800))
     windows.run_closed_windows(spark, feed.run)
     assert feed.delivered(windows.WINDOW_SUMS) == [(0, 1, 2)]
-    assert feed.carried("open") == [(1, 2, 5)]
+    assert feed.carried("open") == [(4000, 2, 5)]
 
     feed.land(TIMED_READINGS, reading(4, 1, 8, 3999))
     windows.run_closed_windows(spark, feed.last_run)
@@ -230,6 +230,17 @@ def test_word_counts_are_delivered_per_window_and_then_forgotten(spark, feed):
         streams.run_word_count(spark, feed.run)
 
 
+@pytest.mark.parametrize("slack_seconds, counted", [(0, 1), (10, 2)])
+def test_a_file_out_of_order_needs_slack_or_is_reported(spark, feed, caplog, slack_seconds, counted):
+    slack = timedelta(seconds=slack_seconds)
+    feed.land_text(record(0, "a"), record(10, "b"))
+    streams.run_word_count(spark, replace(feed.run, slack=slack))
+    feed.land_text(record(1, "a"))
+    streams.run_word_count(spark, replace(feed.last_run, slack=slack))
+    assert feed.delivered(streams.WORD_COUNTS, "token", "n") == [("a", counted), ("b", 1)]
+    assert ("were dropped" in caplog.text) == (counted == 1)
+
+
 def test_heavy_tokens_stay_in_bounded_state_among_many_rare_ones(spark, feed):
     for batch in range(3):
         rare = [f"{batch}-{number}" for number in range(4_975)]

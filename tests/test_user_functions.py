@@ -11,6 +11,7 @@ from tidemark.operators.user_functions import (
     flat_map,
     register_function,
     register_sql_function,
+    register_table_function,
 )
 from tidemark.session import temporary_settings
 
@@ -33,6 +34,12 @@ def test_named_functions_are_callable_in_expressions(spark):
     assert rows_of(spark.range(3, 4).selectExpr("doubled(id)", "negated(id)")) == [(6, -3)]
 
 
+def test_a_named_table_function_joins_its_rows_to_their_source(spark):
+    register_table_function(spark, "below", lambda n: ((low,) for low in range(n)), "low bigint")
+    joined = spark.sql("SELECT id, low FROM range(3), LATERAL below(id)")
+    assert rows_of(joined) == [(1, 0), (2, 0), (2, 1)]
+
+
 def test_one_row_may_become_none_or_more_than_a_batch(spark):
     many = 2 * OUTPUT_BATCH_ROWS + 1
     rows = spark.createDataFrame([(2**62 + 1, many), (None, 1), (5, 0)], "id bigint, copies int")

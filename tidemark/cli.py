@@ -80,6 +80,9 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder for the results")
     parser.add_argument("--restart", required=True, help="the folder for progress and state")
     parser.add_argument("--max-bytes-per-batch", type=int, help="the size limit of a micro-batch")
+    parser.add_argument(
+        "--slack", type=_seconds, default="0", metavar="SECONDS", help="keep windows open longer"
+    )
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--end-of-input", action="store_true", help="no more files will come")
     mode.add_argument("--poll-every", type=_seconds, metavar="SECONDS", help="keep running")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PARITIES = (-1, 0, 1)
+
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that does not exceed ``value``."""
@@ -15,7 +17,7 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 
 def parity(value: Column) -> Column:
-    """The remainder of a division by two. It keeps the sign, so it is -1, 0 or 1."""
+    """The remainder of a division by two. It keeps the sign, hence three ``PARITIES``."""
     return value % 2
 
 

@@ -138,9 +138,11 @@ class Ordering:
             .groupBy(*groups)
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
         )
+        # With no keys, the few summaries are one group. Saying so spares a misleading warning.
+        keys = self.keys or [F.expr("_slice >= 0")]
         carries = [F.expr(f"`{name}` AS `_carry_{name}`") for name in groups]
         for name, scan in scans.items():
-            passed = _window(self.keys, ["_slice"], scan).rowsBetween(Window.unboundedPreceding, -1)
+            passed = _window(keys, ["_slice"], scan).rowsBetween(Window.unboundedPreceding, -1)
             carries.append(scan.fold(F.col(name)).over(passed).alias(f"_carry_{name}"))
         return summaries.select(*carries)
 
@@ -171,6 +173,6 @@ def _size_limits(rows: DataFrame, total: int, keyed: bool) -> tuple[int, int]:
     return slice_rows, max(slice_rows, min(WHOLE_KEY_ROWS, ceiling) if keyed else 0)
 
 
-def _window(groups: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
+def _window(groups: Sequence[str | Column], order: Sequence[str], scan: Scan) -> WindowSpec:
     columns = [F.desc(name) for name in order] if scan.backward else order
     return Window.partitionBy(*groups).orderBy(*columns)

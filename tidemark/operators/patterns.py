@@ -75,3 +75,16 @@ def pair_outcomes(rows: DataFrame, pattern: PairPattern, keep: Sequence[str] = (
     return opened.withColumns(
         {"outcome": outcome, "next": F.when(answered, successor.dropFields("effect"))}
     )
+
+
+def flag_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: timedelta
+) -> DataFrame:
+    """Add ``is_repeat``: whether the key's previous row is less than ``within`` older.
+
+    The first order column is the time.
+    """
+    time = F.col(order[0])
+    is_repeat = F.coalesce(is_within(F.col("_before"), time, within), F.lit(False))
+    copies = scan(rows, keys, order, _before=Preceding(time))
+    return copies.withColumn("is_repeat", is_repeat).drop("_before")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.integers import floor_to
 from tidemark.session import int_setting, parallelism
-from tidemark.storage import materialize
+from tidemark.storage import Keeper, materialize
 
 OUTPUT_BATCH_ROWS = 10_000
 MAX_WINDOW_ROWS = 1_000_000
@@ -37,6 +37,18 @@ def register_function(
     spark.udf.register(name, F.arrow_udf(function, returns))
 
 
+def register_table_function(
+    spark: SparkSession, name: str, function: Callable[..., Iterable[tuple]], schema: str
+) -> None:
+    """Name a Python function from one row to many, for ``LATERAL`` joins in SQL."""
+
+    class Rows:
+        def eval(self, *values):
+            yield from function(*values)
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema))
+
+
 def map_tuples(
     rows: DataFrame,
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -72,13 +84,14 @@ def apply_to_windows(
     function: Callable[[int, int, pd.DataFrame], pd.DataFrame],
     schema: str,
     for_large_windows: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Keeper = materialize,
 ) -> DataFrame:
     """Call ``function(start, end, rows)`` once per tumbling window of the whole number ``time``.
 
     A call holds its window in memory, so windows are counted first. Those with more rows than the
     setting allows go to ``for_large_windows``, which must compute the same result with DataFrame
     operations. It gets their rows with ``window_start`` and ``window_rows`` added. Without it,
-    such a window is an error.
+    such a window is an error. ``keep`` stores the list of large windows.
     """
     spark = rows.sparkSession
     max_rows = int_setting(spark, MAX_WINDOW_ROWS_SETTING, MAX_WINDOW_ROWS)
@@ -94,7 +107,7 @@ def apply_to_windows(
         return dealt.groupBy("window_start").applyInPandas(call, schema)
 
     sizes = windowed.groupBy("window_start").agg(F.count("*").alias("window_rows"))
-    large = materialize(sizes.where(F.col("window_rows") > max_rows))
+    large = keep(sizes.where(F.col("window_rows") > max_rows))
     large_count = large.count()
     if large_count == 0:
         return apply(windowed)

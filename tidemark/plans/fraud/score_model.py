@@ -18,6 +18,7 @@ from tidemark.functions.money import is_finite, to_cents
 from tidemark.functions.times import utc_hour
 from tidemark.operators.ordering import scan
 from tidemark.operators.scans import Preceding, RunningMax, RunningSum
+from tidemark.plans.fraud.audits import find_alerts
 from tidemark.plans.fraud.labels import payment_labels
 from tidemark.sinks.folders import Output
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENTS
@@ -143,14 +144,30 @@ def run_fraud_scoring(
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score from 0 to 1 for every payment from ``TRAINING_CUTOFF`` on."""
-    return SCORES.read(spark, _score_tables(spark, data_dir))
-
-
-def _score_tables(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "fraud-scores")
     payments, reviews = PAYMENTS.path(data_dir), FRAUD_REVIEWS.path(data_dir)
     run_fraud_scoring(spark, payments, reviews, output, TRAINING_CUTOFF)
-    return output
+    return SCORES.read(spark, output)
+
+
+def fraud_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing a score to alert on: the payments and verdicts in each tenth of its range.
+
+    ``missed_by_rule`` counts the frauds on which the small-then-large rule raised no alert.
+    """
+    scores = fraud_score_model(spark, data_dir)
+    alerts = find_alerts(PAYMENTS.load(spark, data_dir)).selectExpr("record_id", "true AS alerted")
+    return (
+        scores.join(payment_labels(FRAUD_REVIEWS.load(spark, data_dir)), "record_id", "left")
+        .join(alerts, "record_id", "left")
+        .groupBy(F.expr("least(int(score * 10), 9) / 10 AS score_from"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("count_if(is_fraud) AS frauds"),
+            F.expr("count_if(NOT is_fraud) AS genuine"),
+            F.expr("count_if(is_fraud AND alerted IS NULL) AS missed_by_rule"),
+        )
+    )
 
 
 def _band(value: str, upper_ends: Sequence[float]) -> Column:

@@ -21,6 +21,10 @@ LARGE = Output("large", PAYMENTS.schema)
 OTHER = Output("other", PAYMENTS.schema)
 FIRST_COPIES = Output("payments", PAYMENTS.schema)
 
+# A resend has a new record id and arrival, but the same values in these columns.
+PAYMENT_IDENTITY = ("account_id", "ts", "amount")
+RESEND_MEMORY = HOUR
+
 
 def run_payment_backfill(spark: SparkSession, run: StreamRun) -> None:
     """Copy every payment not yet ``LANDED``, stamped with the time at which the job handled it."""
@@ -33,17 +37,18 @@ def run_payment_split(spark: SparkSession, run: StreamRun, is_large: Column | No
     deliver_split(read_feed(spark, PAYMENTS, run), condition, LARGE, OTHER, run)
 
 
-def run_resend_filter(spark: SparkSession, run: StreamRun, memory: timedelta = HOUR) -> None:
+def run_resend_filter(
+    spark: SparkSession, run: StreamRun, memory: timedelta = RESEND_MEMORY
+) -> None:
     """Drop payments whose account, time and amount were last seen less than ``memory`` ago.
 
     A payment that lacks one of the three cannot be recognized again, and is always kept.
     """
-    identity = ["account_id", "ts", "amount"]
     is_complete = F.expr("account_id IS NOT NULL AND ts IS NOT NULL AND amount != double('NaN')")
 
     def step(payments: DataFrame, batch: MicroBatch) -> None:
         complete, incomplete = split_by(payments, is_complete)
-        kept = drop_repeats(complete, batch, identity, PAYMENTS.arrival_order, memory)
+        kept = drop_repeats(complete, batch, PAYMENT_IDENTITY, PAYMENTS.arrival_order, memory)
         batch.emit(FIRST_COPIES, kept.unionByName(incomplete))
 
     run_steps(read_feed(spark, PAYMENTS, run), step, run)

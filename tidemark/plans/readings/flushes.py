@@ -8,23 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.integers import floor_div
+from tidemark.functions.integers import PARITIES, floor_div
 from tidemark.operators.buckets import add_up, as_partial_sums
-from tidemark.operators.watermarks import with_high_water
+from tidemark.operators.ordering import scan
+from tidemark.operators.scans import Following, RunningMax
 from tidemark.plans.readings.sums import with_parity
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import TIMED_READINGS
-from tidemark.streaming.replay import replay_in_order
-from tidemark.streaming.runs import StreamRun
-from tidemark.streaming.stateful import (
-    advance_high_water,
-    fire_timers,
+from tidemark.streaming.buckets import (
     flush_on_greater_bucket,
     flush_on_marker,
-    flush_on_marker_or_timer,
     flush_on_timer,
+    settle,
+    with_held,
 )
+from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.runs import StreamRun
+from tidemark.streaming.stateful import advance_high_water, fire_timers
 from tidemark.streaming.steps import MicroBatch, run_steps
 
 WATERMARK_SUMS = Output(
@@ -55,15 +56,14 @@ def run_watermark_sums(
     The watermark is the greatest event time of all earlier readings, in steps of ``BUCKET_MS``.
     Timers fire at the end of the input, and release all of a parity's buckets but the greatest.
     """
-    is_marker = F.col("num").isin(*markers)
-    bucket = floor_div(F.col("high_water_before"), BUCKET_MS)
+    keys, is_marker = ["parity"], F.col("num").isin(*markers)
 
     def step(readings: DataFrame, batch: MicroBatch) -> None:
-        high_water = advance_high_water(readings, batch, "event_ms")
-        marked = with_high_water(readings, "event_ms", ORDER, start=high_water.before)
-        sums = as_partial_sums(batch.cache(marked), bucket, F.col("num"))
-        flush = flush_on_marker_or_timer if batch.ends_input else flush_on_marker
-        batch.emit(WATERMARK_SUMS, flush(sums, batch, ["parity"], ORDER, is_marker).released)
+        start = advance_high_water(readings, batch, "event_ms").before
+        unfiled = as_partial_sums(readings, F.lit(None).cast("bigint"), F.col("num"))
+        decided = _file_and_release(with_held(unfiled, batch), start, is_marker)
+        flushed = settle(decided, batch, keys, fired=decided if batch.ends_input else None)
+        batch.emit(WATERMARK_SUMS, flushed.released)
 
     run_steps(_by_parity(spark, run), step, run, sees_end=True)
 
@@ -83,7 +83,7 @@ def run_live_watermark_sums(
         bucket = floor_div(F.lit(high_water.before).cast("bigint"), BUCKET_MS)
         sums = as_partial_sums(readings, bucket, F.col("num"))
         fired = fire_timers(readings, batch, keys, due, high_water.after)
-        flushed = flush_on_marker_or_timer(sums, batch, keys, ORDER, is_marker, fired)
+        flushed = flush_on_marker(sums, batch, keys, ORDER, is_marker, fired)
         batch.emit(WATERMARK_SUMS, flushed.released)
 
     run_steps(_by_parity(spark, run), step, run, sees_end=True)
@@ -165,6 +165,30 @@ def stream_timer_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_up(TIMER_SUMS.read(spark, run.output), ["source_id"], F.count("*").alias("releases"))
 
 
+def _file_and_release(sums: DataFrame, start: int | None, is_marker: Column) -> DataFrame:
+    """File fresh readings under their watermark, and release all sums by their next marker.
+
+    The watermark needs the whole feed in order. As there are only three parities, the same pass
+    can follow the markers of each, which saves ordering the feed a second time by parity.
+    """
+    parity, reading_id = F.col("parity"), F.col("reading_id")
+    of_parity = {f"marker_{place}": parity == value for place, value in enumerate(PARITIES)}
+    next_markers = {
+        name: Following(F.when(is_marker & matches, reading_id), inclusive=True)
+        for name, matches in of_parity.items()
+    }
+    high_water = RunningMax(F.col("event_ms"), inclusive=False)
+    scanned = scan(sums, [], ORDER, high_water=high_water, **next_markers)
+
+    watermark = floor_div(F.greatest("high_water", F.lit(start)), BUCKET_MS)
+    own_marker = (F.when(matches, F.col(name)) for name, matches in of_parity.items())
+    decisions = {
+        "bucket_no": F.when(reading_id.isNull(), F.col("bucket_no")).otherwise(watermark),
+        "released_by": F.coalesce(*own_marker),
+    }
+    return add_up(scanned.withColumns(decisions), ["parity", "released_by"])
+
+
 def _by_parity(spark: SparkSession, run: StreamRun) -> DataFrame:
     return with_parity(read_feed(spark, TIMED_READINGS, run).where("event_ms IS NOT NULL"))
 

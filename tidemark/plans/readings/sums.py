@@ -12,9 +12,10 @@ from tidemark.operators.buckets import as_partial_sums
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed, with_processing_time
 from tidemark.sources.tables import READINGS
+from tidemark.streaming.buckets import flush_on_next_bucket
 from tidemark.streaming.replay import replay_in_order
 from tidemark.streaming.runs import StreamRun, deliver
-from tidemark.streaming.stateful import flush_on_next_bucket, running_sums
+from tidemark.streaming.stateful import running_sums
 from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import with_watermark
 

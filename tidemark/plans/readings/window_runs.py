@@ -1,5 +1,7 @@
 """Statistics that need a window's rows as a whole: the median and the longest rising run."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,20 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordering import Ordering, scan
 from tidemark.operators.scans import Following, Preceding, RunningSum
 from tidemark.operators.user_functions import apply_to_windows
-from tidemark.plans.readings.windows import WINDOW_MS
+from tidemark.plans.readings.windows import DELAY_MS, ORDER, TOO_LATE, WINDOW_MS
+from tidemark.sinks.folders import Output
+from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import TIMED_READINGS
-from tidemark.storage import materialize
+from tidemark.storage import Keeper, materialize
+from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.runs import StreamRun
+from tidemark.streaming.stateful import close_windows
+from tidemark.streaming.steps import MicroBatch, run_steps
+
+WINDOW_RUNS = Output(
+    "windows", "window_start_ms bigint, n bigint, median_num int, longest_rise bigint"
+)
 
-SCHEMA = "window_start_ms bigint, n bigint, median_num int, longest_rise bigint"
 EVENT_ORDER = ["event_ms", "reading_id"]
 
 
@@ -25,10 +36,10 @@ def describe_window(start: int, end: int, readings: pd.DataFrame) -> pd.DataFram
     return pd.DataFrame([(start, len(values), median, run_lengths.max())])
 
 
-def describe_large_windows(readings: DataFrame) -> DataFrame:
+def describe_large_windows(readings: DataFrame, keep: Keeper) -> DataFrame:
     """What ``describe_window`` gives, for windows that no single task should hold."""
     window = ["window_start", "window_rows"]
-    counts = materialize(readings.groupBy(*window, "num").count())
+    counts = keep(readings.groupBy(*window, "num").count())
     ranked = scan(counts, window, ["num"], at_or_below=RunningSum(F.col("count")))
     upper_half = ranked.where("2 * at_or_below >= window_rows").select(*window, "num")
 
@@ -36,7 +47,7 @@ def describe_large_windows(readings: DataFrame) -> DataFrame:
     numbered = ordering.scan(
         readings, previous=Preceding(F.col("num")), position=RunningSum(F.lit(1))
     )
-    starts = materialize(numbered.where("previous IS NULL OR num <= previous"))
+    starts = keep(numbered.where("previous IS NULL OR num <= previous"))
     runs = ordering.scan(starts, next_start=Following(F.col("position"))).selectExpr(
         *window, "coalesce(next_start, window_rows + 1) - position AS length"
     )
@@ -47,14 +58,40 @@ def describe_large_windows(readings: DataFrame) -> DataFrame:
     )
 
 
-def user_function_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, median and longest rise of every four seconds of event time."""
-    readings = TIMED_READINGS.load(spark, data_dir).where("num IS NOT NULL")
+def describe_windows(readings: DataFrame, keep: Keeper = materialize) -> DataFrame:
+    """Describe every window of the readings that have a value, whatever its size."""
     return apply_to_windows(
-        readings.select(*EVENT_ORDER, "num"),
+        readings.where("num IS NOT NULL").select(*EVENT_ORDER, "num"),
         "event_ms",
         WINDOW_MS,
         describe_window,
-        SCHEMA,
-        for_large_windows=describe_large_windows,
+        WINDOW_RUNS.schema,
+        for_large_windows=partial(describe_large_windows, keep=keep),
+        keep=keep,
     )
+
+
+def run_window_runs(spark: SparkSession, run: StreamRun, delay_ms: int = DELAY_MS) -> None:
+    """Describe each window of a feed once the watermark closes it, and set later readings aside."""
+    readings = read_feed(spark, TIMED_READINGS, run).dropna(subset=["num", "event_ms"])
+
+    def needed(held: DataFrame) -> DataFrame:
+        return held.select("window_start", *EVENT_ORDER, "num")
+
+    def step(rows: DataFrame, batch: MicroBatch) -> None:
+        closed, late = close_windows(rows, batch, "event_ms", ORDER, WINDOW_MS, delay_ms, needed)
+        batch.emit(WINDOW_RUNS, describe_windows(closed, batch.cache))
+        batch.emit(TOO_LATE, late.withColumnRenamed("watermark", "watermark_ms"))
+
+    run_steps(readings, step, run, sees_end=True)
+
+
+def user_function_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, median and longest rise of every four seconds of event time."""
+    return describe_windows(TIMED_READINGS.load(spark, data_dir))
+
+
+def stream_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same description of each window, as it stood when the watermark closed it."""
+    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_window_runs)
+    return WINDOW_RUNS.read(spark, run.output)

@@ -6,17 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.integers import floor_div, floor_to, or_zero
+from tidemark.functions.integers import floor_to, or_zero
 from tidemark.functions.times import interval, millis
-from tidemark.operators.buckets import SUM_COLUMNS, add_up, as_partial_sums
-from tidemark.operators.rows import split_by
-from tidemark.operators.watermarks import with_high_water
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import TIMED_READINGS
 from tidemark.streaming.replay import replay_in_order, replay_in_place
 from tidemark.streaming.runs import StreamRun, deliver
-from tidemark.streaming.stateful import advance_high_water
+from tidemark.streaming.stateful import close_windows
 from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import aggregate_until_end, with_watermark
 
@@ -28,6 +25,8 @@ WINDOW_MS = 4_000
 DELAY_MS = 800
 SOURCE_WINDOW = timedelta(seconds=5)
 
+ORDER = TIMED_READINGS.arrival_order
+
 
 def run_global_windows(
     spark: SparkSession,
@@ -40,7 +39,7 @@ def run_global_windows(
     ``aggregates`` are named columns. The default is the count ``n`` and the sum ``total``.
     """
     default = [F.count("*").alias("n"), F.sum(or_zero(F.col("num"))).alias("total")]
-    readings = read_feed(spark, TIMED_READINGS, run).where("event_ms IS NOT NULL")
+    readings = _timed_readings(spark, run)
     windowed = readings.withColumn("window_start_ms", floor_to(F.col("event_ms"), width_ms))
     windows = aggregate_until_end(windowed, ["window_start_ms"], aggregates or default, run)
     deliver(windows, Output(WINDOW_SUMS.name, windows.schema.toDDL()), run)
@@ -51,27 +50,21 @@ def run_closed_windows(
 ) -> None:
     """Deliver each window once the watermark passes its end, and set later readings aside.
 
-    Spark's own watermark moves between micro-batches and drops late rows unseen. This one moves
-    with every reading, so what is ``TOO_LATE`` does not depend on how the stream is cut.
+    The watermark trails the greatest event time by ``delay_ms``, and moves with every reading.
     """
-    window_end = (F.col("bucket_no") + 1) * width_ms
-    readings = read_feed(spark, TIMED_READINGS, run).where("event_ms IS NOT NULL")
+    readings = _timed_readings(spark, run)
+    partial_sums = readings.withColumns({"n": F.expr("1L"), "total": or_zero(F.col("num"))})
+    sums = [F.sum(name).alias(name) for name in ("n", "total")]
 
-    def step(sums: DataFrame, batch: MicroBatch) -> None:
-        high_water = advance_high_water(sums, batch, "event_ms")
-        marked = with_high_water(sums, "event_ms", TIMED_READINGS.arrival_order, high_water.before)
-        marked = marked.withColumn("watermark_ms", F.col("high_water_before") - delay_ms)
-        late, punctual = split_by(batch.cache(marked), window_end <= F.col("watermark_ms"))
+    def add_up(held: DataFrame) -> DataFrame:
+        return held.groupBy("window_start").agg(*sums)
 
-        windows = batch.cache(add_up(batch.resume("open", punctual.select(*SUM_COLUMNS)), []))
-        is_passed = window_end + delay_ms <= F.lit(high_water.after)
-        closed, still_open = split_by(windows, F.lit(batch.ends_input) | is_passed)
-        batch.emit(WINDOW_SUMS, closed.withColumn("window_start_ms", window_end - width_ms))
-        batch.emit(TOO_LATE, late)
-        batch.carry("open", still_open)
+    def step(rows: DataFrame, batch: MicroBatch) -> None:
+        closed, late = close_windows(rows, batch, "event_ms", ORDER, width_ms, delay_ms, add_up)
+        batch.emit(WINDOW_SUMS, closed.withColumnRenamed("window_start", "window_start_ms"))
+        batch.emit(TOO_LATE, late.withColumnRenamed("watermark", "watermark_ms"))
 
-    window_no = floor_div(F.col("event_ms"), width_ms)
-    run_steps(as_partial_sums(readings, window_no, F.col("num")), step, run, sees_end=True)
+    run_steps(partial_sums, step, run, sees_end=True)
 
 
 def run_source_counts(
@@ -109,7 +102,17 @@ def stream_closed_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return WINDOW_SUMS.read(spark, run.output)
 
 
+def stream_too_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that came after their window had closed, with the watermark that they met."""
+    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_closed_windows)
+    return TOO_LATE.read(spark, run.output)
+
+
 def stream_source_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's readings per five seconds of event time, allowing for 800 ms of disorder."""
     run = replay_in_order(spark, data_dir, TIMED_READINGS, run_source_counts)
     return SOURCE_COUNTS.read(spark, run.output)
+
+
+def _timed_readings(spark: SparkSession, run: StreamRun) -> DataFrame:
+    return read_feed(spark, TIMED_READINGS, run).where("event_ms IS NOT NULL")

@@ -14,6 +14,9 @@ from tidemark.session import is_local
 # A way to store rows that are read several times, such as ``materialize``.
 Keeper = Callable[[DataFrame], DataFrame]
 
+# Writer options for files that are read too few times to repay the cost of dictionaries.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 class FileSystem:
     """The handful of Hadoop file operations that jobs need, for the store holding ``path``."""
@@ -81,7 +84,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The copy outlives any executor, and later passes read only the columns that they need.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**SHORT_LIVED).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

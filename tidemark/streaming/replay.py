@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import int_setting, parallelism
 from tidemark.sources.tables import Table
-from tidemark.storage import FileSystem, scratch_folder
+from tidemark.storage import SHORT_LIVED, FileSystem, scratch_folder
 from tidemark.streaming.runs import StreamRun
 
 StreamJob = Callable[[SparkSession, StreamRun], None]
@@ -94,7 +94,8 @@ def _lay_out(
     ranges = rows.repartitionByRange(deliveries * files_each, *order)
     delivery = F.expr(f"spark_partition_id() DIV {files_each} AS delivery")
     content, file_format = ("*", "parquet") if as_text is None else (as_text, "text")
-    ranges.select(content, delivery).write.save(target, file_format, partitionBy="delivery")
+    writer = ranges.select(content, delivery).write.options(**SHORT_LIVED)
+    writer.save(target, file_format, partitionBy="delivery")
 
     written = FileSystem(rows.sparkSession, target).glob(f"{target}/delivery=*")
     return sorted(written, key=lambda path: int(path.rpartition("=")[2]))

@@ -1,5 +1,6 @@
 """Where a stream job reads and writes, how long it runs, and how it learns that input is over."""
 
+import logging
 import threading
 import uuid
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from tidemark.session import is_local, parallelism, temporary_settings
 from tidemark.sinks.folders import Output
 from tidemark.storage import FileSystem
 
+log = logging.getLogger(__name__)
+
 # State lives on disk and only its changes are checkpointed, so it can outgrow executor memory.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,6 +49,7 @@ class StreamRun:
         end_of_input: No more files will come: fire all timers and deliver the last windows.
         poll_every: Keep running, and look for new files this often.
         max_bytes_per_batch: Take files, oldest first, only up to this size per micro-batch.
+        slack: How much longer to keep Spark's windows open, for files that land out of order.
     """
 
     input: str
@@ -54,6 +58,7 @@ class StreamRun:
     end_of_input: bool = False
     poll_every: timedelta | None = None
     max_bytes_per_batch: int | None = None
+    slack: timedelta = timedelta(0)
 
     def __post_init__(self) -> None:
         if self.end_of_input and self.poll_every is not None:
@@ -138,6 +143,9 @@ def _run_query(
         query.awaitTermination()
     finally:
         query.stop()
+    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("rows of %s came after their window had closed and were dropped", run.input)
 
 
 def _check_output_belongs_to_restart(spark: SparkSession, run: StreamRun) -> None:

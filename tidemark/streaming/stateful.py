@@ -6,31 +6,28 @@ columns, so they sort before all fresh rows. For input in order, results do not
 stream is cut, except where timers fire.
 """
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.integers import or_zero
+from tidemark.functions.integers import floor_to, or_zero
 from tidemark.functions.times import is_within
-from tidemark.operators import buckets
-from tidemark.operators.buckets import SUM_COLUMNS
 from tidemark.operators.ordering import scan
-from tidemark.operators.patterns import PairPattern, pair_outcomes
-from tidemark.operators.reopening import release_on_greater_bucket
+from tidemark.operators.patterns import PairPattern, flag_repeats, pair_outcomes
 from tidemark.operators.rows import split_by
-from tidemark.operators.scans import Preceding, RunningSum
+from tidemark.operators.scans import RunningSum
+from tidemark.operators.watermarks import with_high_water
 from tidemark.streaming.steps import MicroBatch
 
 
-class Sums(NamedTuple):
-    """The bucket sums that a micro-batch released, and those that it still holds."""
+class Windows(NamedTuple):
+    """The contents of the windows that a micro-batch closed, and its rows that came too late."""
 
-    released: DataFrame
-    held: DataFrame
+    closed: DataFrame
+    late: DataFrame
 
 
 class HighWater(NamedTuple):
@@ -71,10 +68,8 @@ def drop_repeats(
     resumed = batch.resume("recent", rows.withColumn("_fresh", F.lit(True)))
     recent = resumed.where(is_within(time, resumed.select(F.max(time)).scalar(), within))
     batch.carry("recent", recent.groupBy(*keys).agg(F.max(time).alias(order[0])))
-
-    copies = scan(resumed, keys, order, _last_copy=Preceding(time))
-    _, kept = split_by(copies.where("_fresh"), is_within(F.col("_last_copy"), time, within))
-    return kept.select(*rows.columns)
+    flagged = flag_repeats(resumed, keys, order, within)
+    return flagged.where("_fresh AND NOT is_repeat").select(*rows.columns)
 
 
 def drop_copies(rows: DataFrame, batch: MicroBatch, order: Sequence[str]) -> DataFrame:
@@ -96,57 +91,36 @@ def advance_high_water(rows: DataFrame, batch: MicroBatch, time: str) -> HighWat
     return high_water
 
 
-def flush_on_next_bucket(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str]
-) -> Sums:
-    """Release a key's bucket when a later one opens, for buckets that never fall."""
-    opened = batch.cache(buckets.open_buckets(batch.resume("held", sums), keys, order))
-    return _hold_unreleased(buckets.release_on_next_bucket(opened, keys), batch, keys)
-
-
-def flush_on_greater_bucket(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str]
-) -> Sums:
-    """Release a key's smaller buckets at each row. A late row opens its bucket afresh."""
-    # Held sums come first and with the greatest bucket ahead, so they do not release one another.
-    rank = F.when(F.isnull(order[-1]), -F.col("bucket_no")).otherwise(sys.maxsize)
-    resumed = batch.resume("held", sums).withColumn("_rank", rank)
-    decided = release_on_greater_bucket(resumed, keys, ["_rank", *order], batch.cache)
-    return _hold_unreleased(batch.cache(decided), batch, keys)
-
-
-def flush_on_marker(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str], marker: Column
-) -> Sums:
-    """Release all of a key's buckets at each marker row."""
-    decided = buckets.release_on_marker(batch.resume("held", sums), keys, order, marker)
-    return _hold_unreleased(batch.cache(decided), batch, keys)
-
-
-def flush_on_timer(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], fired: DataFrame
-) -> Sums:
-    """Release all buckets but the greatest for the keys whose timers have ``fired``."""
-    held = batch.cache(buckets.add_up(batch.resume("held", sums), keys))
-    return _hold_unfired(held, batch, keys, fired)
-
-
-def flush_on_marker_or_timer(
-    sums: DataFrame,
+def close_windows(
+    rows: DataFrame,
     batch: MicroBatch,
-    keys: Sequence[str],
+    time: str,
     order: Sequence[str],
-    marker: Column,
-    fired: DataFrame | None = None,
-) -> Sums:
-    """Apply the markers and then the timers, whose releases have a null ``released_by``.
-
-    With no list of the keys whose timers have ``fired``, those of all keys have.
+    width: int,
+    delay: int,
+    reduce: Callable[[DataFrame], DataFrame],
+) -> Windows:
+    """Hold rows in tumbling windows of ``time`` until the watermark reaches their end.
+
+    Spark's own watermark moves between micro-batches and drops late rows unseen. This one trails
+    the greatest time by ``delay`` and moves with every row, so the cuts of the stream never decide
+    what is late. Rows gain ``window_start`` and ``watermark``. ``reduce`` shrinks what is held, by
+    summing it or by dropping columns other than ``window_start``.
     """
-    decided = buckets.release_on_marker(batch.resume("held", sums), keys, order, marker)
-    by_marker, unmarked = split_by(batch.cache(decided), F.expr("released_by IS NOT NULL"))
-    by_timer, held = _hold_unfired(unmarked, batch, keys, unmarked if fired is None else fired)
-    return Sums(by_marker.unionByName(by_timer), held)
+    high_water = advance_high_water(rows, batch, time)
+    marked = with_high_water(rows, time, order, high_water.before).select(
+        *rows.columns,
+        floor_to(F.col(time), width).alias("window_start"),
+        (F.col("high_water_before") - delay).alias("watermark"),
+    )
+    window_end = F.col("window_start") + width
+    late, punctual = split_by(batch.cache(marked), window_end <= F.col("watermark"))
+
+    held = reduce(batch.resume("open", punctual))
+    is_over = F.lit(batch.ends_input) | (window_end + delay <= F.lit(high_water.after))
+    closed, still_open = split_by(held, is_over)
+    batch.carry("open", still_open)
+    return Windows(closed, late)
 
 
 def fire_timers(
@@ -160,18 +134,3 @@ def fire_timers(
     fired, waiting = split_by(timers, F.lit(batch.ends_input) | (F.col("due") <= F.lit(now)))
     batch.carry("timers", waiting.distinct())
     return fired.select(*keys)
-
-
-def _hold_unreleased(decided: DataFrame, batch: MicroBatch, keys: Sequence[str]) -> Sums:
-    held = decided.where("released_by IS NULL").select(*keys, *SUM_COLUMNS)
-    batch.carry("held", held)
-    return Sums(decided.where("released_by IS NOT NULL"), held)
-
-
-def _hold_unfired(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], fired: DataFrame
-) -> Sums:
-    decided = batch.cache(buckets.release_on_timer(sums, keys, fired))
-    held = decided.where("NOT released").select(*keys, *SUM_COLUMNS)
-    batch.carry("held", held)
-    return Sums(decided.where("released").drop("released"), held)

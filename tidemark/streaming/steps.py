@@ -51,8 +51,12 @@ class MicroBatch:
         self._writes: list[Callable[[], None]] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` for several uses, until this micro-batch is over."""
+        """Keep ``rows`` for several uses, until this micro-batch is over.
+
+        They are computed at once, or uses that run side by side would each compute them.
+        """
         self._cached.append(rows.persist())
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def carried(self, name: str, schema: StructType | str) -> DataFrame | None:
@@ -97,9 +101,6 @@ class MicroBatch:
         return self._open_folder(f"{self._run.restart}/carried/{name}")
 
     def _publish(self) -> None:
-        """Write side by side, once the caches are full so that no two writes both fill them."""
-        for rows in self._cached:
-            rows.select().write.format("noop").mode("append").save()
         in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
             running = [pool.submit(in_job_group(write)) for write in self._writes]

@@ -28,7 +28,7 @@ def with_watermark(
     end = F.timestamp_seconds(F.lit(END_OF_TIME))
     signals = end_signals(spark, run).withColumn(time, end)
     marked = _all_nullable(stream).unionByName(signals, allowMissingColumns=True)
-    return marked.withWatermark(time, interval(delay)).where(F.col(time) != end)
+    return marked.withWatermark(time, interval(delay + run.slack)).where(F.col(time) != end)
 
 
 def with_clock_ticks(stream: DataFrame, time: str) -> DataFrame:
