@@ -13,17 +13,19 @@ from tests.support import INFINITY, NAN, START, write_table
 from tidemark.sources import tables
 
 KEYS = [2**62 + 1] * 4 + [2**62 + 2, -5, 0, None]
-AMOUNTS = [0.5, 0.99, 0.0, -0.0, -3.0, 500.01, 700.0, 1999.5] * 3 + [
-    *(1.0, 500.0, 20.1, None, NAN, INFINITY, -INFINITY)
-]
+SMALL_OR_LARGE = [0.5, 0.99, 0.0, -0.0, -3.0, 500.01, 700.0, 1999.5]
+AMOUNTS = SMALL_OR_LARGE * 3 + [1.0, 500.0, 20.1, None, NAN, INFINITY, -INFINITY]
 NUMBERS = [*range(-3, 11), None, 2**31 - 1, -(2**31)]
-WORDS = ["a"] * 8 + ["b", "b", "A", " a", "", "é", "é", "～", "\U0001f514", '"', "\\"]
+LOOK_ALIKES = ["A", " a", "\u00e9", "e\u0301"]
+WORDS = ["a"] * 8 + ["b", "b", "", "\uff5e", "\U0001f514", '"', "\\", *LOOK_ALIKES]
+RANGES = [(0, 1000), (0, 1000), (-4, 2), (5, 5), (6, 5), (None, 3), (3, None)]
+EXTREME_RANGES = [(-(2**31), -(2**31) + 1), (19_999, 20_001), (2**31 - 2, 2**31 - 1)]
 
 # Made-up damaged lines.
-BAD_PAYMENT_LINES = [
-    *(None, "", ",,", "7,1", "7,1,2,", " 7,1,2", "7,1,2\n", "7,-1,2", "7,1,2.", "7,1,.5", "7,1,1e3"),
-    *("7,1,NaN", "7,1,0.123", "７,1,2", "﻿7,1,2", f"{'1' * 19},1,2", f"7,{'1' * 14},2"),
-]
+BAD_FIELDS = [None, "", "7,1", "7,1,2,"]
+BAD_ACCOUNTS = [",,", " 7,1,2", "\uff17,1,2", "\ufeff7,1,2", f"{'1' * 19},1,2"]
+BAD_TIMES = ["7,-1,2", f"7,{'1' * 14},2"]
+BAD_AMOUNTS = ["7,1,2\n", "7,1,2.", "7,1,.5", "7,1,1e3", "7,1,NaN", "7,1,0.123"]
 
 
 def write_edge_tables(folder: Path, seed: int = 1) -> None:
@@ -40,10 +42,7 @@ def write_edge_tables(folder: Path, seed: int = 1) -> None:
         tables.READINGS: [row[:-1] for row in _timed_readings(random)],
         tables.TIMED_READINGS: _timed_readings(random),
         tables.COUNTERS: list(enumerate([*NUMBERS, -101, 999, 1000, 1001, 1999, 2000, 2100, 7])),
-        tables.NUMBER_RANGES: [
-            *((1, 0, 1000), (2, 0, 1000), (3, -4, 2), (4, 5, 5), (5, 6, 5), (6, None, 3)),
-            *((7, 3, None), (8, -(2**31), -(2**31) + 1)),
-        ],
+        tables.NUMBER_RANGES: [(n, *ends) for n, ends in enumerate(RANGES + EXTREME_RANGES)],
         tables.EVENTS: _with_copies(random, _events(random)),
     }
     for table, rows in contents.items():
@@ -74,7 +73,7 @@ def _payments(random: Random) -> list[tuple]:
             payment = (random.choice(KEYS), made, arrival, random.choice(AMOUNTS))
             if rows and random.random() < 0.2:
                 _, account, made, _, amount = random.choice(rows[-3:] + rows[-60:-59])
-                payment = (account, made, arrival, amount)
+                payment = (account, made, arrival, -amount if amount == 0 else amount)
             rows.append((record_id + day * 1000, *payment))
         just_before = midnight - timedelta(microseconds=1)
         rows += [(day, 8, just_before, just_before, 0.1), (-day, 8, midnight, midnight, 900.0)]
@@ -88,7 +87,7 @@ def _before_1970(random: Random) -> datetime:
 def _payment_lines(random: Random) -> list[tuple]:
     def line() -> str | None:
         if random.random() < 0.3:
-            return random.choice(BAD_PAYMENT_LINES)
+            return random.choice(BAD_FIELDS + BAD_ACCOUNTS + BAD_TIMES + BAD_AMOUNTS)
         account = random.choice(["7", "007", "9" * 18])
         amount = random.choice(["0.5", "-0", "0.99", "1", "500.00", "500.01", "999999999999.99"])
         return f"{account},{random.choice(['0', '1704067200123', '9' * 13])},{amount}"

@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.plans.catalog import Query
-from tidemark.session import temporary_settings
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sources.tables import Table
 from tidemark.streaming.runs import StreamRun
@@ -74,21 +73,24 @@ def _canonical(table: pa.Table) -> pa.Table:
 
 
 class Dataset:
-    """A folder of tables, open to both Spark and DuckDB."""
+    """A folder of tables, open to DuckDB and to a Spark session of its own."""
 
     def __init__(self, spark: SparkSession, folder: Path, settings: dict[str, str] | None = None):
         self.folder = str(folder)
-        self._spark = spark
-        self._settings = settings or {}
+        self._spark = spark.newSession()
+        for name, value in (settings or {}).items():
+            self._spark.conf.set(name, value)
         self._duckdb = duckdb.connect()
         self._duckdb.sql("SET TimeZone = 'UTC'")
         for path in folder.glob("*.parquet"):
             self._duckdb.read_parquet(str(path)).create_view(path.stem)
 
+    def result_of(self, query: Query) -> pa.Table:
+        return query(self._spark, self.folder).toArrow()
+
     def run(self, query: Query) -> pa.Table:
         """Run a query on Spark. SQL can then refer to its rows as ``result``."""
-        with temporary_settings(self._spark, self._settings):
-            result = query(self._spark, self.folder).toArrow()
+        result = self.result_of(query)
         self._duckdb.register("result", result)
         return result
 

@@ -1,5 +1,6 @@
 """Every query whose result can be stated in SQL is compared with that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,13 +27,29 @@ def empty(spark, tmp_path_factory):
     return Dataset(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def results(request):
+    """Small queries spend most of their time waiting, so the selected ones run side by side."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["data"], case["name"]): pool.submit(
+            request.getfixturevalue(case["data"]).result_of, QUERIES[case["name"]]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_sql(dataset, name):
-    expected = dataset.sql(sql_statement(QUERIES[name])).to_arrow_table()
+@pytest.mark.parametrize("data", ["sample", "edge"])
+def test_query_equals_its_sql(request, results, data, name):
+    expected = request.getfixturevalue(data).sql(sql_statement(QUERIES[name])).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(dataset.run(QUERIES[name]), expected)
+    assert_same_table(results[data, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(empty, name):
-    assert empty.run(QUERIES[name]).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("data", ["empty"])
+def test_query_runs_without_input(results, data, name):
+    assert results[data, name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

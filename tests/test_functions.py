@@ -82,7 +82,7 @@ def test_times_ignore_the_zone_of_the_session(spark, apply):
 
 
 def test_settlement_skips_the_cutoff_and_the_weekend():
-    friday_cutoff = datetime(2024, 1, 5, 17, tzinfo=UTC)
-    times = [friday_cutoff - timedelta(microseconds=1), friday_cutoff, friday_cutoff + 3 * DAY, None]
+    cutoff = datetime(2024, 1, 5, 17, tzinfo=UTC)
+    times = [cutoff - timedelta(microseconds=1), cutoff, cutoff + 3 * DAY, None]
     expected = [date(2024, 1, 5), date(2024, 1, 8), date(2024, 1, 9), None]
     assert settlement_date(pa.array(times)).to_pylist() == expected

@@ -54,8 +54,8 @@ def test_frauds_outscore_genuine_payments_as_the_job_reports(spark, sample, tmp_
 
 def test_score_bands_share_out_all_scored_payments_and_their_verdicts(sample):
     sample.run(score_model.fraud_score_bands)
-    totals = sample.rows("SELECT sum(n), sum(frauds), sum(genuine), sum(missed_by_rule) FROM result")
-    assert totals == sample.rows(f"""
+    sums = sample.rows("SELECT sum(n), sum(frauds), sum(genuine), sum(missed_by_rule) FROM result")
+    assert sums == sample.rows(f"""
         WITH labels AS (SELECT record_id, max(is_fraud) AS fraud FROM fraud_reviews GROUP BY ALL),
         alerts AS ({sql_statement(fraud_detection_job)})
         SELECT count(*), count_if(fraud), count_if(NOT fraud), count_if(fraud AND alerted_at ISNULL)
@@ -87,7 +87,9 @@ def test_the_forecast_beats_the_mean_of_the_last_week(spark, size, greatest_rati
     assert dataset.run(hourly_spend_forecast).num_rows == 48
     [(error, baseline_error)] = dataset.rows("""
         WITH kept AS (FROM payments WHERE account_id NOTNULL AND ts NOTNULL AND isfinite(amount)),
-        actuals AS (SELECT date_trunc('hour', ts) AS hour_start, sum(amount) AS actual FROM kept GROUP BY 1),
+        actuals AS (
+            SELECT date_trunc('hour', ts) AS hour_start, sum(amount) AS actual FROM kept GROUP BY 1
+        ),
         baseline AS (
             SELECT sum(amount) / 168 FROM kept
             WHERE arrival < '2024-01-13' AND ts >= '2024-01-06' AND ts < '2024-01-13'

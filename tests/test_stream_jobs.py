@@ -230,9 +230,9 @@ def test_word_counts_are_delivered_per_window_and_then_forgotten(spark, feed):
         streams.run_word_count(spark, feed.run)
 
 
-@pytest.mark.parametrize("slack_seconds, counted", [(0, 1), (10, 2)])
-def test_a_file_out_of_order_needs_slack_or_is_reported(spark, feed, caplog, slack_seconds, counted):
-    slack = timedelta(seconds=slack_seconds)
+@pytest.mark.parametrize("seconds, counted", [(0, 1), (10, 2)])
+def test_a_file_out_of_order_needs_slack_or_is_reported(spark, feed, caplog, seconds, counted):
+    slack = timedelta(seconds=seconds)
     feed.land_text(record(0, "a"), record(10, "b"))
     streams.run_word_count(spark, replace(feed.run, slack=slack))
     feed.land_text(record(1, "a"))
@@ -255,9 +255,10 @@ def test_heavy_tokens_stay_in_bounded_state_among_many_rare_ones(spark, feed):
 
 def test_a_live_match_expires_by_the_wall_clock_while_the_feed_is_silent(feed):
     feed.land(PAYMENTS, payment(1, 1, 0, 0.5))
-    with feed.polled_by(partial(run_live_fraud_alerts, rule=FraudRule(within=timedelta(seconds=1)))):
+    rule = FraudRule(within=timedelta(seconds=1))
+    with feed.polled_by(partial(run_live_fraud_alerts, rule=rule)):
         wait_until(lambda: feed.delivered(alerts.EXPIRED))
-        feed.land(PAYMENTS, payment(2, 1, 0, 600.0), payment(3, 2, 0, 0.5), payment(4, 2, 99, 600.0))
+        feed.land(PAYMENTS, payment(2, 1, 0, 600.0), payment(3, 2, 0, 0.5), payment(4, 2, 9, 600.0))
         wait_until(lambda: feed.delivered(alerts.ALERTS))
     assert feed.delivered(alerts.EXPIRED, "record_id") == [(1,)]
     assert feed.delivered(alerts.ALERTS, "record_id") == [(4,)]

@@ -11,8 +11,7 @@ RANGE_BLOCK = 65_536
 
 def split_by(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """The rows for which ``condition`` holds, and all others, those with a null included."""
-    holds = F.coalesce(condition, F.lit(False))
-    return rows.where(holds), rows.where(~holds)
+    return rows.where(condition), rows.where(~F.coalesce(condition, F.lit(False)))
 
 
 def tokenize(rows: DataFrame, line: str = "line", separator: str = ",") -> DataFrame:

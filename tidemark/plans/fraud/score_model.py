@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import is_finite, to_cents
 from tidemark.functions.times import utc_hour
 from tidemark.operators.ordering import scan
+from tidemark.operators.rows import split_by
 from tidemark.operators.scans import Preceding, RunningMax, RunningSum
 from tidemark.plans.fraud.audits import find_alerts
 from tidemark.plans.fraud.labels import payment_labels
 from tidemark.sinks.folders import Output
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENTS
-from tidemark.storage import materialize, scratch_folder
+from tidemark.storage import Keeper, materialize, scratch_folder, temporary_tables
 
 SCORES = Output("scores", "record_id bigint, score double")
 QUALITY = Output("quality", "frauds bigint, genuine bigint, auc double")
@@ -103,9 +104,9 @@ def score_payments(history: DataFrame, model_path: str) -> DataFrame:
     return predicted.select("record_id", vector_to_array("probability")[1].alias("score"))
 
 
-def score_quality(scores: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(scores: DataFrame, labels: DataFrame, keep: Keeper = materialize) -> DataFrame:
     """One row with ``auc``: how likely a fraud outscores a genuine payment, ties counting half."""
-    levels = materialize(
+    levels = keep(
         scores.join(labels, "record_id")
         .groupBy("score")
         .agg(F.expr("count_if(is_fraud) AS frauds"), F.expr("count_if(NOT is_fraud) AS genuine"))
@@ -128,18 +129,18 @@ def run_fraud_scoring(
     Writes the model, ``SCORES`` and their ``QUALITY`` below ``output``, which must be new. With no
     labelled payment to learn from, there is no model and every score is one half.
     """
-    history = materialize(with_history(PAYMENTS.read(spark, payments)))
     labels = payment_labels(FRAUD_REVIEWS.read(spark, reviews))
-    is_past = F.col("arrival") < F.lit(cutoff)
-    examples = materialize(history.where(is_past).join(labels, "record_id"))
-
-    if examples.isEmpty():
-        scores = history.where(~is_past).withColumn("score", F.lit(0.5))
-    else:
-        train_model(examples, f"{output}/model")
-        scores = score_payments(history.where(~is_past), f"{output}/model")
-    SCORES.conform(scores).write.parquet(SCORES.path(output))
-    score_quality(SCORES.read(spark, output), labels).write.parquet(QUALITY.path(output))
+    with temporary_tables(spark) as keep:
+        history = keep(with_history(PAYMENTS.read(spark, payments)))
+        past, later = split_by(history, F.col("arrival") < F.lit(cutoff))
+        examples = keep(past.join(labels, "record_id"))
+        if examples.isEmpty():
+            scores = later.withColumn("score", F.lit(0.5))
+        else:
+            train_model(examples, f"{output}/model")
+            scores = score_payments(later, f"{output}/model")
+        SCORES.conform(scores).write.parquet(SCORES.path(output))
+        score_quality(SCORES.read(spark, output), labels, keep).write.parquet(QUALITY.path(output))
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:

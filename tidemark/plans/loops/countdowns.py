@@ -19,20 +19,28 @@ FINISHED = Output(
 )
 UNFINISHED = Output("unfinished", FINISHED.schema)
 
+LONGEST_LOOP = 20_000
 STREAM_MAX_STEPS = 1_000
 INSTALMENT = 20
 MAX_INSTALMENTS = 120
 
 
-def count_down(rows: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """Subtract one from each ``start_value``, and again for as long as the result is positive."""
-    return iterate_arrays(rows, F.col("start_value"), _subtract_one, _is_positive, max_steps)
+def count_down(rows: DataFrame, start: Column, max_steps: int | None = None) -> DataFrame:
+    """Subtract one from each row's ``start``, and again for as long as the result is positive."""
+    return iterate_arrays(rows, start, _subtract_one, _is_positive, max_steps)
 
 
 def count_down_ranges(ranges: DataFrame) -> DataFrame:
-    """Count down every number from ``lo`` to ``hi`` of each range, with no limit on the steps."""
-    numbers = expand_ranges(ranges, "lo", "hi", "start_value")
-    return count_down(numbers.drop("lo", "hi")).drop("finished")
+    """Count down every number from ``lo`` to ``hi`` of each range, with no limit on the steps.
+
+    A number above ``LONGEST_LOOP`` is certain to go on until it gets there, so those subtractions
+    are made at once. One start value in the billions would otherwise hold its task for hours.
+    """
+    numbers = expand_ranges(ranges, "lo", "hi", "start_value").drop("lo", "hi")
+    start = F.col("start_value")
+    entry = F.least(start, F.lit(LONGEST_LOOP))
+    steps = F.col("step_count") + start - entry
+    return count_down(numbers, entry).withColumn("step_count", steps).drop("finished")
 
 
 def run_countdown(spark: SparkSession, ranges: str, output: str) -> None:
@@ -44,7 +52,7 @@ def run_bounded_countdown(
     spark: SparkSession, run: StreamRun, max_steps: int = STREAM_MAX_STEPS
 ) -> None:
     """Count down a feed of counters, and separate the ``FINISHED`` from the ``UNFINISHED``."""
-    results = count_down(read_feed(spark, COUNTERS, run), max_steps)
+    results = count_down(read_feed(spark, COUNTERS, run), F.col("start_value"), max_steps)
     deliver_split(results, F.col("finished"), FINISHED, UNFINISHED, run)
 
 

@@ -13,7 +13,7 @@ from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sinks.merged_table import MergedTable
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import PAYMENTS
-from tidemark.storage import materialize, scratch_folder
+from tidemark.storage import scratch_folder, temporary_tables
 from tidemark.streaming.replay import replay_in_order
 from tidemark.streaming.runs import StreamRun
 from tidemark.streaming.steps import run_steps
@@ -58,27 +58,11 @@ def run_daily_merge(
     if run_date is not None:
         start, arrival = datetime.combine(run_date, time(), UTC), F.col("arrival")
         arrivals = arrivals.where((arrival >= F.lit(start)) & (arrival < F.lit(start + DAY)))
-    sums = materialize(
-        arrivals.groupBy(utc_date(F.col("arrival")).alias("run_date"), "account_id", "hour_start")
-        .agg(F.sum("cents").alias("cents"))
-        .selectExpr("*", "run_date AS first_run_date", "cents AS added_cents"),
-        partition_by=["run_date"],
-    )
-
-    report = _daily_report(spark, output)
-    log = BatchFolder(spark, CHANGE_LOG.path(output))
-    log_columns = {
-        "change_type": F.expr("if(first_run_date = run_date, 'insert', 'update')"),
-        "added": from_cents(F.col("added_cents")),
-        "total": from_cents(F.col("cents")),
-    }
-    parts_by_date = sums.groupBy("run_date").agg(F.collect_set(report.part)).collect()
-    for day, parts in sorted(parts_by_date):
-        batch, of_day = int(f"{day:%Y%m%d}"), f"run_date = DATE '{day}'"
-        if not log.has(batch):
-            report.merge(batch, sums.where(of_day), touched=parts)
-            changed = report.read_batch(batch).where(of_day)
-            log.publish(batch, CHANGE_LOG.conform(changed.withColumns(log_columns)))
+    arrival_date = utc_date(F.col("arrival")).alias("run_date")
+    grouped = arrivals.groupBy(arrival_date, "account_id", "hour_start")
+    with temporary_tables(spark) as keep:
+        sums = keep(grouped.agg(F.sum("cents").alias("cents")), partition_by=["run_date"])
+        _merge_each_date(sums, output)
 
 
 def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
@@ -100,6 +84,25 @@ def spend_report_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return CHANGE_LOG.read(spark, output)
 
 
+def _merge_each_date(sums: DataFrame, output: str) -> None:
+    """A date's log is taken from its merged report, so the two agree after any interruption."""
+    report = _daily_report(sums.sparkSession, output)
+    log = BatchFolder(sums.sparkSession, CHANGE_LOG.path(output))
+    changes = sums.selectExpr("*", "run_date AS first_run_date", "cents AS added_cents")
+    log_columns = {
+        "change_type": F.expr("if(first_run_date = run_date, 'insert', 'update')"),
+        "added": from_cents(F.col("added_cents")),
+        "total": from_cents(F.col("cents")),
+    }
+    parts_by_date = sums.groupBy("run_date").agg(F.collect_set(report.part)).collect()
+    for day, parts in sorted(parts_by_date):
+        batch, of_day = int(f"{day:%Y%m%d}"), f"run_date = DATE '{day}'"
+        if not log.has(batch):
+            report.merge(batch, changes.where(of_day), touched=parts)
+            changed = report.read_batch(batch).where(of_day)
+            log.publish(batch, CHANGE_LOG.conform(changed.withColumns(log_columns)))
+
+
 def _streamed_report(spark: SparkSession, output: str) -> MergedTable:
     return _report(
         spark,

@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column takes milliseconds, in every micro-batch anew.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every start of a stream clones the session. These let it reuse code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

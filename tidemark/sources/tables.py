@@ -4,8 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import parallelism
-
 
 @dataclass(frozen=True)
 class Table:
@@ -55,9 +53,9 @@ EVENTS = Table(
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Share out a table of very few files before costly work on each row.
+    """Share out a small table before costly work on each row.
 
-    A table with a file for every core, as any large one has, is left as it is and not shuffled.
+    A table that is already read by a task per core, as any large one is, is not shuffled.
     """
-    tasks = parallelism(scanned.sparkSession)
-    return scanned.repartition(tasks) if len(scanned.inputFiles()) < tasks else scanned
+    tasks = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(tasks) if scanned.rdd.getNumPartitions() < tasks else scanned

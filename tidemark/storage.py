@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,14 +79,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to shared scratch space.
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
+    """Cut the lineage of ``rows`` by writing them to shared scratch space, or below ``folder``.
 
     The copy outlives any executor, and later passes read only the columns that they need.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "rows")
     rows.write.options(**SHORT_LIVED).parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``materialize`` whose copies are removed when the block ends."""
+    folder = scratch_folder(spark, "tables")
+    try:
+        yield partial(materialize, folder=folder)
+    finally:
+        FileSystem(spark, folder).remove(folder)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    IntegralType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tidemark.session import parallelism
 from tidemark.storage import FileSystem
@@ -93,7 +100,10 @@ def process_by_key(
         stream = with_watermark(stream, clock, run, delay=timedelta(milliseconds=1))
     key_hash = F.xxhash64(*keys)
     group = F.pmod(key_hash, F.lit(_shard_count(stream, run))) if sharded else key_hash
-    time = F.unix_micros(F.current_timestamp() if clock is None else clock)
+    sort_keys = {
+        "_time": F.unix_micros(F.current_timestamp() if clock is None else clock),
+        **{f"_by_{name}": _sortable(stream.schema[name]) for name in order},
+    }
     columns = [part for column in stream.schema for part in _without_nulls(column)]
 
     entry = (
@@ -105,10 +115,11 @@ def process_by_key(
     output = StructType.fromDDL(function.output_schema)
     timeouts = GroupStateTimeout
     return (
-        stream.select(group.alias("_group"), time.alias("_time"), *columns)
+        stream.withColumns(sort_keys)
+        .select(group.alias("_group"), *sort_keys, *columns)
         .groupBy("_group")
         .applyInPandasWithState(
-            _GroupHandler(function, stream.columns, output.names, keys, order, clock).handle,
+            _GroupHandler(function, stream.columns, output.names, keys, [*sort_keys], clock).handle,
             output,
             StructType().add("entries", ArrayType(entry)),
             "append",
@@ -150,6 +161,12 @@ def _combine_batches(
         yield from combine(pa.Table.from_batches(buffer)).to_batches()
 
 
+def _sortable(column: StructField) -> Column:
+    """pandas gets timestamps as local times, which run backward when daylight saving ends."""
+    is_instant = isinstance(column.dataType, TimestampType)
+    return F.unix_micros(column.name) if is_instant else F.col(column.name)
+
+
 def _without_nulls(column: StructField) -> list[Column]:
     """A column and its null flags. pandas would turn integers with nulls into inexact floats."""
     value = F.col(column.name)
@@ -166,7 +183,7 @@ class _GroupHandler:
     columns: Sequence[str]
     output_columns: Sequence[str]
     keys: Sequence[str]
-    order: Sequence[str]
+    sort_keys: list[str]
     clock: str | None
 
     def handle(
@@ -195,7 +212,7 @@ class _GroupHandler:
             yield pd.DataFrame(emitted, columns=self.output_columns, dtype=object)
 
     def _records(self, rows: pd.DataFrame) -> Iterator[tuple[int, Any]]:
-        rows = rows.sort_values(["_time", *self.order], ignore_index=True)
+        rows = rows.sort_values(self.sort_keys, ignore_index=True)
         values = (
             rows[name].astype(object).mask(rows[f"_null_{name}"], None).tolist()
             for name in self.columns

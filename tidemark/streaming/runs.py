@@ -110,6 +110,11 @@ def end_signals(spark: SparkSession, run: StreamRun) -> DataFrame:
     return spark.readStream.text(_signal_folder(run)).select()
 
 
+def has_end_signal(spark: SparkSession, run: StreamRun) -> bool:
+    """Whether this run or an earlier one has declared the end of the input."""
+    return bool(FileSystem(spark, run.restart).glob(f"{_signal_folder(run)}/*"))
+
+
 def has_started(spark: SparkSession, run: StreamRun) -> bool:
     """Whether a stream was ever started from this restart location."""
     return FileSystem(spark, run.restart).exists(f"{run.restart}/progress")

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tidemark.operators.rows import split_by
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sinks.merged_table import MergedTable
-from tidemark.streaming.runs import StreamRun, end_signals, execute
+from tidemark.streaming.runs import StreamRun, end_signals, execute, has_end_signal
 
 # The number of the batch that a job can publish before its stream starts.
 SEED_BATCH = -1
@@ -131,8 +131,9 @@ def run_steps(
         stream = stream.unionByName(signals, allowMissingColumns=True)
 
     def process(rows: DataFrame, number: int) -> None:
-        ends_input = sees_end and run.end_of_input and rows.where("_end").count() > 0
+        ends_input = False
         if sees_end:
+            ends_input = has_end_signal(spark, run) and bool(rows.where("_end").collect())
             rows = rows.where("_end IS NULL").drop("_end")
         with MicroBatch(rows.sparkSession, run, number, ends_input, open_folder) as batch:
             step(rows, batch)
