@@ -11,7 +11,6 @@ from tidemark.plans.spend.upserts import CHANGE_LOG, read_daily_report, run_dail
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sinks.merged_table import MergedTable
 from tidemark.sources.tables import PAYMENT_LINES, PAYMENTS
-from tidemark.storage import materialize
 
 DAY = 86_400
 
@@ -119,8 +118,3 @@ def test_loading_lines_again_adds_only_new_ids(spark, tmp_path):
     loaded = rows_of(LOADED.read(spark, output), "line_id", "account_id", "amount")
     assert loaded == [(1, 7, 2.5), (3, 7, 2.5)]
     assert rows_of(QUARANTINE.read(spark, output)) == [(2, at(0), "7;1000;2,5", "bad_fields")]
-
-
-def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -12,6 +12,7 @@ from tidemark.plans.fraud.alerts import run_fraud_handover
 from tidemark.plans.fraud.score_model import run_fraud_scoring
 from tidemark.plans.loops.countdowns import run_countdown
 from tidemark.plans.payments.ingest import run_line_ingest
+from tidemark.plans.spend.forecast import run_spend_forecast
 from tidemark.plans.spend.report import run_spend_report
 from tidemark.plans.spend.upserts import run_daily_merge
 from tidemark.session import build_session
@@ -71,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     scoring = command(
         "fraud_scoring", run_fraud_scoring, payments=payments, reviews="the verdicts", output=output
     )
-    scoring.add_argument("--cutoff", required=True, type=_instant, help=INSTANT_HELP)
+    forecast = command("spend_forecast", run_spend_forecast, payments=payments, output=output)
+    for learned in (scoring, forecast):
+        learned.add_argument("--cutoff", required=True, type=_instant, help=INSTANT_HELP)
     return parser
 
 

@@ -136,6 +136,6 @@ def _run_buckets(
     def step(rows: DataFrame, batch: MicroBatch) -> None:
         flushed = flush_on_next_bucket(rows, batch, [key], READINGS.arrival_order)
         batch.emit(released, flushed.released)
-        batch.emit(still_open, flushed.held)
+        batch.restate(still_open, flushed.held)
 
     run_steps(sums, step, run)

@@ -50,6 +50,11 @@ def forecast_spend(payments: DataFrame, cutoff: datetime, hours: int = HORIZON_H
     )
 
 
+def run_spend_forecast(spark: SparkSession, payments: str, output: str, cutoff: datetime) -> None:
+    """Forecast the hourly spend of the two days from ``cutoff`` on, into a new folder."""
+    forecast_spend(PAYMENTS.read(spark, payments), cutoff).write.parquet(output)
+
+
 def hourly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected total spend of each hour of the two days from ``FORECAST_CUTOFF`` on."""
     return forecast_spend(PAYMENTS.load(spark, data_dir), FORECAST_CUTOFF)

@@ -1,8 +1,8 @@
 """Folders of Parquet files that receive each batch of rows exactly once."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,7 +50,6 @@ class BatchFolder:
         self.path = path
         self._spark = spark
         self._files = FileSystem(spark, path)
-        self._published: set[int] = set()
 
     def batch_path(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -69,14 +68,10 @@ class BatchFolder:
         """Add ``rows`` as ``batch``, unless an earlier attempt did so already."""
         if self.has(batch):
             return
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(draft, partitionBy=list(partition_by) or None)
-        self._files.rename(draft, self.batch_path(batch))
-        self._published.add(batch)
+        write = partial(writer.parquet, partitionBy=list(partition_by) or None)
+        self._files.create(self.batch_path(batch), write)
 
     def retire(self, batch: int) -> None:
         """Remove a superseded batch if this object published it. Those of other runs stay."""
-        if batch in self._published:
-            self._files.remove(self.batch_path(batch))
-            self._published.remove(batch)
+        self._files.discard(self.batch_path(batch))

@@ -20,12 +20,16 @@ SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 
 class FileSystem:
-    """The handful of Hadoop file operations that jobs need, for the store holding ``path``."""
+    """The handful of Hadoop file operations that jobs need, for the store holding ``path``.
+
+    It overwrites nothing, and deletes only what the same object has created.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._created: set[str] = set()
 
     def is_local(self) -> bool:
         return self._store.getUri().getScheme() == "file"
@@ -45,7 +49,31 @@ class FileSystem:
         return [status.getPath().toString() for status in found]
 
     def make_folder(self, path: str) -> None:
-        self._store.mkdirs(self._path(path))
+        """Create a folder, unless it is there already."""
+        if not self.exists(path):
+            self._store.mkdirs(self._path(path))
+            self._created.add(path)
+
+    def create(self, path: str, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a hidden draft and rename it, so readers see all of it or nothing."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self._created.add(draft)
+        try:
+            write(draft)
+            self.rename(draft, path)
+            self._created.add(path)
+        finally:
+            self.discard(draft)
+
+    def create_text(self, path: str, text: str) -> None:
+        def write(draft: str) -> None:
+            stream = self._store.create(self._path(draft), False)
+            try:
+                stream.write(bytearray(text.encode()))
+            finally:
+                stream.close()
+
+        self.create(path, write)
 
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken yet."""
@@ -54,19 +82,11 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Delete a folder. Callers pass only what they made themselves in the current run."""
-        self._store.delete(self._path(path), True)
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._store.create(self._path(draft), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        self.rename(draft, path)
+    def discard(self, path: str) -> None:
+        """Delete ``path`` if this object created it, and otherwise leave it alone."""
+        if path in self._created:
+            self._store.delete(self._path(path), True)
+            self._created.remove(path)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -79,6 +99,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files.discard(folder)
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
 ) -> DataFrame:
@@ -95,11 +127,8 @@ def materialize(
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A ``materialize`` whose copies are removed when the block ends."""
-    folder = scratch_folder(spark, "tables")
-    try:
+    with temporary_folder(spark, "tables") as folder:
         yield partial(materialize, folder=folder)
-    finally:
-        FileSystem(spark, folder).remove(folder)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -143,7 +143,7 @@ def _shard_count(stream: DataFrame, run: StreamRun) -> int:
     if recorded := files.glob(f"{run.restart}/shards=*"):
         return int(recorded[0].rpartition("=")[2])
     shards = SHARDS_PER_TASK * parallelism(spark)
-    files.write_text(f"{run.restart}/shards={shards}", "")
+    files.create_text(f"{run.restart}/shards={shards}", "")
     return shards
 
 

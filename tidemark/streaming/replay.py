@@ -1,6 +1,6 @@
 """Backfills: run a stream job over a stored table from its first row to its end."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from math import ceil
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import int_setting, parallelism
 from tidemark.sources.tables import Table
-from tidemark.storage import SHORT_LIVED, FileSystem, scratch_folder
+from tidemark.storage import SHORT_LIVED, FileSystem, scratch_folder, temporary_folder
 from tidemark.streaming.runs import StreamRun
 
 StreamJob = Callable[[SparkSession, StreamRun], None]
@@ -37,23 +37,21 @@ def replay_in_order(
 
     ``only`` selects the rows to feed. ``as_text`` feeds text files, with that line for each row.
     """
-    inbox = scratch_folder(spark, "inbox")
-    files = FileSystem(spark, inbox)
-    run = _scratch_run(spark, inbox)
     rows = table.load(spark, data_dir)
-    deliveries = _lay_out(
-        rows if only is None else rows.where(only),
-        table.arrival_order,
-        *_delivery_plan(spark, table.path(data_dir), min_deliveries),
-        f"{inbox}/_waiting",
-        as_text,
-    )
-    for number, delivery in enumerate(deliveries):
-        if number > 0:
-            job(spark, run)
-        files.rename(delivery, f"{inbox}/{number}")
-    job(spark, replace(run, end_of_input=True))
-    files.remove(inbox)
+    if only is not None:
+        rows = rows.where(only)
+    deliveries, files_each = _delivery_plan(spark, table.path(data_dir), min_deliveries)
+    ranges = rows.repartitionByRange(deliveries * files_each, *table.arrival_order)
+
+    with temporary_folder(spark, "inbox") as inbox:
+        files = FileSystem(spark, inbox)
+        run = _scratch_run(spark, inbox)
+        waiting = _write_deliveries(ranges, files_each, as_text, f"{inbox}/_waiting")
+        for number, delivery in enumerate(waiting):
+            if number > 0:
+                job(spark, run)
+            files.rename(delivery, f"{inbox}/{number}")
+        job(spark, replace(run, end_of_input=True))
     return run
 
 
@@ -82,20 +80,14 @@ def _delivery_plan(spark: SparkSession, path: str, fewest: int) -> tuple[int, in
     return deliveries, min(wave, size // (deliveries * MIN_FILE_BYTES) + 1)
 
 
-def _lay_out(
-    rows: DataFrame,
-    order: Sequence[str],
-    deliveries: int,
-    files_each: int,
-    target: str,
-    as_text: Column | None,
+def _write_deliveries(
+    ranges: DataFrame, files_each: int, as_text: Column | None, target: str
 ) -> list[str]:
-    """Write consecutive ranges of ``order`` as folders below ``target``, and list them in turn."""
-    ranges = rows.repartitionByRange(deliveries * files_each, *order)
+    """Write every ``files_each`` partitions as one folder below ``target``, and list them."""
     delivery = F.expr(f"spark_partition_id() DIV {files_each} AS delivery")
     content, file_format = ("*", "parquet") if as_text is None else (as_text, "text")
     writer = ranges.select(content, delivery).write.options(**SHORT_LIVED)
     writer.save(target, file_format, partitionBy="delivery")
 
-    written = FileSystem(rows.sparkSession, target).glob(f"{target}/delivery=*")
+    written = FileSystem(ranges.sparkSession, target).glob(f"{target}/delivery=*")
     return sorted(written, key=lambda path: int(path.rpartition("=")[2]))

@@ -95,10 +95,10 @@ def execute(
     if signals_end:
         if run.max_bytes_per_batch is not None:
             _run_query(spark, writer, run, idle_batches)
-        files.write_text(f"{_signal_folder(run)}/{uuid.uuid4().hex}", "end of input\n")
+        files.create_text(f"{_signal_folder(run)}/{uuid.uuid4().hex}", "end of input\n")
     _run_query(spark, writer, run, idle_batches)
     if signals_end and not has_ended(spark, run):
-        files.write_text(f"{run.restart}/ended", "")
+        files.create_text(f"{run.restart}/ended", "")
 
 
 def end_signals(spark: SparkSession, run: StreamRun) -> DataFrame:

@@ -73,15 +73,17 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next micro-batch. What is not carried again is forgotten."""
-        folder = self._state_folder(name)
-        self._writes.append(partial(folder.publish, self.number, rows))
-        folder.retire(self.number - 2)
+        self._supersede(self._state_folder(name), rows)
 
     def emit(self, output: Output, rows: DataFrame) -> None:
         """Append ``rows`` to one of the job's outputs."""
         folder = self._open_folder(output.path(self._run.output))
         self._writes.append(partial(folder.publish, self.number, output.conform(rows)))
 
+    def restate(self, output: Output, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of an output, as ``Output.read_latest`` returns it."""
+        self._supersede(self._open_folder(output.path(self._run.output)), output.conform(rows))
+
     def merge(self, table: MergedTable, changes: DataFrame) -> None:
         """Upsert ``changes`` into ``table``."""
         self._writes.append(partial(table.merge, self.number, changes))
@@ -100,6 +102,11 @@ class MicroBatch:
     def _state_folder(self, name: str) -> BatchFolder:
         return self._open_folder(f"{self._run.restart}/carried/{name}")
 
+    def _supersede(self, folder: BatchFolder, rows: DataFrame) -> None:
+        """The previous batch stays, as a repeat of this one would read it."""
+        self._writes.append(partial(folder.publish, self.number, rows))
+        folder.retire(self.number - 2)
+
     def _publish(self) -> None:
         in_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
