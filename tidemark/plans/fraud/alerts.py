@@ -31,7 +31,7 @@ HANDOVER_TIME = datetime(2024, 1, 8, tzinfo=UTC)
 
 
 def run_fraud_alerts(spark: SparkSession, run: StreamRun, rule: FraudRule = DEFAULT_RULE) -> None:
-    """Watch a payment feed, and write ``ALERTS`` and the small payments that ``EXPIRED``.
+    """Watch a payment feed, and write the fraud alerts and the small payments that expired.
 
     A small payment is remembered only until its account pays again or its time is up. The latest
     arrival of any account tells the time, so a silent account's payment expires too.
@@ -56,7 +56,7 @@ def run_fraud_handover(
     switch_time: datetime,
     rule: FraudRule = DEFAULT_RULE,
 ) -> None:
-    """Alert on the stored ``history`` before ``switch_time``, and on the feed from then on.
+    """Raise fraud alerts on stored history up to the switch time, and on the feed from then on.
 
     The history is one batch computation, whose pending small payments seed the stream. Once the
     stream has started, the history is never read again.

@@ -56,7 +56,7 @@ class PendingSmallPayment(KeyedFunction):
 def run_live_fraud_alerts(
     spark: SparkSession, run: StreamRun, rule: FraudRule = DEFAULT_RULE
 ) -> None:
-    """Write ``ALERTS`` and ``EXPIRED`` by the time at which the job sees each payment.
+    """Raise fraud alerts and expire small payments by the time at which the job sees them.
 
     The payments of a micro-batch share one wall-clock time, and their arrival only orders them.
     """

@@ -124,7 +124,7 @@ def score_quality(scores: DataFrame, labels: DataFrame, keep: Keeper = materiali
 def run_fraud_scoring(
     spark: SparkSession, payments: str, reviews: str, output: str, cutoff: datetime
 ) -> None:
-    """Train on the payments that arrived before ``cutoff`` and score all later ones.
+    """Learn a fraud score from the payments before the cutoff, and score all later ones.
 
     Writes the model, ``SCORES`` and their ``QUALITY`` below ``output``, which must be new. With no
     labelled payment to learn from, there is no model and every score is one half.

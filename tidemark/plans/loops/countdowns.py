@@ -51,7 +51,7 @@ def run_countdown(spark: SparkSession, ranges: str, output: str) -> None:
 def run_bounded_countdown(
     spark: SparkSession, run: StreamRun, max_steps: int = STREAM_MAX_STEPS
 ) -> None:
-    """Count down a feed of counters, and separate the ``FINISHED`` from the ``UNFINISHED``."""
+    """Count down a feed of counters, and write the finished apart from the unfinished."""
     results = count_down(read_feed(spark, COUNTERS, run), F.col("start_value"), max_steps)
     deliver_split(results, F.col("finished"), FINISHED, UNFINISHED, run)
 

@@ -46,7 +46,7 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_line_ingest(spark: SparkSession, lines: str, output: str) -> None:
-    """Append valid lines to ``LOADED`` and all others, as they came, to ``QUARANTINE``.
+    """Load valid payment lines into a typed table, and quarantine all others as they came.
 
     Each output takes only the line ids that it does not have yet. So a load can be repeated, or
     finished after a failure, without adding anything twice.

@@ -27,12 +27,12 @@ RESEND_MEMORY = HOUR
 
 
 def run_payment_backfill(spark: SparkSession, run: StreamRun) -> None:
-    """Copy every payment not yet ``LANDED``, stamped with the time at which the job handled it."""
+    """Land every new payment once, stamped with the time at which the job handled it."""
     deliver(with_processing_time(read_feed(spark, PAYMENTS, run)), LANDED, run)
 
 
 def run_payment_split(spark: SparkSession, run: StreamRun, is_large: Column | None = None) -> None:
-    """Route each payment to ``LARGE`` or ``OTHER``, by default at the fraud rule's threshold."""
+    """Write large payments apart from all others, by default at the fraud rule's threshold."""
     condition = DEFAULT_RULE.is_large() if is_large is None else is_large
     deliver_split(read_feed(spark, PAYMENTS, run), condition, LARGE, OTHER, run)
 
@@ -40,9 +40,10 @@ def run_payment_split(spark: SparkSession, run: StreamRun, is_large: Column | No
 def run_resend_filter(
     spark: SparkSession, run: StreamRun, memory: timedelta = RESEND_MEMORY
 ) -> None:
-    """Drop payments whose account, time and amount were last seen less than ``memory`` ago.
+    """Drop resent payments, so that reports and alerts do not count them twice.
 
-    A payment that lacks one of the three cannot be recognized again, and is always kept.
+    A resend has an account, time and amount that were last seen less than ``memory`` ago. A payment
+    that lacks one of the three cannot be recognized again, and is always kept.
     """
     is_complete = F.expr("account_id IS NOT NULL AND ts IS NOT NULL AND amount != double('NaN')")
 

@@ -46,9 +46,9 @@ class BurstSums(KeyedFunction):
 
 
 def run_burst_sums(spark: SparkSession, run: StreamRun, silence: timedelta = SILENCE) -> None:
-    """Report each source's burst once it has sent nothing for ``silence``.
+    """Report each source's burst of readings once the source has fallen silent.
 
-    Readings within one period of that length always share a burst. They are added up before the
+    Readings within one period of ``silence`` always share a burst. They are added up before the
     shuffle, so the handlers' work depends on how long a source sends and not on how much.
     """
     arrival = F.col("arrival")

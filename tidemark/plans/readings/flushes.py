@@ -71,10 +71,10 @@ def run_watermark_sums(
 def run_live_watermark_sums(
     spark: SparkSession, run: StreamRun, markers: Sequence[int] = MARKERS
 ) -> None:
-    """Like ``run_watermark_sums``, with a watermark that is refreshed once per micro-batch.
+    """Sum readings per parity under a watermark that is refreshed once per micro-batch.
 
-    That saves ordering the feed as a whole. Each refresh also fires the timers that readings set
-    ``TIMER_MS`` after their event time.
+    Markers release the sums as in ``run_watermark_sums``. Each refresh also fires the timers that
+    readings set ``TIMER_MS`` after their event time.
     """
     keys, is_marker, due = ["parity"], F.col("num").isin(*markers), F.col("event_ms") + TIMER_MS
 
@@ -90,7 +90,7 @@ def run_live_watermark_sums(
 
 
 def run_bucket_reopening(spark: SparkSession, run: StreamRun, bucket: Column | None = None) -> None:
-    """Release a source's sums as soon as it sends a reading of a greater ``bucket``."""
+    """Release a source's sums as soon as it sends a reading of a greater bucket."""
 
     def step(sums: DataFrame, batch: MicroBatch) -> None:
         flushed = flush_on_greater_bucket(sums, batch, ["source_id"], ORDER)
@@ -105,7 +105,7 @@ def run_marker_flush(
     markers: Sequence[int] = MARKERS,
     bucket: Column | None = None,
 ) -> None:
-    """Hold a source's sums per ``bucket`` until it sends one of the ``markers``."""
+    """Hold a source's sums per bucket until it sends a marker value."""
     is_marker = F.col("num").isin(*markers)
 
     def step(sums: DataFrame, batch: MicroBatch) -> None:
@@ -118,10 +118,10 @@ def run_marker_flush(
 def run_timer_flush(
     spark: SparkSession, run: StreamRun, delay_ms: int = TIMER_MS, bucket: Column | None = None
 ) -> None:
-    """Release all of a source's buckets but the greatest, ``delay_ms`` after each of its readings.
+    """Release all of a source's buckets but the greatest whenever one of its timers fires.
 
-    Time is the greatest event time of any source, so the timers of a silent source fire too. They
-    are checked at the end of each micro-batch.
+    Each reading sets a timer ``delay_ms`` ahead. Time is the greatest event time of any source, so
+    the timers of a silent source fire too. They are checked at the end of each micro-batch.
     """
     keys, due = ["source_id"], F.col("event_ms") + delay_ms
 

@@ -70,7 +70,7 @@ def run_parity_buckets(
 
 
 def run_source_buckets(spark: SparkSession, run: StreamRun, width: timedelta = BUCKET) -> None:
-    """Like ``run_parity_buckets``, but per source."""
+    """Sum readings per source and arrival bucket, releasing a bucket when a later one opens."""
     readings = read_feed(spark, READINGS, run).dropna(subset=["source_id", "num"])
     sums = as_partial_sums(readings, bucket_number(F.col("arrival"), width), F.col("num"))
     _run_buckets(sums, "source_id", SOURCE_RELEASED, SOURCE_OPEN, run)

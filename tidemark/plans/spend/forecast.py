@@ -51,7 +51,7 @@ def forecast_spend(payments: DataFrame, cutoff: datetime, hours: int = HORIZON_H
 
 
 def run_spend_forecast(spark: SparkSession, payments: str, output: str, cutoff: datetime) -> None:
-    """Forecast the hourly spend of the two days from ``cutoff`` on, into a new folder."""
+    """Forecast the hourly spend of the two days from the cutoff on, into a new folder."""
     forecast_spend(PAYMENTS.read(spark, payments), cutoff).write.parquet(output)
 
 

@@ -22,7 +22,7 @@ DAILY_LIMIT = 2000.00
 
 
 def run_spend_limit_alerts(spark: SparkSession, run: StreamRun, limit: float = DAILY_LIMIT) -> None:
-    """Alert on the first payment of a UTC day that takes its account's sum above ``limit``.
+    """Alert on the first payment of a UTC day that takes its account's sum above the limit.
 
     Only the current day's sums are remembered, each with whether it has alerted already.
     """

@@ -42,7 +42,7 @@ def register_hour_function(spark: SparkSession) -> None:
 
 
 def run_spend_report(spark: SparkSession, payments: str, report_table: str) -> None:
-    """Insert the hourly totals of the ``payments`` files into a catalog table, made if missing.
+    """Insert the hourly totals of stored payments into a catalog table, made if missing.
 
     The rows are appended. ``upserts`` has the jobs that update a report in place.
     """

@@ -49,7 +49,7 @@ def read_streamed_report(spark: SparkSession, output: str) -> DataFrame:
 def run_daily_merge(
     spark: SparkSession, payments: str, output: str, run_date: date | None = None
 ) -> None:
-    """Merge the payments that arrived on ``run_date`` into the report, and log what changed.
+    """Merge the payments that arrived on one UTC date into the report, and log what changed.
 
     With no date, catch up: run every date in turn, from a single read of the payments. Dates must
     be run oldest first. Repeating a run, finished or not, counts nothing twice.

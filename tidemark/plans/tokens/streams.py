@@ -41,9 +41,10 @@ HEAVY_PER_THOUSAND = 4
 
 
 def run_word_count(spark: SparkSession, run: StreamRun, window: timedelta = WINDOW) -> None:
-    """Count tokens per ``window`` of arrival, from text files of ``read_line_records``.
+    """Count tokens per window of arrival, from text files that hold one received line per record.
 
     A window is written, and its state dropped, once a line has arrived after its end.
+    ``read_line_records`` describes the files.
     """
     tokens = tokenize(read_line_records(spark, run))
     deliver(_count_per_window(tokens, run, window), WORD_COUNTS, run)
@@ -55,7 +56,7 @@ def run_live_word_count(
     window: timedelta = WINDOW,
     read: Callable[[SparkSession, StreamRun], DataFrame] = read_lines,
 ) -> None:
-    """Count tokens per ``window`` of the wall clock, by default from plain text files.
+    """Count tokens per window of the wall clock, by default from plain text files.
 
     ``read`` may open any stream that has a column ``line``.
     """
@@ -66,7 +67,7 @@ def run_live_word_count(
 
 
 def run_token_bursts(spark: SparkSession, run: StreamRun, window: timedelta = WINDOW) -> None:
-    """Report the tokens whose count jumps from one ``window`` to the next.
+    """Report the tokens whose count jumps from one window to the next.
 
     A sliding window of twice the length holds both counts, so no join and no older state is needed.
     """
