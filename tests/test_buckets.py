@@ -39,6 +39,14 @@ def test_a_later_bucket_releases_the_one_before(one_to_ten, slicing):
     ]
 
 
+def test_buckets_may_span_all_keys(one_to_ten):
+    rows = one_to_ten.where("id <= 5")
+    sums = buckets.as_partial_sums(rows, floor_div(F.col("ms"), 400), F.col("id"))
+    rising = buckets.release_on_next_bucket(buckets.open_buckets(sums, [], ["id"]), [])
+    for decided in (rising, release_on_greater_bucket(sums, [], ["id"])):
+        assert rows_of(decided, "released_by", "total") == [(None, 5), (3, 3), (5, 7)]
+
+
 def test_markers_release_the_sums_under_each_watermark(one_to_ten, slicing):
     marked = with_high_water(one_to_ten, "ms", ["id"])
     sums = buckets.as_partial_sums(marked, floor_div(F.col("high_water_before"), 800), F.col("id"))

@@ -1,10 +1,14 @@
+from datetime import UTC, date, datetime
+from decimal import Decimal
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import at
+from tidemark.functions.times import HOUR
+from tidemark.session import temporary_settings
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
-from tidemark.sources.tables import READINGS
+from tidemark.sources.tables import READINGS, Table
 from tidemark.streaming.keyed import KeyedFunction, process_by_key
 from tidemark.streaming.runs import deliver
 
@@ -17,7 +21,7 @@ def run_reminders(spark, run, sharded):
         """Reports how many records came before each reminder. A null value cancels them all."""
 
         state_schema = "seen bigint"
-        output_schema = "source_id bigint, time_us bigint, seen bigint"
+        output_schema = REMINDERS.schema
 
         def on_record(self, record, context):
             context.state = ((context.state or (0,))[0] + 1,)
@@ -42,7 +46,7 @@ def run_reminders(spark, run, sharded):
         clock="arrival",
         sharded=sharded,
     )
-    deliver(reminders.withColumn("time", F.timestamp_micros("time_us")), REMINDERS, run)
+    deliver(reminders, REMINDERS, run)
 
 
 @pytest.mark.parametrize("sharded", [False, True])
@@ -67,3 +71,39 @@ def test_timers_interleave_with_records_and_survive_restarts(spark, feed, sharde
     run_reminders(spark, feed.last_run, sharded)
     assert feed.delivered(REMINDERS) == [*while_running, (HUGE_KEY, at(102), 3)]
     assert feed.state_rows() == 0
+
+
+def test_values_of_any_type_pass_through_state_unchanged(spark, feed):
+    table = Table(
+        "mixed",
+        "key string, time timestamp, id bigint, flag boolean, price decimal(9, 2), "
+        "tags array<string>, day date",
+    )
+    echoes = Output("echoes", table.schema)
+
+    class EchoPrevious(KeyedFunction):
+        state_schema = output_schema = table.schema
+
+        def on_record(self, record, context):
+            self.on_timer(context)
+            context.state = record
+            context.set_timer(context.now + 10**12)
+
+        def on_timer(self, context):
+            if context.state is not None:
+                context.emit(*context.state)
+            context.clear_state()
+
+    first_half_past_one = datetime(2024, 11, 3, 5, 30, tzinfo=UTC)
+    rows = [
+        (None, first_half_past_one, None, None, None, None, None),
+        ("a", first_half_past_one, HUGE_KEY, True, Decimal("1.25"), ["x", None], date(2024, 1, 1)),
+        ("a", first_half_past_one + HOUR, None, False, Decimal("-2"), [], None),
+    ]
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        for run, landing in [(feed.run, rows[:2]), (feed.last_run, rows[2:])]:
+            feed.land(table, *landing)
+            stream = read_feed(spark, table, run)
+            echoed = process_by_key(stream, EchoPrevious(), run, keys=["key"], clock="time")
+            deliver(echoed, echoes, run)
+    assert feed.delivered(echoes) == rows

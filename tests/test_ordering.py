@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import in_any_order, rows_of
@@ -67,6 +68,25 @@ def test_scans_equal_brute_force(spark, slicing, keys):
     assert rows_of(scanned) == scanned_by_brute_force(rows, keyed=bool(keys))
 
 
+@pytest.mark.parametrize(
+    "position",
+    [
+        "concat(chr(id % 200), '\"')",
+        "unhex(hex(id * 37 % 256))",
+        "element_at(array(double('NaN'), double('-inf'), -0D, 0.1D, NULL), int(id % 5) + 1)",
+        "CAST(id % 7 / 3 AS decimal(20, 10))",
+        "timestamp_micros((id % 9 - 4) * 90000000000000000L + id % 2)",
+    ],
+    ids=["text", "bytes", "doubles", "decimals", "distant times"],
+)
+def test_rows_can_be_cut_along_columns_of_any_type(spark, position):
+    rows = spark.range(120).withColumn("position", F.expr(position))
+    expected = F.row_number().over(Window.orderBy("position", "id"))
+    with temporary_settings(spark, {MAX_SLICE_ROWS_SETTING: "5"}):
+        numbered = scan(rows, [], ["position", "id"], n=RunningSum(F.lit(1)))
+    assert rows_of(numbered, "id", "n") == rows_of(rows.select("id", expected))
+
+
 def test_cuts_from_other_rows_give_the_same_result(spark):
     with temporary_settings(spark, {MAX_SLICE_ROWS_SETTING: "2"}):
         cut = Ordering.of(spark.createDataFrame(random_rows(300), SCHEMA), ["key"], ["step", "id"])

@@ -50,7 +50,7 @@ def test_a_large_unordered_table_is_replayed_in_order_and_in_more_batches(
         rows = [(n, 1, None, at(-(n // 100)), 1.0) for n in range(part, 300, 3)]
         write_table(folder / f"part-{part}", PAYMENTS, rows)
     size = FileSystem(spark, str(folder)).size(str(folder))
-    monkeypatch.setattr(replay, "MAX_FILE_BYTES", size // (3 * replay.parallelism(spark)) - 1)
+    monkeypatch.setattr(replay, "TASK_BYTES", size // (3 * replay.parallelism(spark)) - 1)
 
     run = replay.replay_in_order(spark, tmp_path, PAYMENTS, run_payment_backfill)
     landed = rows_of(LANDED.read(spark, run.output), "arrival", "record_id", "processed_at")

@@ -19,8 +19,11 @@ from tidemark.plans.payments.ingest import QUARANTINE
 from tidemark.plans.readings import flushes, sums, windows
 from tidemark.plans.spend import limits, upserts
 from tidemark.plans.tokens import streams
-from tidemark.sinks.folders import BatchFolder
+from tidemark.sinks.folders import BatchFolder, Output
+from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import PAYMENT_LINES, PAYMENTS, READINGS, TEXT_LINES, TIMED_READINGS
+from tidemark.streaming.stateful import running_sums
+from tidemark.streaming.steps import run_steps
 
 
 def payment(record_id, account, second, amount):
@@ -155,6 +158,21 @@ def test_running_sums_go_on_from_batch_to_batch_and_old_state_is_removed(spark,
     assert BatchFolder(spark, f"{feed.run.restart}/carried/totals").batches() == [3, 4]
 
 
+@pytest.mark.parametrize("kind", ["double", "decimal(9, 2)"])
+def test_a_step_of_ones_own_can_sum_fractions(spark, feed, kind):
+    totals = Output("totals", "record_id bigint, total double")
+
+    def step(rows, batch):
+        amount = F.col("amount").cast(kind)
+        batch.emit(totals, running_sums(rows, batch, [], PAYMENTS.arrival_order, amount))
+
+    feed.land(PAYMENTS, payment(1, 1, 0, 0.25), payment(2, 2, 1, None))
+    feed.land(PAYMENTS, payment(3, 3, 2, 1.5))
+    run = replace(feed.run, max_bytes_per_batch=1)
+    run_steps(read_feed(spark, PAYMENTS, run), step, run)
+    assert feed.delivered(totals) == [(1, 0.25), (2, 0.25), (3, 1.75)]
+
+
 def test_open_buckets_are_reported_at_a_stop_and_stay_held(spark, feed):
     feed.land(READINGS, (1, 1, at(0), 1), (2, 1, at(0.2), 2))
     sums.run_parity_buckets(spark, feed.run)

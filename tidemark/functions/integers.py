@@ -22,5 +22,5 @@ def parity(value: Column) -> Column:
 
 
 def or_zero(value: Column) -> Column:
-    """``value`` widened to 64 bits, with null counted as zero."""
-    return F.coalesce(value.cast("bigint"), F.lit(0))
+    """``value`` with null counted as zero. Integers are widened to 64 bits."""
+    return F.coalesce(value, F.expr("0L"))

@@ -30,23 +30,23 @@ class PendingSmallPayment(KeyedFunction):
     The payment is emitted once: for matching when the account pays again, or else as expired.
     """
 
-    state_schema = "record_id bigint, amount double, seen_us bigint"
+    state_schema = "record_id bigint, amount double, seen_at timestamp"
     output_schema = f"account_id bigint, {state_schema}, expired boolean"
 
     def __init__(self, rule: FraudRule):
         self._small_below = rule.small_below
-        self._within_us = micros(rule.within)
+        self._within = micros(rule.within)
 
     def on_record(self, record: Any, context: KeyContext) -> None:
         if context.state is not None:
-            *_, seen_us = context.state
-            if seen_us != context.now:
+            *_, seen_at = context.state
+            if seen_at != context.now:
                 context.emit(*context.key, *context.state, False)
-            context.delete_timer(seen_us + self._within_us)
+            context.delete_timer(seen_at + self._within)
             context.clear_state()
         if record.amount is not None and record.amount < self._small_below:
             context.state = (record.record_id, record.amount, context.now)
-            context.set_timer(context.now + self._within_us)
+            context.set_timer(context.now + self._within)
 
     def on_timer(self, context: KeyContext) -> None:
         context.emit(*context.key, *context.state, True)
@@ -69,7 +69,6 @@ def run_live_fraud_alerts(
         order=PAYMENTS.arrival_order,
         sharded=True,
     )
-    remembered = remembered.withColumn("seen_at", F.timestamp_micros("seen_us")).drop("seen_us")
     seen = with_processing_time(payments, "seen_at")
     pattern = rule.pattern(["seen_at", *PAYMENTS.arrival_order])
     expired_at = deadline(F.col("seen_at"), rule.within)

@@ -20,6 +20,7 @@ ACTIVE_ACCOUNTS = Output(
     "active_accounts", "grain string, period_start timestamp, n bigint, accounts bigint"
 )
 
+# Busy micro-batches touch every part whatever their number, so more would only mean more files.
 STATUS_PARTS = 4
 
 # Sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.

@@ -27,18 +27,18 @@ SILENCE = timedelta(seconds=3)
 class BurstSums(KeyedFunction):
     """Adds stretches of readings to a source's burst, and reports it when the source is silent."""
 
-    state_schema = "first_us bigint, last_us bigint, n bigint, total bigint"
-    output_schema = f"source_id bigint, {state_schema}"
+    state_schema = "first_arrival timestamp, last_arrival timestamp, n bigint, total bigint"
+    output_schema = BURSTS.schema
 
     def __init__(self, silence: timedelta):
-        self._silence_us = micros(silence)
+        self._silence = micros(silence)
 
     def on_record(self, record: Any, context: KeyContext) -> None:
-        first_us, last_us, n, total = context.state or (context.now, context.now, 0, 0)
-        context.delete_timer(last_us + self._silence_us)
-        last_us = max(last_us, record.last_us)
-        context.state = (first_us, last_us, n + record.n, total + record.total)
-        context.set_timer(last_us + self._silence_us)
+        first, last, n, total = context.state or (context.now, context.now, 0, 0)
+        context.delete_timer(last + self._silence)
+        last = max(last, record.last_arrival)
+        context.state = (first, last, n + record.n, total + record.total)
+        context.set_timer(last + self._silence)
 
     def on_timer(self, context: KeyContext) -> None:
         context.emit(*context.key, *context.state)
@@ -57,7 +57,7 @@ def run_burst_sums(spark: SparkSession, run: StreamRun, silence: timedelta = SIL
         "source_id",
         bucket_number(arrival, silence).alias("period"),
         "arrival",
-        F.unix_micros(arrival).alias("last_us"),
+        arrival.alias("last_arrival"),
         F.expr("1L AS n"),
         or_zero(F.col("num")).alias("total"),
     )
@@ -69,8 +69,7 @@ def run_burst_sums(spark: SparkSession, run: StreamRun, silence: timedelta = SIL
         clock="arrival",
         sharded=True,
     )
-    times = {f"{end}_arrival": F.timestamp_micros(f"{end}_us") for end in ("first", "last")}
-    deliver(bursts.withColumns(times), BURSTS, run)
+    deliver(bursts, BURSTS, run)
 
 
 def stream_user_function_idle_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +79,6 @@ def stream_user_function_idle_sources(spark: SparkSession, data_dir: str) -> Dat
 
 
 def _add_up_periods(stretches: pa.Table) -> pa.Table:
-    aggregates = [("arrival", "min"), ("last_us", "max"), ("n", "sum"), ("total", "sum")]
+    aggregates = [("arrival", "min"), ("last_arrival", "max"), ("n", "sum"), ("total", "sum")]
     grouped = stretches.group_by(["source_id", "period"], use_threads=False)
     return grouped.aggregate(aggregates).rename_columns(stretches.column_names)

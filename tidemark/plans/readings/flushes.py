@@ -41,6 +41,8 @@ TIMER_SUMS = Output("released", "source_id bigint, bucket_no bigint, n bigint, t
 
 # The values with which a source ends a burst of readings.
 MARKERS = (9, 10)
+
+# The widths of buckets, and how long after a reading its timer is due, all in event time.
 BUCKET_MS = 800
 REOPENING_BUCKET_MS = 400
 TIMER_MS = 3_000

@@ -34,6 +34,7 @@ MINUTE_PEAKS = Output(
     """,
 )
 
+# The width of an arrival bucket. It divides a minute, so no bucket spans two.
 BUCKET = timedelta(milliseconds=400)
 
 

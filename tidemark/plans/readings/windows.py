@@ -21,6 +21,7 @@ WINDOW_SUMS = Output("windows", "window_start_ms bigint, n bigint, total bigint"
 TOO_LATE = Output("too_late", f"{TIMED_READINGS.schema}, watermark_ms bigint")
 SOURCE_COUNTS = Output("windows", "source_id bigint, window_start_ms bigint, n bigint")
 
+# The windows over all sources, how far the watermark trails, and the windows per source.
 WINDOW_MS = 4_000
 DELAY_MS = 800
 SOURCE_WINDOW = timedelta(seconds=5)

@@ -13,6 +13,7 @@ from tidemark.operators.rows import tokenize
 from tidemark.operators.user_functions import flat_map
 from tidemark.sources.tables import TEXT_LINES, spread
 
+# Tokens are counted in windows of this length, aligned to the epoch.
 WINDOW = timedelta(seconds=5)
 TOP_TOKENS = 10
 

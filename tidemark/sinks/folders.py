@@ -22,7 +22,11 @@ class Output:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep the declared columns, in the declared order and types."""
-        return rows.to(StructType.fromDDL(self.schema))
+        casts = [
+            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in StructType.fromDDL(self.schema)
+        ]
+        return rows.selectExpr(*casts)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Every row delivered so far."""

@@ -1,4 +1,8 @@
-"""A caller's own per-key logic, with state and timers kept in Spark's state store."""
+"""A caller's own per-key logic, with state and timers kept in Spark's state store.
+
+Handlers deal in plain Python values. Every timestamp, whether in a record, the state, a timer or
+the output, is a whole number of microseconds since the epoch, so no time zone is ever involved.
+"""
 
 from abc import ABC, abstractmethod
 from collections import namedtuple
@@ -8,19 +12,13 @@ from datetime import timedelta
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    IntegralType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, IntegralType, LongType, StructField, StructType
 
 from tidemark.session import parallelism
 from tidemark.storage import FileSystem
@@ -33,7 +31,7 @@ SHARDS_PER_TASK = 8
 
 @dataclass
 class KeyContext:
-    """What a handler knows and may do for one key. Times are microseconds since the epoch.
+    """What a handler knows and may do for one key.
 
     ``state`` is a tuple that fits the function's state schema, or None. Assign it to update it.
     ``now`` is the time of the record or the timer being handled.
@@ -95,37 +93,38 @@ def process_by_key(
     Handlers are sequential, and a group's records of one micro-batch are sorted in memory. Thin
     out a busy key with ``combine_in_tasks``, or limit the micro-batch.
     """
-    if clock is not None:
-        # The slack lets a record with the very time of the watermark still count as punctual.
-        stream = with_watermark(stream, clock, run, delay=timedelta(milliseconds=1))
+    if clock is None:
+        timeout = GroupStateTimeout.ProcessingTimeTimeout
+        timed = stream.withColumn("_clock", F.current_timestamp())
+    else:
+        # The millisecond lets a record with the very time of the watermark count as punctual.
+        timeout = GroupStateTimeout.EventTimeTimeout
+        timed = stream.withColumn("_clock", F.col(clock))
+        timed = with_watermark(timed, "_clock", run, delay=timedelta(milliseconds=1))
+    plain = timed.withColumns({name: F.unix_micros(name) for name in _instants(stream.schema)})
+
     key_hash = F.xxhash64(*keys)
     group = F.pmod(key_hash, F.lit(_shard_count(stream, run))) if sharded else key_hash
-    sort_keys = {
-        "_time": F.unix_micros(F.current_timestamp() if clock is None else clock),
-        **{f"_by_{name}": _sortable(stream.schema[name]) for name in order},
-    }
-    columns = [part for column in stream.schema for part in _without_nulls(column)]
+    records = plain.select(
+        group.alias("_group"),
+        "_clock",
+        F.unix_micros("_clock").alias("_time"),
+        *(part for name in stream.columns for part in _without_nulls(plain.schema[name])),
+    )
 
     entry = (
         StructType()
-        .add("key", StructType([StructField(key, stream.schema[key].dataType) for key in keys]))
-        .add("state", StructType.fromDDL(function.state_schema))
+        .add("key", plain.select(*keys).schema.toNullable())
+        .add("state", _as_micros(StructType.fromDDL(function.state_schema)))
         .add("timers", ArrayType(LongType()))
     )
+    state = StructType().add("entries", ArrayType(entry))
     output = StructType.fromDDL(function.output_schema)
-    timeouts = GroupStateTimeout
-    return (
-        stream.withColumns(sort_keys)
-        .select(group.alias("_group"), *sort_keys, *columns)
-        .groupBy("_group")
-        .applyInPandasWithState(
-            _GroupHandler(function, stream.columns, output.names, keys, [*sort_keys], clock).handle,
-            output,
-            StructType().add("entries", ArrayType(entry)),
-            "append",
-            timeouts.ProcessingTimeTimeout if clock is None else timeouts.EventTimeTimeout,
-        )
+    handler = _GroupHandler(function, stream.columns, output.names, keys, order, clock is None)
+    results = records.groupBy("_group").applyInPandasWithState(
+        handler.handle, _as_micros(output), state, "append", timeout
     )
+    return results.withColumns({name: F.timestamp_micros(name) for name in _instants(output)})
 
 
 def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
@@ -136,45 +135,6 @@ def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table])
     return stream.mapInArrow(partial(_combine_batches, combine), stream.schema.toNullable())
 
 
-def _shard_count(stream: DataFrame, run: StreamRun) -> int:
-    """The number of shards. It is fixed at the first start, as the stored state depends on it."""
-    spark = stream.sparkSession
-    files = FileSystem(spark, run.restart)
-    if recorded := files.glob(f"{run.restart}/shards=*"):
-        return int(recorded[0].rpartition("=")[2])
-    shards = SHARDS_PER_TASK * parallelism(spark)
-    files.create_text(f"{run.restart}/shards={shards}", "")
-    return shards
-
-
-def _combine_batches(
-    combine: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    buffer, buffered_rows = [], 0
-    for batch in batches:
-        buffer.append(batch)
-        buffered_rows += batch.num_rows
-        if buffered_rows >= COMBINE_BUFFER_ROWS:
-            yield from combine(pa.Table.from_batches(buffer)).to_batches()
-            buffer, buffered_rows = [], 0
-    if buffer:
-        yield from combine(pa.Table.from_batches(buffer)).to_batches()
-
-
-def _sortable(column: StructField) -> Column:
-    """pandas gets timestamps as local times, which run backward when daylight saving ends."""
-    is_instant = isinstance(column.dataType, TimestampType)
-    return F.unix_micros(column.name) if is_instant else F.col(column.name)
-
-
-def _without_nulls(column: StructField) -> list[Column]:
-    """A column and its null flags. pandas would turn integers with nulls into inexact floats."""
-    value = F.col(column.name)
-    if isinstance(column.dataType, IntegralType):
-        value = F.coalesce(value, F.lit(0)).alias(column.name)
-    return [value, F.isnull(column.name).alias(f"_null_{column.name}")]
-
-
 @dataclass(frozen=True)
 class _GroupHandler:
     """Calls the handlers for the keys of one group, and sets its timeout to their first timer."""
@@ -183,8 +143,8 @@ class _GroupHandler:
     columns: Sequence[str]
     output_columns: Sequence[str]
     keys: Sequence[str]
-    sort_keys: list[str]
-    clock: str | None
+    order: Sequence[str]
+    wall_clock: bool
 
     def handle(
         self, _: tuple, chunks: Iterable[pd.DataFrame], group: GroupState
@@ -193,8 +153,10 @@ class _GroupHandler:
             tuple(key): KeyContext(tuple(key), state and tuple(state), set(timers))
             for key, state, timers in (group.get[0] if group.exists else [])
         }
-        wall_clock = self.clock is None
-        now_ms = group.getCurrentProcessingTimeMs() if wall_clock else group.getCurrentWatermarkMs()
+        if self.wall_clock:
+            now_ms = group.getCurrentProcessingTimeMs()
+        else:
+            now_ms = group.getCurrentWatermarkMs()
 
         if not group.hasTimedOut:
             for time, record in self._records(pd.concat(chunks)):
@@ -212,11 +174,8 @@ class _GroupHandler:
             yield pd.DataFrame(emitted, columns=self.output_columns, dtype=object)
 
     def _records(self, rows: pd.DataFrame) -> Iterator[tuple[int, Any]]:
-        rows = rows.sort_values(self.sort_keys, ignore_index=True)
-        values = (
-            rows[name].astype(object).mask(rows[f"_null_{name}"], None).tolist()
-            for name in self.columns
-        )
+        rows = rows.sort_values(["_time", *self.order])
+        values = (_python_values(rows[name], rows[f"_null_{name}"]) for name in self.columns)
         return zip(rows["_time"].tolist(), map(namedtuple("Record", self.columns), *values))
 
     def _fire_timers(self, context: KeyContext, until: int) -> None:
@@ -235,7 +194,55 @@ class _GroupHandler:
         if first_due is None:
             return
         due_ms = -(-first_due // 1000)
-        if self.clock is None:
+        if self.wall_clock:
             group.setTimeoutDuration(due_ms - now_ms)
         else:
             group.setTimeoutTimestamp(due_ms)
+
+
+def _shard_count(stream: DataFrame, run: StreamRun) -> int:
+    """The number of shards. It is fixed at the first start, as the stored state depends on it."""
+    spark = stream.sparkSession
+    files = FileSystem(spark, run.restart)
+    if recorded := files.glob(f"{run.restart}/shards=*"):
+        return int(recorded[0].rpartition("=")[2])
+    shards = SHARDS_PER_TASK * parallelism(spark)
+    files.create_text(f"{run.restart}/shards={shards}", "")
+    return shards
+
+
+def _combine_batches(
+    combine: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    buffer, buffered_rows = [], 0
+    for batch in batches:
+        buffer.append(batch)
+        buffered_rows += batch.num_rows
+        if buffered_rows >= COMBINE_BUFFER_ROWS:
+            yield from combine(pa.Table.from_batches(buffer)).to_batches()
+            buffer, buffered_rows = [], 0
+    if buffer:
+        yield from combine(pa.Table.from_batches(buffer)).to_batches()
+
+
+def _instants(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType.typeName() == "timestamp"]
+
+
+def _as_micros(schema: StructType) -> StructType:
+    longs = {name: StructField(name, LongType()) for name in _instants(schema)}
+    return StructType([longs.get(column.name, column) for column in schema])
+
+
+def _without_nulls(column: StructField) -> list[Column]:
+    """A column and its null flags. pandas would turn integers with nulls into inexact floats."""
+    value = F.col(column.name)
+    if isinstance(column.dataType, IntegralType):
+        value = F.coalesce(value, F.lit(0)).alias(column.name)
+    return [value, F.isnull(column.name).alias(f"_null_{column.name}")]
+
+
+def _python_values(column: pd.Series, nulls: pd.Series) -> list:
+    """Undo ``_without_nulls``, and leave no NumPy arrays, which state cannot hold."""
+    values = (each.tolist() if isinstance(each, np.ndarray) else each for each in column.tolist())
+    return [None if is_null else value for value, is_null in zip(values, nulls.tolist())]

@@ -16,7 +16,10 @@ StreamJob = Callable[[SparkSession, StreamRun], None]
 
 MIN_DELIVERIES_SETTING = "spark.tidemark.replay.minDeliveries"
 MIN_FILE_BYTES = 128 << 10
-MAX_FILE_BYTES = 128 << 20
+TASK_BYTES = 128 << 20
+
+# Bounds the width of the shuffle that lays a table out. Beyond it, files grow and are read split.
+MAX_FILES = 32_768
 
 
 def replay_in_order(
@@ -60,7 +63,7 @@ def replay_in_place(spark: SparkSession, data_dir: str, table: Table, job: Strea
     run = replace(
         _scratch_run(spark, table.path(data_dir)),
         end_of_input=True,
-        max_bytes_per_batch=parallelism(spark) * MAX_FILE_BYTES,
+        max_bytes_per_batch=parallelism(spark) * TASK_BYTES,
     )
     job(spark, run)
     return run
@@ -76,8 +79,9 @@ def _delivery_plan(spark: SparkSession, path: str, fewest: int) -> tuple[int, in
     size = FileSystem(spark, path).size(path)
     wave = parallelism(spark)
     fewest = int_setting(spark, MIN_DELIVERIES_SETTING, fewest)
-    deliveries = max(fewest, ceil(size / (wave * MAX_FILE_BYTES)))
-    return deliveries, min(wave, size // (deliveries * MIN_FILE_BYTES) + 1)
+    deliveries = max(fewest, ceil(size / (wave * TASK_BYTES)))
+    files = min(deliveries * wave, size // MIN_FILE_BYTES + 1, MAX_FILES)
+    return deliveries, ceil(files / deliveries)
 
 
 def _write_deliveries(

@@ -48,6 +48,7 @@ class MicroBatch:
         self._run = run
         self._open_folder = open_folder or partial(BatchFolder, spark)
         self._cached: list[DataFrame] = []
+        self._resumed: dict[str, StructType] = {}
         self._writes: list[Callable[[], None]] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -59,21 +60,24 @@ class MicroBatch:
         rows.select().write.format("noop").mode("append").save()
         return rows
 
-    def carried(self, name: str, schema: StructType | str) -> DataFrame | None:
-        """The rows that the previous micro-batch carried as ``name``; None at the very start."""
-        folder = self._state_folder(name)
-        if self.number <= 0 and not folder.has(self.number - 1):
-            return None
-        return folder.read(self.number - 1, schema)
-
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those carried as ``name``. Columns that were not carried are null."""
-        carried = self.carried(name, rows.schema)
-        return rows if carried is None else rows.unionByName(carried)
+        if name in self._resumed:
+            raise ValueError(f"two operators of one job cannot both keep state as {name!r}")
+        self._resumed[name] = rows.schema
+        folder = self._state_folder(name)
+        if self.number <= 0 and not folder.has(self.number - 1):
+            return rows
+        return rows.unionByName(folder.read(self.number - 1, rows.schema))
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next micro-batch. What is not carried again is forgotten."""
-        self._supersede(self._state_folder(name), rows)
+        """Hand ``rows`` to the next micro-batch. What is not carried again is forgotten.
+
+        They have some or all of the columns of the rows that were resumed as ``name``.
+        """
+        resumed = self._resumed[name]
+        schema = StructType([resumed[column] for column in rows.columns]).toNullable()
+        self._supersede(self._state_folder(name), rows.to(schema))
 
     def emit(self, output: Output, rows: DataFrame) -> None:
         """Append ``rows`` to one of the job's outputs."""
