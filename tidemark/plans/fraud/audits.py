@@ -1,5 +1,6 @@
 """Reports over stored payments that show what the fraud rule finds and misses."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import product
 
@@ -17,11 +18,6 @@ from tidemark.plans.fraud.rule import DEFAULT_RULE, FraudRule, account_payments
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENTS
 from tidemark.storage import materialize
 
-# The grid of the backtest: amounts that count as small, as large, and seconds between the two.
-SMALL_BELOW = (1, 2, 5)
-LARGE_ABOVE = (100, 250, 500, 1000)
-WITHIN_SECONDS = (30, 60, 300, 3600)
-
 
 def find_alerts(
     payments: DataFrame, clock: str = "arrival", rule: FraudRule = DEFAULT_RULE
@@ -31,22 +27,10 @@ def find_alerts(
     return followed_by(account_payments(payments, clock), pattern, keep=["amount"])
 
 
-def fraud_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The small-then-large pairs by the time at which they were made, whenever they arrived."""
-    gap = elapsed_micros(F.col("previous.ts"), F.col("ts"))
-    return find_alerts(PAYMENTS.load(spark, data_dir), "ts").select(
-        "record_id",
-        "account_id",
-        F.col("previous.record_id").alias("small_record_id"),
-        floor_div(gap, 1000).alias("gap_ms"),
-    )
-
-
-def fraud_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts by arrival time and by event time, to show what late delivery hides or invents."""
-    payments = PAYMENTS.load(spark, data_dir)
+def compare_clocks(payments: DataFrame, rule: FraudRule = DEFAULT_RULE) -> DataFrame:
+    """The payments that alert ``by_arrival``, ``by_event_time``, or both."""
     by_arrival, by_event_time = (
-        find_alerts(payments, clock).select("record_id", "account_id", F.lit(clock).alias("clock"))
+        find_alerts(payments, clock, rule).selectExpr("record_id", "account_id", f"'{clock}' clock")
         for clock in ("arrival", "ts")
     )
     return (
@@ -59,37 +43,30 @@ def fraud_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def small_payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every small payment: alerted, rearmed, cleared, expired or pending."""
-    payments = account_payments(PAYMENTS.load(spark, data_dir))
-    return pair_outcomes(payments, DEFAULT_RULE.pattern()).selectExpr(
-        "record_id",
-        "account_id",
-        "if(outcome = 'matched', 'alerted', outcome) AS outcome",
-        "next.record_id AS next_record_id",
-    )
-
-
-def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of every variant of the rule, and how many of them analysts confirm or refute.
+def backtest_rules(
+    payments: DataFrame,
+    reviews: DataFrame,
+    small_below: Sequence[float] = (1, 2, 5),
+    large_above: Sequence[float] = (100, 250, 500, 1000),
+    within_seconds: Sequence[int] = (30, 60, 300, 3600),
+) -> DataFrame:
+    """For every combination of the three limits: its alerts, their accounts and their verdicts.
 
     The payments are ordered once, for the loosest variant. Its alerts contain those of all others.
     """
-    loosest = FraudRule(max(SMALL_BELOW), min(LARGE_ABOVE), timedelta(seconds=max(WITHIN_SECONDS)))
-    candidates = find_alerts(PAYMENTS.load(spark, data_dir), rule=loosest)
-    labels = payment_labels(FRAUD_REVIEWS.load(spark, data_dir))
-
+    loosest = FraudRule(max(small_below), min(large_above), timedelta(seconds=max(within_seconds)))
     parameters = ["small_below", "large_above", "within_seconds"]
-    grid = ", ".join(map(str, product(SMALL_BELOW, LARGE_ABOVE, WITHIN_SECONDS)))
+    grid = ", ".join(map(str, product(small_below, large_above, within_seconds)))
     variants = F.expr(f"inline(array({grid}))").alias(*parameters)
     alerts = (
-        candidates.join(labels, "record_id", "left")
+        find_alerts(payments, rule=loosest)
+        .join(payment_labels(reviews), "record_id", "left")
         .withColumn("gap_us", elapsed_micros(F.col("previous.arrival"), F.col("arrival")))
         .select("*", variants)
         .where("previous.amount < small_below AND amount > large_above")
         .where("gap_us < within_seconds * 1000000L")
     )
-    every_variant = spark.range(1, numPartitions=1).select(variants)
+    every_variant = payments.sparkSession.range(1, numPartitions=1).select(variants)
     return (
         alerts.select(*parameters, "account_id", "is_fraud")
         .unionByName(every_variant, allowMissingColumns=True)
@@ -103,47 +80,49 @@ def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def probe_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card probing: large payments that end an unbroken run of two or more small ones.
+def find_probe_runs(
+    payments: DataFrame, rule: FraudRule = DEFAULT_RULE, min_probes: int = 2
+) -> DataFrame:
+    """The alerts that end a run of small payments, each in time after the one before.
 
     A first scan keeps only the payments that start a run or end one with an alert. Among those,
     each alert directly follows the start of its own run, however long the run is.
     """
-    rule, order = DEFAULT_RULE, PAYMENTS.arrival_order
-    payments = account_payments(PAYMENTS.load(spark, data_dir)).withColumn("small", rule.is_small())
+    keys, order = ["account_id"], PAYMENTS.arrival_order
     numbered = scan(
-        payments,
-        ["account_id"],
+        account_payments(payments).withColumn("small", rule.is_small()),
+        keys,
         order,
         previous=Preceding(F.struct("arrival", "small")),
         position=RunningSum(F.lit(1)),
     )
     in_time = is_within(F.col("previous.arrival"), F.col("arrival"), rule.within)
-    is_boundary = F.when(F.col("previous.small") & in_time, rule.is_large())
-    boundaries = materialize(numbered.where(is_boundary.otherwise(F.col("small"))).drop("previous"))
+    follows_run = F.col("previous.small") & in_time
+    is_boundary = F.when(follows_run, rule.is_large()).otherwise(F.col("small"))
+    boundaries = materialize(numbered.where(is_boundary).drop("previous"))
 
-    run_start = Preceding(F.struct("record_id", "position"))
     return (
-        scan(boundaries, ["account_id"], order, run_start=run_start)
+        scan(boundaries, keys, order, run_start=Preceding(F.struct("record_id", "position")))
         .withColumn("probes", F.expr("position - run_start.position"))
-        .where("NOT small AND probes >= 2")
+        .where(f"NOT small AND probes >= {min_probes}")
         .selectExpr("record_id", "account_id", "probes", "run_start.record_id AS first_probe_id")
     )
 
 
-def spend_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and sum of each alerted account's payments in the hour after the alert.
+def follow_alerts(
+    payments: DataFrame, rule: FraudRule = DEFAULT_RULE, horizon: timedelta = HOUR
+) -> DataFrame:
+    """Every alert with the number and sum of its account's later payments within ``horizon``.
 
     Joining alerts to their followers would be quadratic for a busy account. Instead, each large
-    payment puts an empty row one hour ahead, and the running totals at the two are subtracted.
+    payment puts an empty row at its horizon, and the running totals at the two are subtracted.
     """
-    rule = DEFAULT_RULE
     is_payment, arrival = F.col("is_payment"), F.col("arrival")
     timeline = (
-        account_payments(PAYMENTS.load(spark, data_dir))
+        account_payments(payments)
         .withColumns({"small": rule.is_small(), "large": rule.is_large()})
         .withColumn("is_payment", F.expr("explode(if(large, array(true, false), array(true)))"))
-        .withColumn("arrival", F.when(is_payment, arrival).otherwise(deadline(arrival, HOUR)))
+        .withColumn("arrival", F.when(is_payment, arrival).otherwise(deadline(arrival, horizon)))
     )
     totals = scan(
         timeline,
@@ -165,3 +144,45 @@ def spend_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("alerted")
         .drop("alerted")
     )
+
+
+def fraud_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small-then-large pairs by the time at which they were made, whenever they arrived."""
+    gap = elapsed_micros(F.col("previous.ts"), F.col("ts"))
+    return find_alerts(PAYMENTS.load(spark, data_dir), "ts").select(
+        "record_id",
+        "account_id",
+        F.col("previous.record_id").alias("small_record_id"),
+        floor_div(gap, 1000).alias("gap_ms"),
+    )
+
+
+def small_payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every small payment: alerted, rearmed, cleared, expired or pending."""
+    payments = account_payments(PAYMENTS.load(spark, data_dir))
+    return pair_outcomes(payments, DEFAULT_RULE.pattern()).selectExpr(
+        "record_id",
+        "account_id",
+        "if(outcome = 'matched', 'alerted', outcome) AS outcome",
+        "next.record_id AS next_record_id",
+    )
+
+
+def fraud_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts by arrival time and by event time, to show what late delivery hides or invents."""
+    return compare_clocks(PAYMENTS.load(spark, data_dir))
+
+
+def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of 48 variants of the rule, and how many of them analysts confirm or refute."""
+    return backtest_rules(PAYMENTS.load(spark, data_dir), FRAUD_REVIEWS.load(spark, data_dir))
+
+
+def probe_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card probing: large payments that end an unbroken run of two or more small ones."""
+    return find_probe_runs(PAYMENTS.load(spark, data_dir))
+
+
+def spend_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alerted account went on to spend in the hour after the alert."""
+    return follow_alerts(PAYMENTS.load(spark, data_dir))

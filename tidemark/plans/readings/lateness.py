@@ -1,5 +1,7 @@
 """Reports on how disordered the stored timed readings are, for choosing a watermark delay."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,33 +11,16 @@ from tidemark.plans.readings.flushes import BUCKET_MS
 from tidemark.plans.readings.windows import WINDOW_MS
 from tidemark.sources.tables import TIMED_READINGS
 
-CANDIDATE_DELAYS_MS = (0, 400, 800, 3_000, 60_000, 600_000)
+# Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 500
 
 
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the greatest event time seen so far, and how far it lies behind that."""
-    return _marked_readings(spark, data_dir).selectExpr(
-        "reading_id", "high_water AS high_water_ms", "high_water - event_ms AS lateness_ms"
-    )
-
-
-def watermark_bucket_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's readings per watermark that they met on arrival, and how many were late."""
-    return (
-        _marked_readings(spark, data_dir, "source_id", "num", "event_ms")
-        .withColumn("bucket_no", floor_div(F.col("high_water_before"), BUCKET_MS))
-        .groupBy("source_id", "bucket_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("num").alias("total"),
-            F.expr(f"count_if(event_ms < bucket_no * {BUCKET_MS}) AS late_n"),
-        )
-    )
-
-
-def watermark_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each candidate delay: the readings behind the watermark, those dropped, and where.
+def backtest_delays(
+    readings: DataFrame,
+    delays_ms: Sequence[int] = (0, 400, 800, 3_000, 60_000, 600_000),
+    width_ms: int = WINDOW_MS,
+) -> DataFrame:
+    """Per delay: the readings ``behind`` the watermark, those ``dropped``, and the windows hit.
 
     All delays are counted side by side per window, so the readings are never multiplied.
     """
@@ -43,35 +28,63 @@ def watermark_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         f"""struct(
             {delay}L AS delay_ms,
             count_if(event_ms < high_water_before - {delay}) AS behind,
-            count_if(window_start + {WINDOW_MS} <= high_water_before - {delay}) AS dropped
+            count_if(window_start + {width_ms} <= high_water_before - {delay}) AS dropped
         )"""
-        for delay in CANDIDATE_DELAYS_MS
+        for delay in delays_ms
     )
     windows = (
-        _marked_readings(spark, data_dir, "event_ms")
-        .withColumn("window_start", floor_to(F.col("event_ms"), WINDOW_MS))
+        _marked(readings, "event_ms")
+        .withColumn("window_start", floor_to(F.col("event_ms"), width_ms))
         .groupBy("window_start")
         .agg(F.count("*").alias("n"), F.expr(f"array({per_delay}) AS delays"))
         .selectExpr("n", "inline(delays)")
     )
-    every_delay = spark.range(1, numPartitions=1).selectExpr(
-        f"explode(array{CANDIDATE_DELAYS_MS}) AS delay_ms", "0 AS n", "0 AS behind", "0 AS dropped"
+    counts = ("n", "behind", "dropped")
+    every_delay = readings.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(delays_ms))).alias("delay_ms"),
+        *(F.lit(0).alias(name) for name in counts),
     )
     return (
         windows.unionByName(every_delay)
         .groupBy("delay_ms")
         .agg(
-            *(F.sum(name).alias(name) for name in ("n", "behind", "dropped")),
+            *(F.sum(name).alias(name) for name in counts),
             F.expr("count_if(dropped > 0) AS windows_hit"),
         )
     )
 
 
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the greatest event time seen so far, and how far it lies behind that."""
+    return _marked(TIMED_READINGS.load(spark, data_dir)).selectExpr(
+        "reading_id", "high_water AS high_water_ms", "high_water - event_ms AS lateness_ms"
+    )
+
+
+def watermark_bucket_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's readings per watermark that they met on arrival, and how many were late."""
+    return (
+        _marked(TIMED_READINGS.load(spark, data_dir), "source_id", "num", "event_ms")
+        .withColumn("bucket_no", floor_div(F.col("high_water_before"), BUCKET_MS))
+        .groupBy("source_id", "bucket_no")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("num").alias("total"),
+            F.expr(f"count_if(event_ms < bucket_no * {BUCKET_MS}) AS late_n"),
+        )
+    )
+
+
+def watermark_delay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four-second windows would have lost under delays from none to ten minutes."""
+    return backtest_delays(TIMED_READINGS.load(spark, data_dir))
+
+
 def source_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source trails the high-water mark: at most, and by estimate mostly."""
+    """How far each source trails the high-water mark: its exact maximum and two estimates."""
     quantiles = F.percentile_approx("lateness", [0.5, 0.95], QUANTILE_ACCURACY)
     return (
-        _marked_readings(spark, data_dir, "source_id", "event_ms")
+        _marked(TIMED_READINGS.load(spark, data_dir), "source_id", "event_ms")
         .withColumn("lateness", F.expr("high_water - event_ms"))
         .groupBy("source_id")
         .agg(
@@ -83,8 +96,8 @@ def source_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _marked_readings(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    readings = TIMED_READINGS.load(spark, data_dir)
+def _marked(readings: DataFrame, *required: str) -> DataFrame:
+    """The high-water mark over the readings that have all ``required`` columns."""
     for name in required:
         readings = readings.where(F.isnotnull(name))
     return with_high_water(readings, "event_ms", TIMED_READINGS.arrival_order)

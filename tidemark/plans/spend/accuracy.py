@@ -1,5 +1,7 @@
 """How far the spend report can be trusted, given that payments come late and come twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +12,21 @@ from tidemark.plans.payments.routing import PAYMENT_IDENTITY, RESEND_MEMORY
 from tidemark.plans.spend.report import hourly_spending, spending
 from tidemark.sources.tables import PAYMENTS
 
-CANDIDATE_WAITS_SECONDS = (0, 60, 600, 3_600, 21_600, 86_400)
-
 
-def spend_report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For choosing when to publish an hour: what is still missing after each wait past its end.
+def backtest_waits(
+    payments: DataFrame, waits_seconds: Sequence[int] = (0, 60, 600, 3_600, 21_600, 86_400)
+) -> DataFrame:
+    """What the hourly report would miss if each hour were published this long after its end.
 
     ``restated_rows`` of all ``report_rows`` would change later, through ``missed_payments``.
     """
     missed_per_wait = ", ".join(
         f"struct({wait} AS wait_seconds, count_if(overdue_us >= {wait}L * 1000000) AS missed)"
-        for wait in CANDIDATE_WAITS_SECONDS
+        for wait in waits_seconds
     )
     overdue = elapsed_micros(deadline(F.col("hour_start"), HOUR), F.col("arrival"))
     return (
-        hourly_spending(PAYMENTS.load(spark, data_dir))
+        hourly_spending(payments)
         .withColumn("overdue_us", overdue)
         .groupBy("account_id", "hour_start")
         .agg(F.expr(f"array({missed_per_wait}) AS waits"))
@@ -38,6 +40,11 @@ def spend_report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spend_report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For choosing when to publish an hour: what is still missing after waits of up to a day."""
+    return backtest_waits(PAYMENTS.load(spark, data_dir))
+
+
 def resend_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC date of payment: what the report counts, and how much of that is only resends."""
     payments = spending(PAYMENTS.load(spark, data_dir))

@@ -10,20 +10,8 @@ from tidemark.operators.scans import RunningSum
 from tidemark.plans.spend.report import hourly_spending, spending
 from tidemark.sources.tables import PAYMENTS
 
-SPIKE_FACTOR = 5
-MIN_EARLIER_HOURS = 5
 
-
-def account_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with its account's total so far in event-time order, as on a statement."""
-    payments = PAYMENTS.load(spark, data_dir).where("account_id IS NOT NULL AND ts IS NOT NULL")
-    so_far = RunningSum(to_cents(F.col("amount")))
-    return scan(payments, ["account_id"], ["ts", "record_id"], cents=so_far).select(
-        "record_id", "account_id", from_cents(F.col("cents")).alias("running_total")
-    )
-
-
-def intraday_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_curves(payments: DataFrame) -> DataFrame:
     """All 24 hours of each day on which an account paid, with their totals and the running total.
 
     The window runs over a day's active hours, so over 24 rows at most. Each of them then fills in
@@ -37,7 +25,7 @@ def intraday_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         "last": F.lead("active_hour", default=24).over(same_day) - 1,
     }
     return (
-        spending(PAYMENTS.load(spark, data_dir))
+        spending(payments)
         .withColumns({"day": bucket_number(made_at, DAY), "active_hour": utc_hour(made_at)})
         .groupBy("account_id", "day", "active_hour")
         .agg(F.sum("cents").alias("cents"))
@@ -52,8 +40,8 @@ def intraday_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which an account spent over five times the mean of its earlier active hours.
+def find_spikes(payments: DataFrame, factor: int = 5, min_earlier_hours: int = 5) -> DataFrame:
+    """The hours whose total is over ``factor`` times the mean of the account's earlier ones.
 
     The window runs over hourly sums, so the calendar bounds it however busy an account is.
     """
@@ -67,12 +55,12 @@ def hourly_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
         "earlier_cents": F.sum("cents").over(earlier),
     }
     return (
-        hourly_spending(PAYMENTS.load(spark, data_dir))
+        hourly_spending(payments)
         .groupBy("account_id", "hour_start")
         .agg(F.sum("cents").alias("cents"))
         .withColumns(history)
-        .where(f"earlier_hours >= {MIN_EARLIER_HOURS} AND earlier_cents > 0")
-        .where(f"cents * earlier_hours > {SPIKE_FACTOR} * earlier_cents")
+        .where(f"earlier_hours >= {min_earlier_hours} AND earlier_cents > 0")
+        .where(f"cents * earlier_hours > {factor} * earlier_cents")
         .select(
             "account_id",
             "hour_start",
@@ -81,3 +69,22 @@ def hourly_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
             from_cents(F.expr("earlier_cents / earlier_hours")).alias("baseline"),
         )
     )
+
+
+def account_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its account's total so far in event-time order, as on a statement."""
+    payments = PAYMENTS.load(spark, data_dir).where("account_id IS NOT NULL AND ts IS NOT NULL")
+    so_far = RunningSum(to_cents(F.col("amount")))
+    return scan(payments, ["account_id"], ["ts", "record_id"], cents=so_far).select(
+        "record_id", "account_id", from_cents(F.col("cents")).alias("running_total")
+    )
+
+
+def intraday_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend report as gap-free daily curves, with zero for silent hours."""
+    return daily_curves(PAYMENTS.load(spark, data_dir))
+
+
+def hourly_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which an account spent over five times its usual amount."""
+    return find_spikes(PAYMENTS.load(spark, data_dir))
