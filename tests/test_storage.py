@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import at, rows_of, write_table
 from tidemark.plans.payments.routing import LANDED, run_payment_backfill
-from tidemark.sources.tables import PAYMENTS
+from tidemark.sources.tables import PAYMENTS, TEXT_LINES
 from tidemark.storage import FileSystem, materialize, scratch_folder, temporary_tables
 from tidemark.streaming import replay
 
@@ -59,6 +59,17 @@ def test_a_large_unordered_table_is_replayed_in_order_and_in_more_batches(
     assert not Path(run.input).exists()
 
 
+def test_a_replay_spreads_the_copies_of_a_single_row(spark, tmp_path):
+    write_table(Path(TEXT_LINES.path(tmp_path)), TEXT_LINES, [(1, at(0), "a")] * 100)
+    landed = []
+
+    def count_landed(session, run):
+        landed.append(session.read.parquet(run.input, recursiveFileLookup=True).count())
+
+    replay.replay_in_order(spark, tmp_path, TEXT_LINES, count_landed)
+    assert landed == [50, 100]
+
+
 def test_a_stream_job_leaves_the_settings_of_the_session_as_they_were(spark, feed):
     before = spark.conf.getAll
     run_payment_backfill(spark, feed.run)

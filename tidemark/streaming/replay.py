@@ -44,7 +44,12 @@ def replay_in_order(
     if only is not None:
         rows = rows.where(only)
     deliveries, files_each = _delivery_plan(spark, table.path(data_dir), min_deliveries)
-    ranges = rows.repartitionByRange(deliveries * files_each, *table.arrival_order)
+    # A row's place in its file breaks ties, or all copies of a row would land in one task.
+    ranges = (
+        rows.withColumn("_place", F.col("_metadata.row_index"))
+        .repartitionByRange(deliveries * files_each, *table.arrival_order, "_place")
+        .drop("_place")
+    )
 
     with temporary_folder(spark, "inbox") as inbox:
         files = FileSystem(spark, inbox)
