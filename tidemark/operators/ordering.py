@@ -54,7 +54,10 @@ class Ordering:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Count and sample ``rows`` to cut every key that is too large for one task."""
+        """Count and sample ``rows`` to cut every key that is too large for one task.
+
+        Only the sample passes through a single task, and it has some 260,000 rows at most.
+        """
         uncut = cls(tuple(keys), tuple(order))
         total = rows.count()
         slice_rows, whole_rows = _size_limits(rows, total, keyed=bool(keys))
@@ -66,7 +69,8 @@ class Ordering:
         sample = (
             rows.select(uncut._position().alias("position"))
             .sample(fraction, seed=0)
-            .orderBy("position")
+            .repartition(1)
+            .sortWithinPartitions("position")
             .limit(stride * (MAX_CUTS + 1))
             .select("position.key", F.to_json("position", JSON_OPTIONS).alias("text"))
             .collect()

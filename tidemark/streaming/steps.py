@@ -144,7 +144,7 @@ def run_steps(
     def process(rows: DataFrame, number: int) -> None:
         ends_input = False
         if sees_end:
-            ends_input = has_end_signal(spark, run) and bool(rows.where("_end").collect())
+            ends_input = has_end_signal(spark, run) and rows.where("_end").count() > 0
             rows = rows.where("_end IS NULL").drop("_end")
         with MicroBatch(rows.sparkSession, run, number, ends_input, open_folder) as batch:
             step(rows, batch)
