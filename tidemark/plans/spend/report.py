@@ -59,11 +59,17 @@ def run_spend_report(spark: SparkSession, payments: str, report_table: str) -> N
 
 def spend_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's total per hour, read back from ``spend_report`` in a database of its own."""
-    database = f"reports_{uuid.uuid4().hex}"
-    location = scratch_folder(spark, "reports")
-    spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=location)
-    run_spend_report(spark, PAYMENTS.path(data_dir), f"{database}.spend_report")
-    return spark.table(f"{database}.spend_report")
+    database, folder = f"reports_{uuid.uuid4().hex}", scratch_folder(spark, "reports")
+    table = f"{database}.spend_report"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{path}}", path=f"{folder}/database")
+    try:
+        # The table's files lie outside the database, so the result outlives its catalog entry.
+        definition = f"CREATE TABLE {table} ({REPORT_SCHEMA}) USING parquet LOCATION {{path}}"
+        spark.sql(definition, path=f"{folder}/spend_report")
+        run_spend_report(spark, PAYMENTS.path(data_dir), table)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def user_function_settlement_spend(spark: SparkSession, data_dir: str) -> DataFrame:

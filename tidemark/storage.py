@@ -1,11 +1,15 @@
 """Files and folders on any file system that Spark can reach, and shared scratch space."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache, partial
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +22,8 @@ Keeper = Callable[[DataFrame], DataFrame]
 # Writer options for files that are read too few times to repay the cost of dictionaries.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 class FileSystem:
     """The handful of Hadoop file operations that jobs need, for the store holding ``path``.
@@ -75,6 +81,17 @@ class FileSystem:
 
         self.create(path, write)
 
+    def read_text(self, path: str) -> str:
+        stream = self._store.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def set_time(self, path: str, seconds: int) -> None:
+        """Set when a file was last modified, in seconds since the epoch."""
+        self._store.setTimes(self._path(path), seconds * 1000, -1)
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken yet."""
         if self.exists(target):
@@ -82,27 +99,34 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def discard(self, path: str) -> None:
-        """Delete ``path`` if this object created it, and otherwise leave it alone."""
+    def discard(self, path: str, part: str = "") -> None:
+        """Delete ``path``, or a ``part`` of it, if this object created it. Else leave it alone."""
         if path in self._created:
-            self._store.delete(self._path(path), True)
+            self._store.delete(self._path(f"{path}/{part}" if part else path), True)
             self._created.remove(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch data that this thread's operators wrote in it.
+
+    Results may be read from such data, so store or collect them inside the block. Scratch data
+    that belongs to no block is removed when the program ends.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``, the folder that all executors share."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A ``temporary_folder`` that lasts as long as the current ``scratch_scope``."""
+    return (_SCOPE.get() or _process_scope()).enter_context(temporary_folder(spark, label))
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new ``scratch_folder`` that is removed when the block ends."""
-    folder = scratch_folder(spark, label)
+    """A new folder below ``spark.checkpoint.dir``, which all executors share, for one block."""
+    folder = _fresh_path(spark, label)
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     try:
@@ -119,7 +143,7 @@ def materialize(
     The copy outlives any executor, and later passes read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "rows")
+    path = f"{folder or scratch_folder(spark, 'rows')}/{uuid.uuid4().hex}"
     rows.write.options(**SHORT_LIVED).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -134,9 +158,30 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, standing in for one that has not been written yet."""
     fields = StructType.fromDDL(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).limit(0).select(*columns)
+
+
+def _fresh_path(spark: SparkSession, label: str) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = _local_scratch_root()
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 @cache
 def _local_scratch_root() -> str:
-    return tempfile.mkdtemp(prefix="tidemark-")
+    root = tempfile.mkdtemp(prefix="tidemark-")
+    _process_scope().callback(shutil.rmtree, root, ignore_errors=True)
+    return root
+
+
+@cache
+def _process_scope() -> ExitStack:
+    scope = ExitStack()
+    # By then the JVM may be gone, and with it the way to the files.
+    scope.enter_context(suppress(Py4JError, OSError))
+    atexit.register(scope.close)
+    return scope
