@@ -12,7 +12,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.operators.scans import Scan
 from tidemark.session import int_setting, parallelism
@@ -38,6 +38,21 @@ JSON_OPTIONS = {
 }
 
 
+class Position:
+    """A row's place in an order as one comparable ``column``, which can be kept as text."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[str]):
+        self.order = order
+        self._type = StructType([rows.schema[name] for name in order]).toNullable().toDDL()
+        self.column = F.struct(*order)
+
+    def to_text(self, position: Column) -> Column:
+        return F.to_json(position, JSON_OPTIONS)
+
+    def from_text(self, text: str | None) -> Column:
+        return F.from_json(F.lit(text).cast("string"), self._type, JSON_OPTIONS)
+
+
 @dataclass(frozen=True)
 class Ordering:
     """How rows are grouped and ordered, and where their large groups are cut.
@@ -53,13 +68,16 @@ class Ordering:
     cut_keys: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], about: int | None = None
+    ) -> "Ordering":
         """Count and sample ``rows`` to cut every key that is too large for one task.
 
-        Only the sample passes through a single task, and it has some 260,000 rows at most.
+        Only the sample passes through a single task, and it has some 260,000 rows at most. A
+        caller that knows ``about`` how many rows there are saves the count.
         """
         uncut = cls(tuple(keys), tuple(order))
-        total = rows.count()
+        total = rows.count() if about is None else about
         slice_rows, whole_rows = _size_limits(rows, total, keyed=bool(keys))
         if total <= whole_rows:
             return uncut
@@ -159,9 +177,16 @@ class Ordering:
         return F.expr(f"struct({self._key_hash()} AS key, {order})")
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    about: int | None = None,
+    /,
+    **scans: Scan,
+) -> DataFrame:
     """Add one column per scan, computed along ``order`` within each key, or over all rows."""
-    return Ordering.of(rows, keys, order).scan(rows, **scans)
+    return Ordering.of(rows, keys, order, about).scan(rows, **scans)
 
 
 def _size_limits(rows: DataFrame, total: int, keyed: bool) -> tuple[int, int]:
