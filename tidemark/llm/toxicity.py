@@ -2,8 +2,8 @@
 
 Toxic examples are scarce, and two independent models would differ mostly in which rare words each
 happened to see. So rare expressions are smoothed through counts that the classes share. Both
-models back off to a third one, made from the pooled counts. And a word that is not common, and
-whose counts do not favour a class, is pooled with the others of its stem or with all such words.
+models back off to a third one, made from the pooled counts. And a word that is neither common nor
+telling is counted together with the others of its stem, if that is telling, or with all such words.
 """
 
 import math
@@ -31,8 +31,8 @@ SCORES = (
 # The symbols before a text and for pooled words. Those of words and stems follow.
 START, POOLED = 0, 1
 STEM_LETTERS = 4
-# A word favours a class if it is, beyond chance, more than this many times as usual there.
-FAVOUR = 2.0
+# An expression is telling if it is, beyond chance, over this many times as usual in toxic text.
+TELLING_RATIO = 1.5
 # A word is common if it has this share of a class, or if pairs of such words would occur so often.
 COMMON_SHARE, COMMON_PAIRS = 0.01, 10
 # A margin is weighed as if the text had this many neutral words more, as short texts are noisy.
@@ -159,7 +159,7 @@ def _word_pairs(batch: pa.RecordBatch) -> Columns:
 
 
 def _choose_alphabet(sample: DataFrame, max_symbols: int, keep: Keeper) -> Alphabet:
-    """The common words, and the words and stems that favour a class.
+    """The common words, and the telling words and stems.
 
     An expression counts once for each different word before it, so that near copies of one toxic
     text do not make all of its words look toxic.
@@ -180,10 +180,7 @@ def _choose_alphabet(sample: DataFrame, max_symbols: int, keep: Keeper) -> Alpha
 
     share = min(COMMON_SHARE, math.sqrt(COMMON_PAIRS / min(all_toxic, all_ordinary)))
     common = is_word & (F.greatest(toxic / all_toxic, ordinary / all_ordinary) >= share)
-    evidence = F.greatest(
-        _surprise(toxic, ordinary, FAVOUR * all_toxic / all_ordinary),
-        _surprise(ordinary, toxic, FAVOUR * all_ordinary / all_toxic),
-    )
+    evidence = _surprise(toxic, ordinary, TELLING_RATIO * all_toxic / all_ordinary)
     # Chance alone would carry less than one of all the words over this bar.
     chosen = counts.where(common | (evidence > math.log(words)))
     best = chosen.orderBy((toxic + ordinary).desc(), "expression").limit(max_symbols)
@@ -219,25 +216,24 @@ def _count_grams(sample: DataFrame, alphabet: Alphabet, order: int) -> list[np.n
 
 
 def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: slope and intercept of a logistic fit to slightly softened labels."""
-    toxic, ordinary = np.sort(margins[is_toxic]), np.sort(margins[~is_toxic])
-    if not len(toxic) or not len(ordinary):
-        return 0.0, math.inf if len(toxic) else -math.inf
-    softened = [1 - 1 / (len(toxic) + 2), 1 / (len(ordinary) + 2)]
-    wanted = np.repeat(softened, [len(toxic), len(ordinary)])
-    inputs = np.column_stack([np.concatenate([toxic, ordinary]), np.ones(len(wanted))])
-
-    def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - wanted * logits)
-
-    weights = np.zeros(2)
-    for _ in range(30):
-        fitted = _logistic(inputs @ weights)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (wanted - fitted))
-        weights = min((weights + part * step for part in (1, 0.25, 0.05, 0)), key=loss)
-    return float(weights[0]), float(weights[1])
+    """Slope and intercept of a logistic curve that passes a half at the cut with fewest errors.
+
+    A plain logistic fit would let a few wrong labels flatten the curve and shift that point.
+    """
+    if is_toxic.all() or not is_toxic.any():
+        return 0.0, math.inf if is_toxic.any() else -math.inf
+    distinct, places = np.unique(margins, return_inverse=True)
+    toxic, ordinary = np.bincount(places, is_toxic), np.bincount(places, ~is_toxic)
+    # The cut above all margins is the best one if they tell nothing about the labels.
+    cuts = (distinct + np.append(distinct[1:], distinct[-1] + 1)) / 2
+    cut = cuts[np.cumsum(toxic - ordinary).argmin()]
+
+    def loss(slope: float) -> float:
+        logits = slope * (distinct - cut)
+        return toxic @ np.logaddexp(0, -logits) + ordinary @ np.logaddexp(0, logits)
+
+    slope = min(np.geomspace(0.1, 300, 60), key=loss)
+    return float(slope), float(-slope * cut)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
