@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,20 +35,21 @@ def draw_by_label(rows: DataFrame, max_bytes: int) -> DataFrame:
     ``rows`` come from ``with_lots``. Every label but null has an equal share of the budget, and
     takes each lot that still fits. A label that fits in its share is taken whole.
     """
-    sizes = rows.where("label IS NOT NULL").groupBy("label", "lot").agg(F.sum("bytes"))
-    lots = sizes.limit(MAX_LOTS + 1).collect()
+    sizes = rows.dropna(subset="label").groupBy("label", "lot").agg(F.sum("bytes").alias("size"))
+    lots = sizes.limit(MAX_LOTS + 1).toArrow().sort_by("lot")
     if len(lots) > MAX_LOTS:
         raise ValueError("there are too many different labels to learn them all")
-    labels = len({lot.label for lot in lots})
-    used, chosen = Counter(), []
-    for label, lot, size in sorted(lots):
-        if used[label] + size <= max_bytes // labels:
+    labels = lots["label"].to_pylist()
+    share, used, chosen = max_bytes // max(len(set(labels)), 1), Counter(), []
+    for place, (label, size) in enumerate(zip(labels, lots["size"].to_pylist())):
+        if used[label] + size <= share:
             used[label] += size
-            chosen.append((label, lot))
+            chosen.append(place)
 
-    wanted = rows.sparkSession.createDataFrame(chosen, sizes.select("label", "lot").schema)
+    lots = lots.take(pa.array(chosen, pa.int64()))
+    wanted = rows.sparkSession.createDataFrame(lots)
     # This filter needs no label, so it reaches the scan even when labels come from a join.
-    early = rows.where(F.col("lot") <= max((lot for _, lot in chosen), default=-1))
+    early = rows.where(F.col("lot") <= max(lots["lot"].to_pylist(), default=-1))
     drawn = early.join(F.broadcast(wanted), ["label", "lot"], "left_semi")
     return drawn.select("label", "text").distinct()
 
