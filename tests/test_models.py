@@ -1,6 +1,7 @@
 """The learned jobs, judged on data that they were not trained on."""
 
 import os
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tidemark.plans.catalog import sql_statement
 from tidemark.plans.fraud import score_model
 from tidemark.plans.fraud.alerts import fraud_detection_job
 from tidemark.plans.spend.forecast import FORECAST_CUTOFF, forecast_spend, hourly_spend_forecast
+from tidemark.plans.spend.report import spending
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENTS
 
 HELD_OUT_AUC = """
@@ -116,3 +118,30 @@ def test_the_forecast_learns_both_rhythms_and_ignores_what_it_should(spark):
     predicted = dict(rows_of(forecast.where(F.col("forecast") >= 0)))
     future = [FORECAST_CUTOFF + timedelta(hours=ahead) for ahead in range(48)]
     assert predicted == pytest.approx({time: spend(time) for time in future}, rel=0.02)
+
+
+def test_quiet_weekends_are_learned_and_not_taken_for_a_dead_feed(spark):
+    payments = PAYMENTS.load(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    thinned = spending(payments).where("weekday(ts) < 5 OR pmod(xxhash64(record_id), 10) < 3")
+    sums = thinned.groupBy(F.date_trunc("hour", "ts"), F.col("arrival") < F.lit(FORECAST_CUTOFF))
+    actual, baseline = Counter(), 0
+    for hour, is_known, total in rows_of(sums.sum("amount")):
+        actual[hour] += total
+        if is_known and FORECAST_CUTOFF - timedelta(weeks=1) <= hour < FORECAST_CUTOFF:
+            baseline += total / 168
+    forecast = rows_of(forecast_spend(thinned, FORECAST_CUTOFF))
+    error = sum(abs(value - actual[hour]) for hour, value in forecast)
+    assert error <= 0.75 * sum(abs(baseline - actual[hour]) for hour, _ in forecast)
+
+
+def test_a_ninth_week_counts_and_one_absurd_payment_hardly_does(spark):
+    def total(ninth_week, *more):
+        hours = [FORECAST_CUTOFF - timedelta(hours=back) for back in range(1, 9 * 168 + 1)]
+        amounts = [100.0 + back % 5 if back < 8 * 168 else ninth_week for back in range(9 * 168)]
+        rows = [(0, 1, time, time, amount) for time, amount in zip(hours * 2, [*amounts, *more])]
+        forecast = forecast_spend(spark.createDataFrame(rows, PAYMENTS.schema), FORECAST_CUTOFF)
+        return sum(value for _, value in rows_of(forecast))
+
+    usual = total(102.0)
+    assert total(104.0) > usual * 1.0005
+    assert total(102.0, 1e7) == pytest.approx(usual, rel=0.02)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.integers import floor_div
@@ -14,39 +14,54 @@ from tidemark.storage import materialize
 
 FORECAST_CUTOFF = datetime(2024, 1, 13, tzinfo=UTC)
 HORIZON_HOURS = 48
-HISTORY = timedelta(weeks=8)
+HALF_LIFE = timedelta(weeks=4)
 
-# An hour counts as at most this many times the median of that hour of the day.
-OUTLIER_FACTOR = 3
-# A weekday's level is pulled toward the average day as if by this many such days.
-PRIOR_DAYS = 0.1
+# Huber's estimator: an hour weighs less once it is this many median errors off the fit.
+HUBER_BEND = 2.0
+HUBER_ROUNDS = 2
+# A weekday's level is pulled toward the average day as if by this many such hours.
+PRIOR_HOURS = 1.0
 
 
-def forecast_spend(payments: DataFrame, cutoff: datetime, hours: int = HORIZON_HOURS) -> DataFrame:
+def forecast_spend(
+    payments: DataFrame,
+    cutoff: datetime,
+    hours: int = HORIZON_HOURS,
+    half_life: timedelta = HALF_LIFE,
+) -> DataFrame:
     """Predict the total of each of the ``hours`` from ``cutoff`` on, from earlier arrivals only.
 
-    The forecast is the mean of that hour of the day, times the level of that day of the week. The
-    payments are read once, and the model is fitted to the at most 1,344 hourly sums of ``HISTORY``.
+    The forecast is the profile of that hour of the day, times the level of that day of the week.
+    Both start as medians and are refined by Huber's estimator over every observed hour, whose
+    weight halves with each ``half_life`` of age. The payments are read once.
     """
     first = int(cutoff.timestamp()) // 3600
-    past = _hourly_history(payments, cutoff, first)
     future = payments.sparkSession.range(first, first + hours, numPartitions=1).toDF("hour")
+    series = _hourly_history(payments, cutoff, first).unionByName(future, allowMissingColumns=True)
 
     same_hour = Window.partitionBy(F.pmod("hour", F.lit(24)))
     same_weekday = Window.partitionBy(F.pmod(floor_div(F.col("hour"), 24), F.lit(7)))
-    observed = F.col("cents").isNotNull()
-    ceiling = F.nullif(OUTLIER_FACTOR * F.median("cents").over(same_hour), F.lit(0))
-    expected = F.sum(F.when(observed, F.col("profile"))).over(same_weekday)
-    days_seen = F.count("cents").over(same_weekday) / 24
-    ratio = F.coalesce(F.try_divide(F.sum("cents").over(same_weekday), expected), F.lit(1.0))
-    level = (days_seen * ratio + PRIOR_DAYS) / (days_seen + PRIOR_DAYS)
-    return (
-        past.unionByName(future, allowMissingColumns=True)
-        .withColumn("cents", F.when(observed, F.least("cents", ceiling)))
-        .withColumn("profile", F.coalesce(F.avg("cents").over(same_hour), F.lit(0.0)))
-        .withColumn("forecast", from_cents(F.col("profile") * level))
-        .where(F.col("hour") >= first)
-        .select(bucket_start(F.col("hour"), HOUR).alias("hour_start"), "forecast")
+    cents, profile, level = F.col("cents"), F.col("profile"), F.col("level")
+    recency = F.when(cents.isNotNull(), F.pow(0.5, (first - F.col("hour")) / (half_life / HOUR)))
+    # The noise in a sum of payments grows with its square root.
+    error = F.abs(cents - profile * level) / F.sqrt(profile * level + 1)
+    bend = HUBER_BEND * F.greatest(F.median(error).over(same_weekday), F.lit(1.0))
+    weight = recency * bend / F.greatest(error, bend)
+    seen = F.coalesce(F.sum("weight").over(same_weekday), F.lit(0.0))
+    shrunk = (seen * _ratio(cents, profile, same_weekday, 1) + PRIOR_HOURS) / (seen + PRIOR_HOURS)
+
+    typical_level = F.median(F.try_divide(cents, profile)).over(same_weekday)
+    series = series.withColumn("profile", F.median(cents).over(same_hour))
+    series = series.withColumn("level", F.coalesce(typical_level, F.lit(1.0)))
+    for _ in range(HUBER_ROUNDS):
+        series = (
+            series.withColumn("weight", weight)
+            .withColumn("profile", _ratio(cents, level, same_hour, 0))
+            .withColumn("level", shrunk)
+        )
+    return series.where(F.col("hour") >= first).select(
+        bucket_start(F.col("hour"), HOUR).alias("hour_start"),
+        from_cents(profile * level).alias("forecast"),
     )
 
 
@@ -60,25 +75,24 @@ def hourly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_spend(PAYMENTS.load(spark, data_dir), FORECAST_CUTOFF)
 
 
+def _ratio(top: Column, bottom: Column, among: WindowSpec, unknown: float) -> Column:
+    top, bottom = (F.sum(F.col("weight") * part).over(among) for part in (top, bottom))
+    return F.coalesce(F.try_divide(top, bottom), F.lit(unknown))
+
+
 def _hourly_history(payments: DataFrame, cutoff: datetime, end_hour: int) -> DataFrame:
-    """The ``cents`` of every ``hour`` before ``end_hour``, on the days when the feed was running.
+    """The ``cents`` of every ``hour`` in which the feed ran: from its first arrival to its last.
 
-    A day with under half the payments of a typical recent day holds only stragglers or wrong
-    clocks, and would pass for a quiet weekday.
+    An hour outside that range was not observed, though stragglers and wrong clocks may fall in it.
     """
+    arrived = bucket_number(F.col("arrival"), HOUR)
     sums = materialize(
         spending(payments)
-        .where((F.col("arrival") < F.lit(cutoff)) & (F.col("ts") >= F.lit(cutoff - HISTORY)))
+        .where(F.col("arrival") < F.lit(cutoff))
         .groupBy(bucket_number(F.col("ts"), HOUR).alias("hour"))
-        .agg(F.count("*").alias("n"), F.sum("cents").alias("cents"))
-        .where(F.col("hour") < end_hour)
-        .groupBy(floor_div(F.col("hour"), 24).alias("day"))
-        .agg(F.sum("n").alias("n"), F.expr("map_from_entries(collect_list((hour, cents))) AS sums"))
-    )
-    typical = sums.where(F.col("day") >= end_hour // 24 - 7).select(F.median("n")).scalar()
-    return (
-        sums.where(F.col("n") >= F.coalesce(typical / 2, F.lit(0)))
-        .selectExpr("explode(sequence(day * 24, day * 24 + 23)) AS hour", "sums")
-        .where(F.col("hour") < end_hour)
-        .selectExpr("hour", "greatest(try_element_at(sums, hour), 0) AS cents")
+        .agg(F.sum("cents"), F.min(arrived), F.max(arrived))
+        .toDF("hour", "cents", "first", "last")
     )
+    observed = sums.select(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("hour"))
+    filled = observed.where(F.col("hour") < end_hour).join(sums, "hour", "left")
+    return filled.selectExpr("hour", "greatest(cents, 0) AS cents")
