@@ -37,6 +37,12 @@ def test_both_row_loops_agree_on_a_step_with_no_closed_form(spark):
     assert rows_of(in_jvm) == rows_of(in_numpy) == expected
 
 
+def test_a_row_pays_for_its_own_steps_and_not_for_the_limit(spark):
+    starts = spark.range(1, 2001)
+    looped = iterate(starts, F.lit(2), lambda v: v - 1, lambda v: v > 0, max_steps=2**31 - 1)
+    assert rows_of(looped.groupBy("step_count", "finished").count()) == [(2, True, 2000)]
+
+
 @pytest.mark.parametrize("loop", [iterate, iterate_arrays])
 def test_a_loop_takes_at_least_one_step(spark, loop):
     with pytest.raises(ValueError, match="at least 1"):

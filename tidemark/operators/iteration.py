@@ -1,6 +1,6 @@
 """Loops that feed rows back through a step for as long as a condition holds.
 
-In all three forms the step comes before the test, so it runs at least once.
+In all forms the step comes before the test, so it runs at least once.
 """
 
 from collections.abc import Callable
@@ -27,8 +27,8 @@ def iterate(
     """Loop on each row in the JVM, and add ``end_value``, ``step_count`` and ``finished``.
 
     The value may have any type that ``step`` preserves. A row is finished if the condition no
-    longer holds for its last value. Every row pays for ``max_steps`` tests, so long loops are
-    better served by ``iterate_arrays``.
+    longer holds for its last value. Steps are taken in blocks that double in length, and a finished
+    row skips the blocks that remain, so its cost follows its own steps and not ``max_steps``.
     """
     _check_limit(max_steps)
 
@@ -39,8 +39,12 @@ def iterate(
         stepped = after_step(state["value"], state["steps"])
         return F.when(condition(state["value"]), stepped).otherwise(state)
 
-    further_steps = F.array_repeat(F.lit(True), max_steps - 1)
-    last = F.aggregate(further_steps, after_step(start, F.lit(0)), advance)
+    def run_block(state: Column, length: Column) -> Column:
+        looped = F.aggregate(F.array_repeat(F.lit(True), length), state, advance)
+        return F.when(condition(state["value"]), looped).otherwise(state)
+
+    blocks = [min(2**n, max_steps - 2**n) for n in range(max_steps.bit_length())]
+    last = F.aggregate(F.lit(blocks), after_step(start, F.lit(0)), run_block)
     value = F.col("_last.value")
     results = {
         "end_value": value,
@@ -63,12 +67,41 @@ def iterate_arrays(
     those that go on. Equal start values in a batch share one loop, so both functions must treat
     every element on its own. Rows whose start is null are left out.
     """
+    return iterate_in_strides(rows, start, lambda v, _: step(v), np.ones_like, condition, max_steps)
+
+
+def iterate_in_strides(
+    rows: DataFrame,
+    start: Column,
+    steps: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    stride: ArrayFunction,
+    condition: ArrayFunction,
+    max_steps: int | None = None,
+) -> DataFrame:
+    """Like ``iterate_arrays``, for a step that can be taken several times in one round.
+
+    ``stride`` gives for each value a number of steps, at least one, before whose last the
+    condition cannot fail. ``steps(values, counts)`` takes so many.
+    """
     _check_limit(max_steps)
+    limit = max_steps or np.iinfo(np.int64).max
+
+    def run(values: np.ndarray) -> pd.DataFrame:
+        end_value, step_count = np.empty_like(values), np.empty_like(values)
+        places, taken = np.arange(len(values)), np.zeros_like(values)
+        while len(places):
+            counts = np.minimum(stride(values), limit - taken)
+            values, taken = steps(values, counts), taken + counts
+            going = condition(values) & (taken < limit)
+            end_value[places[~going]], step_count[places[~going]] = values[~going], taken[~going]
+            places, values, taken = places[going], values[going], taken[going]
+        ends = {"end_value": end_value, "step_count": step_count, "finished": ~condition(end_value)}
+        return pd.DataFrame(ends)
 
     @F.pandas_udf("end_value bigint, step_count bigint, finished boolean")
     def loop(starts: pd.Series) -> pd.DataFrame:
         distinct, places = np.unique(starts.to_numpy(np.int64), return_inverse=True)
-        return _run_loop(distinct, step, condition, max_steps).iloc[places]
+        return run(distinct).iloc[places]
 
     looped = rows.where(start.isNotNull()).withColumn("_last", loop(start.cast("bigint")))
     return looped.select(*rows.columns, "_last.*")
@@ -89,25 +122,6 @@ def iterate_table(
     return reduce(DataFrame.unionByName, finished)
 
 
-def _run_loop(
-    values: np.ndarray, step: ArrayFunction, condition: ArrayFunction, max_steps: int | None
-) -> pd.DataFrame:
-    end_value, step_count = np.empty_like(values), np.empty_like(values)
-    finished = np.ones(len(values), dtype=bool)
-    places = np.arange(len(values))
-    steps = 0
-    while len(places) and steps != max_steps:
-        values = step(values)
-        steps += 1
-        going = condition(values)
-        if not going.all():
-            done = places[~going]
-            end_value[done], step_count[done] = values[~going], steps
-            places, values = places[going], values[going]
-    end_value[places], step_count[places], finished[places] = values, steps, False
-    return pd.DataFrame({"end_value": end_value, "step_count": step_count, "finished": finished})
-
-
 def _check_limit(max_steps: int | None) -> None:
     if max_steps is not None and max_steps < 1:
         raise ValueError("the step always runs once, so max_steps must be at least 1")

@@ -7,6 +7,8 @@ from tidemark.functions.text import tokens
 from tidemark.session import parallelism
 
 RANGE_BLOCK = 65_536
+# Numbers far outnumber their ranges, so they are spread over more tasks than read the ranges.
+TASKS_PER_INPUT_TASK = 8
 
 
 def split_by(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
@@ -27,11 +29,10 @@ def expand_ranges(ranges: DataFrame, low: str, high: str, name: str) -> DataFram
     are dealt out over the tasks, so one huge range fills neither one array nor one task.
     """
     first, last = F.col(low).cast("bigint"), F.col(high).cast("bigint")
-    blocks = (
-        ranges.where(first <= last)
-        .withColumn("_block", F.explode(F.sequence(first, last, F.lit(RANGE_BLOCK))))
-        .repartition(parallelism(ranges.sparkSession))
-    )
+    starts = F.explode(F.sequence(first, last, F.lit(RANGE_BLOCK)))
+    blocks = ranges.where(first <= last).withColumn("_block", starts)
+    input_tasks = 0 if ranges.isStreaming else ranges.rdd.getNumPartitions()
+    tasks = max(parallelism(ranges.sparkSession), input_tasks * TASKS_PER_INPUT_TASK)
     block = F.col("_block")
     numbers = F.sequence(block, block + F.least(last - block, F.lit(RANGE_BLOCK - 1)))
-    return blocks.withColumn(name, F.explode(numbers)).drop("_block")
+    return blocks.repartition(tasks).withColumn(name, F.explode(numbers)).drop("_block")

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.integers import floor_div
-from tidemark.operators.iteration import iterate, iterate_arrays
+from tidemark.operators.iteration import iterate, iterate_in_strides
 from tidemark.operators.rows import expand_ranges
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
@@ -19,28 +19,23 @@ FINISHED = Output(
 )
 UNFINISHED = Output("unfinished", FINISHED.schema)
 
-LONGEST_LOOP = 20_000
 STREAM_MAX_STEPS = 1_000
 INSTALMENT = 20
 MAX_INSTALMENTS = 120
 
 
 def count_down(rows: DataFrame, start: Column, max_steps: int | None = None) -> DataFrame:
-    """Subtract one from each row's ``start``, and again for as long as the result is positive."""
-    return iterate_arrays(rows, start, _subtract_one, _is_positive, max_steps)
+    """Subtract one from each row's ``start``, and again for as long as the result is positive.
 
+    A round makes half of a value's subtractions at once, so even billions take some thirty rounds.
+    """
+    return iterate_in_strides(rows, start, np.subtract, _half_or_one, _is_positive, max_steps)
 
-def count_down_ranges(ranges: DataFrame) -> DataFrame:
-    """Count down every number from ``lo`` to ``hi`` of each range, with no limit on the steps.
 
-    A number above ``LONGEST_LOOP`` is certain to go on until it gets there, so those subtractions
-    are made at once. One start value in the billions would otherwise hold its task for hours.
-    """
+def count_down_ranges(ranges: DataFrame) -> DataFrame:
+    """Count down every number from ``lo`` to ``hi`` of each range, with no limit on the steps."""
     numbers = expand_ranges(ranges, "lo", "hi", "start_value").drop("lo", "hi")
-    start = F.col("start_value")
-    entry = F.least(start, F.lit(LONGEST_LOOP))
-    steps = F.col("step_count") + start - entry
-    return count_down(numbers, entry).withColumn("step_count", steps).drop("finished")
+    return count_down(numbers, F.col("start_value")).drop("finished")
 
 
 def run_countdown(spark: SparkSession, ranges: str, output: str) -> None:
@@ -79,8 +74,8 @@ def iterate_user_step(spark: SparkSession, data_dir: str) -> DataFrame:
     return paid.drop("start_value")
 
 
-def _subtract_one(values: np.ndarray) -> np.ndarray:
-    return values - 1
+def _half_or_one(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values // 2, 1)
 
 
 def _is_positive(values: np.ndarray) -> np.ndarray:
