@@ -1,20 +1,21 @@
 """Bucket sums over disordered rows, where a late row opens its bucket afresh.
 
 Every row is released by its key's next row with a greater bucket. No window function finds that
-row in linear time, but one pass with a stack does. The pass runs on each slice of a key on its own.
+row, but a vectorized search over range maxima does. It runs on each slice of a key on its own.
 What it leaves held at the end of a slice is then matched with the later slices by ordered scans.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.buckets import SUM_COLUMNS, add_up
 from tidemark.operators.ordering import Ordering, scan
 from tidemark.operators.scans import Following
-from tidemark.operators.user_functions import map_tuples
 from tidemark.storage import Keeper, materialize
 
 
@@ -27,14 +28,14 @@ def release_on_greater_bucket(
     """
     ordering = Ordering.of(sums, keys, order)
     groups = [*keys, "_slice", "_is_cut"]
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     ordered = (
         ordering.with_slice(sums)
         .withColumn("_is_cut", ordering.is_cut())
-        .repartition(*keys, "_slice")
-        .sortWithinPartitions(*keys, "_slice", *order)
-        .select(*groups, F.col(order[-1]).alias("released_by"), *SUM_COLUMNS)
+        .withColumn("_opens", F.row_number().over(in_slice) == 1)
+        .select(*groups, "_opens", F.col(order[-1]).alias("released_by"), *SUM_COLUMNS)
     )
-    local = map_tuples(ordered, _release_in_slices, ordered.schema)
+    local = ordered.mapInArrow(_release_in_slices, ordered.drop("_opens").schema.toNullable())
     result_columns = [*keys, "released_by", *SUM_COLUMNS]
     if not ordering.cuts:
         return local.select(*result_columns)
@@ -77,25 +78,61 @@ def _release_across_slices(
     return met.where("n > 0").withColumn("released_by", F.col("_by"))
 
 
-def _release_in_slices(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _release_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through a sorted partition, holding only the open buckets of the current slice."""
-    for group, members in groupby(rows, lambda row: row[:-4]):
-        for result in _release((row[-4:] for row in members), report_peaks=group[-1]):
-            yield group + result
-
-
-def _release(rows: Iterable[tuple], report_peaks: bool) -> Iterator[tuple]:
-    """Turn ordered ``(id, bucket, n, total)`` into ``(released_by, bucket, n, total)``."""
-    held: list[list[int]] = []
-    for row_id, bucket, n, total in rows:
-        while held and held[-1][0] < bucket:
-            yield (row_id, *held.pop())
-        if report_peaks and not held:
-            yield (row_id, bucket, 0, 0)
-        if held and held[-1][0] == bucket:
-            held[-1][1] += n
-            held[-1][2] += total
-        else:
-            held.append([bucket, n, total])
-    for bucket_sum in held:
-        yield (None, *bucket_sum)
+    held, waiting = [], []
+    for batch in chain(batches, [None]):
+        waiting += [] if batch is None else [pa.table(batch.columns, batch.schema.names)]
+        # Many held sums are worth revisiting only with as many new rows.
+        if waiting and (batch is None or sum(map(len, waiting)) > sum(map(len, held))):
+            done, still_held = _release(pa.concat_tables(held + waiting), sum(map(len, held)))
+            held, waiting = [still_held], []
+            yield from done.drop_columns("_opens").to_batches()
+    for rows in held:
+        yield from _named(rows, None).drop_columns("_opens").to_batches()
+
+
+def _release(rows: pa.Table, known: int) -> tuple[pa.Table, pa.Table]:
+    """What these rows settle, with the peaks after the first ``known``, and what is still held."""
+    slices, count = np.cumsum(rows["_opens"].to_numpy()), len(rows)
+    # Every bucket of a later slice ranks above those of an earlier one.
+    ranks = slices * count + np.unique(rows["bucket_no"].to_numpy(), return_inverse=True)[1]
+    releasers = _next_greater(ranks)
+    _, firsts, sums = np.unique(releasers * count + ranks % count, True, True)
+    summed = rows.take(firsts)
+    for name in ("n", "total"):
+        totals = np.zeros(len(firsts), rows[name].to_numpy().dtype)
+        np.add.at(totals, sums, rows[name].to_numpy())
+        summed = _with(summed, name, totals)
+
+    is_released = np.append(slices, -1)[releasers[firsts]] == slices[firsts]
+    is_open = ~is_released & (slices[firsts] == slices[-1])
+    names = rows["released_by"].take(pa.array(releasers[firsts] % count, mask=~is_released))
+    is_peak = np.diff(np.maximum.accumulate(ranks), prepend=-1) > 0
+    peaks = rows[known:].filter((is_peak & rows["_is_cut"].to_numpy())[known:])
+    for name in ("n", "total"):
+        peaks = _with(peaks, name, [0] * len(peaks))
+    still_held = summed.filter(is_open).take(np.argsort(firsts[is_open]))
+    return pa.concat_tables([_named(summed, names).filter(~is_open), peaks]), still_held
+
+
+def _next_greater(values: np.ndarray) -> np.ndarray:
+    """For each place the next one with a greater value, or the length if there is none."""
+    maxima = [np.append(values, np.iinfo(np.int64).max)]
+    for level in range(len(values).bit_length() - 1):
+        ahead = np.minimum(np.arange(len(values) + 1) + 2**level, len(values))
+        maxima.append(np.maximum(maxima[-1], maxima[-1][ahead]))
+    places = np.arange(1, len(values) + 1)
+    for level in reversed(range(len(maxima))):
+        places += (maxima[level][places] <= values) << level
+    return places
+
+
+def _named(rows: pa.Table, releasers: pa.ChunkedArray | None) -> pa.Table:
+    return _with(rows, "released_by", [None] * len(rows) if releasers is None else releasers)
+
+
+def _with(rows: pa.Table, name: str, values: Sequence) -> pa.Table:
+    field = rows.schema.field(name)
+    column = values if isinstance(values, pa.ChunkedArray) else pa.array(values, field.type)
+    return rows.set_column(rows.schema.get_field_index(name), field, column)
