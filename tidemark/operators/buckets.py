@@ -46,11 +46,15 @@ def release_on_next_bucket(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def release_on_marker(
-    sums: DataFrame, keys: Sequence[str], order: Sequence[str], marker: Column
+    sums: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    marker: Column,
+    about: int | None = None,
 ) -> DataFrame:
     """Release all of a key's buckets at each row for which ``marker`` holds, that row included."""
     next_marker = Following(F.when(marker, F.col(order[-1])), inclusive=True)
-    return add_up(scan(sums, keys, order, released_by=next_marker), [*keys, "released_by"])
+    return add_up(scan(sums, keys, order, about, released_by=next_marker), [*keys, "released_by"])
 
 
 def release_on_timer(held: DataFrame, keys: Sequence[str], fired: DataFrame) -> DataFrame:

@@ -52,20 +52,28 @@ def followed_by(
     return pairs.withColumn("previous", F.col("previous").dropFields("opens"))
 
 
-def pair_outcomes(rows: DataFrame, pattern: PairPattern, keep: Sequence[str] = ()) -> DataFrame:
+def pair_outcomes(
+    rows: DataFrame,
+    pattern: PairPattern,
+    keep: Sequence[str] = (),
+    about: int | None = None,
+    clock: Column | None = None,
+) -> DataFrame:
     """Every ``first`` row with its ``outcome``, and the row after it as the struct ``next``.
 
     If the key's next row comes in time, the outcome is "matched" for a ``then`` row, "rearmed" for
     another ``first`` row and "cleared" for any other. Otherwise ``next`` is null, and the outcome
     is "pending" until the latest time of any key reaches the deadline, and "expired" from then on.
+    Passing ``about`` how many rows there are, and that latest time as ``clock``, saves two passes.
     """
     effect = F.when(pattern.then, "matched").when(pattern.first, "rearmed").otherwise("cleared")
     fields = dict.fromkeys([*pattern.order, pattern.time, *keep])
     following = Following(F.struct(*fields, effect.alias("effect")))
-    opened = scan(rows, pattern.keys, pattern.order, next=following).where(pattern.first)
+    opened = scan(rows, pattern.keys, pattern.order, about, next=following).where(pattern.first)
 
     time, successor = F.col(pattern.time), F.col("next")
-    clock = rows.select(F.max(pattern.time)).scalar()
+    if clock is None:
+        clock = rows.select(F.max(pattern.time)).scalar()
     answered = pattern.in_time(rows, time, successor[pattern.time])
     outcome = (
         F.when(answered, successor["effect"])

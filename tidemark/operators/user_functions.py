@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.integers import floor_to
-from tidemark.session import int_setting, parallelism
-from tidemark.storage import Keeper, materialize
 
 OUTPUT_BATCH_ROWS = 10_000
-MAX_WINDOW_ROWS = 1_000_000
-MAX_WINDOW_ROWS_SETTING = "spark.tidemark.windows.maxRowsPerCall"
-MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def register_sql_function(
@@ -37,18 +33,6 @@ def register_function(
     spark.udf.register(name, F.arrow_udf(function, returns))
 
 
-def register_table_function(
-    spark: SparkSession, name: str, function: Callable[..., Iterable[tuple]], schema: str
-) -> None:
-    """Name a Python function from one row to many, for ``LATERAL`` joins in SQL."""
-
-    class Rows:
-        def eval(self, *values):
-            yield from function(*values)
-
-    spark.udtf.register(name, F.udtf(Rows, returnType=schema))
-
-
 def map_tuples(
     rows: DataFrame,
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -81,46 +65,30 @@ def apply_to_windows(
     rows: DataFrame,
     time: str,
     width: int,
-    function: Callable[[int, int, pd.DataFrame], pd.DataFrame],
+    function: Callable[[int, int, Iterator[pa.RecordBatch]], Iterable[tuple]],
     schema: str,
-    for_large_windows: Callable[[DataFrame], DataFrame] | None = None,
-    keep: Keeper = materialize,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``function(start, end, rows)`` once per tumbling window of the whole number ``time``.
+    """Call ``function(start, end, batches)`` once per tumbling window of the whole number ``time``.
 
-    A call holds its window in memory, so windows are counted first. Those with more rows than the
-    setting allows go to ``for_large_windows``, which must compute the same result with DataFrame
-    operations. It gets their rows with ``window_start`` and ``window_rows`` added. Without it,
-    such a window is an error. ``keep`` stores the list of large windows.
+    The window's rows stream through the call as Arrow batches, sorted by ``order``. Spark's sort
+    spills to disk, so a window may be of any size. The tuples that the call yields are the result.
     """
-    spark = rows.sparkSession
-    max_rows = int_setting(spark, MAX_WINDOW_ROWS_SETTING, MAX_WINDOW_ROWS)
-    timed = rows.where(F.col(time).isNotNull())
-    windowed = timed.withColumn("window_start", floor_to(F.col(time), width))
-
-    def call(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        start = int(key[0])
-        return function(start, start + width, members.drop(columns="window_start"))
-
-    def apply(small: DataFrame) -> DataFrame:
-        dealt = small.repartition(parallelism(spark), "window_start")
-        return dealt.groupBy("window_start").applyInPandas(call, schema)
-
-    sizes = windowed.groupBy("window_start").agg(F.count("*").alias("window_rows"))
-    large = keep(sizes.where(F.col("window_rows") > max_rows))
-    large_count = large.count()
-    if large_count == 0:
-        return apply(windowed)
-    if for_large_windows is None:
-        raise ValueError(
-            f"{large_count} windows hold over {max_rows} rows; "
-            f"pass for_large_windows or raise {MAX_WINDOW_ROWS_SETTING}"
-        )
-
-    if large_count <= MAX_BROADCAST_WINDOWS:
-        large = F.broadcast(large)
-    small_results = apply(windowed.join(large, "window_start", "left_anti"))
-    return small_results.unionByName(for_large_windows(windowed.join(large, "window_start")))
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            numbers = batch[time].to_numpy().astype(np.int64) // width
+            for number, first, count in zip(*np.unique(numbers, True, return_counts=True)):
+                yield int(number) * width, batch.slice(first, count)
+
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for start, window in groupby(pieces(batches), itemgetter(0)):
+            yield from function(start, start + width, map(itemgetter(1), window))
+
+    start = floor_to(F.col(time), width)
+    dealt = rows.where(F.isnotnull(time)).repartition(start).sortWithinPartitions(start, *order)
+    return dealt.mapInArrow(lambda batches: _as_batches(results(batches), result), schema)
 
 
 def _map_batches(
@@ -129,6 +97,9 @@ def _map_batches(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     inputs = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    results = iter(function(inputs))
-    while chunk := list(islice(results, OUTPUT_BATCH_ROWS)):
+    return _as_batches(iter(function(inputs)), schema)
+
+
+def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, OUTPUT_BATCH_ROWS)):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))

@@ -14,11 +14,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries() -> dict[str, Query]:
-    """The functions that take ``(spark, data_dir)`` and return a result."""
+    """The functions that need nothing but ``(spark, data_dir)`` and return a result."""
     return {
         name: function
         for name, function in _public_functions()
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if _required_parameters(function) == ["spark", "data_dir"]
     }
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import deadline
 from tidemark.operators.rows import split_by
-from tidemark.plans.fraud.rule import DEFAULT_RULE, FraudRule, account_payments
+from tidemark.plans.fraud.rule import ACCOUNT_PAYMENTS, DEFAULT_RULE, FraudRule, account_payments
 from tidemark.plans.payments.ingest import QUARANTINE, parse_payment_lines
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import PAYMENT_LINES, PAYMENTS
+from tidemark.streaming.backfill import Source
 from tidemark.streaming.replay import replay_in_order
 from tidemark.streaming.runs import StreamRun, has_started
 from tidemark.streaming.stateful import drop_copies, settle_pairs
@@ -30,6 +31,12 @@ LINE_ALERTS = Output(
 HANDOVER_TIME = datetime(2024, 1, 8, tzinfo=UTC)
 
 
+def raised_alerts(settled: DataFrame) -> DataFrame:
+    """The rows of ``ALERTS`` among the outcomes of small payments."""
+    matched = settled.where("outcome = 'matched'")
+    return matched.selectExpr("next.record_id", "account_id", "next.arrival AS alerted_at")
+
+
 def run_fraud_alerts(spark: SparkSession, run: StreamRun, rule: FraudRule = DEFAULT_RULE) -> None:
     """Watch a payment feed, and write the fraud alerts and the small payments that expired.
 
@@ -37,16 +44,15 @@ def run_fraud_alerts(spark: SparkSession, run: StreamRun, rule: FraudRule = DEFA
     arrival of any account tells the time, so a silent account's payment expires too.
     """
     pattern = rule.pattern()
-    alert = ["next.record_id", "account_id", "next.arrival AS alerted_at"]
     expired_at = deadline(F.col("arrival"), rule.within)
 
     def step(payments: DataFrame, batch: MicroBatch) -> None:
         settled = settle_pairs(payments, batch, pattern)
         expired = settled.where("outcome = 'expired'")
-        batch.emit(ALERTS, settled.where("outcome = 'matched'").selectExpr(*alert))
+        batch.emit(ALERTS, raised_alerts(settled))
         batch.emit(EXPIRED, expired.withColumn("expired_at", expired_at))
 
-    run_steps(account_payments(read_feed(spark, PAYMENTS, run)), step, run)
+    run_steps(account_payments(read_feed(spark, PAYMENTS, run)), step, run, order=pattern.order)
 
 
 def run_fraud_handover(
@@ -79,7 +85,8 @@ def run_fraud_handover(
     if not has_started(spark, run):
         with MicroBatch(spark, run, SEED_BATCH) as seed:
             step(account_payments(PAYMENTS.read(spark, history)).where(is_history), seed)
-    run_steps(account_payments(read_feed(spark, PAYMENTS, run)).where(~is_history), step, run)
+    live = account_payments(read_feed(spark, PAYMENTS, run)).where(~is_history)
+    run_steps(live, step, run, order=pattern.order)
 
 
 def run_line_feed_alerts(
@@ -97,18 +104,19 @@ def run_line_feed_alerts(
         batch.emit(LINE_ALERTS, settled.where("outcome = 'matched'").selectExpr(*alert))
         batch.emit(QUARANTINE, invalid)
 
-    run_steps(parse_payment_lines(read_feed(spark, PAYMENT_LINES, run)), step, run)
+    lines = parse_payment_lines(read_feed(spark, PAYMENT_LINES, run))
+    run_steps(lines, step, run, order=pattern.order)
 
 
 def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large payments that arrived within a minute, and directly, after a tiny one."""
-    run = replay_in_order(spark, data_dir, PAYMENTS, run_fraud_alerts)
+    run = replay_in_order(spark, data_dir, ACCOUNT_PAYMENTS, run_fraud_alerts)
     return ALERTS.read(spark, run.output)
 
 
 def stream_expired_small_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small payments whose minute ran out before their account paid again."""
-    run = replay_in_order(spark, data_dir, PAYMENTS, run_fraud_alerts)
+    run = replay_in_order(spark, data_dir, ACCOUNT_PAYMENTS, run_fraud_alerts)
     return EXPIRED.read(spark, run.output)
 
 
@@ -116,7 +124,8 @@ def fraud_history_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, marked as found in the history, on the stream, or across the switch."""
     job = partial(run_fraud_handover, history=PAYMENTS.path(data_dir), switch_time=HANDOVER_TIME)
     is_live = F.col("arrival") >= F.lit(HANDOVER_TIME)
-    run = replay_in_order(spark, data_dir, PAYMENTS, job, only=is_live)
+    live = Source(PAYMENTS, prune=lambda payments: account_payments(payments).where(is_live))
+    run = replay_in_order(spark, data_dir, live, job)
     return PHASED_ALERTS.read(spark, run.output)
 
 

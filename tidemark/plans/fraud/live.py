@@ -5,6 +5,7 @@ each account's last payments, and keeps the pending one and its timer. The match
 whole micro-batch with the batch operator.
 """
 
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -15,11 +16,11 @@ from tidemark.functions.times import deadline, micros
 from tidemark.operators.patterns import followed_by
 from tidemark.operators.rows import split_by
 from tidemark.plans.fraud.alerts import ALERTS, EXPIRED
-from tidemark.plans.fraud.rule import DEFAULT_RULE, FraudRule, account_payments
+from tidemark.plans.fraud.rule import ACCOUNT_PAYMENTS, DEFAULT_RULE, FraudRule, account_payments
 from tidemark.sources.feeds import read_feed, with_processing_time
 from tidemark.sources.tables import PAYMENTS
 from tidemark.streaming.keyed import KeyContext, KeyedFunction, combine_in_tasks, process_by_key
-from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.replay import Pace, replay_live
 from tidemark.streaming.runs import StreamRun
 from tidemark.streaming.steps import MicroBatch, run_steps
 
@@ -67,7 +68,6 @@ def run_live_fraud_alerts(
         run,
         keys=["account_id"],
         order=PAYMENTS.arrival_order,
-        sharded=True,
     )
     seen = with_processing_time(payments, "seen_at")
     pattern = rule.pattern(["seen_at", *PAYMENTS.arrival_order])
@@ -79,16 +79,19 @@ def run_live_fraud_alerts(
         batch.emit(EXPIRED, expired.withColumn("expired_at", expired_at))
 
     both = seen.unionByName(remembered, allowMissingColumns=True)
-    run_steps(both, step, run, wall_clock_timers=True)
+    run_steps(both, step, run, wall_clock=True)
 
 
-def live_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised when the stored payments are fed in as fast as the job takes them.
+def live_fraud_alerts(
+    spark: SparkSession, data_dir: str, pace: Pace = Pace(), rule: FraudRule = DEFAULT_RULE
+) -> DataFrame:
+    """The alerts that the running job raises while the stored payments land at this ``pace``.
 
-    Payments that arrived days apart are then seen within one minute, so more pairs alert than by
-    their recorded arrival.
+    Payments that arrived days apart may then be seen within one minute, so more pairs alert than
+    by their recorded arrival.
     """
-    run = replay_in_order(spark, data_dir, PAYMENTS, run_live_fraud_alerts)
+    job = partial(run_live_fraud_alerts, rule=rule)
+    run = replay_live(spark, data_dir, ACCOUNT_PAYMENTS, job, pace)
     return ALERTS.read(spark, run.output)
 
 

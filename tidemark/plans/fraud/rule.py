@@ -11,6 +11,7 @@ from tidemark.functions.money import is_above
 from tidemark.functions.times import MINUTE
 from tidemark.operators.patterns import PairPattern
 from tidemark.sources.tables import PAYMENTS
+from tidemark.streaming.backfill import Source
 
 
 @dataclass(frozen=True)
@@ -46,3 +47,6 @@ def account_payments(payments: DataFrame, clock: str = "arrival") -> DataFrame:
     """What the rule looks at: the payments that have an account and a time on ``clock``."""
     kept = payments.where(f"account_id IS NOT NULL AND {clock} IS NOT NULL")
     return kept.select("record_id", "account_id", clock, "amount")
+
+
+ACCOUNT_PAYMENTS = Source(PAYMENTS, prune=account_payments)

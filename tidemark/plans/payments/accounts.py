@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.money import from_cents, to_cents
 from tidemark.functions.times import deadline
-from tidemark.plans.fraud.rule import DEFAULT_RULE, FraudRule, account_payments
+from tidemark.plans.fraud.rule import ACCOUNT_PAYMENTS, DEFAULT_RULE, FraudRule, account_payments
 from tidemark.sinks.folders import Output
-from tidemark.sinks.merged_table import MergedTable
+from tidemark.sinks.merged_table import MergedTable, aggregated
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import PAYMENTS
 from tidemark.streaming.replay import replay_in_order
@@ -20,9 +20,6 @@ ACTIVE_ACCOUNTS = Output(
     "active_accounts", "grain string, period_start timestamp, n bigint, accounts bigint"
 )
 
-# Busy micro-batches touch every part whatever their number, so more would only mean more files.
-STATUS_PARTS = 4
-
 # Sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -47,7 +44,7 @@ def run_account_status(spark: SparkSession, run: StreamRun, rule: FraudRule = DE
         )
         batch.merge(table, changes)
 
-    run_steps(account_payments(read_feed(spark, PAYMENTS, run)), step, run)
+    run_steps(account_payments(read_feed(spark, PAYMENTS, run)), step, run, order=pattern.order)
 
 
 def read_account_status(spark: SparkSession, output: str) -> DataFrame:
@@ -82,13 +79,13 @@ def run_active_accounts(spark: SparkSession, run: StreamRun) -> None:
 
 def stream_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's status once all payments have been streamed in."""
-    run = replay_in_order(spark, data_dir, PAYMENTS, run_account_status)
+    run = replay_in_order(spark, data_dir, ACCOUNT_PAYMENTS, run_account_status)
     return read_account_status(spark, run.output)
 
 
 def stream_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of paying accounts per hour and per day of arrival."""
-    run = replay_in_order(spark, data_dir, PAYMENTS, run_active_accounts)
+    run = replay_in_order(spark, data_dir, ACCOUNT_PAYMENTS, run_active_accounts)
     return ACTIVE_ACCOUNTS.read(spark, run.output)
 
 
@@ -101,8 +98,5 @@ def _status_table(spark: SparkSession, output: str) -> MergedTable:
             account_id bigint, n bigint, cents bigint, alerts bigint,
             latest struct<arrival: timestamp, record_id: bigint, armed_until: timestamp>
         """,
-        keys=["account_id"],
-        aggregates=[*sums, F.max("latest").alias("latest")],
-        locality=F.hash("account_id"),
-        parts=STATUS_PARTS,
+        combine=aggregated(["account_id"], *sums, F.max("latest").alias("latest")),
     )

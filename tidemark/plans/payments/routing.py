@@ -34,7 +34,7 @@ def run_payment_backfill(spark: SparkSession, run: StreamRun) -> None:
 def run_payment_split(spark: SparkSession, run: StreamRun, is_large: Column | None = None) -> None:
     """Write large payments apart from all others, by default at the fraud rule's threshold."""
     condition = DEFAULT_RULE.is_large() if is_large is None else is_large
-    deliver_split(read_feed(spark, PAYMENTS, run), condition, LARGE, OTHER, run)
+    deliver_split(read_feed(spark, PAYMENTS, run), condition, LARGE, OTHER, run, cheap=True)
 
 
 def run_resend_filter(
@@ -52,7 +52,7 @@ def run_resend_filter(
         kept = drop_repeats(complete, batch, PAYMENT_IDENTITY, PAYMENTS.arrival_order, memory)
         batch.emit(FIRST_COPIES, kept.unionByName(incomplete))
 
-    run_steps(read_feed(spark, PAYMENTS, run), step, run)
+    run_steps(read_feed(spark, PAYMENTS, run), step, run, order=PAYMENTS.arrival_order)
 
 
 def payment_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,6 @@ def run_burst_sums(spark: SparkSession, run: StreamRun, silence: timedelta = SIL
         run,
         keys=["source_id"],
         clock="arrival",
-        sharded=True,
     )
     deliver(bursts, BURSTS, run)
 

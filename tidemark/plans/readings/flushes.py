@@ -16,6 +16,7 @@ from tidemark.plans.readings.sums import with_parity
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import TIMED_READINGS
+from tidemark.streaming.backfill import Source
 from tidemark.streaming.buckets import (
     flush_on_greater_bucket,
     flush_on_marker,
@@ -23,9 +24,9 @@ from tidemark.streaming.buckets import (
     settle,
     with_held,
 )
-from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.replay import Pace, replay_in_order, replay_live
 from tidemark.streaming.runs import StreamRun
-from tidemark.streaming.stateful import advance_high_water, fire_timers
+from tidemark.streaming.stateful import fire_timers
 from tidemark.streaming.steps import MicroBatch, run_steps
 
 WATERMARK_SUMS = Output(
@@ -48,6 +49,11 @@ REOPENING_BUCKET_MS = 400
 TIMER_MS = 3_000
 
 ORDER = TIMED_READINGS.arrival_order
+IN_EVENT_TIME = {"order": ORDER, "event_time": "event_ms", "sees_end": True}
+
+# What the jobs per parity need, and what those per source need.
+TIMED_VALUES = Source(TIMED_READINGS, prune=lambda rows: rows.drop("source_id").dropna())
+COMPLETE_READINGS = Source(TIMED_READINGS, prune=lambda rows: rows.dropna())
 
 
 def run_watermark_sums(
@@ -61,13 +67,12 @@ def run_watermark_sums(
     keys, is_marker = ["parity"], F.col("num").isin(*markers)
 
     def step(readings: DataFrame, batch: MicroBatch) -> None:
-        start = advance_high_water(readings, batch, "event_ms").before
         unfiled = as_partial_sums(readings, F.lit(None).cast("bigint"), F.col("num"))
-        decided = _file_and_release(with_held(unfiled, batch), start, is_marker)
+        decided = _file_and_release(with_held(unfiled, batch), batch, is_marker)
         flushed = settle(decided, batch, keys, fired=decided if batch.ends_input else None)
-        batch.emit(WATERMARK_SUMS, flushed.released)
+        batch.emit(WATERMARK_SUMS, flushed)
 
-    run_steps(_by_parity(spark, run), step, run, sees_end=True)
+    run_steps(_by_parity(spark, run), step, run, **IN_EVENT_TIME)
 
 
 def run_live_watermark_sums(
@@ -81,14 +86,13 @@ def run_live_watermark_sums(
     keys, is_marker, due = ["parity"], F.col("num").isin(*markers), F.col("event_ms") + TIMER_MS
 
     def step(readings: DataFrame, batch: MicroBatch) -> None:
-        high_water = advance_high_water(readings, batch, "event_ms")
-        bucket = floor_div(F.lit(high_water.before).cast("bigint"), BUCKET_MS)
+        bucket = floor_div(F.lit(batch.high_water.before).cast("bigint"), BUCKET_MS)
         sums = as_partial_sums(readings, bucket, F.col("num"))
-        fired = fire_timers(readings, batch, keys, due, high_water.after)
+        fired = fire_timers(readings, batch, keys, due, batch.high_water.after)
         flushed = flush_on_marker(sums, batch, keys, ORDER, is_marker, fired)
-        batch.emit(WATERMARK_SUMS, flushed.released)
+        batch.emit(WATERMARK_SUMS, flushed)
 
-    run_steps(_by_parity(spark, run), step, run, sees_end=True)
+    run_steps(_by_parity(spark, run), step, run, **IN_EVENT_TIME)
 
 
 def run_bucket_reopening(spark: SparkSession, run: StreamRun, bucket: Column | None = None) -> None:
@@ -96,9 +100,9 @@ def run_bucket_reopening(spark: SparkSession, run: StreamRun, bucket: Column | N
 
     def step(sums: DataFrame, batch: MicroBatch) -> None:
         flushed = flush_on_greater_bucket(sums, batch, ["source_id"], ORDER)
-        batch.emit(REOPENED_SUMS, flushed.released)
+        batch.emit(REOPENED_SUMS, flushed)
 
-    run_steps(_by_source(spark, run, bucket, REOPENING_BUCKET_MS), step, run)
+    run_steps(_by_source(spark, run, bucket, REOPENING_BUCKET_MS), step, run, order=ORDER)
 
 
 def run_marker_flush(
@@ -112,9 +116,9 @@ def run_marker_flush(
 
     def step(sums: DataFrame, batch: MicroBatch) -> None:
         flushed = flush_on_marker(sums, batch, ["source_id"], ORDER, is_marker)
-        batch.emit(MARKER_SUMS, flushed.released)
+        batch.emit(MARKER_SUMS, flushed)
 
-    run_steps(_by_source(spark, run, bucket, BUCKET_MS), step, run)
+    run_steps(_by_source(spark, run, bucket, BUCKET_MS), step, run, order=ORDER)
 
 
 def run_timer_flush(
@@ -128,46 +132,43 @@ def run_timer_flush(
     keys, due = ["source_id"], F.col("event_ms") + delay_ms
 
     def step(sums: DataFrame, batch: MicroBatch) -> None:
-        now = advance_high_water(sums, batch, "event_ms").after
-        fired = fire_timers(sums, batch, keys, due, now)
-        batch.emit(TIMER_SUMS, flush_on_timer(sums, batch, keys, fired).released)
+        fired = fire_timers(sums, batch, keys, due, batch.high_water.after)
+        batch.emit(TIMER_SUMS, flush_on_timer(sums, batch, keys, fired))
 
-    run_steps(_by_source(spark, run, bucket, BUCKET_MS), step, run, sees_end=True)
+    run_steps(_by_source(spark, run, bucket, BUCKET_MS), step, run, **IN_EVENT_TIME)
 
 
 def watermark_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums per parity and watermark that markers, or the final timers, released."""
-    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_watermark_sums)
+    run = replay_in_order(spark, data_dir, TIMED_VALUES, run_watermark_sums)
     return WATERMARK_SUMS.read(spark, run.output)
 
 
-def live_watermark_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_watermark_sums(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The sums per parity and periodic watermark. Timers leave ``released_by`` null."""
-    run = replay_in_order(
-        spark, data_dir, TIMED_READINGS, run_live_watermark_sums, min_deliveries=3
-    )
+    run = replay_live(spark, data_dir, TIMED_VALUES, run_live_watermark_sums, pace)
     return WATERMARK_SUMS.read(spark, run.output)
 
 
 def stream_bucket_reopening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's 400 ms event-time sums, in as many parts as late readings reopened them."""
-    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_bucket_reopening)
+    run = replay_in_order(spark, data_dir, COMPLETE_READINGS, run_bucket_reopening)
     return REOPENED_SUMS.read(spark, run.output)
 
 
 def stream_sentinel_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 800 ms event-time sums that each marker released for its source."""
-    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_marker_flush)
+    run = replay_in_order(spark, data_dir, COMPLETE_READINGS, run_marker_flush)
     return MARKER_SUMS.read(spark, run.output)
 
 
 def stream_timer_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """What timers released per source and bucket, and in how many ``releases``."""
-    run = replay_in_order(spark, data_dir, TIMED_READINGS, run_timer_flush)
+    run = replay_in_order(spark, data_dir, COMPLETE_READINGS, run_timer_flush)
     return add_up(TIMER_SUMS.read(spark, run.output), ["source_id"], F.count("*").alias("releases"))
 
 
-def _file_and_release(sums: DataFrame, start: int | None, is_marker: Column) -> DataFrame:
+def _file_and_release(sums: DataFrame, batch: MicroBatch, is_marker: Column) -> DataFrame:
     """File fresh readings under their watermark, and release all sums by their next marker.
 
     The watermark needs the whole feed in order. As there are only three parities, the same pass
@@ -180,9 +181,9 @@ def _file_and_release(sums: DataFrame, start: int | None, is_marker: Column) ->
         for name, matches in of_parity.items()
     }
     high_water = RunningMax(F.col("event_ms"), inclusive=False)
-    scanned = scan(sums, [], ORDER, high_water=high_water, **next_markers)
+    scanned = scan(sums, [], ORDER, batch.size, high_water=high_water, **next_markers)
 
-    watermark = floor_div(F.greatest("high_water", F.lit(start)), BUCKET_MS)
+    watermark = floor_div(F.greatest("high_water", F.lit(batch.high_water.before)), BUCKET_MS)
     own_marker = (F.when(matches, F.col(name)) for name, matches in of_parity.items())
     decisions = {
         "bucket_no": F.when(reading_id.isNull(), F.col("bucket_no")).otherwise(watermark),
@@ -192,7 +193,7 @@ def _file_and_release(sums: DataFrame, start: int | None, is_marker: Column) ->
 
 
 def _by_parity(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return with_parity(read_feed(spark, TIMED_READINGS, run).where("event_ms IS NOT NULL"))
+    return with_parity(TIMED_VALUES.pruned(read_feed(spark, TIMED_READINGS, run)))
 
 
 def _by_source(
@@ -200,5 +201,5 @@ def _by_source(
 ) -> DataFrame:
     if bucket is None:
         bucket = floor_div(F.col("event_ms"), default_width_ms)
-    readings = read_feed(spark, TIMED_READINGS, run).dropna(subset=["source_id", "num", "event_ms"])
+    readings = COMPLETE_READINGS.pruned(read_feed(spark, TIMED_READINGS, run))
     return as_partial_sums(readings, bucket, F.col("num"))

@@ -12,20 +12,24 @@ from tidemark.operators.buckets import as_partial_sums
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed, with_processing_time
 from tidemark.sources.tables import READINGS
-from tidemark.streaming.buckets import flush_on_next_bucket
-from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.backfill import Source
+from tidemark.streaming.buckets import flush_on_next_bucket, held_sums
+from tidemark.streaming.replay import Pace, replay_in_order, replay_live
 from tidemark.streaming.runs import StreamRun, deliver
 from tidemark.streaming.stateful import running_sums
 from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import with_watermark
 
 RUNNING_SUMS = Output("running_sums", "reading_id bigint, parity int, total bigint")
+SOURCE_SUMS = Output(
+    "running_sums", "reading_id bigint, source_id bigint, total bigint, batch_no bigint"
+)
 PARITY_RELEASED = Output(
     "released", "parity int, bucket_no bigint, total bigint, released_by bigint"
 )
-PARITY_OPEN = Output("open", "parity int, bucket_no bigint, n bigint, total bigint")
-SOURCE_OPEN = Output("open", "source_id bigint, bucket_no bigint, n bigint, total bigint")
-SOURCE_RELEASED = Output("released", f"{SOURCE_OPEN.schema}, released_by bigint")
+SOURCE_RELEASED = Output(
+    "released", "source_id bigint, bucket_no bigint, n bigint, total bigint, released_by bigint"
+)
 MINUTE_PEAKS = Output(
     "minute_peaks",
     """
@@ -34,6 +38,13 @@ MINUTE_PEAKS = Output(
     """,
 )
 
+# The buckets that a stopped job still holds, to be read from its restart location.
+PARITY_OPEN = held_sums("parity int, bucket_no bigint, n bigint, total bigint", ["parity"])
+SOURCE_OPEN = held_sums("source_id bigint, bucket_no bigint, n bigint, total bigint", ["source_id"])
+
+ORDER = READINGS.arrival_order
+VALUES = Source(READINGS, prune=lambda rows: rows.drop("source_id").dropna())
+
 # The width of an arrival bucket. It divides a minute, so no bucket spans two.
 BUCKET = timedelta(milliseconds=400)
 
@@ -48,10 +59,20 @@ def run_running_sums(spark: SparkSession, run: StreamRun) -> None:
     """Write, for every reading, the sum so far of the readings of its parity."""
 
     def step(readings: DataFrame, batch: MicroBatch) -> None:
-        sums = running_sums(readings, batch, ["parity"], READINGS.arrival_order, F.col("num"))
+        sums = running_sums(readings, batch, ["parity"], ORDER, F.col("num"))
         batch.emit(RUNNING_SUMS, sums)
 
-    run_steps(with_parity(read_feed(spark, READINGS, run)), step, run)
+    run_steps(with_parity(read_feed(spark, READINGS, run)), step, run, order=ORDER)
+
+
+def run_source_sums(spark: SparkSession, run: StreamRun) -> None:
+    """Write, for every reading, its source's sum so far and the micro-batch that delivered it."""
+
+    def step(readings: DataFrame, batch: MicroBatch) -> None:
+        sums = running_sums(readings, batch, ["source_id"], ORDER, F.col("num"))
+        batch.emit(SOURCE_SUMS, sums.withColumn("batch_no", F.lit(batch.number)))
+
+    run_steps(_with_source(read_feed(spark, READINGS, run)), step, run, order=ORDER)
 
 
 def run_parity_buckets(
@@ -59,22 +80,22 @@ def run_parity_buckets(
 ) -> None:
     """Sum readings per parity and arrival bucket, releasing a bucket when a later one opens.
 
-    ``PARITY_OPEN.read_latest`` gives the buckets still open when the job stopped. With
-    ``wall_clock``, a reading falls into the bucket in which the job reads it.
+    ``PARITY_OPEN.read`` gives the buckets still open when the job stopped. With ``wall_clock``, a
+    reading falls into the bucket in which the job reads it.
     """
     readings = with_parity(read_feed(spark, READINGS, run))
     clock = "processed_at" if wall_clock else "arrival"
     if wall_clock:
         readings = with_processing_time(readings, clock)
     sums = as_partial_sums(readings, bucket_number(F.col(clock), width), F.col("num"))
-    _run_buckets(sums, "parity", PARITY_RELEASED, PARITY_OPEN, run)
+    _run_buckets(sums, "parity", PARITY_RELEASED, run)
 
 
 def run_source_buckets(spark: SparkSession, run: StreamRun, width: timedelta = BUCKET) -> None:
     """Sum readings per source and arrival bucket, releasing a bucket when a later one opens."""
     readings = read_feed(spark, READINGS, run).dropna(subset=["source_id", "num"])
     sums = as_partial_sums(readings, bucket_number(F.col("arrival"), width), F.col("num"))
-    _run_buckets(sums, "source_id", SOURCE_RELEASED, SOURCE_OPEN, run)
+    _run_buckets(sums, "source_id", SOURCE_RELEASED, run)
 
 
 def run_minute_peaks(spark: SparkSession, run: StreamRun) -> None:
@@ -102,27 +123,33 @@ def run_minute_peaks(spark: SparkSession, run: StreamRun) -> None:
 
 def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the running sum of the odd, the even or the negative odd values."""
-    run = replay_in_order(spark, data_dir, READINGS, run_running_sums)
+    run = replay_in_order(spark, data_dir, VALUES, run_running_sums)
     return RUNNING_SUMS.read(spark, run.output)
 
 
+def ordered_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's running sum, backfilled in arrival order from the table's unordered files."""
+    run = replay_in_order(spark, data_dir, Source(READINGS, ORDER, _with_source), run_source_sums)
+    return SOURCE_SUMS.read(spark, run.output)
+
+
 def arrival_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released 400 ms sums of each parity, with the reading that released them."""
-    run = replay_in_order(spark, data_dir, READINGS, run_parity_buckets)
+    run = replay_in_order(spark, data_dir, VALUES, run_parity_buckets)
     return PARITY_RELEASED.read(spark, run.output)
 
 
-def live_arrival_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released sums of each parity per 400 ms of the wall clock, as readings are fed in."""
+def live_arrival_buckets(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """The released sums of each parity per 400 ms of the wall clock, at this ``pace``."""
     job = partial(run_parity_buckets, wall_clock=True)
-    run = replay_in_order(spark, data_dir, READINGS, job, min_deliveries=4)
+    run = replay_live(spark, data_dir, VALUES, job, pace)
     return PARITY_RELEASED.read(spark, run.output)
 
 
 def stream_open_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's bucket that is still held back after the last reading."""
     run = replay_in_order(spark, data_dir, READINGS, run_source_buckets)
-    return SOURCE_OPEN.read_latest(spark, run.output)
+    return SOURCE_OPEN.read(spark, run.restart)
 
 
 def stream_minute_peak_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +158,12 @@ def stream_minute_peak_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return MINUTE_PEAKS.read(spark, run.output)
 
 
-def _run_buckets(
-    sums: DataFrame, key: str, released: Output, still_open: Output, run: StreamRun
-) -> None:
+def _with_source(readings: DataFrame) -> DataFrame:
+    return readings.where("source_id IS NOT NULL")
+
+
+def _run_buckets(sums: DataFrame, key: str, released: Output, run: StreamRun) -> None:
     def step(rows: DataFrame, batch: MicroBatch) -> None:
-        flushed = flush_on_next_bucket(rows, batch, [key], READINGS.arrival_order)
-        batch.emit(released, flushed.released)
-        batch.restate(still_open, flushed.held)
+        batch.emit(released, flush_on_next_bucket(rows, batch, [key], ORDER))
 
-    run_steps(sums, step, run)
+    run_steps(sums, step, run, order=["bucket_no", *ORDER])

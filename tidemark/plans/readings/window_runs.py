@@ -1,20 +1,17 @@
 """Statistics that need a window's rows as a whole: the median and the longest rising run."""
 
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import Ordering, scan
-from tidemark.operators.scans import Following, Preceding, RunningSum
 from tidemark.operators.user_functions import apply_to_windows
 from tidemark.plans.readings.windows import DELAY_MS, ORDER, TOO_LATE, WINDOW_MS
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import TIMED_READINGS
-from tidemark.storage import Keeper, materialize
 from tidemark.streaming.replay import replay_in_order
 from tidemark.streaming.runs import StreamRun
 from tidemark.streaming.stateful import close_windows
@@ -27,48 +24,29 @@ WINDOW_RUNS = Output(
 EVENT_ORDER = ["event_ms", "reading_id"]
 
 
-def describe_window(start: int, end: int, readings: pd.DataFrame) -> pd.DataFrame:
-    """One row with a window's lower median and its longest run of strictly rising values."""
-    values = readings.sort_values(EVENT_ORDER)["num"].to_numpy(np.int64)
-    run_ends = np.flatnonzero(np.diff(values) <= 0)
-    run_lengths = np.diff(run_ends, prepend=-1, append=len(values) - 1)
-    median = np.sort(values)[(len(values) - 1) // 2]
-    return pd.DataFrame([(start, len(values), median, run_lengths.max())])
-
-
-def describe_large_windows(readings: DataFrame, keep: Keeper) -> DataFrame:
-    """What ``describe_window`` gives, for windows that no single task should hold."""
-    window = ["window_start", "window_rows"]
-    counts = keep(readings.groupBy(*window, "num").count())
-    ranked = scan(counts, window, ["num"], at_or_below=RunningSum(F.col("count")))
-    upper_half = ranked.where("2 * at_or_below >= window_rows").select(*window, "num")
-
-    ordering = Ordering.of(readings, window, EVENT_ORDER)
-    numbered = ordering.scan(
-        readings, previous=Preceding(F.col("num")), position=RunningSum(F.lit(1))
-    )
-    starts = keep(numbered.where("previous IS NULL OR num <= previous"))
-    runs = ordering.scan(starts, next_start=Following(F.col("position"))).selectExpr(
-        *window, "coalesce(next_start, window_rows + 1) - position AS length"
-    )
-    return (
-        upper_half.unionByName(runs, allowMissingColumns=True)
-        .groupBy(F.col("window_start").alias("window_start_ms"), F.col("window_rows").alias("n"))
-        .agg(F.min("num").alias("median_num"), F.max("length").alias("longest_rise"))
-    )
-
-
-def describe_windows(readings: DataFrame, keep: Keeper = materialize) -> DataFrame:
-    """Describe every window of the readings that have a value, whatever its size."""
-    return apply_to_windows(
-        readings.where("num IS NOT NULL").select(*EVENT_ORDER, "num"),
-        "event_ms",
-        WINDOW_MS,
-        describe_window,
-        WINDOW_RUNS.schema,
-        for_large_windows=partial(describe_large_windows, keep=keep),
-        keep=keep,
-    )
+def describe_window(start: int, end: int, readings: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """One row with a window's lower median and its longest run of strictly rising values.
+
+    It holds one batch at a time, and a count for each distinct value.
+    """
+    counts, longest, run, previous = Counter(), 0, 0, np.inf
+    for batch in readings:
+        values = batch["num"].to_numpy()
+        counts.update(dict(zip(*np.unique(values, return_counts=True))))
+        run_starts = np.flatnonzero(np.diff(values, prepend=float(previous)) <= 0)
+        lengths = np.diff(run_starts, prepend=-run, append=len(values))
+        longest, run, previous = max(longest, lengths.max()), lengths[-1], values[-1]
+    distinct = sorted(counts)
+    at_or_below = np.cumsum([counts[value] for value in distinct])
+    median = distinct[at_or_below.searchsorted((at_or_below[-1] + 1) // 2)]
+    yield start, at_or_below[-1], median, longest
+
+
+def describe_windows(readings: DataFrame) -> DataFrame:
+    """Describe every window of the readings that have a value."""
+    valued = readings.where("num IS NOT NULL").select(*EVENT_ORDER, "num")
+    schema = WINDOW_RUNS.schema
+    return apply_to_windows(valued, "event_ms", WINDOW_MS, describe_window, schema, EVENT_ORDER)
 
 
 def run_window_runs(spark: SparkSession, run: StreamRun, delay_ms: int = DELAY_MS) -> None:
@@ -80,10 +58,10 @@ def run_window_runs(spark: SparkSession, run: StreamRun, delay_ms: int = DELAY_M
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
         closed, late = close_windows(rows, batch, "event_ms", ORDER, WINDOW_MS, delay_ms, needed)
-        batch.emit(WINDOW_RUNS, describe_windows(closed, batch.cache))
+        batch.emit(WINDOW_RUNS, describe_windows(closed))
         batch.emit(TOO_LATE, late.withColumnRenamed("watermark", "watermark_ms"))
 
-    run_steps(readings, step, run, sees_end=True)
+    run_steps(readings, step, run, order=ORDER, event_time="event_ms", sees_end=True)
 
 
 def user_function_window_runs(spark: SparkSession, data_dir: str) -> DataFrame:

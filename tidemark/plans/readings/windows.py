@@ -65,7 +65,7 @@ def run_closed_windows(
         batch.emit(WINDOW_SUMS, closed.withColumnRenamed("window_start", "window_start_ms"))
         batch.emit(TOO_LATE, late.withColumnRenamed("watermark", "watermark_ms"))
 
-    run_steps(partial_sums, step, run, sees_end=True)
+    run_steps(partial_sums, step, run, order=ORDER, event_time="event_ms", sees_end=True)
 
 
 def run_source_counts(

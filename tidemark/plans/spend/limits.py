@@ -61,7 +61,7 @@ def run_spend_limit_alerts(spark: SparkSession, run: StreamRun, limit: float = D
             "day_sums", today.selectExpr(*keys, "cents", "alerted OR excess IS NOT NULL AS alerted")
         )
 
-    run_steps(payments, step, run)
+    run_steps(payments, step, run, order=PAYMENTS.arrival_order)
 
 
 def stream_spend_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
 """Jobs that keep a stored hourly spend report current, so that late payments restate old hours."""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.money import from_cents
-from tidemark.functions.times import DAY, bucket_number, utc_date
+from tidemark.functions.times import DAY, utc_date
 from tidemark.plans.spend.report import hourly_spending
 from tidemark.sinks.folders import BatchFolder, Output
-from tidemark.sinks.merged_table import MergedTable
+from tidemark.sinks.merged_table import MergedTable, aggregated
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import PAYMENTS
 from tidemark.storage import scratch_folder, temporary_tables
@@ -26,9 +25,6 @@ CHANGE_LOG = Output(
     """,
 )
 
-# Reports are stored by day. Days this far apart share a folder.
-REPORT_PARTS = 1024
-
 
 def run_report_upsert(spark: SparkSession, run: StreamRun) -> None:
     """Merge every micro-batch of payments into the report. The report itself is the only state."""
@@ -89,53 +85,43 @@ def _merge_each_date(sums: DataFrame, output: str) -> None:
     report = _daily_report(sums.sparkSession, output)
     log = BatchFolder(sums.sparkSession, CHANGE_LOG.path(output))
     changes = sums.selectExpr("*", "run_date AS first_run_date", "cents AS added_cents")
+    changes = changes.withColumn("day", utc_date(F.col("hour_start")))
     log_columns = {
         "change_type": F.expr("if(first_run_date = run_date, 'insert', 'update')"),
         "added": from_cents(F.col("added_cents")),
         "total": from_cents(F.col("cents")),
     }
-    parts_by_date = sums.groupBy("run_date").agg(F.collect_set(report.part)).collect()
-    for day, parts in sorted(parts_by_date):
-        batch, of_day = int(f"{day:%Y%m%d}"), f"run_date = DATE '{day}'"
+    for run_date, days in sorted(changes.groupBy("run_date").agg(F.collect_set("day")).collect()):
+        batch, of_run = int(f"{run_date:%Y%m%d}"), F.col("run_date") == run_date
         if not log.has(batch):
-            report.merge(batch, changes.where(of_day), touched=parts)
-            changed = report.read_batch(batch).where(of_day)
+            report.merge(batch, changes.where(of_run))
+            changed = report.read(batch).where(F.col("day").isin(days) & of_run)
             log.publish(batch, CHANGE_LOG.conform(changed.withColumns(log_columns)))
 
 
 def _streamed_report(spark: SparkSession, output: str) -> MergedTable:
-    return _report(
-        spark,
-        output,
-        "n bigint, cents bigint, last_arrival timestamp",
-        ["sum(n) AS n", "sum(cents) AS cents", "max(last_arrival) AS last_arrival"],
-    )
+    schema = """
+        account_id bigint, hour_start timestamp, n bigint, cents bigint, last_arrival timestamp
+    """
+    aggregates = ["sum(n) AS n", "sum(cents) AS cents", "max(last_arrival) AS last_arrival"]
+    combine = aggregated(["account_id", "hour_start"], *map(F.expr, aggregates))
+    return MergedTable(spark, f"{output}/spend_report", schema, combine)
 
 
 def _daily_report(spark: SparkSession, output: str) -> MergedTable:
-    """Each row also records the run that made it, and the last run and what that one added."""
-    return _report(
-        spark,
-        output,
-        "cents bigint, first_run_date date, run_date date, added_cents bigint",
-        [
-            "sum(cents) AS cents",
-            "min(first_run_date) AS first_run_date",
-            "max(run_date) AS run_date",
-            "max_by(added_cents, run_date) AS added_cents",
-        ],
-    )
+    """Each row also records the run that made it, and the last run and what that one added.
 
-
-def _report(
-    spark: SparkSession, output: str, columns: str, aggregates: Sequence[str]
-) -> MergedTable:
-    return MergedTable(
-        spark,
-        f"{output}/spend_report",
-        schema=f"account_id bigint, hour_start timestamp, {columns}",
-        keys=["account_id", "hour_start"],
-        aggregates=[F.expr(aggregate) for aggregate in aggregates],
-        locality=bucket_number(F.col("hour_start"), DAY),
-        parts=REPORT_PARTS,
+    ``day`` is the date of the hour, by which a scan can skip the days that a run left alone.
+    """
+    schema = """
+        account_id bigint, hour_start timestamp, day date,
+        cents bigint, first_run_date date, run_date date, added_cents bigint
+    """
+    combine = aggregated(
+        ["account_id", "hour_start", "day"],
+        F.sum("cents").alias("cents"),
+        F.min("first_run_date").alias("first_run_date"),
+        F.max("run_date").alias("run_date"),
+        F.max_by("added_cents", "run_date").alias("added_cents"),
     )
+    return MergedTable(spark, f"{output}/spend_report", schema, combine)

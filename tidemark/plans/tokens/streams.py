@@ -20,7 +20,8 @@ from tidemark.sources.feeds import (
     with_processing_time,
 )
 from tidemark.sources.tables import TEXT_LINES
-from tidemark.streaming.replay import replay_in_order
+from tidemark.streaming.backfill import Source
+from tidemark.streaming.replay import Pace, replay_in_order, replay_live
 from tidemark.streaming.runs import StreamRun, deliver
 from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import with_clock_ticks, with_watermark
@@ -31,6 +32,8 @@ HEAVY_TOKENS = Output(
     "heavy_tokens", "minute_start timestamp, token string, n bigint, all_tokens bigint"
 )
 
+LINE_RECORDS = Source(TEXT_LINES, as_text=line_record)
+
 BURST_MINIMUM = 5
 BURST_FACTOR = 3
 
@@ -63,7 +66,8 @@ def run_live_word_count(
     tokens = tokenize(with_processing_time(read(spark, run), "arrival"))
     if run.poll_every is not None:
         tokens = with_clock_ticks(tokens, "arrival")
-    deliver(_count_per_window(tokens, run, window), WORD_COUNTS, run)
+    counts = _count_per_window(tokens, run, window)
+    deliver(counts, WORD_COUNTS, run, wall_clock=run.poll_every is not None)
 
 
 def run_token_bursts(spark: SparkSession, run: StreamRun, window: timedelta = WINDOW) -> None:
@@ -89,9 +93,9 @@ def run_heavy_tokens(spark: SparkSession, run: StreamRun) -> None:
     """Report each minute's dominant tokens, remembering at most 1,000 counts between batches."""
     keys = ["minute_start"]
     minute = floor_time(F.col("arrival"), MINUTE).alias("minute_start")
-    tokens = tokenize(read_feed(spark, TEXT_LINES, run)).select(minute, "token", F.expr("1L AS n"))
 
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
+    def step(lines: DataFrame, batch: MicroBatch) -> None:
+        rows = tokenize(lines).select(*keys, "token", F.expr("1L AS n"))
         counts = batch.resume("counters", rows).groupBy(*keys, "token").agg(F.sum("n").alias("n"))
         minutes = batch.cache(
             frequent.summarize(batch.cache(counts), keys, "token", COUNTERS_PER_MINUTE)
@@ -102,19 +106,20 @@ def run_heavy_tokens(spark: SparkSession, run: StreamRun) -> None:
         batch.emit(HEAVY_TOKENS, candidates.where(f"n * 1000 >= all_tokens * {HEAVY_PER_THOUSAND}"))
         batch.carry("counters", frequent.as_counts(current, keys, "token", COUNTERS_PER_MINUTE))
 
-    run_steps(tokens, step, run, sees_end=True)
+    lines = read_feed(spark, TEXT_LINES, run).select(minute, "line")
+    run_steps(lines, step, run, order=keys, sees_end=True)
 
 
 def window_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every token in every five seconds of arrival."""
-    run = replay_in_order(spark, data_dir, TEXT_LINES, run_word_count, as_text=line_record())
+    run = replay_in_order(spark, data_dir, LINE_RECORDS, run_word_count)
     return WORD_COUNTS.read(spark, run.output)
 
 
-def live_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts per five seconds of the wall clock, as the archive's lines are fed in."""
+def live_window_word_count(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """Token counts per five seconds of the wall clock, as the lines land at this ``pace``."""
     job = partial(run_live_word_count, read=read_line_records)
-    run = replay_in_order(spark, data_dir, TEXT_LINES, job, as_text=line_record())
+    run = replay_live(spark, data_dir, LINE_RECORDS, job, pace)
     return WORD_COUNTS.read(spark, run.output)
 
 

@@ -1,8 +1,6 @@
 """Folders of Parquet files that receive each batch of rows exactly once."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,12 +33,6 @@ class Output:
             return no_rows(spark, self.schema)
         return self.conform(spark.read.schema(self.schema).parquet(path))
 
-    def read_latest(self, spark: SparkSession, location: str) -> DataFrame:
-        """The rows of the last batch, for an output in which each batch restates the whole."""
-        folder = BatchFolder(spark, self.path(location))
-        batches = folder.batches()
-        return folder.read(batches[-1], self.schema) if batches else no_rows(spark, self.schema)
-
 
 class BatchFolder:
     """A folder with one sub-folder ``batch=N`` per batch, readable by any Parquet reader.
@@ -68,13 +60,15 @@ class BatchFolder:
     def read(self, batch: int, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(self.batch_path(batch))
 
-    def publish(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def create(self) -> None:
+        self._files.make_folder(self.path)
+
+    def publish(self, batch: int, rows: DataFrame, subfolder: str = "") -> None:
         """Add ``rows`` as ``batch``, unless an earlier attempt did so already."""
         if self.has(batch):
             return
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        write = partial(writer.parquet, partitionBy=list(partition_by) or None)
-        self._files.create(self.batch_path(batch), write)
+        self._files.create(self.batch_path(batch), lambda to: writer.parquet(f"{to}/{subfolder}"))
 
     def retire(self, batch: int) -> None:
         """Remove a superseded batch if this object published it. Those of other runs stay."""

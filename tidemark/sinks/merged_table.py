@@ -1,88 +1,93 @@
-"""Upserts on plain Parquet, for reports whose rows change as more input arrives."""
+"""Upserts on plain Parquet, for tables whose rows change as more input arrives."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.sinks.folders import BatchFolder
 from tidemark.storage import FileSystem, no_rows
 
+# Layers are left as they were written until a reader would have to open more than this many.
+MAX_LOOSE_LAYERS = 8
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def aggregated(keys: Sequence[str], *aggregates: Column) -> Transform:
+    """Combine the rows of each key into one. The aggregates must accept their own results."""
+    return lambda rows: rows.groupBy(*keys).agg(*aggregates)
+
 
 class MergedTable:
-    """A table with one row per key, into which numbered batches of partial rows are merged.
+    """A table into which numbered batches of partial rows are merged.
 
-    A merge rewrites only the parts that it touches, and publishes them together as one batch. The
-    table consists of the newest copy of every part. So a reader never sees half a merge, and a
-    batch that is repeated after a failure is not counted twice.
+    A merge writes just the keys that it changes, as one more layer, and ``combine`` makes one
+    result of a key's rows in all layers when the table is read. Once layers pile up, a merge takes
+    in the newest ones, up to the first that outweighs them. So a row is rewritten only a
+    logarithmic number of times, and small batches never rewrite a large table.
 
-    ``aggregates`` combine the rows of a key, stored or new, into one. ``locality`` is a whole
-    number computed from the keys, equal for rows that tend to change together. It is folded into
-    ``parts`` values, which bounds the number of folders that a merge lists and writes.
+    A layer ``batch=N/after=M`` stands for the batches after M up to N. It appears whole or not at
+    all, so a reader never sees half a merge, and a repeated batch is not counted twice.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        schema: str,
-        keys: Sequence[str],
-        aggregates: Sequence[Column],
-        locality: Column,
-        parts: int,
-    ):
-        self.part = F.pmod(locality, F.lit(parts)).alias("part")
-        self._spark = spark
-        self._schema = schema
-        self._keys = keys
-        self._aggregates = aggregates
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transform):
+        self._spark, self._schema, self._combine = spark, schema, combine
         self._files = FileSystem(spark, path)
         self._folder = BatchFolder(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._newest_copies())
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The parts that ``batch`` rewrote, as they were right after it."""
-        return self._folder.read(batch, self._schema).drop("part")
+    def read(self, up_to: int | None = None, only: Transform | None = None) -> DataFrame:
+        """The rows after batch ``up_to``, or after the last. ``only`` first picks some keys."""
+        stored = self._read(self._layers(up_to))
+        return self._combine(only(stored) if only else stored)
 
     def batches(self) -> list[int]:
-        """The batches whose parts are still stored, oldest first."""
+        """The batches whose layers are still stored, oldest first."""
         return self._folder.batches()
 
-    def merge(self, batch: int, changes: DataFrame, touched: Collection[int] | None = None) -> None:
-        """Insert the new keys of ``changes`` and update the known ones.
-
-        ``changes`` has the table's columns and may repeat a key. A caller that already knows its
-        values of ``part`` can pass them as ``touched`` and save a pass.
-        """
+    def merge(self, batch: int, changes: DataFrame) -> None:
+        """Insert the new keys of ``changes`` and update the known ones. Keys may repeat."""
         if self._folder.has(batch):
             return
-        copies = self._newest_copies()
-        if batch < max(copies.values(), default=batch):
+        layers = self._layers()
+        if batch < max(layers, default=batch):
             raise ValueError(f"batch {batch} is older than the table at {self._folder.path}")
-        if touched is None:
-            touched = [row.part for row in changes.select(self.part).distinct().collect()]
 
-        stored = self._read({part: copies[part] for part in touched if part in copies})
-        merged = changes.unionByName(stored).groupBy(*self._keys).agg(*self._aggregates)
-        self._folder.publish(batch, merged.select("*", self.part), partition_by=["part"])
+        absorbed = self._lightest(layers) if len(layers) >= MAX_LOOSE_LAYERS else {}
+        if absorbed:
+            changes = changes.unionByName(self._read(absorbed))
+        below = max(layers.keys() - absorbed.keys(), default="none")
+        merged = self._combine(changes).to(StructType.fromDDL(self._schema))
+        self._folder.publish(batch, merged, f"after={below}")
 
-        # The table as it was before this merge stays readable, for readers that are under way.
-        for superseded in set(self.batches()) - {batch, *copies.values()}:
+        # The table as it was stays readable, for a repeat of this batch and for readers under way.
+        for superseded in set(self.batches()) - {batch, *layers}:
             self._folder.retire(superseded)
 
-    def _newest_copies(self) -> dict[int, int]:
-        """For each part, the last batch that wrote it."""
-        found = self._files.glob(f"{self._folder.path}/batch=*/part=*")
-        numbers = (re.search(r"batch=(-?\d+)/part=(\d+)$", path).groups() for path in found)
-        return dict(sorted((int(part), int(batch)) for batch, part in numbers))
-
-    def _read(self, copies: dict[int, int]) -> DataFrame:
-        paths = [f"{self._folder.batch_path(batch)}/part={part}" for part, batch in copies.items()]
-        if not paths:
+    def _layers(self, up_to: int | None = None) -> dict[int, str]:
+        """The folders that make up the table, by their batch, newest first."""
+        links = {}
+        for path in self._files.glob(f"{self._folder.path}/batch=*/after=*"):
+            batch, below = re.search(r"batch=(-?\d+)/after=(-?\d+)?[^/]*$", path).groups()
+            links[int(batch)] = path, below and int(below)
+        layers = {}
+        batch = max((each for each in links if up_to is None or each <= up_to), default=None)
+        while batch is not None:
+            layers[batch], batch = links[batch]
+        return layers
+
+    def _lightest(self, layers: dict[int, str]) -> dict[int, str]:
+        chosen, weight = {}, 0
+        for batch, path in layers.items():
+            size = self._files.size(path)
+            if chosen and size > 2 * weight:
+                break
+            chosen[batch], weight = path, weight + size
+        # Taking in a single layer would shorten nothing, and rewrite that layer with every batch.
+        return chosen if len(chosen) > 1 else {}
+
+    def _read(self, layers: dict[int, str]) -> DataFrame:
+        if not layers:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*layers.values())

@@ -9,14 +9,14 @@ from tidemark.storage import FileSystem
 from tidemark.streaming.runs import StreamRun
 
 
-def read_feed(spark: SparkSession, table: Table, run: StreamRun) -> DataFrame:
-    """Stream Parquet files that have the columns of ``table``."""
-    return _reader(spark, run).schema(table.schema).parquet(_location(spark, run))
+def read_feed(spark: SparkSession, table: Table, run: StreamRun, folder: str = "") -> DataFrame:
+    """Stream Parquet files with the columns of ``table``, from the run's input or a ``folder``."""
+    return _reader(spark, run).schema(table.schema).parquet(_location(spark, folder or run.input))
 
 
 def read_lines(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Stream plain text files, one row ``line`` per line of text."""
-    return _reader(spark, run).text(_location(spark, run)).withColumnRenamed("value", "line")
+    return _reader(spark, run).text(_location(spark, run.input)).withColumnRenamed("value", "line")
 
 
 def read_line_records(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -45,11 +45,11 @@ def _reader(spark: SparkSession, run: StreamRun) -> DataStreamReader:
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if run.max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", run.max_bytes_per_batch)
+    if run.waves is not None:
+        reader = reader.option("maxFilesPerTrigger", run.waves.files_each)
     return reader
 
 
-def _location(spark: SparkSession, run: StreamRun) -> str:
+def _location(spark: SparkSession, path: str) -> str:
     """File streams take a folder or a pattern, so a single file is named by a pattern."""
-    if FileSystem(spark, run.input).is_file(run.input):
-        return f"{run.input[:-1]}[{run.input[-1]}]"
-    return run.input
+    return f"{path[:-1]}[{path[-1]}]" if FileSystem(spark, path).is_file(path) else path

@@ -16,9 +16,9 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read rows of this kind from a file or folder."""
-        return spark.read.schema(self.schema).parquet(path)
+    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """Read rows of this kind from files or folders."""
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from its place in a folder of tables."""
@@ -30,7 +30,9 @@ PAYMENTS = Table(
     "record_id bigint, account_id bigint, ts timestamp, arrival timestamp, amount double",
     ("arrival", "record_id"),
 )
-FRAUD_REVIEWS = Table("fraud_reviews", "record_id bigint, reviewed_at timestamp, is_fraud boolean")
+FRAUD_REVIEWS = Table(
+    "fraud_reviews", "record_id bigint, reviewed_at timestamp, is_fraud boolean", ("reviewed_at",)
+)
 PAYMENT_LINES = Table(
     "payment_lines", "line_id bigint, arrival timestamp, line string", ("arrival", "line_id")
 )

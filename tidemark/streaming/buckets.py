@@ -1,11 +1,11 @@
 """Bucket sums in their stream form: what a micro-batch does not release is carried on.
 
-The operators take partial sums, as ``operators.buckets`` describes them.
+The operators take partial sums, as ``operators.buckets`` describes them, and return the sums
+that the micro-batch released.
 """
 
 import sys
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +13,49 @@ from pyspark.sql import functions as F
 from tidemark.operators import buckets
 from tidemark.operators.reopening import release_on_greater_bucket
 from tidemark.operators.rows import split_by
-from tidemark.streaming.steps import MicroBatch
+from tidemark.streaming.steps import KeyedRows, MicroBatch
 
 
-class Sums(NamedTuple):
-    """The bucket sums that a micro-batch released, and those that it still holds."""
-
-    released: DataFrame
-    held: DataFrame
+def held_sums(columns: str, keys: Sequence[str]) -> KeyedRows:
+    """Where the operators keep the sums of keys that always hold back their greatest bucket."""
+    return KeyedRows("held", columns, keys)
 
 
 def flush_on_next_bucket(
     sums: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str]
-) -> Sums:
+) -> DataFrame:
     """Release a key's bucket when a later one opens, for buckets that never fall."""
-    opened = batch.cache(buckets.open_buckets(with_held(sums, batch), keys, order))
-    return settle(buckets.release_on_next_bucket(opened, keys), batch, keys)
+
+    def release(known: DataFrame) -> DataFrame:
+        opened = batch.cache(buckets.open_buckets(known, keys, order))
+        return buckets.release_on_next_bucket(opened, keys)
+
+    return _flush_touched(sums, batch, keys, release, F.isnotnull("released_by"))
 
 
 def flush_on_greater_bucket(
     sums: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str]
-) -> Sums:
+) -> DataFrame:
     """Release a key's smaller buckets at each row. A late row opens its bucket afresh."""
     # Held sums come first and with the greatest bucket ahead, so they do not release one another.
     rank = F.when(F.isnull(order[-1]), -F.col("bucket_no")).otherwise(sys.maxsize)
-    ranked = with_held(sums, batch).withColumn("_rank", rank)
-    decided = release_on_greater_bucket(ranked, keys, ["_rank", *order], batch.cache)
-    return settle(decided, batch, keys)
+
+    def release(known: DataFrame) -> DataFrame:
+        ranked = known.withColumn("_rank", rank)
+        return release_on_greater_bucket(ranked, keys, ["_rank", *order], batch.cache)
+
+    return _flush_touched(sums, batch, keys, release, F.isnotnull("released_by"))
+
+
+def flush_on_timer(
+    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], fired: DataFrame
+) -> DataFrame:
+    """Release all buckets but the greatest for the keys whose timers have ``fired``."""
+
+    def release(known: DataFrame) -> DataFrame:
+        return buckets.release_on_timer(buckets.add_up(known, keys), keys, fired)
+
+    return _flush_touched(sums, batch, keys, release, F.col("released"), also=fired)
 
 
 def flush_on_marker(
@@ -49,20 +65,12 @@ def flush_on_marker(
     order: Sequence[str],
     marker: Column,
     fired: DataFrame | None = None,
-) -> Sums:
+) -> DataFrame:
     """Release all of a key's buckets at each marker row, and then apply any ``fired`` timers."""
-    decided = buckets.release_on_marker(with_held(sums, batch), keys, order, marker)
+    decided = buckets.release_on_marker(with_held(sums, batch), keys, order, marker, batch.size)
     return settle(decided, batch, keys, fired)
 
 
-def flush_on_timer(
-    sums: DataFrame, batch: MicroBatch, keys: Sequence[str], fired: DataFrame
-) -> Sums:
-    """Release all buckets but the greatest for the keys whose timers have ``fired``."""
-    added = buckets.add_up(with_held(sums, batch), keys)
-    return settle(added.withColumn("released_by", F.lit(None)), batch, keys, fired)
-
-
 def with_held(sums: DataFrame, batch: MicroBatch) -> DataFrame:
     """``sums`` and those that ``settle`` held back, whose other columns are null."""
     return batch.resume("held", sums)
@@ -70,13 +78,35 @@ def with_held(sums: DataFrame, batch: MicroBatch) -> DataFrame:
 
 def settle(
     decided: DataFrame, batch: MicroBatch, keys: Sequence[str], fired: DataFrame | None = None
-) -> Sums:
+) -> DataFrame:
     """Hold back the sums with no ``released_by``, but for those that ``fired`` timers release."""
     released, held = split_by(batch.cache(decided), F.isnotnull("released_by"))
     if fired is not None:
         timed = batch.cache(buckets.release_on_timer(held, keys, fired))
         by_timer, held = split_by(timed, F.col("released"))
         released = released.unionByName(by_timer.drop("released"))
-    held = held.select(*keys, *buckets.SUM_COLUMNS)
-    batch.carry("held", held)
-    return Sums(released, held)
+    batch.carry("held", held.select(*keys, *buckets.SUM_COLUMNS))
+    return released
+
+
+def _flush_touched(
+    sums: DataFrame,
+    batch: MicroBatch,
+    keys: Sequence[str],
+    release: Callable[[DataFrame], DataFrame],
+    is_released: Column,
+    also: DataFrame | None = None,
+) -> DataFrame:
+    """Apply ``release`` to the new and the held sums of this batch's keys, and of those ``also``.
+
+    It must leave every key at least one sum, which then replaces what the key held before.
+    """
+    state = held_sums(sums.select(*keys, *buckets.SUM_COLUMNS).schema.toNullable().toDDL(), keys)
+    if also is None:
+        recalled = batch.recall(state, sums, batch.size)
+    else:
+        recalled = batch.recall(state, sums.select(*keys).union(also.select(*keys)), None)
+    decided = release(sums.unionByName(recalled, allowMissingColumns=True))
+    released, held = split_by(batch.cache(decided), is_released)
+    batch.replace(state, held)
+    return released

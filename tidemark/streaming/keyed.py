@@ -1,4 +1,4 @@
-"""A caller's own per-key logic, with state and timers kept in Spark's state store.
+"""A caller's own per-key logic, on the state variables and timers of ``transformWithState``.
 
 Handlers deal in plain Python values. Every timestamp, whether in a record, the state, a timer or
 the output, is a whole number of microseconds since the epoch, so no time zone is ever involved.
@@ -7,47 +7,63 @@ the output, is a whole number of microseconds since the epoch, so no time zone i
 from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from copy import deepcopy
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from heapq import heappop, heappush
 from typing import Any
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, IntegralType, LongType, StructField, StructType
-
-from tidemark.session import parallelism
-from tidemark.storage import FileSystem
-from tidemark.streaming.runs import StreamRun
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+from pyspark.sql.types import LongType, StructField, StructType
+
+from tidemark.operators.watermarks import with_high_water
+from tidemark.sinks.folders import BatchFolder, Output
+from tidemark.streaming.runs import StreamRun, deliver
+from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import with_watermark
 
 COMBINE_BUFFER_ROWS = 500_000
-SHARDS_PER_TASK = 8
+RELAY_POLL = timedelta(milliseconds=100)
+
+# Spark's event time counts whole milliseconds from 0. A clock is shown to it as one millisecond
+# per tick, from this many on. Timers are then exact, for timestamps from 1907 to 2103.
+CLOCK_ORIGIN = 2 * 10**15
 
 
-@dataclass
 class KeyContext:
     """What a handler knows and may do for one key.
 
-    ``state`` is a tuple that fits the function's state schema, or None. Assign it to update it.
-    ``now`` is the time of the record or the timer being handled.
+    Attributes:
+        state: A tuple that fits the function's state schema, or None. Assign it to update it.
+        entries: The key's map, from tuples to tuples, for a function that declares one.
+        timers: The times for which timers are set.
+        now: The time of the record or the timer being handled.
+        watermark: How far the clock has come, or None before it has started. A record is late
+            if ``now`` is less than this.
     """
 
-    key: tuple
-    state: tuple | None = None
-    timers: set[int] = field(default_factory=set)
-    now: int = 0
-    emitted: list[tuple] = field(default_factory=list)
+    def __init__(self, key: tuple, state: tuple | None, entries: dict, timers: set[int]):
+        self.key, self.state, self.entries, self.timers = key, state, entries, timers
+        self.now: int | None = None
+        self.watermark: int | None = None
+        self.emitted: list[tuple] = []
+        self._by_time = sorted(timers)
 
     def emit(self, *values: Any) -> None:
         self.emitted.append(values)
 
     def set_timer(self, due: int) -> None:
         self.timers.add(due)
+        heappush(self._by_time, due)
 
     def delete_timer(self, due: int) -> None:
         self.timers.discard(due)
@@ -55,12 +71,27 @@ class KeyContext:
     def clear_state(self) -> None:
         self.state = None
 
+    def advance(self, time: int | None, on_timer: Callable[["KeyContext"], None]) -> None:
+        """Move the watermark up to ``time``, and fire in order the timers that it has reached."""
+        if time is not None:
+            self.watermark = time if self.watermark is None else max(self.watermark, time)
+            while self._by_time and self._by_time[0] <= self.watermark:
+                if (due := heappop(self._by_time)) in self.timers:
+                    self.timers.remove(due)
+                    self.now = due
+                    on_timer(self)
+
 
 class KeyedFunction(ABC):
-    """Handlers for a key's records and timers. Subclasses declare both schemas as DDL text."""
+    """Handlers for a key's records and timers.
+
+    Subclasses declare their schemas as DDL text. One that uses ``entries`` also declares
+    ``map_schemas``: that of the map's keys and that of its values.
+    """
 
     state_schema: str
     output_schema: str
+    map_schemas: tuple[str, str] | None = None
 
     @abstractmethod
     def on_record(self, record: Any, context: KeyContext) -> None:
@@ -78,55 +109,87 @@ def process_by_key(
     keys: Sequence[str],
     order: Sequence[str] = (),
     clock: str | None = None,
-    sharded: bool = False,
+    clock_after: str | None = None,
 ) -> DataFrame:
-    """Run ``function`` on each key's records, by ``clock`` and then by ``order``.
+    """Run ``function`` on each key's records, by ``clock`` and then by ``order``, nulls first.
 
     A timer fires before any record of its key at or after its time, and also while the key is
-    silent. With a timestamp column as ``clock``, the stream must be in order of it, and all timers
-    fire at the end of the input. With none, the wall clock is used, and the job must be run with
-    ``wall_clock_timers``. Neither the clock nor the order may be null.
-
-    Spark spends milliseconds on every group that it hands to Python. Where keys hold state only
-    briefly, ``sharded`` shares that cost by hashing them into a few groups per task.
+    silent. ``clock`` is a column of timestamps or whole numbers. Its greatest value over all keys,
+    or that of ``clock_after``, is the watermark, and all timers fire at the end of the input. A
+    record behind the watermark is handled like any other. Without a clock the wall clock is used,
+    in whole milliseconds, and the job must be run with ``wall_clock``.
 
-    Handlers are sequential, and a group's records of one micro-batch are sorted in memory. Thin
+    Handlers are sequential, and a key's records of one micro-batch are sorted in memory. Thin
     out a busy key with ``combine_in_tasks``, or limit the micro-batch.
     """
-    if clock is None:
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
-        timed = stream.withColumn("_clock", F.current_timestamp())
-    else:
-        # The millisecond lets a record with the very time of the watermark count as punctual.
-        timeout = GroupStateTimeout.EventTimeTimeout
-        timed = stream.withColumn("_clock", F.col(clock))
-        timed = with_watermark(timed, "_clock", run, delay=timedelta(milliseconds=1))
-    plain = timed.withColumns({name: F.unix_micros(name) for name in _instants(stream.schema)})
-
-    key_hash = F.xxhash64(*keys)
-    group = F.pmod(key_hash, F.lit(_shard_count(stream, run))) if sharded else key_hash
-    records = plain.select(
-        group.alias("_group"),
-        "_clock",
-        F.unix_micros("_clock").alias("_time"),
-        *(part for name in stream.columns for part in _without_nulls(plain.schema[name])),
-    )
+    records = stream.withColumns({name: F.unix_micros(name) for name in _instants(stream.schema)})
+    if clock is not None:
+        shown = F.timestamp_millis(F.col(clock_after or clock) + CLOCK_ORIGIN)
+        shown = F.coalesce(shown, F.timestamp_millis(F.lit(0)))
+        # Spark drops late rows only where it can see the event time, so that column is left out.
+        records = with_watermark(records.withColumn("_time", shown), "_time", run).drop("_time")
 
-    entry = (
-        StructType()
-        .add("key", plain.select(*keys).schema.toNullable())
-        .add("state", _as_micros(StructType.fromDDL(function.state_schema)))
-        .add("timers", ArrayType(LongType()))
-    )
-    state = StructType().add("entries", ArrayType(entry))
     output = StructType.fromDDL(function.output_schema)
-    handler = _GroupHandler(function, stream.columns, output.names, keys, order, clock is None)
-    results = records.groupBy("_group").applyInPandasWithState(
-        handler.handle, _as_micros(output), state, "append", timeout
+    results = records.groupBy(*keys).transformWithState(
+        _Processor(function, stream.columns, order, clock),
+        _as_micros(function.output_schema),
+        outputMode="Append",
+        timeMode="ProcessingTime" if clock is None else "EventTime",
     )
     return results.withColumns({name: F.timestamp_micros(name) for name in _instants(output)})
 
 
+def run_in_event_time(
+    stream: DataFrame,
+    function: KeyedFunction,
+    output: Output,
+    run: StreamRun,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    time: str,
+    delay: int,
+) -> None:
+    """Run ``function`` on a stream that comes in ``order`` but whose event ``time`` is disordered.
+
+    Each record meets its own watermark: the greatest time of the records before it, of any key,
+    less ``delay``. So no cut of the stream decides what is late or when a timer fires. Spark's
+    watermark moves only between micro-batches, so a first query stamps the records and relays
+    them, a micro-batch at a time, to a second one that holds the state.
+    """
+    spark = stream.sparkSession
+    relay = BatchFolder(spark, f"{run.restart}/stamped")
+
+    def stamp(catch_up: Callable[[], None]) -> None:
+        def step(rows: DataFrame, batch: MicroBatch) -> None:
+            marked = with_high_water(rows, time, order, batch.high_water.before)
+            before, after = (F.col(name) - delay for name in ("high_water_before", "high_water"))
+            stamps = before.alias("watermark"), after.alias("watermark_after")
+            relay.publish(batch.number, marked.select(*rows.columns, *stamps))
+            catch_up()
+            # This batch stays for now, or a repeat of it after a crash would be relayed twice.
+            relay.retire(batch.number - 1)
+
+        stamping = replace(run, output=None)
+        run_steps(stream, step, stamping, order=order, event_time=time, sees_end=True)
+
+    relay.create()
+    schema = f"{stream.schema.toNullable().toDDL()}, watermark bigint, watermark_after bigint"
+    # A listing may meet a batch that is just being retired, which it has long since handled.
+    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    keyed_run = replace(run, restart=f"{run.restart}/keyed", poll_every=RELAY_POLL, feeder=stamp)
+    results = process_by_key(
+        reader.schema(schema).parquet(relay.path),
+        function,
+        keyed_run,
+        keys=keys,
+        order=order,
+        clock="watermark",
+        clock_after="watermark_after",
+    )
+    deliver(results, output, keyed_run)
+
+
 def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Shrink a stream before its shuffle, as Spark does for its own aggregates.
 
@@ -135,80 +198,84 @@ def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table])
     return stream.mapInArrow(partial(_combine_batches, combine), stream.schema.toNullable())
 
 
-@dataclass(frozen=True)
-class _GroupHandler:
-    """Calls the handlers for the keys of one group, and sets its timeout to their first timer."""
-
-    function: KeyedFunction
-    columns: Sequence[str]
-    output_columns: Sequence[str]
-    keys: Sequence[str]
-    order: Sequence[str]
-    wall_clock: bool
-
-    def handle(
-        self, _: tuple, chunks: Iterable[pd.DataFrame], group: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        contexts = {
-            tuple(key): KeyContext(tuple(key), state and tuple(state), set(timers))
-            for key, state, timers in (group.get[0] if group.exists else [])
-        }
-        if self.wall_clock:
-            now_ms = group.getCurrentProcessingTimeMs()
-        else:
-            now_ms = group.getCurrentWatermarkMs()
-
-        if not group.hasTimedOut:
-            for time, record in self._records(pd.concat(chunks)):
-                key = tuple(getattr(record, name) for name in self.keys)
-                context = contexts.get(key) or contexts.setdefault(key, KeyContext(key))
-                self._fire_timers(context, time)
-                context.now = time
-                self.function.on_record(record, context)
-        for context in contexts.values():
-            self._fire_timers(context, now_ms * 1000)
-
-        self._save(contexts.values(), group, now_ms)
-        emitted = [row for context in contexts.values() for row in context.emitted]
-        if emitted:
-            yield pd.DataFrame(emitted, columns=self.output_columns, dtype=object)
-
-    def _records(self, rows: pd.DataFrame) -> Iterator[tuple[int, Any]]:
-        rows = rows.sort_values(["_time", *self.order])
-        values = (_python_values(rows[name], rows[f"_null_{name}"]) for name in self.columns)
-        return zip(rows["_time"].tolist(), map(namedtuple("Record", self.columns), *values))
-
-    def _fire_timers(self, context: KeyContext, until: int) -> None:
-        while context.timers and (due := min(context.timers)) <= until:
-            context.timers.remove(due)
-            context.now = due
-            self.function.on_timer(context)
-
-    def _save(self, contexts: Iterable[KeyContext], group: GroupState, now_ms: int) -> None:
-        alive = [context for context in contexts if context.state is not None or context.timers]
-        if not alive:
-            group.remove()
-            return
-        group.update(([(each.key, each.state, sorted(each.timers)) for each in alive],))
-        first_due = min((due for each in alive for due in each.timers), default=None)
-        if first_due is None:
-            return
-        due_ms = -(-first_due // 1000)
-        if self.wall_clock:
-            group.setTimeoutDuration(due_ms - now_ms)
-        else:
-            group.setTimeoutTimestamp(due_ms)
-
-
-def _shard_count(stream: DataFrame, run: StreamRun) -> int:
-    """The number of shards. It is fixed at the first start, as the stored state depends on it."""
-    spark = stream.sparkSession
-    files = FileSystem(spark, run.restart)
-    if recorded := files.glob(f"{run.restart}/shards=*"):
-        return int(recorded[0].rpartition("=")[2])
-    shards = SHARDS_PER_TASK * parallelism(spark)
-    files.create_text(f"{run.restart}/shards={shards}", "")
-    return shards
+class _Processor(StatefulProcessor):
+    """Reads a key's state and timers once per micro-batch, and writes back what has changed."""
+
+    def __init__(
+        self, function: KeyedFunction, columns: list[str], order: Sequence[str], clock: str | None
+    ):
+        self.function, self.columns, self.order, self.clock = function, columns, order, clock
+        self.state_schema = _as_micros(function.state_schema)
+        self.output_schema = _as_micros(function.output_schema)
+        self.map_schemas = [_as_micros(schema) for schema in function.map_schemas or ()]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._record = namedtuple("Record", self.columns)
+        self._output = Row(*self.output_schema.names)
+        self._state = handle.getValueState("state", self.state_schema)
+        self._map = self.map_schemas and handle.getMapState("entries", *self.map_schemas)
+        self._woken: set[tuple] = set()
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterable[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        state = self._state.get()
+        entries = {tuple(k): tuple(v) for k, v in self._map.iterator()} if self._map else {}
+        timers = set(map(self._from_spark, self._handle.listTimers()))
+        context = KeyContext(tuple(key), state and tuple(state), deepcopy(entries), set(timers))
+
+        reached = self._reached(timerValues)
+        context.advance(reached, self.function.on_timer)
+        for record in sorted(map(self._record._make, rows), key=self._position):
+            time = getattr(record, self.clock) if self.clock else reached
+            context.advance(time, self.function.on_timer)
+            context.now = time
+            self.function.on_record(record, context)
+        context.advance(context.watermark, self.function.on_timer)
+
+        if context.state is not None:
+            self._state.update(tuple(context.state))
+        elif state is not None:
+            self._state.clear()
+        self._save_entries(entries, context.entries)
+        for due in timers - context.timers:
+            self._handle.deleteTimer(self._to_spark(due))
+        for due in context.timers - timers:
+            self._handle.registerTimer(self._to_spark(due))
+        return (self._output(*values) for values in context.emitted)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        """A key's first expired timer fires all that are due, even those that are set meanwhile."""
+        if (key := tuple(key)) in self._woken:
+            return iter(())
+        self._woken.add(key)
+        return self.handleInputRows(key, (), timerValues)
+
+    def _position(self, record: Any) -> list[tuple]:
+        values = (getattr(record, name) for name in (self.clock, *self.order) if name)
+        return [(value is not None, value) for value in values]
+
+    def _save_entries(self, before: dict, after: dict) -> None:
+        for name in before.keys() - after.keys():
+            self._map.removeKey(name)
+        for name, value in after.items():
+            if before.get(name) != value:
+                self._map.updateValue(name, value)
+
+    def _reached(self, times: TimerValues) -> int | None:
+        if self.clock is None:
+            return self._from_spark(times.getCurrentProcessingTimeInMs())
+        watermark = times.getCurrentWatermarkInMs()
+        return self._from_spark(watermark) if watermark > 0 else None
+
+    def _from_spark(self, millis: int) -> int:
+        return millis - CLOCK_ORIGIN if self.clock else millis * 1000
+
+    def _to_spark(self, time: int) -> int:
+        return time + CLOCK_ORIGIN if self.clock else -(-time // 1000)
 
 
 def _combine_batches(
@@ -229,20 +296,7 @@ def _instants(schema: StructType) -> list[str]:
     return [column.name for column in schema if column.dataType.typeName() == "timestamp"]
 
 
-def _as_micros(schema: StructType) -> StructType:
+def _as_micros(columns: str) -> StructType:
+    schema = StructType.fromDDL(columns)
     longs = {name: StructField(name, LongType()) for name in _instants(schema)}
     return StructType([longs.get(column.name, column) for column in schema])
-
-
-def _without_nulls(column: StructField) -> list[Column]:
-    """A column and its null flags. pandas would turn integers with nulls into inexact floats."""
-    value = F.col(column.name)
-    if isinstance(column.dataType, IntegralType):
-        value = F.coalesce(value, F.lit(0)).alias(column.name)
-    return [value, F.isnull(column.name).alias(f"_null_{column.name}")]
-
-
-def _python_values(column: pd.Series, nulls: pd.Series) -> list:
-    """Undo ``_without_nulls``, and leave no NumPy arrays, which state cannot hold."""
-    values = (each.tolist() if isinstance(each, np.ndarray) else each for each in column.tolist())
-    return [None if is_null else value for value, is_null in zip(values, nulls.tolist())]

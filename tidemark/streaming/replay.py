@@ -1,102 +1,76 @@
-"""Backfills: run a stream job over a stored table from its first row to its end."""
+"""Running a stream job over a folder of tables, with its results in scratch space."""
 
+import time
 from collections.abc import Callable
-from dataclasses import replace
-from math import ceil
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tidemark.session import int_setting, parallelism
+from tidemark.session import parallelism
 from tidemark.sources.tables import Table
-from tidemark.storage import SHORT_LIVED, FileSystem, scratch_folder, temporary_folder
+from tidemark.storage import FileSystem, scratch_folder, temporary_folder
+from tidemark.streaming.backfill import TASK_BYTES, Source, backfill, plan_batches
 from tidemark.streaming.runs import StreamRun
 
-StreamJob = Callable[[SparkSession, StreamRun], None]
+StreamJob = Callable[..., None]
 
-MIN_DELIVERIES_SETTING = "spark.tidemark.replay.minDeliveries"
-MIN_FILE_BYTES = 128 << 10
-TASK_BYTES = 128 << 20
 
-# Bounds the width of the shuffle that lays a table out. Beyond it, files grow and are read split.
-MAX_FILES = 32_768
+@dataclass(frozen=True)
+class Pace:
+    """In how many ``deliveries`` at least a live feed lands, and the time between two."""
+
+    deliveries: int = 25
+    every: timedelta = timedelta(milliseconds=400)
 
 
 def replay_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    table: Table,
-    job: StreamJob,
-    *,
-    min_deliveries: int = 2,
-    only: Column | None = None,
-    as_text: Column | None = None,
+    spark: SparkSession, data_dir: str, source: Source | Table, job: StreamJob, **more: Source
 ) -> StreamRun:
-    """Feed ``table`` to ``job`` in arrival order, and return the locations that the job used.
-
-    A stored table's files are in no order, so it is laid out as consecutive deliveries, each small
-    enough for one wave of tasks. The job takes each delivery as one micro-batch, and is stopped
-    and resumed from its restart location in between, as it is when it runs on a schedule.
-
-    ``only`` selects the rows to feed. ``as_text`` feeds text files, with that line for each row.
-    """
-    rows = table.load(spark, data_dir)
-    if only is not None:
-        rows = rows.where(only)
-    deliveries, files_each = _delivery_plan(spark, table.path(data_dir), min_deliveries)
-    # A row's place in its file breaks ties, or all copies of a row would land in one task.
-    ranges = (
-        rows.withColumn("_place", F.col("_metadata.row_index"))
-        .repartitionByRange(deliveries * files_each, *table.arrival_order, "_place")
-        .drop("_place")
-    )
-
-    with temporary_folder(spark, "inbox") as inbox:
-        files = FileSystem(spark, inbox)
-        run = _scratch_run(spark, inbox)
-        waiting = _write_deliveries(ranges, files_each, as_text, f"{inbox}/_waiting")
-        for number, delivery in enumerate(waiting):
-            if number > 0:
-                job(spark, run)
-            files.rename(delivery, f"{inbox}/{number}")
-        job(spark, replace(run, end_of_input=True))
+    """Backfill ``job`` from its first row to the end, and return the locations that it used."""
+    source = Source(source) if isinstance(source, Table) else source
+    run = _scratch_run(spark, source.table.path(data_dir))
+    further = {name: (other, other.table.path(data_dir)) for name, other in more.items()}
+    backfill(spark, job, run, source, **further)
     return run
 
 
 def replay_in_place(spark: SparkSession, data_dir: str, table: Table, job: StreamJob) -> StreamRun:
     """Feed ``table`` to a job that needs no order, one wave of its own files at a time."""
-    run = replace(
-        _scratch_run(spark, table.path(data_dir)),
-        end_of_input=True,
-        max_bytes_per_batch=parallelism(spark) * TASK_BYTES,
-    )
+    wave_bytes = parallelism(spark) * TASK_BYTES
+    run = _scratch_run(spark, table.path(data_dir), max_bytes_per_batch=wave_bytes)
     job(spark, run)
     return run
 
 
-def _scratch_run(spark: SparkSession, source: str) -> StreamRun:
+def replay_live(
+    spark: SparkSession, data_dir: str, source: Source, job: StreamJob, pace: Pace
+) -> StreamRun:
+    """Start ``job`` on an empty folder, and land the whole table there while it keeps polling.
+
+    Files land at their own pace, whether or not the job keeps up, as those of a real feed do.
+    """
+    path = source.table.path(data_dir)
+    deliveries, files_each = plan_batches(spark, [path], pace.deliveries)
+    with temporary_folder(spark, "inbox") as inbox:
+        files = FileSystem(spark, inbox)
+        rows = source.pruned(source.table.read(spark, path))
+        source.write_sorted(rows, deliveries * files_each, f"{inbox}/_sorted")
+        waiting = sorted(files.glob(f"{inbox}/_sorted/part-*"))
+
+        def land(_: Callable[[], None]) -> None:
+            for first in range(0, len(waiting), files_each):
+                files.make_folder(f"{inbox}/_next")
+                for number, file in enumerate(waiting[first : first + files_each]):
+                    files.rename(file, f"{inbox}/_next/{number}")
+                files.rename(f"{inbox}/_next", f"{inbox}/{first}")
+                time.sleep(pace.every.total_seconds())
+
+        run = _scratch_run(spark, inbox, poll_every=pace.every / 4, feeder=land)
+        job(spark, run)
+    return run
+
+
+def _scratch_run(spark: SparkSession, source: str, **pace) -> StreamRun:
     root = scratch_folder(spark, "replay")
-    return StreamRun(source, f"{root}/output", f"{root}/restart")
-
-
-def _delivery_plan(spark: SparkSession, path: str, fewest: int) -> tuple[int, int]:
-    """How many deliveries to make of the table at ``path``, and of how many files each."""
-    size = FileSystem(spark, path).size(path)
-    wave = parallelism(spark)
-    fewest = int_setting(spark, MIN_DELIVERIES_SETTING, fewest)
-    deliveries = max(fewest, ceil(size / (wave * TASK_BYTES)))
-    files = min(deliveries * wave, size // MIN_FILE_BYTES + 1, MAX_FILES)
-    return deliveries, ceil(files / deliveries)
-
-
-def _write_deliveries(
-    ranges: DataFrame, files_each: int, as_text: Column | None, target: str
-) -> list[str]:
-    """Write every ``files_each`` partitions as one folder below ``target``, and list them."""
-    delivery = F.expr(f"spark_partition_id() DIV {files_each} AS delivery")
-    content, file_format = ("*", "parquet") if as_text is None else (as_text, "text")
-    writer = ranges.select(content, delivery).write.options(**SHORT_LIVED)
-    writer.save(target, file_format, partitionBy="delivery")
-
-    written = FileSystem(ranges.sparkSession, target).glob(f"{target}/delivery=*")
-    return sorted(written, key=lambda path: int(path.rpartition("=")[2]))
+    return StreamRun(source, f"{root}/output", f"{root}/restart", end_of_input=True, **pace)

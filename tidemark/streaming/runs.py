@@ -2,12 +2,16 @@
 
 import logging
 import threading
-import uuid
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.functions.times import interval
 from tidemark.session import is_local, parallelism, temporary_settings
@@ -32,9 +36,18 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+REPORT_SECONDS = 5
+
 _STARTING = threading.Lock()
 
 
+class Waves(NamedTuple):
+    """Input that is all there, to be taken in at most ``count`` micro-batches of so many files."""
+
+    files_each: int
+    count: int
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """The locations and the pace of one run of a stream job.
@@ -44,43 +57,48 @@ class StreamRun:
 
     Attributes:
         input: The folder in which feed files land, in arrival order.
-        output: The folder below which the job writes its results.
+        output: The folder below which the job writes its results, if it writes any.
         restart: The folder for the job's progress and state.
         end_of_input: No more files will come: fire all timers and deliver the last windows.
         poll_every: Keep running, and look for new files this often.
         max_bytes_per_batch: Take files, oldest first, only up to this size per micro-batch.
         slack: How much longer to keep Spark's windows open, for files that land out of order.
+        waves: How to take a backlog. A backfill sets this.
+        feeder: Lands the input of a polling job, which then runs until it has handled all of it.
+            It is passed a function that waits until the job has caught up.
     """
 
     input: str
-    output: str
+    output: str | None
     restart: str
     end_of_input: bool = False
     poll_every: timedelta | None = None
     max_bytes_per_batch: int | None = None
     slack: timedelta = timedelta(0)
+    waves: Waves | None = None
+    feeder: Callable[[Callable[[], None]], None] | None = None
 
     def __post_init__(self) -> None:
-        if self.end_of_input and self.poll_every is not None:
+        if self.feeder is not None and self.poll_every is None:
+            raise ValueError("only a polling job can be fed while it runs")
+        if self.end_of_input and self.poll_every is not None and self.feeder is None:
             raise ValueError("a job cannot keep polling an input that has ended")
 
 
-def deliver(
-    results: DataFrame, output: Output, run: StreamRun, wall_clock_timers: bool = False
-) -> None:
+def deliver(results: DataFrame, output: Output, run: StreamRun, wall_clock: bool = False) -> None:
     """Run a stream and append its rows, each exactly once, to one of the job's outputs."""
     writer = output.conform(results).writeStream.format("parquet")
     writer = writer.option("path", output.path(run.output))
-    execute(results.sparkSession, writer, run, wall_clock_timers)
+    execute(results.sparkSession, writer, run, wall_clock)
 
 
 def execute(
-    spark: SparkSession, writer: DataStreamWriter, run: StreamRun, wall_clock_timers: bool = False
+    spark: SparkSession, writer: DataStreamWriter, run: StreamRun, wall_clock: bool = False
 ) -> None:
     """Start ``writer`` and wait until its input is used up or, if it polls, until it is stopped.
 
-    Timers on the wall clock would keep a one-off run alive forever. With ``wall_clock_timers``,
-    such a run fires them only while it has input. A polling job fires them with or without.
+    A stream that acts on the ``wall_clock`` is never idle, and would keep a one-off run alive
+    forever. So such a run acts only while it has input. A polling job acts with or without.
     """
     _check_output_belongs_to_restart(spark, run)
     writer = writer.option("checkpointLocation", f"{run.restart}/progress")
@@ -88,15 +106,28 @@ def execute(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(run.poll_every))
-    idle_batches = run.poll_every is not None or not wall_clock_timers
+    running = partial(_running, spark, writer, run, run.poll_every is not None or not wall_clock)
 
     files = FileSystem(spark, run.restart)
     signals_end = run.end_of_input and files.exists(_signal_folder(run))
-    if signals_end:
-        if run.max_bytes_per_batch is not None:
-            _run_query(spark, writer, run, idle_batches)
-        files.create_text(f"{_signal_folder(run)}/{uuid.uuid4().hex}", "end of input\n")
-    _run_query(spark, writer, run, idle_batches)
+    if run.feeder is not None:
+        with running() as query:
+            catch_up = query.await_next_batch if wall_clock else query.await_idle
+            run.feeder(catch_up)
+            catch_up()
+            if signals_end:
+                _signal_end(spark, run, batches=1)
+                # One micro-batch reads the signal, and the next acts on the moved watermark.
+                catch_up()
+                catch_up()
+    else:
+        if signals_end and run.max_bytes_per_batch is not None:
+            with running() as query:
+                query.await_end()
+        if signals_end:
+            _signal_end(spark, run, run.waves.count if run.waves else 1)
+        with running() as query:
+            query.await_end()
     if signals_end and not has_ended(spark, run):
         files.create_text(f"{run.restart}/ended", "")
 
@@ -107,12 +138,12 @@ def end_signals(spark: SparkSession, run: StreamRun) -> DataFrame:
     Spark has no notion of a stream's end, so jobs that act on it read this second source.
     """
     FileSystem(spark, run.restart).make_folder(_signal_folder(run))
-    return spark.readStream.text(_signal_folder(run)).select()
+    return spark.readStream.option("maxFilesPerTrigger", 1).text(_signal_folder(run)).select()
 
 
 def has_end_signal(spark: SparkSession, run: StreamRun) -> bool:
     """Whether this run or an earlier one has declared the end of the input."""
-    return bool(FileSystem(spark, run.restart).glob(f"{_signal_folder(run)}/*"))
+    return FileSystem(spark, run.restart).exists(f"{_signal_folder(run)}/end")
 
 
 def has_started(spark: SparkSession, run: StreamRun) -> bool:
@@ -129,9 +160,61 @@ def _signal_folder(run: StreamRun) -> str:
     return f"{run.restart}/signals"
 
 
-def _run_query(
+def _signal_end(spark: SparkSession, run: StreamRun, batches: int) -> None:
+    """Queue the signal for the last of so many micro-batches. Each before it takes a blank."""
+    files = FileSystem(spark, run.restart)
+    for place in range(1, max(batches, 1) + 1):
+        name, text = (place, "") if place < batches else ("end", "end of input\n")
+
+        def write(draft: str) -> None:
+            files.create_text(draft, text)
+            files.set_time(draft, seconds=place)
+
+        if not files.exists(path := f"{_signal_folder(run)}/{name}"):
+            files.create(path, write)
+
+
+class _Query:
+    """A running query. While it is waited for, the rows that it drops as late are reported."""
+
+    def __init__(self, query: StreamingQuery, run: StreamRun):
+        self._query, self._run, self._reported = query, run, -1
+
+    def await_end(self) -> None:
+        while not self._query.awaitTermination(REPORT_SECONDS):
+            self.report_drops()
+
+    def await_idle(self) -> None:
+        self._query.processAllAvailable()
+        self._check_running()
+
+    def await_next_batch(self) -> None:
+        """Wait for a micro-batch that starts from now on, or until there is no reason for one."""
+        asked = datetime.now(UTC)
+        last = None
+        while last is None or datetime.fromisoformat(last.timestamp) < asked:
+            time.sleep(0.1)
+            self._check_running()
+            last = self._query.lastProgress
+
+    def report_drops(self) -> None:
+        for batch in self._query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if dropped and batch.batchId > self._reported:
+                self._reported = batch.batchId
+                message = "rows of %s came after their window closed and were dropped in batch %d"
+                log.warning(message, self._run.input, batch.batchId)
+
+    def _check_running(self) -> None:
+        if not self._query.isActive:
+            self._query.awaitTermination()
+            raise InterruptedError(f"the job on {self._run.input} was stopped while it was fed")
+
+
+@contextmanager
+def _running(
     spark: SparkSession, writer: DataStreamWriter, run: StreamRun, idle_batches: bool
-) -> None:
+) -> Iterator[_Query]:
     defaults = dict(STATE_DEFAULTS)
     if FileSystem(spark, run.restart).is_local():
         defaults.update(LOCAL_DISK_DEFAULTS)
@@ -142,20 +225,21 @@ def _run_query(
     with _STARTING:
         settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle_batches).lower()
+        if run.feeder is not None:
+            settings["spark.sql.streaming.noDataProgressEventInterval"] = "1s"
         with temporary_settings(spark, settings):
-            query = writer.start()
+            started = writer.start()
+    query = _Query(started, run)
     try:
-        query.awaitTermination()
+        yield query
     finally:
-        query.stop()
-    operators = (each for batch in query.recentProgress for each in batch.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("rows of %s came after their window had closed and were dropped", run.input)
+        started.stop()
+    query.report_drops()
 
 
 def _check_output_belongs_to_restart(spark: SparkSession, run: StreamRun) -> None:
     """A fresh job would take another job's batches for its own and silently skip writing them."""
-    if has_started(spark, run):
+    if run.output is None or has_started(spark, run):
         return
     if FileSystem(spark, run.output).glob(f"{run.output}/*/{{batch=[0-9]*,_spark_metadata}}"):
         raise ValueError(f"{run.output} holds results that were not written from {run.restart}")

@@ -30,13 +30,6 @@ class Windows(NamedTuple):
     late: DataFrame
 
 
-class HighWater(NamedTuple):
-    """The greatest event time before and after a micro-batch; None while there is none."""
-
-    before: int | None
-    after: int | None
-
-
 def running_sums(
     rows: DataFrame, batch: MicroBatch, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
@@ -44,15 +37,24 @@ def running_sums(
     fresh = rows.withColumns({"_value": or_zero(value), "_fresh": F.lit(True)})
     resumed = batch.resume("totals", fresh)
     batch.carry("totals", resumed.groupBy(*keys).agg(F.sum("_value").alias("_value")))
-    summed = scan(resumed, keys, order, total=RunningSum(F.col("_value")))
+    summed = scan(resumed, keys, order, batch.size, total=RunningSum(F.col("_value")))
     return summed.where("_fresh").drop("_value", "_fresh")
 
 
 def settle_pairs(
-    rows: DataFrame, batch: MicroBatch, pattern: PairPattern, keep: Sequence[str] = ()
+    rows: DataFrame,
+    batch: MicroBatch,
+    pattern: PairPattern,
+    keep: Sequence[str] = (),
+    whole_batch: bool = True,
 ) -> DataFrame:
-    """The ``pair_outcomes`` that this micro-batch decided. Only pending rows are remembered."""
-    outcomes = batch.cache(pair_outcomes(batch.resume("pending", rows), pattern, keep))
+    """The ``pair_outcomes`` that this micro-batch decided. Only pending rows are remembered.
+
+    Unless ``rows`` are the ``whole_batch``, their number and their latest time are measured anew.
+    """
+    resumed = batch.resume("pending", rows)
+    known = (batch.size, batch.reached) if whole_batch else ()
+    outcomes = batch.cache(pair_outcomes(resumed, pattern, keep, *known))
     batch.carry("pending", outcomes.where("outcome = 'pending'").select(*rows.columns))
     return outcomes.where("outcome != 'pending'")
 
@@ -81,14 +83,15 @@ def drop_copies(rows: DataFrame, batch: MicroBatch, order: Sequence[str]) -> Dat
     return distinct.where("NOT _seen").drop("_seen")
 
 
-def advance_high_water(rows: DataFrame, batch: MicroBatch, time: str) -> HighWater:
-    """Track the greatest value of the whole-number column ``time``, over all keys."""
-    times = rows.select(F.col(time).alias("time"), F.expr("CAST(NULL AS bigint) AS mark"))
-    marks = batch.resume("high_water", times).selectExpr("max(mark)", "max(greatest(mark, time))")
-    high_water = HighWater(*marks.first())
-    mark = F.lit(high_water.after).cast("bigint").alias("mark")
-    batch.carry("high_water", batch.spark.range(1, numPartitions=1).select(mark))
-    return high_water
+def align_feeds(rows: DataFrame, batch: MicroBatch, time: str) -> DataFrame:
+    """Hold the rows of several feeds until all have passed their ``time``, or the input ends.
+
+    What is returned is then in one order over all feeds, and never parts the rows of an instant.
+    """
+    is_passed = F.lit(batch.ends_input) | (F.col(time) < batch.reached)
+    passed, ahead = split_by(batch.resume("ahead", rows), is_passed)
+    batch.carry("ahead", ahead)
+    return passed
 
 
 def close_windows(
@@ -105,9 +108,9 @@ def close_windows(
     Spark's own watermark moves between micro-batches and drops late rows unseen. This one trails
     the greatest time by ``delay`` and moves with every row, so the cuts of the stream never decide
     what is late. Rows gain ``window_start`` and ``watermark``. ``reduce`` shrinks what is held, by
-    summing it or by dropping columns other than ``window_start``.
+    summing it or by dropping columns other than ``window_start``. ``time`` is the job's event time.
     """
-    high_water = advance_high_water(rows, batch, time)
+    high_water = batch.high_water
     marked = with_high_water(rows, time, order, high_water.before).select(
         *rows.columns,
         floor_to(F.col(time), width).alias("window_start"),

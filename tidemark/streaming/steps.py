@@ -4,49 +4,91 @@ Spark's keyed state hands all of a key's rows to one task. That is no good for o
 work on a key with a third of the traffic, on three parities, or with no key at all. Such jobs
 run the library's batch operators in ``foreachBatch`` instead, and what they must remember is just
 more rows: a pending payment, an open bucket. These are carried into the next micro-batch through
-a Parquet folder below the restart location.
+a Parquet folder below the restart location. Rows that are held for good are stored by key instead,
+and a micro-batch rewrites only those of its own keys.
 
 A micro-batch reads only what its predecessor carried, and publishes each folder at most once. So
 repeating it after a failure neither loses nor doubles a row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, partial
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.ordering import Position
 from tidemark.operators.rows import split_by
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sinks.merged_table import MergedTable
-from tidemark.streaming.runs import StreamRun, end_signals, execute, has_end_signal
+from tidemark.streaming.progress import ONLY_FEED, ProgressLog
+from tidemark.streaming.runs import StreamRun, end_signals, execute
 
 # The number of the batch that a job can publish before its stream starts.
 SEED_BATCH = -1
+# Up to this many keys are broadcast to find their stored rows; more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# A caller's own sink: it is given the rows of a micro-batch and that batch's number.
+Writer = Callable[[DataFrame, int], None]
+
+
+class HighWater(NamedTuple):
+    """The greatest event time before and after a micro-batch; None while there is none."""
+
+    before: int | None = None
+    after: int | None = None
+
+
+class KeyedRows(NamedTuple):
+    """Rows that a job holds per key for good, so that carrying them all would cost ever more."""
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+
+    def table(self, spark: SparkSession, restart: str) -> MergedTable:
+        is_newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))) == 1
+
+        def newest(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_newest", is_newest).where("_newest").drop("_newest")
+
+        schema = f"{self.schema}, _batch bigint"
+        return MergedTable(spark, f"{restart}/keyed_rows/{self.name}", schema, newest)
+
+    def read(self, spark: SparkSession, restart: str) -> DataFrame:
+        """All that the job with this restart location holds."""
+        return self.table(spark, restart).read().drop("_batch")
 
 
 class MicroBatch:
-    """What a step may do besides computing: resume, carry and emit rows.
+    """What a step knows, and what it may do besides computing: resume, carry and emit rows.
 
     Use it as a context manager. Everything carried and emitted is written when the block ends.
+
+    Attributes:
+        size: The number of its rows, if they were counted.
+        reached: The first order column of the last row so far; of several feeds, the least.
+        high_water: The progress of the job's event time.
+        ends_input: Whether the input is over.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        run: StreamRun,
-        number: int,
-        ends_input: bool = False,
-        open_folder: Callable[[str], BatchFolder] | None = None,
+        self, spark: SparkSession, run: StreamRun, number: int, stores: dict[str, Any] | None = None
     ):
         self.spark = spark
         self.number = number
-        self.ends_input = ends_input
+        self.size: int | None = None
+        self.reached: Column | None = None
+        self.high_water = HighWater()
+        self.ends_input = False
         self._run = run
-        self._open_folder = open_folder or partial(BatchFolder, spark)
+        # Kept from batch to batch, as only the object that wrote a version may retire it.
+        self._stores = {} if stores is None else stores
         self._cached: list[DataFrame] = []
         self._resumed: dict[str, StructType] = {}
         self._writes: list[Callable[[], None]] = []
@@ -77,21 +119,43 @@ class MicroBatch:
         """
         resumed = self._resumed[name]
         schema = StructType([resumed[column] for column in rows.columns]).toNullable()
-        self._supersede(self._state_folder(name), rows.to(schema))
+        folder = self._state_folder(name)
+        self._writes.append(partial(folder.publish, self.number, rows.to(schema)))
+        # The previous batch stays, as a repeat of this one would read it.
+        folder.retire(self.number - 2)
+
+    def recall(self, state: KeyedRows, touched: DataFrame, at_most: int | None) -> DataFrame:
+        """What ``state`` holds for the keys of ``touched``, which has ``at_most`` so many rows."""
+        wanted = touched.select(F.struct(*state.keys).alias("_key")).distinct()
+        if at_most is None or at_most > MAX_BROADCAST_KEYS:
+            at_most = self.cache(wanted).count()
+        if at_most <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        same_key = F.struct(*state.keys) == F.col("_key")
+
+        def of_touched_keys(stored: DataFrame) -> DataFrame:
+            return stored.join(wanted, same_key, "left_semi")
+
+        return self._keyed(state).read(self.number - 1, of_touched_keys).drop("_batch")
+
+    def replace(self, state: KeyedRows, rows: DataFrame) -> None:
+        """Make ``rows`` all that ``state`` holds for their keys. Other keys are not rewritten."""
+        columns = StructType.fromDDL(state.schema).names
+        self.merge(self._keyed(state), rows.select(*columns, F.lit(self.number).alias("_batch")))
 
     def emit(self, output: Output, rows: DataFrame) -> None:
         """Append ``rows`` to one of the job's outputs."""
-        folder = self._open_folder(output.path(self._run.output))
+        folder = self._folder(output.path(self._run.output))
         self._writes.append(partial(folder.publish, self.number, output.conform(rows)))
 
-    def restate(self, output: Output, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of an output, as ``Output.read_latest`` returns it."""
-        self._supersede(self._open_folder(output.path(self._run.output)), output.conform(rows))
-
     def merge(self, table: MergedTable, changes: DataFrame) -> None:
         """Upsert ``changes`` into ``table``."""
         self._writes.append(partial(table.merge, self.number, changes))
 
+    def hand_over(self, writer: Writer, rows: DataFrame) -> None:
+        """Give ``rows`` to a writer. If anything fails, it gets the same batch again."""
+        self._writes.append(partial(writer, rows, self.number))
+
     def __enter__(self) -> "MicroBatch":
         return self
 
@@ -103,13 +167,18 @@ class MicroBatch:
             for rows in reversed(self._cached):
                 rows.unpersist()
 
+    def _folder(self, path: str) -> BatchFolder:
+        if path not in self._stores:
+            self._stores[path] = BatchFolder(self.spark, path)
+        return self._stores[path]
+
     def _state_folder(self, name: str) -> BatchFolder:
-        return self._open_folder(f"{self._run.restart}/carried/{name}")
+        return self._folder(f"{self._run.restart}/carried/{name}")
 
-    def _supersede(self, folder: BatchFolder, rows: DataFrame) -> None:
-        """The previous batch stays, as a repeat of this one would read it."""
-        self._writes.append(partial(folder.publish, self.number, rows))
-        folder.retire(self.number - 2)
+    def _keyed(self, state: KeyedRows) -> MergedTable:
+        if state.name not in self._stores:
+            self._stores[state.name] = state.table(self.spark, self._run.restart)
+        return self._stores[state.name]
 
     def _publish(self) -> None:
         in_job_group = inheritable_thread_target(self.spark)
@@ -127,41 +196,61 @@ def run_steps(
     step: Step,
     run: StreamRun,
     *,
+    order: Sequence[str] = (),
+    feeds: Sequence[str] = (),
+    event_time: str | None = None,
     sees_end: bool = False,
-    wall_clock_timers: bool = False,
+    wall_clock: bool = False,
 ) -> None:
     """Call ``step(rows, batch)`` for every micro-batch of ``stream``.
 
-    With ``sees_end``, ``batch.ends_input`` is true once the input is over. Set
-    ``wall_clock_timers`` if the stream has timers on the wall clock.
+    With an ``order``, a micro-batch that reaches back before an earlier one fails the job before
+    any of it is written. A stream that is merged from several ``feeds`` names each row's in the
+    column ``feed``, and only each feed must be in order. ``event_time`` is the whole-number
+    column behind ``batch.high_water``. With ``sees_end`` or ``feeds``, ``batch.ends_input`` is
+    true once the input is over, and input after that is refused.
     """
-    spark = stream.sparkSession
-    open_folder = cache(partial(BatchFolder, spark))
-    if sees_end:
+    spark, stores = stream.sparkSession, {}
+    log = ProgressLog(spark, run, order, feeds, event_time)
+    position = Position(stream, order) if order else None
+    if sees_end or feeds:
         signals = end_signals(spark, run).withColumn("_end", F.lit(True))
         stream = stream.unionByName(signals, allowMissingColumns=True)
+    else:
+        stream = stream.withColumn("_end", F.lit(None).cast("boolean"))
 
     def process(rows: DataFrame, number: int) -> None:
-        ends_input = False
-        if sees_end:
-            ends_input = has_end_signal(spark, run) and rows.where("_end").count() > 0
-            rows = rows.where("_end IS NULL").drop("_end")
-        with MicroBatch(rows.sparkSession, run, number, ends_input, open_folder) as batch:
-            step(rows, batch)
+        with MicroBatch(rows.sparkSession, run, number, stores) as batch:
+            if order or event_time or sees_end:
+                before = log.before(number)
+                after = log.after(number, rows, before)
+                batch.size, batch.ends_input = after.rows, after.ended
+                batch.high_water = HighWater(before.high_water, after.high_water)
+            if order:
+                lasts = (position.from_text(after.last.get(feed)) for feed in feeds or [ONLY_FEED])
+                batch.reached = F.sort_array(F.array(*(last[order[0]] for last in lasts)))[0]
+            step(rows.where("_end IS NULL").drop("_end"), batch)
 
-    execute(spark, stream.writeStream.foreachBatch(process), run, wall_clock_timers)
+    execute(spark, stream.writeStream.foreachBatch(process), run, wall_clock)
 
 
 def deliver_split(
-    stream: DataFrame, condition: Column, matching: Output, other: Output, run: StreamRun
+    stream: DataFrame,
+    condition: Column,
+    matching: Output,
+    other: Output,
+    run: StreamRun,
+    cheap: bool = False,
 ) -> None:
     """Run a stream and append each row to exactly one of two outputs.
 
-    Each output reads the micro-batch anew, so the stream and the condition must be deterministic.
+    A micro-batch is computed once and cached. If it is ``cheap`` and deterministic, as a plain
+    scan is, each output reads it anew instead.
     """
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
-        for output, branch in zip((matching, other), split_by(rows, condition)):
+        branches = split_by(rows if cheap else batch.cache(rows), condition)
+        for output, branch in zip((matching, other), branches):
             batch.emit(output, branch)
 
     run_steps(stream, step, run)
