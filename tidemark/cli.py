@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,16 +10,26 @@ from pyspark.sql import SparkSession
 
 from tidemark.plans import catalog
 from tidemark.plans.fraud.alerts import run_fraud_handover
+from tidemark.plans.fraud.reviews import run_alert_reviews
 from tidemark.plans.fraud.score_model import run_fraud_scoring
 from tidemark.plans.loops.countdowns import run_countdown
+from tidemark.plans.payments.feeds import run_payment_feeds
 from tidemark.plans.payments.ingest import run_line_ingest
 from tidemark.plans.spend.forecast import run_spend_forecast
 from tidemark.plans.spend.report import run_spend_report
 from tidemark.plans.spend.upserts import run_daily_merge
 from tidemark.session import build_session
+from tidemark.sources.tables import Table
+from tidemark.storage import scratch_scope
+from tidemark.streaming.backfill import Source, backfill
 from tidemark.streaming.runs import StreamRun
 
 INSTANT_HELP = "an ISO date or time, in UTC unless it has an offset"
+LOCATIONS = {
+    "input": "the folder with the input files",
+    "output": "the folder for the results",
+    "restart": "the folder for progress and state",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,9 +37,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     command, job = options.pop("command"), options.pop("job")
     if "restart" in options:
-        fields = inspect.signature(StreamRun).parameters
+        fields = options.keys() & inspect.signature(StreamRun).parameters
         options["run"] = StreamRun(**{name: options.pop(name) for name in fields})
-    job(build_session(f"tidemark {command}"), **options)
+    with scratch_scope():
+        job(build_session(f"tidemark {command}"), **options)
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
@@ -40,6 +52,13 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
         result.write.parquet(output)
 
 
+def run_backfill(spark: SparkSession, name: str, order: str, run: StreamRun) -> None:
+    """Feed a stored table in order to a stream job. Repeat the command to resume it."""
+    job = catalog.stream_jobs().get(name.replace("-", "_")) or pkgutil.resolve_name(name)
+    table = Table("input", spark.read.parquet(run.input).schema.toDDL())
+    backfill(spark, job, run, Source(table, order.split(",")))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Keyed event analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -63,6 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     handover.add_argument("--switch-time", required=True, type=_instant, help=INSTANT_HELP)
     _add_stream_options(handover)
 
+    _add_stream_options(command("payment_feeds", run_payment_feeds, lines="the feed of raw lines"))
+    _add_stream_options(command("alert_reviews", run_alert_reviews, reviews="the feed of verdicts"))
+
+    filling = command("backfill", run_backfill, **LOCATIONS, order="columns, such as arrival,id")
+    filling.add_argument("name", metavar="JOB", help="a stream command, or your module:function")
+    filling.add_argument("--end-of-input", action="store_true", help="no more files will come")
+
     payments, output = "the payment files", "the folder for the results"
     command("spend_report", run_spend_report, payments=payments, report_table="a table name")
     command("line_ingest", run_line_ingest, lines="the files of raw lines", output=output)
@@ -79,9 +105,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="the folder in which feed files land")
-    parser.add_argument("--output", required=True, help="the folder for the results")
-    parser.add_argument("--restart", required=True, help="the folder for progress and state")
+    for name, meaning in LOCATIONS.items():
+        parser.add_argument(f"--{name}", required=True, help=meaning)
     parser.add_argument("--max-bytes-per-batch", type=int, help="the size limit of a micro-batch")
     parser.add_argument(
         "--slack", type=_seconds, default="0", metavar="SECONDS", help="keep windows open longer"
