@@ -6,9 +6,8 @@ import pytest
 from tests.edge_tables import write_edge_tables
 from tests.support import Dataset, Feed
 from tidemark.operators.ordering import MAX_SLICE_ROWS_SETTING
-from tidemark.operators.user_functions import MAX_WINDOW_ROWS_SETTING
 from tidemark.session import build_session, temporary_settings
-from tidemark.streaming.replay import MIN_DELIVERIES_SETTING
+from tidemark.streaming.backfill import MIN_BATCHES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +41,7 @@ def edge(spark, tmp_path_factory):
     write_edge_tables(folder)
     settings = {
         MAX_SLICE_ROWS_SETTING: "7",
-        MAX_WINDOW_ROWS_SETTING: "12",
-        MIN_DELIVERIES_SETTING: "3",
+        MIN_BATCHES_SETTING: "3",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
     return Dataset(spark, folder, settings)

@@ -45,6 +45,8 @@ def write_edge_tables(folder: Path, seed: int = 1) -> None:
         tables.NUMBER_RANGES: [(n, *ends) for n, ends in enumerate(RANGES + EXTREME_RANGES)],
         tables.EVENTS: _with_copies(random, _events(random)),
     }
+    contents[tables.FRAUD_REVIEWS] += _reviews_around_a_day_later(Random(seed), payments)
+    contents[tables.PAYMENT_LINES] += _resent_as_lines(Random(seed), payments)
     for table, rows in contents.items():
         random.shuffle(rows)
         write_table(Path(table.path(folder)), table, rows)
@@ -80,6 +82,23 @@ def _payments(random: Random) -> list[tuple]:
     return rows
 
 
+def _reviews_around_a_day_later(random: Random, payments: list[tuple]) -> list[tuple]:
+    waits = [timedelta(seconds=wait) for wait in (-0.000001, 0, 600, 86_399.999999, 86_400)]
+    return [
+        (record_id, arrival + random.choice(waits), random.choice([True, False, None]))
+        for record_id, _, _, arrival, _ in random.choices(payments, k=1500)
+    ]
+
+
+def _resent_as_lines(random: Random, payments: list[tuple]) -> list[tuple]:
+    waits = [timedelta(seconds=wait) for wait in (-1, 0, 3599.999999, 3600)]
+    return [
+        (n, arrival + random.choice(waits), f"{account},{made.timestamp() * 1000:.0f},{amount}")
+        for n, (_, account, made, arrival, amount) in enumerate(payments)
+        if account in (0, 8) and made is not None
+    ]
+
+
 def _before_1970(random: Random) -> datetime:
     return datetime(1969, 12, 31, 23, 59, random.randrange(60), tzinfo=UTC)
 

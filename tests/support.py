@@ -47,6 +47,11 @@ def write_table(path: Path, table: Table, rows: list[tuple]) -> str:
     return str(path)
 
 
+def stored_rows(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder, superseded or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names
@@ -126,9 +131,13 @@ class Feed:
         folder = BatchFolder(self._spark, f"{self.run.restart}/carried/{name}")
         return rows_of(self._spark.read.parquet(folder.batch_path(folder.batches()[-1])), *columns)
 
-    def state_rows(self) -> int:
+    def state_rows(self, **options: object) -> int:
         """The number of rows in Spark's state store after the last micro-batch."""
-        return self._spark.read.format("statestore").load(f"{self.run.restart}/progress").count()
+        state = self._spark.read.format("statestore").options(**options)
+        return state.load(f"{self.run.restart}/progress").count()
+
+    def await_batch(self, number: int) -> None:
+        wait_until(Path(self.run.restart, "progress", "commits", str(number)).exists)
 
     def lose_last_commit(self) -> None:
         """Leave things as a crash does between writing a micro-batch and recording it as done."""

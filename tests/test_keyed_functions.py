@@ -1,14 +1,13 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-import pytest
-
 from tests.support import at
 from tidemark.functions.times import HOUR
+from tidemark.plans.readings.reordering import REORDERED, run_reordering
 from tidemark.session import temporary_settings
 from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
-from tidemark.sources.tables import READINGS, Table
+from tidemark.sources.tables import READINGS, TIMED_READINGS, Table
 from tidemark.streaming.keyed import KeyedFunction, process_by_key
 from tidemark.streaming.runs import deliver
 
@@ -16,7 +15,7 @@ REMINDERS = Output("reminders", "source_id bigint, time timestamp, seen bigint")
 HUGE_KEY = 2**62 + 1
 
 
-def run_reminders(spark, run, sharded):
+def run_reminders(spark, run):
     class Reminders(KeyedFunction):
         """Reports how many records came before each reminder. A null value cancels them all."""
 
@@ -44,13 +43,11 @@ def run_reminders(spark, run, sharded):
         keys=["source_id"],
         order=["reading_id"],
         clock="arrival",
-        sharded=sharded,
     )
     deliver(reminders, REMINDERS, run)
 
 
-@pytest.mark.parametrize("sharded", [False, True])
-def test_timers_interleave_with_records_and_survive_restarts(spark, feed, sharded):
+def test_timers_interleave_with_records_and_survive_restarts(spark, feed):
     feed.land(
         READINGS,
         (2, HUGE_KEY, at(2), 100),
@@ -59,18 +56,20 @@ def test_timers_interleave_with_records_and_survive_restarts(spark, feed, sharde
         (4, None, at(2), 3),
         (5, 7, at(2), 3),
     )
-    run_reminders(spark, feed.run, sharded)
+    run_reminders(spark, feed.run)
     assert feed.delivered(REMINDERS) == [(HUGE_KEY, at(2), 2)]
+    assert feed.state_rows(stateVarName="state") == 3
+    assert feed.state_rows(readRegisteredTimers=True) == 4
 
     feed.land(READINGS, (6, 7, at(2), None), (7, 8, at(6), None))
-    run_reminders(spark, feed.run, sharded)
+    run_reminders(spark, feed.run)
     while_running = [(None, at(5), 1), (HUGE_KEY, at(2), 2), (HUGE_KEY, at(5), 3)]
     assert feed.delivered(REMINDERS) == while_running
-    assert feed.state_rows() == 1
+    assert feed.state_rows(stateVarName="state") == 1
 
-    run_reminders(spark, feed.last_run, sharded)
+    run_reminders(spark, feed.last_run)
     assert feed.delivered(REMINDERS) == [*while_running, (HUGE_KEY, at(102), 3)]
-    assert feed.state_rows() == 0
+    assert feed.state_rows(stateVarName="state") == 0
 
 
 def test_values_of_any_type_pass_through_state_unchanged(spark, feed):
@@ -107,3 +106,32 @@ def test_values_of_any_type_pass_through_state_unchanged(spark, feed):
             echoed = process_by_key(stream, EchoPrevious(), run, keys=["key"], clock="time")
             deliver(echoed, echoes, run)
     assert feed.delivered(echoes) == rows
+
+
+def test_a_hot_key_may_set_a_timer_per_record_and_a_late_record_is_handled(spark, feed):
+    feed.land(READINGS, *((n, 1, at(100 + n / 100), 1) for n in range(30_000)))
+    run_reminders(spark, feed.run)
+    feed.land(READINGS, (0, 2, at(0), 5))
+    run_reminders(spark, feed.last_run)
+    expected = [(1, at(101 + n / 100), min(n + 100, 30_000)) for n in range(30_000)]
+    assert feed.delivered(REMINDERS) == [*expected, (2, at(5), 1)]
+
+
+def test_maps_timers_and_the_watermark_of_a_disordered_stream_survive_restarts(spark, feed):
+    def reading(reading_id, source, num, event_ms):
+        return (reading_id, source, at(reading_id), num, event_ms)
+
+    feed.land(TIMED_READINGS, reading(1, 1, 1, 900), reading(2, 1, 2, 100), reading(3, 2, 4, 3900))
+    run_reordering(spark, feed.run)
+    assert feed.delivered(REORDERED) == [(2, 1, 100, False, 2)]
+
+    feed.lose_last_commit()
+    feed.land(TIMED_READINGS, reading(4, 1, 8, 100), reading(5, 1, 16, 101))
+    run_reordering(spark, feed.last_run)
+    assert feed.delivered(REORDERED) == [
+        (1, 1, None, False, 19),
+        (2, 1, 100, False, 2),
+        (3, 2, 100, False, 4),
+        (4, 1, 3100, True, None),
+        (5, 1, 3100, False, 18),
+    ]

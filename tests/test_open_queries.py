@@ -1,18 +1,23 @@
 """Queries that estimate, or that depend on timing, are held to bounds computed by brute force."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from tests.support import assert_same_table
+from tests.support import assert_same_table, at, rows_of, write_table
 from tidemark.plans.fraud.live import live_fraud_alerts
+from tidemark.plans.fraud.rule import FraudRule
 from tidemark.plans.fraud.thresholds import daily_amount_quantiles
 from tidemark.plans.payments.accounts import stream_active_accounts
 from tidemark.plans.payments.routing import payment_stream_backfill
 from tidemark.plans.readings.flushes import live_watermark_sums, stream_timer_flush
 from tidemark.plans.readings.lateness import source_lateness_quantiles
-from tidemark.plans.readings.sums import live_arrival_buckets
+from tidemark.plans.readings.sums import live_arrival_buckets, ordered_backfill_job
 from tidemark.plans.readings.windows import stream_source_window_counts
 from tidemark.plans.tokens.streams import live_window_word_count, stream_heavy_tokens
+from tidemark.sources.tables import PAYMENTS
+from tidemark.streaming.replay import Pace
 
+BRISK = Pace(deliveries=5, every=timedelta(milliseconds=600))
 TOKENS = """
     SELECT arrival, unnest(string_split(rtrim(line, ','), ',')) AS token
     FROM text_lines
@@ -142,7 +147,7 @@ def test_heavy_tokens_are_all_found_and_closely_counted(dataset):
 
 def test_live_alerts_are_the_adjacent_pairs_of_a_feed_that_takes_under_a_minute(dataset):
     started = datetime.now(UTC)
-    stamps = dataset.run(live_fraud_alerts)["alerted_at"].to_pylist()
+    stamps = dataset.run(partial(live_fraud_alerts, pace=BRISK))["alerted_at"].to_pylist()
     assert started <= min(stamps) <= max(stamps) <= datetime.now(UTC)
     assert dataset.rows("SELECT record_id, account_id FROM result") == dataset.rows("""
         SELECT record_id, account_id
@@ -154,7 +159,7 @@ def test_live_alerts_are_the_adjacent_pairs_of_a_feed_that_takes_under_a_minute(
 
 
 def test_live_word_counts_add_up_to_the_counts_of_the_archive(dataset):
-    dataset.run(live_window_word_count)
+    dataset.run(partial(live_window_word_count, pace=BRISK))
     counted = dataset.rows("SELECT token, sum(n) FROM result GROUP BY token")
     assert counted == dataset.rows(f"SELECT token, count(*) FROM ({TOKENS}) GROUP BY token")
     assert not dataset.rows("""
@@ -164,7 +169,7 @@ def test_live_word_counts_add_up_to_the_counts_of_the_archive(dataset):
 
 
 def test_live_buckets_hold_exactly_the_readings_before_their_release(dataset):
-    result = dataset.run(live_arrival_buckets)
+    result = dataset.run(partial(live_arrival_buckets, pace=BRISK))
     checked = dataset.rows("""
         WITH before AS (
             SELECT
@@ -181,7 +186,7 @@ def test_live_buckets_hold_exactly_the_readings_before_their_release(dataset):
 
 
 def test_live_watermark_sums_release_on_every_marker_and_lose_nothing(dataset):
-    dataset.run(live_watermark_sums)
+    dataset.run(partial(live_watermark_sums, pace=BRISK))
     releasers = dataset.rows("SELECT DISTINCT released_by FROM result WHERE released_by NOTNULL")
     markers = "SELECT reading_id FROM timed_readings WHERE num IN (9, 10) AND event_ms IS NOT NULL"
     assert releasers == dataset.rows(markers)
@@ -201,3 +206,25 @@ def test_live_watermark_sums_release_on_every_marker_and_lose_nothing(dataset):
         FROM (SELECT parity, sum(total) AS total FROM result GROUP BY parity)
         JOIN tails USING (parity, total)
     """)
+
+
+def test_live_pairs_that_the_wall_clock_parts_for_too_long_raise_no_alert(spark, tmp_path):
+    rows = [(1, 1, 0.5), (2, 2, 0.5), (3, 2, 600.0), (4, 3, 0.5), (5, 3, 600.0), (6, 1, 600.0)]
+    payments = [(number, account, None, at(0), amount) for number, account, amount in rows]
+    write_table(tmp_path / "payments.parquet", PAYMENTS, payments)
+    pace, rule = Pace(2, timedelta(seconds=4)), FraudRule(within=timedelta(seconds=1))
+    assert rows_of(live_fraud_alerts(spark, tmp_path, pace, rule), "record_id") == [(3,), (5,)]
+
+
+def test_a_backfill_delivers_running_sums_in_several_batches_in_order(dataset):
+    dataset.run(ordered_backfill_job)
+    assert dataset.rows("SELECT reading_id, source_id, total FROM result") == dataset.rows("""
+        SELECT reading_id, source_id,
+            sum(coalesce(num, 0)) OVER (PARTITION BY source_id ORDER BY arrival, reading_id)
+        FROM readings WHERE source_id IS NOT NULL
+    """)
+    [[batches]] = dataset.rows("""
+        SELECT list(batch_no ORDER BY arrival, reading_id)
+        FROM result JOIN readings USING (reading_id)
+    """)
+    assert batches == sorted(batches) and len(set(batches)) > 1

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, write_table
+from tests.support import at, rows_of, stored_rows, write_table
 from tidemark.plans.payments.ingest import LOADED, QUARANTINE, run_line_ingest
 from tidemark.plans.spend.report import run_spend_report
 from tidemark.plans.spend.upserts import CHANGE_LOG, read_daily_report, run_daily_merge
 from tidemark.sinks.folders import BatchFolder, Output
-from tidemark.sinks.merged_table import MergedTable
+from tidemark.sinks.merged_table import MAX_LOOSE_LAYERS, MergedTable, aggregated
 from tidemark.sources.tables import PAYMENT_LINES, PAYMENTS
 
 DAY = 86_400
@@ -27,15 +27,12 @@ def payments(spark, tmp_path):
 
 
 def totals_table(spark, path):
-    return MergedTable(
-        spark,
-        str(path),
-        schema="key bigint, total bigint",
-        keys=["key"],
-        aggregates=[F.sum("total").alias("total")],
-        locality=F.col("key"),
-        parts=2,
-    )
+    combine = aggregated(["key"], F.sum("total").alias("total"))
+    return MergedTable(spark, str(path), "key bigint, total bigint", combine)
+
+
+def ones(spark, keys):
+    return spark.range(keys, numPartitions=1).selectExpr("id AS key", "1L AS total")
 
 
 def test_a_batch_is_published_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -64,8 +61,25 @@ def test_a_merge_rewrites_only_what_it_touches_and_counts_once(spark, tmp_path):
         changes = spark.createDataFrame([(key, 1) for key in keys], "key bigint, total bigint")
         table.merge(batch, changes)
     assert rows_of(totals_table(spark, tmp_path).read()) == [(1, 1), (2, 4), (4, 1)]
-    assert rows_of(table.read_batch(10)) == [(2, 4), (4, 1)]
-    assert table.batches() == [0, 9, 10]
+    assert rows_of(table.read(up_to=9)) == [(1, 1), (2, 3), (4, 1)]
+    assert stored_rows(tmp_path) == 5
+
+
+def test_small_merges_of_separate_runs_never_copy_a_large_table(spark, tmp_path):
+    for batch in range(11):
+        totals_table(spark, tmp_path).merge(batch, ones(spark, 20 if batch else 100_000))
+    assert stored_rows(tmp_path) == 100_000 + 10 * 20
+    totals = totals_table(spark, tmp_path).read().groupBy("total").count()
+    assert rows_of(totals) == [(1, 99_980), (11, 20)]
+
+
+def test_a_long_run_compacts_its_layers_and_retires_the_old_ones(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    for batch in range(20):
+        table.merge(batch, ones(spark, 2))
+        assert len(table.batches()) <= MAX_LOOSE_LAYERS + 1
+    assert rows_of(table.read()) == [(0, 20), (1, 20)]
+    assert rows_of(table.read(up_to=18)) == [(0, 19), (1, 19)]
 
 
 def test_daily_runs_restate_old_hours_and_can_be_repeated(spark, payments, tmp_path):

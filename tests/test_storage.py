@@ -1,13 +1,16 @@
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import at, rows_of, write_table
-from tidemark.plans.payments.routing import LANDED, run_payment_backfill
-from tidemark.sources.tables import PAYMENTS, TEXT_LINES
-from tidemark.storage import FileSystem, materialize, scratch_folder, temporary_tables
-from tidemark.streaming import replay
+from tidemark.plans.payments.routing import run_payment_backfill
+from tidemark.plans.spend.report import spend_report_job
+from tidemark.storage import (
+    FileSystem,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    temporary_tables,
+)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
@@ -30,6 +33,17 @@ def test_temporary_tables_end_with_their_block(spark):
     assert not FileSystem(spark, path).exists(path)
 
 
+def test_a_scope_takes_along_what_its_queries_wrote_and_nothing_else(spark, sample):
+    outside = materialize(spark.range(3))
+    databases = spark.catalog.listDatabases()
+    with scratch_scope():
+        report = spend_report_job(spark, sample.folder)
+        assert report.count() > 0 and spark.catalog.listDatabases() == databases
+        paths = report.inputFiles() + materialize(spark.range(3)).inputFiles()
+    assert not any(FileSystem(spark, path).exists(path) for path in paths)
+    assert outside.count() == 3
+
+
 def test_what_was_there_before_is_neither_removed_nor_overwritten(spark, tmp_path):
     (tmp_path / "note").write_text("kept")
     files = FileSystem(spark, str(tmp_path))
@@ -41,35 +55,6 @@ def test_what_was_there_before_is_neither_removed_nor_overwritten(spark, tmp_pat
     assert [path.read_text() for path in tmp_path.iterdir()] == ["kept"]
 
 
-def test_a_large_unordered_table_is_replayed_in_order_and_in_more_batches(
-    spark, tmp_path, monkeypatch
-):
-    folder = Path(PAYMENTS.path(tmp_path))
-    folder.mkdir()
-    for part in range(3):
-        rows = [(n, 1, None, at(-(n // 100)), 1.0) for n in range(part, 300, 3)]
-        write_table(folder / f"part-{part}", PAYMENTS, rows)
-    size = FileSystem(spark, str(folder)).size(str(folder))
-    monkeypatch.setattr(replay, "TASK_BYTES", size // (3 * replay.parallelism(spark)) - 1)
-
-    run = replay.replay_in_order(spark, tmp_path, PAYMENTS, run_payment_backfill)
-    landed = rows_of(LANDED.read(spark, run.output), "arrival", "record_id", "processed_at")
-    stamps = [stamp for _, _, stamp in landed]
-    assert len(stamps) == 300 and len(set(stamps)) == 4 and stamps == sorted(stamps)
-    assert not Path(run.input).exists()
-
-
-def test_a_replay_spreads_the_copies_of_a_single_row(spark, tmp_path):
-    write_table(Path(TEXT_LINES.path(tmp_path)), TEXT_LINES, [(1, at(0), "a")] * 100)
-    landed = []
-
-    def count_landed(session, run):
-        landed.append(session.read.parquet(run.input, recursiveFileLookup=True).count())
-
-    replay.replay_in_order(spark, tmp_path, TEXT_LINES, count_landed)
-    assert landed == [50, 100]
-
-
 def test_a_stream_job_leaves_the_settings_of_the_session_as_they_were(spark, feed):
     before = spark.conf.getAll
     run_payment_backfill(spark, feed.run)

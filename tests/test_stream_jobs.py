@@ -1,6 +1,7 @@
 """What stream jobs deliver and remember along the way, and how they survive stops and crashes."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of, wait_until, write_table
+from tests.support import at, rows_of, stored_rows, wait_until, write_table
 from tidemark.plans.fraud import alerts
 from tidemark.plans.fraud.live import run_live_fraud_alerts
 from tidemark.plans.fraud.rule import FraudRule
-from tidemark.plans.payments import accounts, routing
+from tidemark.plans.fraud.watch_list import WatchList, run_alerts_to_writer
+from tidemark.plans.payments import accounts, routing, velocity
 from tidemark.plans.payments.ingest import QUARANTINE
 from tidemark.plans.readings import flushes, sums, windows
 from tidemark.plans.spend import limits, upserts
@@ -176,12 +178,12 @@ def test_a_step_of_ones_own_can_sum_fractions(spark, feed, kind):
 def test_open_buckets_are_reported_at_a_stop_and_stay_held(spark, feed):
     feed.land(READINGS, (1, 1, at(0), 1), (2, 1, at(0.2), 2))
     sums.run_parity_buckets(spark, feed.run)
-    still_open = sums.PARITY_OPEN.read_latest(spark, feed.run.output)
+    still_open = sums.PARITY_OPEN.read(spark, feed.run.restart)
     assert rows_of(still_open, "parity", "total") == [(0, 2), (1, 1)]
 
     feed.land(READINGS, (3, 1, at(0.399), 3), (4, 1, at(0.4), 5))
     sums.run_parity_buckets(spark, feed.run)
-    still_open = sums.PARITY_OPEN.read_latest(spark, feed.run.output)
+    still_open = sums.PARITY_OPEN.read(spark, feed.run.restart)
     assert rows_of(still_open, "parity", "total") == [(0, 2), (1, 5)]
     assert feed.delivered(sums.PARITY_RELEASED, "parity", "total", "released_by") == [(1, 4, 4)]
 
@@ -287,3 +289,119 @@ def test_a_live_window_closes_while_the_feed_is_silent(feed):
     with feed.polled_by(partial(streams.run_live_word_count, window=timedelta(seconds=1))):
         wait_until(lambda: feed.delivered(streams.WORD_COUNTS))
     assert feed.delivered(streams.WORD_COUNTS, "token", "n") == [("", 1), ("a", 2), ("b", 1)]
+
+
+def test_a_live_watermark_files_readings_by_its_last_refresh_and_fires_timers(feed):
+    def released():
+        return feed.delivered(flushes.WATERMARK_SUMS, "bucket_no", "released_by", "total")
+
+    with feed.polled_by(flushes.run_live_watermark_sums):
+        for number, (num, event_ms) in enumerate([(1, 800), (3, 1600), (2, 3799)]):
+            feed.land(TIMED_READINGS, reading(number, 1, num, event_ms))
+            feed.await_batch(number)
+        assert released() == []
+        feed.land(TIMED_READINGS, reading(3, 1, 2, 3800))
+        feed.await_batch(3)
+        assert released() == [(None, None, 1)]
+        feed.land(TIMED_READINGS, reading(4, 1, 9, 0))
+        feed.await_batch(4)
+    assert released() == [(None, None, 1), (1, 4, 3), (4, 4, 9)]
+
+
+def test_a_live_bucket_is_that_of_the_wall_clock_and_waits_for_a_later_reading(feed):
+    feed.land(READINGS, (1, 1, at(0), 1), (2, 1, at(99), 3))
+    started = time.time()
+    with feed.polled_by(partial(sums.run_parity_buckets, wall_clock=True)):
+        feed.await_batch(0)
+        handled = time.time()
+        time.sleep(0.4)
+        assert feed.delivered(sums.PARITY_RELEASED) == []
+        feed.land(READINGS, (3, 1, at(99), 5))
+        feed.await_batch(1)
+    [(parity, bucket_no, total, released_by)] = feed.delivered(sums.PARITY_RELEASED)
+    assert (parity, total, released_by) == (1, 4, 3)
+    assert started // 0.4 <= bucket_no <= handled // 0.4
+
+
+def test_a_polling_job_reports_dropped_rows_while_it_runs(feed, caplog):
+    feed.land_text(record(10, "b"))
+    with feed.polled_by(streams.run_word_count):
+        feed.await_batch(1)
+        feed.land_text(record(1, "a"))
+        wait_until(lambda: "were dropped" in caplog.text)
+
+
+def test_a_file_out_of_order_fails_the_job_before_any_of_it_is_written(spark, feed):
+    feed.land(READINGS, (3, 1, at(3), 5))
+    feed.land(READINGS, (1, 1, at(1), 1), (2, 1, at(2), 3), (4, 1, at(4), 7))
+    with pytest.raises(StreamingQueryException, match="out of order: 2 rows"):
+        sums.run_running_sums(spark, replace(feed.run, max_bytes_per_batch=1))
+    assert feed.delivered(sums.RUNNING_SUMS, "reading_id") == [(3,)]
+
+
+def test_input_after_the_declared_end_cannot_deliver_a_window_twice(spark, feed):
+    feed.land(TIMED_READINGS, reading(1, 1, 1, 0))
+    windows.run_closed_windows(spark, feed.last_run)
+    feed.land(TIMED_READINGS, reading(2, 1, 2, 1))
+    with pytest.raises(StreamingQueryException, match="after the end of input"):
+        windows.run_closed_windows(spark, feed.last_run)
+    assert feed.delivered(windows.WINDOW_SUMS) == [(0, 1, 1)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (flushes.run_timer_flush, TIMED_READINGS),
+        (flushes.run_bucket_reopening, TIMED_READINGS),
+        (sums.run_source_buckets, READINGS),
+        (accounts.run_account_status, PAYMENTS),
+        (upserts.run_report_upsert, PAYMENTS),
+    ],
+)
+def test_a_small_batch_writes_little_with_many_keys_stored(spark, feed, tmp_path, job, table):
+    def row(number, key, second):
+        if table is PAYMENTS:
+            return payment(number, key, second, 5.0)
+        return (number, key, at(second), 1, 1000 * second)
+
+    feed.land(table, *(row(n, n, 0) for n in range(100_000)), row(-1, -1, 10))
+    job(spark, feed.run)
+    before = stored_rows(tmp_path)
+    feed.land(table, *(row(100_000 + n, n, 20) for n in range(20)))
+    job(spark, feed.run)
+    assert before > 100_000 and stored_rows(tmp_path) - before <= 4 * 20
+
+
+def test_held_sums_are_recalled_as_they_were_when_a_batch_is_repeated(spark, feed):
+    for number in (1, 2, 3):
+        feed.land(READINGS, (number, 1, at(0), number))
+        sums.run_source_buckets(spark, feed.run)
+        feed.lose_last_commit()
+    assert rows_of(sums.SOURCE_OPEN.read(spark, feed.run.restart), "n", "total") == [(3, 6)]
+
+
+def test_a_writer_that_fails_is_offered_the_same_batch_again(spark, feed, tmp_path):
+    watch_list, offered = WatchList(spark, str(tmp_path / "watched")), []
+
+    def writer(rows, batch):
+        offered.append((batch, rows_of(rows, "record_id")))
+        watch_list(rows, batch)
+        assert len(offered) != 2
+
+    feed.land(PAYMENTS, payment(1, 1, 0, 0.5))
+    feed.land(PAYMENTS, payment(2, 1, 9, 600.0))
+    run = replace(feed.run, output=None, max_bytes_per_batch=1)
+    with pytest.raises(StreamingQueryException):
+        run_alerts_to_writer(spark, run, writer)
+    run_alerts_to_writer(spark, run, writer)
+    assert offered == [(0, []), (1, [(2,)]), (1, [(2,)])]
+    assert rows_of(watch_list.read()) == [(1, 1, at(9), at(9), 2)]
+
+
+def test_velocity_goes_on_after_a_stop_and_forgets_silent_accounts(spark, feed):
+    feed.land(PAYMENTS, payment(1, 1, 0, 1.0), payment(2, 2, 1, 2.0), payment(3, 2, 3540, 4.0))
+    velocity.run_payment_velocity(spark, feed.run)
+    feed.land(PAYMENTS, payment(4, 2, 3600, 8.0))
+    velocity.run_payment_velocity(spark, feed.run)
+    assert feed.delivered(velocity.VELOCITY)[3:] == [(4, 2, 1, 8.0, 3, 14.0)]
+    assert feed.carried("recent", "record_id") == [(2,), (3,), (4,)]

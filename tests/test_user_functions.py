@@ -1,19 +1,16 @@
-import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tidemark.operators.user_functions import (
-    MAX_WINDOW_ROWS_SETTING,
     OUTPUT_BATCH_ROWS,
     apply_to_windows,
     flat_map,
     register_function,
     register_sql_function,
-    register_table_function,
 )
-from tidemark.session import temporary_settings
+from tidemark.plans.readings.window_runs import describe_window
 
 WINDOW_SCHEMA = "start bigint, end bigint, n bigint"
 
@@ -25,7 +22,7 @@ def times(spark):
 
 @pytest.fixture
 def count_rows():
-    return lambda start, end, rows: pd.DataFrame({"start": [start], "end": end, "n": len(rows)})
+    return lambda start, end, batches: [(start, end, sum(map(len, batches)))]
 
 
 def test_named_functions_are_callable_in_expressions(spark):
@@ -34,12 +31,6 @@ def test_named_functions_are_callable_in_expressions(spark):
     assert rows_of(spark.range(3, 4).selectExpr("doubled(id)", "negated(id)")) == [(6, -3)]
 
 
-def test_a_named_table_function_joins_its_rows_to_their_source(spark):
-    register_table_function(spark, "below", lambda n: ((low,) for low in range(n)), "low bigint")
-    joined = spark.sql("SELECT id, low FROM range(3), LATERAL below(id)")
-    assert rows_of(joined) == [(1, 0), (2, 0), (2, 1)]
-
-
 def test_one_row_may_become_none_or_more_than_a_batch(spark):
     many = 2 * OUTPUT_BATCH_ROWS + 1
     rows = spark.createDataFrame([(2**62 + 1, many), (None, 1), (5, 0)], "id bigint, copies int")
@@ -54,17 +45,22 @@ def test_a_window_function_gets_bounds_and_all_rows(times, count_rows):
     assert rows_of(windows) == [(-4, 0, 1), (0, 4, 3), (4, 8, 1)]
 
 
-def test_only_large_windows_take_the_other_way(spark, times, count_rows):
-    def mark_large(rows):
-        grouped = rows.groupBy(F.col("window_start").alias("start"))
-        return grouped.agg(F.lit(None).alias("end"), F.count("*").alias("n"))
+def test_the_same_function_gets_a_window_of_over_a_million_rows(spark, count_rows):
+    times = spark.range(1_200_005).toDF("time")
+    windows = apply_to_windows(times, "time", 1_200_000, count_rows, WINDOW_SCHEMA)
+    assert rows_of(windows) == [(0, 1_200_000, 1_200_000), (1_200_000, 2_400_000, 5)]
+
+
+def test_a_window_comes_in_order_and_need_not_be_read_to_its_end(spark):
+    def first_time(start, end, batches):
+        yield start, end, next(batches)["time"][0].as_py()
 
-    with temporary_settings(spark, {MAX_WINDOW_ROWS_SETTING: "2"}):
-        windows = apply_to_windows(times, "time", 4, count_rows, WINDOW_SCHEMA, mark_large)
-    assert rows_of(windows) == [(-4, 0, 1), (0, None, 3), (4, 8, 1)]
+    times = spark.range(50_000).selectExpr("id AS time", "-id AS age")
+    firsts = apply_to_windows(times, "time", 25_000, first_time, WINDOW_SCHEMA, order=["age"])
+    assert rows_of(firsts, "n") == [(24_999,), (49_999,)]
 
 
-def test_a_large_window_is_refused_rather_than_cut_short(spark, times, count_rows):
-    with temporary_settings(spark, {MAX_WINDOW_ROWS_SETTING: "2"}):
-        with pytest.raises(ValueError, match="1 windows hold over 2 rows"):
-            apply_to_windows(times, "time", 4, count_rows, WINDOW_SCHEMA)
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 8])
+def test_a_rising_run_goes_on_across_batches(batch_rows):
+    values = pa.table({"num": pa.array([5, -(2**31), 1, 2, 2**31 - 1, 3, 3, 4], pa.int32())})
+    assert list(describe_window(0, 1, iter(values.to_batches(batch_rows)))) == [(0, 8, 3, 4)]
