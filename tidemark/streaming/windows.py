@@ -38,7 +38,7 @@ def with_clock_ticks(stream: DataFrame, time: str) -> DataFrame:
     """
     ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     ticks = ticks.select(F.current_timestamp().alias(time))
-    return stream.unionByName(ticks, allowMissingColumns=True)
+    return _all_nullable(stream).unionByName(ticks, allowMissingColumns=True)
 
 
 def aggregate_until_end(
@@ -56,8 +56,8 @@ def aggregate_until_end(
 def _all_nullable(stream: DataFrame) -> DataFrame:
     """The same values in columns that allow null.
 
-    Spark plans a micro-batch that has no end signal without the union. Were its columns stricter
-    than the union's, a later restart would be refused for a changed state schema.
+    Spark plans a micro-batch that has no end signal, or no tick, without that union. Were its
+    columns stricter than the union's, they would not fit the state that other batches have left.
     """
     strict = [column.name for column in stream.schema if not column.nullable]
     return stream.withColumns({name: F.array_max(F.array(name)) for name in strict})
