@@ -48,7 +48,8 @@ def replay_live(
 ) -> StreamRun:
     """Start ``job`` on an empty folder, and land the whole table there while it keeps polling.
 
-    Files land at their own pace, whether or not the job keeps up, as those of a real feed do.
+    Once the job is up and has taken the first delivery, the others land at their own pace,
+    whether or not it keeps up, as those of a real feed do.
     """
     path = source.table.path(data_dir)
     deliveries, files_each = plan_batches(spark, [path], pace.deliveries)
@@ -58,12 +59,14 @@ def replay_live(
         source.write_sorted(rows, deliveries * files_each, f"{inbox}/_sorted")
         waiting = sorted(files.glob(f"{inbox}/_sorted/part-*"))
 
-        def land(_: Callable[[], None]) -> None:
+        def land(catch_up: Callable[[], None]) -> None:
             for first in range(0, len(waiting), files_each):
                 files.make_folder(f"{inbox}/_next")
                 for number, file in enumerate(waiting[first : first + files_each]):
                     files.rename(file, f"{inbox}/_next/{number}")
                 files.rename(f"{inbox}/_next", f"{inbox}/{first}")
+                if first == 0:
+                    catch_up()
                 time.sleep(pace.every.total_seconds())
 
         run = _scratch_run(spark, inbox, poll_every=pace.every / 4, feeder=land)

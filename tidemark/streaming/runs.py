@@ -115,6 +115,7 @@ def execute(
             catch_up = query.await_next_batch if wall_clock else query.await_idle
             run.feeder(catch_up)
             catch_up()
+            query.report_drops()
             if signals_end:
                 _signal_end(spark, run, batches=1)
                 # One micro-batch reads the signal, and the next acts on the moved watermark.
@@ -183,6 +184,7 @@ class _Query:
     def await_end(self) -> None:
         while not self._query.awaitTermination(REPORT_SECONDS):
             self.report_drops()
+        self.report_drops()
 
     def await_idle(self) -> None:
         self._query.processAllAvailable()
@@ -229,12 +231,10 @@ def _running(
             settings["spark.sql.streaming.noDataProgressEventInterval"] = "1s"
         with temporary_settings(spark, settings):
             started = writer.start()
-    query = _Query(started, run)
     try:
-        yield query
+        yield _Query(started, run)
     finally:
         started.stop()
-    query.report_drops()
 
 
 def _check_output_belongs_to_restart(spark: SparkSession, run: StreamRun) -> None:
