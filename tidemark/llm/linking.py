@@ -45,7 +45,7 @@ def link_within_groups(
     cuts = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
     block = F.pmod(F.xxhash64("cut", "group", "node"), F.col("blocks"))
     tiles = members.withColumn("cut", cuts).withColumns(
-        {"tile": F.xxhash64("group", "cut", block), "side": F.lit(BOTH)}
+        {"tile": F.xxhash64("group", "cut", block), "side": F.lit(BOTH), "component": F.col("node")}
     )
     found = connected_components(_links(tiles, details.columns, test), keep)
     if shared.where("blocks > 1").isEmpty():
@@ -83,13 +83,18 @@ def _stray_tiles(crowds: DataFrame, keep: Keeper) -> DataFrame:
             {
                 "tile": F.xxhash64("group", F.least(own, other), F.greatest(own, other)),
                 "side": F.when(own < other, LEFT).when(own > other, RIGHT).otherwise(BOTH),
-                "node": F.col("component"),
             }
         )
     )
 
 
 def _links(tiles: DataFrame, columns: list[str], test: PairTest) -> DataFrame:
+    """Links between the members' known components.
+
+    The members are put in a total order, so a task that is repeated after its executor was lost
+    finds the very same links. Parts of two different spanning forests might not span.
+    """
+
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             bounds = _tile_bounds(batch)
@@ -97,8 +102,8 @@ def _links(tiles: DataFrame, columns: list[str], test: PairTest) -> DataFrame:
             for part in chunks(loads, BLOCKS_AT_ONCE):
                 yield _spanning_links(batch[bounds[part.start] : bounds[part.stop]], test)
 
-    dealt = tiles.select("tile", "side", "load", *columns).repartition("tile")
-    return dealt.sortWithinPartitions("tile", "side").mapInArrow(link, "a bigint, b bigint")
+    dealt = tiles.select("tile", "side", "load", "component", *columns).repartition("tile")
+    return dealt.sortWithinPartitions("tile", "side", "node").mapInArrow(link, "a bigint, b bigint")
 
 
 def _tile_bounds(batch: pa.RecordBatch) -> np.ndarray:
@@ -121,7 +126,7 @@ def _spanning_links(rows: pa.RecordBatch, test: PairTest) -> pa.RecordBatch:
     """Test all tiles of ``rows`` in step: every left row against its next partner at once."""
     linked = test(rows)
     bounds, sides = _tile_bounds(rows), rows["side"].to_numpy()
-    nodes, node_of = np.unique(rows["node"].to_numpy(), return_inverse=True)
+    nodes, node_of = np.unique(rows["component"].to_numpy(), return_inverse=True)
     roots, root_of = np.arange(len(nodes)), node_of
 
     left = np.flatnonzero(sides != RIGHT)
