@@ -1,9 +1,11 @@
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from tests.llm.support import ODD_TEXTS, numbered, plan_of, table, with_clashes
@@ -57,6 +59,21 @@ def test_the_stored_documents_count_as_a_real_tokenizer_does(sample, counter):
     assert all(n == len(tokenizer.tokenize(counter.normalize(text))) for text, n in counted)
 
 
+def test_a_unigram_model_file_counts_as_sentencepiece_does(sample, counter, tmp_path):
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.ParseFromString(Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE).read_bytes())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for entry in proto.pieces:
+        entry.score = counter.scores.get(entry.piece, 0.0)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+
+    texts = [text for [text] in sample.rows("SELECT text FROM documents")] + ODD_TEXTS[1:]
+    expected = map(len, SentencePieceProcessor(model_file=str(path)).encode(texts))
+    counted = UnigramCounter.from_sentencepiece(path).describe(pa.array(texts))
+    assert counted["n_tokens"].tolist() == list(expected)
+
+
 def test_odd_and_repeated_rows(spark, counter):
     texts = [*ODD_TEXTS, "<s> one </s>", "one"]
     counted = count_tokens(with_clashes(numbered(spark, texts)), counter)

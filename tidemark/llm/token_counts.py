@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from heapq import merge
 from itertools import pairwise
-from math import inf
+from math import inf, log
 from operator import itemgetter
 
 import ahocorasick
@@ -56,14 +56,17 @@ class UnigramCounter:
     def from_sentencepiece(cls, model_file: str) -> "UnigramCounter":
         """Take the pieces, scores and normalization from a SentencePiece model file.
 
-        The file of a BPE model is read as a unigram vocabulary too. Its counts are then those of
-        the best-scoring split, which can differ from the split that its merges would reach.
+        A BPE model's scores are whole numbers that only rank its merges. Its pieces get
+        log-probabilities by Zipf's law instead, and the counts are those of a unigram tokenizer
+        with that vocabulary: close to what the merges would give, but not the same.
         """
         model = SentencePieceProcessor(model_file=str(model_file))
         ids = range(model.get_piece_size())
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
         pieces = (id_ for id_ in ids if not any(test(id_) for test in special))
         scores = {model.id_to_piece(id_): model.get_score(id_) for id_ in pieces}
+        if all(score.is_integer() for score in scores.values()):
+            scores = {piece: _zipf_score(rank) for rank, piece in enumerate(scores)}
         return cls(scores, any(map(model.is_byte, ids)), lambda text: model.normalize(text))
 
     def best_path(self, text: str) -> tuple[float, int]:
@@ -147,3 +150,8 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter, text: str = "text") -
     text are ordinary text. Repeated rows stay, with equal results.
     """
     return annotate(docs, text, "n_tokens bigint, path_score double", counter.describe)
+
+
+def _zipf_score(rank: int) -> float:
+    """In 64ths, which add up exactly even in single precision, so that ties are exact."""
+    return round(64 * log(0.1 / (rank + 1))) / 64
