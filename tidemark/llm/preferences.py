@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import broadcast_if_small
+from tidemark.storage import materialize
+
 SIDES = ("chosen", "rejected")
 TURN = "struct<number: bigint, role: string, text: string>"
 
@@ -88,15 +91,15 @@ def format_preferences(
         *(F.sort_array(F.collect_set(side)).alias(side) for side in SIDES)
     )
     parts = parts.withColumn("common", _common_turns(F.col("chosen"), F.col("rejected")))
+    if not both.where("part > 0").isEmpty():
+        parts = _without_agreement_after_forks(parts)
 
-    differs = F.col("common") < F.greatest(*map(F.size, SIDES))
-    forks = parts.groupBy("id").agg(F.min(F.when(differs, F.col("part"))).alias("fork"))
-    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("common"))
-    split = parts.join(forks, "id").select(
+    common = F.col("common")
+    split = parts.select(
         "id",
         "part",
-        F.slice("chosen", 1, shared).alias("prompt"),
-        *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in SIDES),
+        F.slice("chosen", 1, common).alias("prompt"),
+        *(F.slice(side, common + 1, F.size(side)).alias(side) for side in SIDES),
     )
     return split.select(
         F.col("id").alias(id_column),
@@ -107,6 +110,15 @@ def format_preferences(
     )
 
 
+def _without_agreement_after_forks(parts: DataFrame) -> DataFrame:
+    """Once the sides of a long pair have differed, its later parts add nothing to the prompt."""
+    differs = F.col("common") < F.greatest(*map(F.size, SIDES))
+    fork = F.min(F.when(differs, F.col("part")))
+    forks = parts.groupBy("id").agg(fork.alias("fork"), F.max("part").alias("last"))
+    forked = parts.join(broadcast_if_small(materialize(forks.where("fork < last"))), "id", "left")
+    return forked.withColumn("common", F.expr("if(part > fork, 0, common)"))
+
+
 def _common_turns(first: Column, second: Column) -> Column:
     def differ(one: Column, other: Column) -> Column:
         return ~(one["role"].eqNullSafe(other["role"]) & one["text"].eqNullSafe(other["text"]))
