@@ -5,6 +5,8 @@ their columns unchanged. A document with a null text, or without a letter, leave
 stage; a repeated row leaves as a duplicate; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tidemark.llm.mixing import apply_mix, cycled_weights, plan_mix
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from tidemark.llm.toxicity import score_toxicity
+from tidemark.session import build_session
 from tidemark.storage import materialize, temporary_tables
 
 MAX_TOXICITY = 0.5
@@ -81,3 +84,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(judged: DataFrame, stays: Column) -> DataFrame:
     return judged.where(stays).select("document.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
