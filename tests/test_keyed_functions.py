@@ -109,11 +109,11 @@ def test_values_of_any_type_pass_through_state_unchanged(spark, feed):
 
 
 def test_a_hot_key_may_set_a_timer_per_record_and_a_late_record_is_handled(spark, feed):
-    feed.land(READINGS, *((n, 1, at(100 + n / 100), 1) for n in range(30_000)))
+    feed.land(READINGS, *((n, 1, at(100 + n / 100), 120) for n in range(30_000)))
     run_reminders(spark, feed.run)
     feed.land(READINGS, (0, 2, at(0), 5))
     run_reminders(spark, feed.last_run)
-    expected = [(1, at(101 + n / 100), min(n + 100, 30_000)) for n in range(30_000)]
+    expected = [(1, at(220 + n / 100), min(n + 12_000, 30_000)) for n in range(30_000)]
     assert feed.delivered(REMINDERS) == [*expected, (2, at(5), 1)]
 
 

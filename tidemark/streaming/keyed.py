@@ -29,7 +29,7 @@ from tidemark.operators.watermarks import with_high_water
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.streaming.runs import StreamRun, deliver
 from tidemark.streaming.steps import MicroBatch, run_steps
-from tidemark.streaming.windows import with_watermark
+from tidemark.streaming.windows import END_OF_TIME, with_watermark
 
 COMBINE_BUFFER_ROWS = 500_000
 RELAY_POLL = timedelta(milliseconds=100)
@@ -124,8 +124,9 @@ def process_by_key(
     """
     records = stream.withColumns({name: F.unix_micros(name) for name in _instants(stream.schema)})
     if clock is not None:
-        shown = F.timestamp_millis(F.col(clock_after or clock) + CLOCK_ORIGIN)
-        shown = F.coalesce(shown, F.timestamp_millis(F.lit(0)))
+        shown = F.timestamp_millis(F.greatest(F.col(clock_after or clock) + CLOCK_ORIGIN, F.lit(0)))
+        if clock in _instants(stream.schema):
+            run = replace(run, slack=run.slack * 1000)
         # Spark drops late rows only where it can see the event time, so that column is left out.
         records = with_watermark(records.withColumn("_time", shown), "_time", run).drop("_time")
 
@@ -275,7 +276,10 @@ class _Processor(StatefulProcessor):
         return millis - CLOCK_ORIGIN if self.clock else millis * 1000
 
     def _to_spark(self, time: int) -> int:
-        return time + CLOCK_ORIGIN if self.clock else -(-time // 1000)
+        millis = time + CLOCK_ORIGIN if self.clock else -(-time // 1000)
+        if not 0 < millis <= END_OF_TIME * 1000:
+            raise OverflowError(f"no timer can be kept for {time}")
+        return millis
 
 
 def _combine_batches(
