@@ -4,13 +4,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, numbered, spaced_words, table, with_clashes
 from tests.support import in_any_order, rows_of
 from tidemark.llm.components import MAX_TASK_EDGES_SETTING, connected_components
 from tidemark.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from tidemark.llm.linking import link_within_groups
-from tidemark.llm.minhash import MinHash
+from tidemark.llm.minhash import MinHash, ShingleSets
 from tidemark.llm.near_duplicates import (
     BLOCK_ROWS_SETTING,
     drop_near_duplicates,
@@ -110,6 +112,15 @@ def test_the_estimate_is_corrected_for_collisions_of_low_bits(bits, shared, simi
     assert estimates.mean() == pytest.approx(similarity, abs=0.02)
 
 
+@given(st.lists(st.lists(st.sampled_from("abcdefg"), max_size=12).map(" ".join), min_size=2))
+@settings(deadline=None, database=None)
+def test_full_sets_decide_as_python_sets_do(texts):
+    pairs = list(combinations(range(len(texts)), 2))
+    found = ShingleSets(pa.array(texts), MinHash(shingle_words=1)).similar(*np.array(pairs).T)
+    sets = [(shingles(texts[one], 1), shingles(texts[other], 1)) for one, other in pairs]
+    assert found.tolist() == [bool(a) and 5 * len(a & b) >= 4 * len(a | b) for a, b in sets]
+
+
 def test_a_crowd_of_mutual_matches_takes_a_linear_number_of_tests(spark):
     tested = spark.sparkContext.accumulator(0)
 

@@ -119,44 +119,54 @@ class MinHash:
 
 
 class ShingleSets:
-    """The full sets of some texts, in which shingles are told apart by spelling and not by hash."""
+    """The full sets of some texts, in which shingles are told apart by spelling and not by hash.
+
+    Each set is held as its deviations from the shingles that most of the texts have. Two sets
+    differ exactly where their deviations do, so comparing near copies costs only their edits.
+    """
 
     def __init__(self, texts: pa.Array, settings: MinHash):
         words = Words.split(texts, NOT_SPACE)
         sequence, starts, counts = _shingles(words, words.codes + 1, settings.shingle_words)
         shingles = number_runs(sequence, starts, settings.shingle_words)
-        entries = _sorted_distinct(owners_of(counts) << 32 | shingles)
-        owners, shingles = np.divmod(entries, 1 << 32)
-        # A shingle that one text alone has counts toward its size but is in no intersection.
+        members = _sorted_distinct(owners_of(counts) << 32 | shingles)
+        usual = np.flatnonzero(2 * np.bincount(members % (1 << 32)) > len(texts))
+        expected = (np.arange(len(texts))[:, None] << 32 | usual).ravel()
+        deviations = np.setxor1d(members, expected, assume_unique=True)
+        owners, shingles = np.divmod(deviations, 1 << 32)
+        # A deviation of one text alone is counted, but need never be looked up.
         shared = np.bincount(shingles)[shingles] > 1
 
         self._threshold = Fraction(settings.threshold).limit_denominator()
-        self._sizes = np.bincount(owners, minlength=len(texts))
-        self._shared_sizes = np.bincount(owners[shared], minlength=len(texts))
-        self._offsets = offsets_of(self._shared_sizes)
-        self._shingles, self._entries = shingles[shared], pd.Index(scramble(entries[shared]))
+        self._sizes, self._deviating, self._shared = (
+            np.bincount(of, minlength=len(texts)) for of in (members >> 32, owners, owners[shared])
+        )
+        self._offsets = offsets_of(self._shared)
+        self._shingles, self._entries = shingles[shared], pd.Index(scramble(deviations[shared]))
 
     def similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether pairs of texts reach the threshold, decided in whole numbers."""
-        at_most = np.minimum(self._shared_sizes[left], self._shared_sizes[right])
-        similar = self._suffices(at_most, left, right)
+        swap = self._shared[left] > self._shared[right]
+        left, right = np.where(swap, right, left), np.where(swap, left, right)
+        similar = self._suffices(self._shared[left], left, right)
         open_pairs = np.flatnonzero(similar)
-        for part in chunks(self._shared_sizes[left[open_pairs]], COMPARED_AT_ONCE):
+        for part in chunks(self._shared[left[open_pairs]], COMPARED_AT_ONCE):
             pairs = open_pairs[part]
-            common = self._intersections(left[pairs], right[pairs])
+            common = self._common_deviations(left[pairs], right[pairs])
             similar[pairs] = self._suffices(common, left[pairs], right[pairs])
         return similar
 
-    def _intersections(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sizes = self._shared_sizes[left]
+    def _common_deviations(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sizes = self._shared[left]
         wanted = np.repeat(right, sizes) << 32 | self._shingles[ranges(self._offsets[left], sizes)]
         present = self._entries.get_indexer(scramble(wanted)) >= 0
         return np.diff(offsets_of(present)[offsets_of(sizes)])
 
     def _suffices(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        union = self._sizes[left] + self._sizes[right] - common
+        differing = self._deviating[left] + self._deviating[right] - 2 * common
+        intersection = (self._sizes[left] + self._sizes[right] - differing) // 2
         top, bottom = self._threshold.as_integer_ratio()
-        return (common > 0) & (common * bottom >= union * top)
+        return (intersection > 0) & (intersection * bottom >= (intersection + differing) * top)
 
 
 def _shingles(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
