@@ -29,6 +29,7 @@ from tidemark.llm.vectors import (
     matrix_of,
     top_ranks,
     usable_vectors,
+    without_surplus_copies,
 )
 from tidemark.session import parallelism
 from tidemark.storage import materialize, no_rows
@@ -189,7 +190,7 @@ def _rerank_shard(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Multiply each cell's entries with just the queries that visit it."""
     if not len(visits) or not len(entries):
         return pa.table({})
-    entries = entries.sort_by("cell")
+    entries = without_surplus_copies(entries, k).sort_by("cell")
     filed, ids = entries["cell"].to_numpy(), entries["id"].to_numpy()
     vectors = matrix_of(entries["vector"])
     batches = []

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,13 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64).reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def without_surplus_copies(entries: pa.Table, k: int) -> pa.Table:
+    """Of equal vectors, only those with the ``k + 1`` least ids can be among anyone's nearest."""
+    spellings = pd.Series([row.tobytes() for row in matrix_of(entries["vector"])])
+    ranks = pd.Series(entries["id"].to_numpy()).groupby(spellings, sort=False).rank("dense")
+    return entries.filter(ranks.to_numpy() <= k + 1)
+
+
 def best_pairs(rough: np.ndarray, queries: Block, entries: Block, k: int) -> pa.RecordBatch:
     """Each query's ``k`` best entries, from a matrix of products with -inf for pairs not tried.
 
@@ -69,7 +77,7 @@ def exact_neighbours(entries: DataFrame, queries: pa.Table, k: int) -> DataFrame
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), step):
-                block = batch[start : start + step]
+                block = without_surplus_copies(pa.table(batch[start : start + step]), k)
                 ids, vectors = block["id"].to_numpy(), matrix_of(block["vector"])
                 yield best_pairs(asked[1] @ vectors.T, asked, (ids, vectors), k)
 
