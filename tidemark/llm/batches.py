@@ -32,7 +32,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def annotate(
-    docs: DataFrame, text: str, schema: str, describe: Callable[[pa.Array], Columns]
+    docs: DataFrame,
+    text: str,
+    schema: str,
+    describe: Callable[[pa.Array], Columns],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` makes from a slice of the texts.
 
@@ -44,7 +48,7 @@ def annotate(
     @F.arrow_udf(result)
     def described(texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(fields))]
-        for stretch in _stretches(texts):
+        for stretch in _stretches(texts, slice_bytes):
             columns = describe(texts[stretch])
             arrays = [pa.array(columns[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
@@ -73,9 +77,9 @@ def gather(
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``SLICE_BYTES`` in their ``text`` column."""
     for batch in batches:
-        for stretch in _stretches(batch["text"]):
+        for stretch in _stretches(batch["text"], SLICE_BYTES):
             yield batch[stretch]
 
 
-def _stretches(texts: pa.Array) -> Iterator[slice]:
-    return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+def _stretches(texts: pa.Array, size: int) -> Iterator[slice]:
+    return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), size)

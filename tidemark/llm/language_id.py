@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import offsets_of, owners_of, ranges, scramble
-from tidemark.llm.batches import Columns, annotate, gather
+from tidemark.llm.batches import SLICE_BYTES, Columns, annotate, gather
 from tidemark.llm.sampling import commonest, draw_by_label, with_lots
 from tidemark.llm.words import LETTERS, Words, fold_runs, hash_strings, utf8_bytes
 from tidemark.storage import temporary_tables
@@ -142,7 +142,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     go to the first language by code point. A null text, one without a letter, and any text under
     a model without languages give ``und`` and 0. Repeated rows stay, with equal results.
     """
-    return annotate(docs, text, "lang_pred string, score double", model.describe)
+    # Every distinct word of a slice gets a score for every language.
+    slice_bytes = SLICE_BYTES // (1 + len(model.languages) // 16)
+    return annotate(docs, text, "lang_pred string, score double", model.describe, slice_bytes)
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:
