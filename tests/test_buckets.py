@@ -9,6 +9,7 @@ from tidemark.functions.integers import floor_div
 from tidemark.operators import buckets
 from tidemark.operators.reopening import release_on_greater_bucket
 from tidemark.operators.watermarks import with_high_water
+from tidemark.session import temporary_settings
 
 BUCKET_SEQUENCES = {
     "mostly rising": [step // 3 - Random(step).choice([0, 0, 0, 1, 9]) for step in range(150)],
@@ -71,7 +72,8 @@ def test_a_timer_keeps_the_greatest_bucket_of_its_own_key_only(spark):
     assert rows_of(decided.where("released"), "key", "bucket_no") == [(None, None), (2, 1)]
 
 
-def test_reopened_buckets_equal_brute_force(spark, slicing):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_reopened_buckets_equal_brute_force(spark, slicing, batch_rows):
     rows, expected = [], defaultdict(list)
     for key, sequence in {**BUCKET_SEQUENCES, None: BUCKET_SEQUENCES["random"]}.items():
         for place, bucket in enumerate(sequence):
@@ -81,6 +83,8 @@ def test_reopened_buckets_equal_brute_force(spark, slicing):
 
     readings = spark.createDataFrame(rows, "key string, id bigint, bucket bigint")
     sums = buckets.as_partial_sums(readings, F.col("bucket"), F.col("id"))
-    assert rows_of(release_on_greater_bucket(sums, ["key"], ["id"])) == in_any_order(
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        decided = rows_of(release_on_greater_bucket(sums, ["key"], ["id"]))
+    assert decided == in_any_order(
         (*group, len(values), sum(values)) for group, values in expected.items()
     )

@@ -212,7 +212,7 @@ def test_live_pairs_that_the_wall_clock_parts_for_too_long_raise_no_alert(spark,
     rows = [(1, 1, 0.5), (2, 2, 0.5), (3, 2, 600.0), (4, 3, 0.5), (5, 3, 600.0), (6, 1, 600.0)]
     payments = [(number, account, None, at(0), amount) for number, account, amount in rows]
     write_table(tmp_path / "payments.parquet", PAYMENTS, payments)
-    pace, rule = Pace(2, timedelta(seconds=4)), FraudRule(within=timedelta(seconds=1))
+    pace, rule = Pace(2, timedelta(seconds=2)), FraudRule(within=timedelta(seconds=1))
     assert rows_of(live_fraud_alerts(spark, tmp_path, pace, rule), "record_id") == [(3,), (5,)]
 
 

@@ -6,7 +6,6 @@ What it leaves held at the end of a slice is then matched with the later slices
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,44 +79,55 @@ def _release_across_slices(
 
 def _release_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through a sorted partition, holding only the open buckets of the current slice."""
-    held, waiting = [], []
-    for batch in chain(batches, [None]):
-        waiting += [] if batch is None else [pa.table(batch.columns, batch.schema.names)]
+    pending, held_rows = [], 0
+    for batch in batches:
+        pending.append(pa.table(batch.columns, batch.schema.names))
         # Many held sums are worth revisiting only with as many new rows.
-        if waiting and (batch is None or sum(map(len, waiting)) > sum(map(len, held))):
-            done, still_held = _release(pa.concat_tables(held + waiting), sum(map(len, held)))
-            held, waiting = [still_held], []
-            yield from done.drop_columns("_opens").to_batches()
-    for rows in held:
-        yield from _named(rows, None).drop_columns("_opens").to_batches()
+        if sum(map(len, pending)) > 2 * held_rows:
+            settled, held = _release(pa.concat_tables(pending), held_rows, is_last=False)
+            pending, held_rows = [held], len(held)
+            yield from settled.to_batches()
+    if pending:
+        settled, _ = _release(pa.concat_tables(pending), held_rows, is_last=True)
+        yield from settled.to_batches()
 
 
-def _release(rows: pa.Table, known: int) -> tuple[pa.Table, pa.Table]:
-    """What these rows settle, with the peaks after the first ``known``, and what is still held."""
+def _release(rows: pa.Table, held_rows: int, is_last: bool) -> tuple[pa.Table, pa.Table]:
+    """The sums and new peaks that these rows settle, and the sums that their last slice holds."""
     slices, count = np.cumsum(rows["_opens"].to_numpy()), len(rows)
+    _, buckets = np.unique(rows["bucket_no"].to_numpy(), return_inverse=True)
     # Every bucket of a later slice ranks above those of an earlier one.
-    ranks = slices * count + np.unique(rows["bucket_no"].to_numpy(), return_inverse=True)[1]
+    ranks = slices * count + buckets
     releasers = _next_greater(ranks)
-    _, firsts, sums = np.unique(releasers * count + ranks % count, True, True)
-    summed = rows.take(firsts)
-    for name in ("n", "total"):
-        totals = np.zeros(len(firsts), rows[name].to_numpy().dtype)
-        np.add.at(totals, sums, rows[name].to_numpy())
-        summed = _with(summed, name, totals)
-
-    is_released = np.append(slices, -1)[releasers[firsts]] == slices[firsts]
-    is_open = ~is_released & (slices[firsts] == slices[-1])
-    names = rows["released_by"].take(pa.array(releasers[firsts] % count, mask=~is_released))
+    sums, firsts = _add_up_by(rows, releasers * count + buckets)
+
+    releasers = releasers[firsts]
+    is_released = np.append(slices, -1)[releasers] == slices[firsts]
+    is_held = (releasers == count) & (not is_last)
+    ids = rows["released_by"].take(pa.array(releasers % count, mask=~is_released))
+    settled = _with_columns(sums, released_by=ids).filter(~is_held)
+
     is_peak = np.diff(np.maximum.accumulate(ranks), prepend=-1) > 0
-    peaks = rows[known:].filter((is_peak & rows["_is_cut"].to_numpy())[known:])
-    for name in ("n", "total"):
-        peaks = _with(peaks, name, [0] * len(peaks))
-    still_held = summed.filter(is_open).take(np.argsort(firsts[is_open]))
-    return pa.concat_tables([_named(summed, names).filter(~is_open), peaks]), still_held
+    peaks = rows[held_rows:].filter((is_peak & rows["_is_cut"].to_numpy())[held_rows:])
+    peaks = _with_columns(peaks, n=np.zeros(len(peaks), np.int64))
+    return pa.concat_tables([settled, peaks]).drop_columns("_opens"), sums.filter(is_held)
+
+
+def _add_up_by(rows: pa.Table, groups: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The first row of each group in order, with the group's sums, and where those rows stood."""
+    places = np.arange(len(rows))
+    parts = pa.table({"group": groups, "place": places, "n": rows["n"], "total": rows["total"]})
+    aggregates = [("place", "min"), ("n", "sum"), ("total", "sum")]
+    sums = parts.group_by("group", use_threads=False).aggregate(aggregates).sort_by("place_min")
+    firsts = sums["place_min"].to_numpy()
+    return _with_columns(rows.take(firsts), n=sums["n_sum"], total=sums["total_sum"]), firsts
 
 
 def _next_greater(values: np.ndarray) -> np.ndarray:
-    """For each place the next one with a greater value, or the length if there is none."""
+    """For each place the next one with a greater value, or the length if there is none.
+
+    Each place skips ahead by falling powers of two wherever that stretch holds nothing greater.
+    """
     maxima = [np.append(values, np.iinfo(np.int64).max)]
     for level in range(len(values).bit_length() - 1):
         ahead = np.minimum(np.arange(len(values) + 1) + 2**level, len(values))
@@ -128,11 +138,5 @@ def _next_greater(values: np.ndarray) -> np.ndarray:
     return places
 
 
-def _named(rows: pa.Table, releasers: pa.ChunkedArray | None) -> pa.Table:
-    return _with(rows, "released_by", [None] * len(rows) if releasers is None else releasers)
-
-
-def _with(rows: pa.Table, name: str, values: Sequence) -> pa.Table:
-    field = rows.schema.field(name)
-    column = values if isinstance(values, pa.ChunkedArray) else pa.array(values, field.type)
-    return rows.set_column(rows.schema.get_field_index(name), field, column)
+def _with_columns(rows: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns, schema=rows.schema)

@@ -58,6 +58,7 @@ def run_alert_reviews(
         batch.emit(OUTCOMES, settled.withColumns(outcome))
 
     payments = account_payments(read_feed(spark, PAYMENTS, run))
+    # A review arrives when it is made. Its payment's id is renamed, as it gives no order.
     opinions = read_feed(spark, FRAUD_REVIEWS, run, reviews).toDF("reviewed", "arrival", "is_fraud")
     both_feeds = payments.withColumn("feed", F.lit(PAYMENTS.name)).unionByName(
         opinions.withColumn("feed", F.lit(FRAUD_REVIEWS.name)), allowMissingColumns=True
