@@ -46,7 +46,8 @@ def _reader(spark: SparkSession, run: StreamRun) -> DataStreamReader:
     if run.max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", run.max_bytes_per_batch)
     if run.waves is not None:
-        reader = reader.option("maxFilesPerTrigger", run.waves.files_each)
+        # The tail of a cached listing could make a short micro-batch, and so one too many.
+        reader = reader.options(maxFilesPerTrigger=run.waves.files_each, maxCachedFiles=0)
     return reader
 
 

@@ -76,7 +76,7 @@ def backfill(
 ) -> None:
     """Feed the table at ``run.input`` to ``job(spark, run)`` in order, and stop at its end.
 
-    Files that were added to the table since an earlier call are fed too. If any of their rows
+    Files with names that an earlier call did not see are fed too. If any of their rows
     belongs before one that was taken already, the call fails before anything is written. For a job
     with further inputs, ``more_inputs`` gives each such parameter a source and its location.
     """
