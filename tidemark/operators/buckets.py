@@ -35,14 +35,16 @@ def open_buckets(sums: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return add_up(sums, keys, F.min_by(order[-1], F.struct(*order)).alias("opened_by"))
 
 
-def release_on_next_bucket(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
+def release_on_next_bucket(
+    opened: DataFrame, keys: Sequence[str], about: int | None = None
+) -> DataFrame:
     """Release each bucket of ``open_buckets`` by the row that opens its key's next bucket.
 
     This is for buckets that never fall along the order, such as those of the arrival time. Only
     one row per bucket is ordered. ``reopening.release_on_greater_bucket`` takes any buckets.
     """
     successor = Following(F.col("opened_by"))
-    return scan(opened, keys, ["bucket_no"], released_by=successor).drop("opened_by")
+    return scan(opened, keys, ["bucket_no"], about, released_by=successor).drop("opened_by")
 
 
 def release_on_marker(

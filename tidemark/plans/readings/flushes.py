@@ -181,7 +181,9 @@ def _file_and_release(sums: DataFrame, batch: MicroBatch, is_marker: Column) ->
         for name, matches in of_parity.items()
     }
     high_water = RunningMax(F.col("event_ms"), inclusive=False)
-    scanned = scan(sums, [], ORDER, batch.size, high_water=high_water, **next_markers)
+    # As one key, a small micro-batch is left uncut. Only an aggregate shares its task.
+    whole = sums.withColumn("feed", F.lit(0))
+    scanned = scan(whole, ["feed"], ORDER, batch.size, high_water=high_water, **next_markers)
 
     watermark = floor_div(F.greatest("high_water", F.lit(batch.high_water.before)), BUCKET_MS)
     own_marker = (F.when(matches, F.col(name)) for name, matches in of_parity.items())

@@ -39,8 +39,9 @@ class MergedTable:
 
     def read(self, up_to: int | None = None, only: Transform | None = None) -> DataFrame:
         """The rows after batch ``up_to``, or after the last. ``only`` first picks some keys."""
-        stored = self._read(self._layers(up_to))
-        return self._combine(only(stored) if only else stored)
+        layers = self._layers(up_to)
+        stored = self._read(layers)
+        return self._combine(only(stored) if only else stored) if layers else stored
 
     def batches(self) -> list[int]:
         """The batches whose layers are still stored, oldest first."""

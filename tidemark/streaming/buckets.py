@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import buckets
+from tidemark.operators.ordering import WHOLE_KEY_ROWS
 from tidemark.operators.reopening import release_on_greater_bucket
 from tidemark.operators.rows import split_by
 from tidemark.streaming.steps import KeyedRows, MicroBatch
@@ -27,8 +28,10 @@ def flush_on_next_bucket(
     """Release a key's bucket when a later one opens, for buckets that never fall."""
 
     def release(known: DataFrame) -> DataFrame:
-        opened = batch.cache(buckets.open_buckets(known, keys, order))
-        return buckets.release_on_next_bucket(opened, keys)
+        opened = buckets.open_buckets(known, keys, order)
+        if batch.size is not None and batch.size <= WHOLE_KEY_ROWS:
+            return buckets.release_on_next_bucket(opened, keys, batch.size)
+        return buckets.release_on_next_bucket(batch.cache(opened), keys)
 
     return _flush_touched(sums, batch, keys, release, F.isnotnull("released_by"))
 

@@ -126,15 +126,14 @@ class MicroBatch:
 
     def recall(self, state: KeyedRows, touched: DataFrame, at_most: int | None) -> DataFrame:
         """What ``state`` holds for the keys of ``touched``, which has ``at_most`` so many rows."""
-        wanted = touched.select(F.struct(*state.keys).alias("_key")).distinct()
-        if at_most is None or at_most > MAX_BROADCAST_KEYS:
-            at_most = self.cache(wanted).count()
-        if at_most <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
-        same_key = F.struct(*state.keys) == F.col("_key")
+        key = F.struct(*state.keys)
 
         def of_touched_keys(stored: DataFrame) -> DataFrame:
-            return stored.join(wanted, same_key, "left_semi")
+            wanted = touched.select(key.alias("_key")).distinct()
+            is_few = at_most is not None and at_most <= MAX_BROADCAST_KEYS
+            if is_few or self.cache(wanted).count() <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(wanted)
+            return stored.join(wanted, key == F.col("_key"), "left_semi")
 
         return self._keyed(state).read(self.number - 1, of_touched_keys).drop("_batch")
 
