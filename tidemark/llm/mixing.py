@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import Columns, annotate
@@ -19,9 +19,13 @@ from tidemark.llm.joins import broadcast_if_small, row_key, take_rows
 from tidemark.llm.subset_sum import fit_budget
 from tidemark.llm.words import NOT_SPACE, count_words
 from tidemark.operators.ordering import scan
+from tidemark.operators.rows import split_by
 from tidemark.operators.scans import RunningSum
 from tidemark.storage import Keeper, materialize, temporary_tables
 
+# The documents of one source and size are dealt at random into this many lots.
+LOTS = 64
+
 # Adds ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -83,16 +87,14 @@ def plan_mix(
     if not size:
         rows = annotate(rows, "text", "size bigint", _word_counts)
     with temporary_tables(docs.sparkSession) as keep:
-        rows = keep(rows.drop("text").withColumn("ticket", F.xxhash64(F.lit(seed), "key")))
-        histogram = keep(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
-        sources = keep(histogram.groupBy("source").agg(F.expr("sum(size * documents) source_size")))
+        ticket = F.xxhash64(F.lit(seed), "key")
+        rows = keep(rows.drop("text").withColumns({"ticket": ticket, "lot": F.pmod(ticket, LOTS)}))
+        lots = keep(rows.groupBy("source", "size", "lot").agg(F.count("*").alias("documents")))
+        histogram = lots.groupBy("source", "size").agg(F.sum("documents").alias("documents"))
+        sources = keep(lots.groupBy("source").agg(F.expr("sum(size * documents) AS source_size")))
         targets = _targets(weights(sources), budget, max_epochs, keep)
-        quotas = keep(_quotas(histogram, targets, seed))
-
-        ranked = scan(rows, ["source", "size"], ["ticket"], place=RunningSum(F.lit(1)))
-        same_class = F.expr("source <=> quota_source AND size = quota_size")
-        copies = F.col("epochs") + (F.col("place") <= F.col("extra")).cast("bigint")
-        plan = ranked.join(broadcast_if_small(quotas), same_class).withColumn("copies", copies)
+        drawn = _draw(rows, lots, _quotas(histogram, targets, seed), keep)
+        plan = drawn.withColumn("copies", F.col("epochs") + F.col("drawn").cast("bigint"))
         return materialize(
             plan.select(
                 F.col("id").alias(id_column),
@@ -143,6 +145,26 @@ def _targets(sources: DataFrame, budget: int | None, max_epochs: int, keep: Keep
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _draw(rows: DataFrame, lots: DataFrame, quotas: DataFrame, keep: Keeper) -> DataFrame:
+    """Join each row to its quota, and mark ``extra`` rows of each source and size as ``drawn``.
+
+    Lots are taken whole for as long as they fit. Only the rows of the next one need to be ranked.
+    """
+    same_class = F.expr("source <=> quota_source AND size = quota_size")
+    so_far = F.sum("documents").over(Window.partitionBy("source", "size").orderBy("lot"))
+    edges = keep(
+        lots.withColumn("before", so_far - F.col("documents"))
+        .join(quotas, same_class & F.expr("before <= extra"))
+        .groupBy(*quotas.columns)
+        .agg(F.max("lot").alias("last_lot"), F.expr("min(extra - before) AS from_last_lot"))
+    )
+    placed = rows.join(broadcast_if_small(edges), same_class)
+    contested, decided = split_by(placed, F.expr("lot = last_lot"))
+    ranked = scan(contested, ["source", "size"], ["ticket"], place=RunningSum(F.lit(1)))
+    ranked = ranked.withColumn("drawn", F.expr("place <= from_last_lot")).drop("place")
+    return ranked.unionByName(decided.withColumn("drawn", F.expr("lot < last_lot")))
+
+
 def _quotas(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Per source and size: the ``epochs`` of all its documents, and how many get an ``extra``."""
 
