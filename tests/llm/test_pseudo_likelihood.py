@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, numbered, spaced_words, table, with_clashes
 from tests.support import rows_of
+from tidemark.llm import pseudo_likelihood
 from tidemark.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
 from tidemark.llm.queries import masked_lm_scores
 from tidemark.llm.window_network import WindowNetwork
@@ -74,6 +75,13 @@ def test_an_untrained_model_scores_by_the_exact_counts_of_all_tokens(spark, max_
         assert log_likelihood == pytest.approx(sum(map(log_shares.get, words)), abs=1e-5 * n_tokens)
 
 
+def test_the_shape_of_the_tree_of_sums_does_not_change_the_model(spark, monkeypatch):
+    docs = spark.range(200, numPartitions=5).selectExpr("concat('a b', id % 7, ' c') AS text")
+    flat = fit_masked_model(docs, rounds=1).predictor.parameters
+    monkeypatch.setattr(pseudo_likelihood, "UPDATES_PER_SUM", 2)
+    assert np.array_equal(fit_masked_model(docs, rounds=1).predictor.parameters, flat)
+
+
 def test_training_on_the_stored_documents_improves_on_their_word_counts(sample):
     scored = sample.run(masked_lm_scores)
     texts = sample.rows("SELECT text FROM documents")

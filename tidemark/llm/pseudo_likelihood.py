@@ -11,7 +11,7 @@ joined, which cannot be skewed, as each of them is rare.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from operator import add
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ OWN_CLASSES, OWN_EMBEDDINGS = 48, 4096
 POSITIONS_PER_STEP = 2048
 # Updates are added up as integers in these units, so their order cannot change the model.
 UPDATE_UNIT = 2.0**-44
+UPDATES_PER_SUM = 16
 
 
 class Vocabulary:
@@ -191,7 +192,19 @@ def _train_round(texts: DataFrame, predictor: Predictor, rate: float) -> Predict
         weighted = np.append(moved, 1.0) * (tokens / predictor.vocabulary.total / UPDATE_UNIT)
         yield pa.record_batch({"update": [weighted.round().astype(np.int64).tobytes()]})
 
-    updates = texts.mapInArrow(update, "update binary").rdd
-    summed = updates.map(lambda row: np.frombuffer(row[0], np.int64)).treeReduce(add, depth=3)
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        parts = (part.as_py() for batch in batches for part in batch["update"])
+        nothing = np.zeros(length, np.int64)
+        return sum((np.frombuffer(part, np.int64) for part in parts), nothing)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"update": [add_up(batches).tobytes()]})
+
+    length, tasks = len(predictor.parameters) + 1, texts.rdd.getNumPartitions()
+    updates = texts.mapInArrow(update, "update binary")
+    while tasks > UPDATES_PER_SUM:
+        tasks = ceil(tasks / UPDATES_PER_SUM)
+        updates = updates.repartition(tasks).mapInArrow(merge, "update binary")
+    summed = add_up(updates.toArrow().to_batches())
     average = summed[:-1] / max(summed[-1], 1)
     return replace(predictor, parameters=(predictor.parameters + average).astype(np.float32))
