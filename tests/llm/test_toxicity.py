@@ -94,6 +94,14 @@ def test_odd_and_repeated_rows_are_harmless(spark, model):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_a_handful_of_examples_is_modelled_word_by_word(spark):
+    texts = [f"you {('friend', 'zwurf')[n % 2]} number {n}" for n in range(12)]
+    labels = table(spark, [(n, n % 2) for n in range(12)], LABELS)
+    model = fit_toxicity(numbered(spark, texts), labels)
+    scored = by_id(score_toxicity(numbered(spark, ["you friend", "you zwurf"]), model))
+    assert scored[0].score < 0.5 <= scored[1].score
+
+
 @pytest.mark.parametrize("labels, score", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_with_one_class_or_none_every_text_gets_the_same_score(spark, labels, score):
     docs = numbered(spark, ["some words", "other words"])

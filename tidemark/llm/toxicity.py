@@ -8,6 +8,7 @@ telling is counted together with the others of its stem, if that is telling, or
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,14 @@ SCORES = (
 # The symbols before a text and for pooled words. Those of words and stems follow.
 START, POOLED = 0, 1
 STEM_LETTERS = 4
-# An expression is telling if it is, beyond chance, over this many times as usual in toxic text.
-TELLING_RATIO = 1.5
-# A word is common if it has this share of a class, or if pairs of such words would occur so often.
-COMMON_SHARE, COMMON_PAIRS = 0.01, 10
+# How many times as usual in toxic text a telling expression is: as seen, and beyond chance. Milder
+# differences mostly reflect the topics and languages of the examples.
+SEEN_RATIO, PROVEN_RATIO = 8.0, 2.0
+# A word is common if a pair of such words can be expected this often even in the smaller class.
+COMMON_PAIRS = 10
 # A margin is weighed as if the text had this many neutral words more, as short texts are noisy.
 NEUTRAL_WORDS = 50
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,18 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    @classmethod
+    def from_counts(
+        cls, alphabet: Alphabet, order: int, discount: float, counts: pd.DataFrame
+    ) -> "ToxicityModel":
+        sums = counts.groupby("gram").sum()
+        toxic, ordinary = sums["toxic"].to_numpy(), sums["ordinary"].to_numpy()
+        levels = (
+            levels_of(sums.index.to_numpy(), occurrences, order, len(alphabet))
+            for occurrences in (toxic + ordinary, toxic, ordinary)
+        )
+        return cls(alphabet, *levels, discount)
+
     def class_probabilities(self, grams: np.ndarray) -> list[np.ndarray]:
         """Each n-gram's conditional probability in toxic and in ordinary text."""
         uniform = np.full(len(grams), 1 / len(self.alphabet))
@@ -102,6 +117,7 @@ def fit_toxicity(
     label: str = "toxic",
     order: int = 2,
     discount: float = 0.75,
+    miss_cost: float = 2.0,
     max_training_bytes: int = 32 << 20,
     max_symbols: int = 50_000,
     seed: int = 0,
@@ -112,29 +128,35 @@ def fit_toxicity(
     ``max_training_bytes``, half of them for each class, which also bounds the model. Rows with a
     null id or label are ignored, and a repeated text counts once for each label that it has.
     With no toxic example every score is 0; with only toxic ones, every text with words scores 1.
+
+    A score of 0.5 falls where errors on the sample cost least, with a missed toxic text counting
+    as ``miss_cost`` false alarms.
     """
     if not 0 < discount <= 1 or order < 1 or (max_symbols + POOLED + 1) ** order >= 2**63:
         raise ValueError("need 0 < discount <= 1, and n-grams that fit in 63 bits")
     marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("boolean").alias("label"))
     labelled = with_lots(docs, text, seed, id=id_column).join(broadcast_if_small(marks), "id")
     with temporary_tables(docs.sparkSession) as keep:
-        sample = keep(draw_by_label(labelled, max_training_bytes))
+        fold = F.pmod(F.xxhash64("text"), FOLDS)
+        sample = keep(draw_by_label(labelled, max_training_bytes).withColumn("fold", fold))
         alphabet = _choose_alphabet(sample, max_symbols, keep)
-        grams, toxic, ordinary = _count_grams(sample, alphabet, order)
-        shared, toxic, ordinary = (
-            levels_of(grams, counts, order, len(alphabet))
-            for counts in (toxic + ordinary, toxic, ordinary)
+        counts = _count_grams(sample, alphabet, order)
+        model_of = partial(ToxicityModel.from_counts, alphabet, order, discount)
+        # A model knows its own n-grams too well, so each fold is judged by a model of the others.
+        judged = (
+            score_toxicity(sample.where(f"fold = {n}"), model_of(counts[counts["fold"] != n]))
+            for n in range(FOLDS)
         )
-        model = ToxicityModel(alphabet, shared, toxic, ordinary, discount)
-        scored = score_toxicity(sample, model).select("margin", "label").toArrow()
-    slope, intercept = _fit_curve(scored["margin"].to_numpy(), scored["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+        scored = reduce(DataFrame.union, judged).select("margin", "label").toArrow()
+    margins, is_toxic = (column.to_numpy() for column in scored.columns)
+    slope, intercept = _fit_curve(margins, is_toxic, miss_cost)
+    return replace(model_of(counts), slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``n_words``, each model's log-likelihood per word, their ``margin`` and a ``score``.
 
-    The score runs from 0 to 1, and from 0.5 on a text is more likely toxic than not. A null text
+    The score runs from 0 to 1, and from 0.5 on a text is to be taken as toxic. A null text
     or one without words scores 0. Each row is scored on its own, so repeated rows stay and tie.
     """
     return annotate(docs, text, SCORES, model.describe)
@@ -159,7 +181,7 @@ def _word_pairs(batch: pa.RecordBatch) -> Columns:
 
 
 def _choose_alphabet(sample: DataFrame, max_symbols: int, keep: Keeper) -> Alphabet:
-    """The common words, and the telling words and stems.
+    """The common words and the telling words and stems, or all words if nothing is telling.
 
     An expression counts once for each different word before it, so that near copies of one toxic
     text do not make all of its words look toxic.
@@ -169,7 +191,7 @@ def _choose_alphabet(sample: DataFrame, max_symbols: int, keep: Keeper) -> Alpha
         pairs.distinct()
         .unpivot("label", ["word", "stem"], "kind", "expression")
         .groupBy("kind", "expression")
-        .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary"))
+        .agg(*_class_counts())
     )
     toxic, ordinary, is_word = F.col("toxic"), F.col("ordinary"), F.col("kind") == "word"
     words, all_toxic, all_ordinary = (
@@ -178,11 +200,13 @@ def _choose_alphabet(sample: DataFrame, max_symbols: int, keep: Keeper) -> Alpha
     if not all_toxic or not all_ordinary:
         return Alphabet(pd.Index([], dtype=np.int64))
 
-    share = min(COMMON_SHARE, math.sqrt(COMMON_PAIRS / min(all_toxic, all_ordinary)))
+    share = math.sqrt(COMMON_PAIRS / min(all_toxic, all_ordinary))
     common = is_word & (F.greatest(toxic / all_toxic, ordinary / all_ordinary) >= share)
-    evidence = _surprise(toxic, ordinary, TELLING_RATIO * all_toxic / all_ordinary)
+    odds = all_toxic / all_ordinary
     # Chance alone would carry less than one of all the words over this bar.
-    chosen = counts.where(common | (evidence > math.log(words)))
+    is_proven = _surprise(toxic, ordinary, PROVEN_RATIO * odds) > math.log(words)
+    telling = is_proven & (toxic > SEEN_RATIO * odds * ordinary)
+    chosen = counts.where(is_word if counts.where(telling).isEmpty() else common | telling)
     best = chosen.orderBy((toxic + ordinary).desc(), "expression").limit(max_symbols)
     return Alphabet(pd.Index(np.unique(best.toArrow()["expression"].to_numpy())))
 
@@ -197,26 +221,24 @@ def _surprise(here: Column, there: Column, odds: float) -> Column:
     return F.when(here > there * odds, ratio).otherwise(0.0)
 
 
-def _count_grams(sample: DataFrame, alphabet: Alphabet, order: int) -> list[np.ndarray]:
-    """The distinct n-grams, and how often each occurs in toxic and in ordinary texts."""
+def _count_grams(sample: DataFrame, alphabet: Alphabet, order: int) -> pd.DataFrame:
+    """How often each ``gram`` occurs in the ``toxic`` and ``ordinary`` texts of each ``fold``."""
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def occurrences(batch: pa.RecordBatch) -> Columns:
         words = _split(batch["text"])
-        places, grams = pd.factorize(alphabet.grams(words, order))
-        is_toxic = batch["label"].to_numpy(zero_copy_only=False)[words.owners]
-        return {
-            "gram": grams,
-            "toxic": np.bincount(places[is_toxic], minlength=len(grams)),
-            "ordinary": np.bincount(places[~is_toxic], minlength=len(grams)),
-        }
+        origins = {name: batch[name].take(words.owners) for name in ("fold", "label")}
+        return {"gram": alphabet.grams(words, order), **origins}
+
+    grams = gather(sample, "gram bigint, fold bigint, label boolean", occurrences)
+    return grams.groupBy("gram", "fold").agg(*_class_counts()).toArrow().to_pandas()
+
 
-    partial = gather(sample, "gram bigint, toxic bigint, ordinary bigint", count)
-    counts = partial.groupBy("gram").sum("toxic", "ordinary").toArrow()
-    return [column.to_numpy() for column in counts.columns]
+def _class_counts() -> tuple[Column, Column]:
+    return F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("ordinary")
 
 
-def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve that passes a half at the cut with fewest errors.
+def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray, miss_cost: float) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve that passes a half at the least costly cut.
 
     A plain logistic fit would let a few wrong labels flatten the curve and shift that point.
     """
@@ -226,7 +248,7 @@ def _fit_curve(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]
     toxic, ordinary = np.bincount(places, is_toxic), np.bincount(places, ~is_toxic)
     # The cut above all margins is the best one if they tell nothing about the labels.
     cuts = (distinct + np.append(distinct[1:], distinct[-1] + 1)) / 2
-    cut = cuts[np.cumsum(toxic - ordinary).argmin()]
+    cut = cuts[np.cumsum(miss_cost * toxic - ordinary).argmin()]
 
     def loss(slope: float) -> float:
         logits = slope * (distinct - cut)
