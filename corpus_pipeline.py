@@ -25,7 +25,7 @@ MIN_LANGUAGE_SCORE = 0.45
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a model of the folder's labelled documents finds more likely toxic than not."""
+    """Remove what a model of the folder's labelled documents takes for toxic."""
     scored = score_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir))
     return _unwrapped(scored, F.col("score") < MAX_TOXICITY)
 
