@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from tidemark.llm.arrays import chunks
 
 # Working arrays take some 30 times the size of the text that they are made from.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# An Arrow batch is held several times over outside the heap, in the JVM and in the Python worker.
+BATCH_BYTES, BATCH_BYTES_SETTING = 4 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -31,6 +33,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep batches of text small, unless the session has a limit of its own.
+
+    Results are lazy, so the setting has to stay in the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def annotate(
     docs: DataFrame,
     text: str,
@@ -42,6 +53,7 @@ def annotate(
 
     Only the text travels to Python, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -65,6 +77,7 @@ def gather(
     rows: DataFrame, schema: str, extract: Callable[[pa.RecordBatch], Columns]
 ) -> DataFrame:
     """The rows that ``extract`` makes, in any number, from each slice of a table with ``text``."""
+    limit_arrow_batches(rows.sparkSession)
     result = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
