@@ -9,6 +9,7 @@ from tidemark.sinks.folders import Output
 from tidemark.sources.feeds import read_feed
 from tidemark.sources.tables import READINGS, TIMED_READINGS, Table
 from tidemark.streaming.keyed import KeyedFunction, process_by_key
+from tidemark.streaming.packs import PACK_ROWS
 from tidemark.streaming.runs import deliver
 
 REMINDERS = Output("reminders", "source_id bigint, time timestamp, seen bigint")
@@ -135,3 +136,36 @@ def test_maps_timers_and_the_watermark_of_a_disordered_stream_survive_restarts(s
         (4, 1, 3100, True, None),
         (5, 1, 3100, False, 18),
     ]
+
+
+def test_timers_that_their_own_micro_batch_passes_are_never_stored(spark, feed):
+    silent = [(n, n % 5, at(n), 1, n) for n in range(50)]
+    feed.land(TIMED_READINGS, *silent, (50, 9, at(50), 1, 10_000))
+    run_reordering(spark, feed.run)
+    assert feed.delivered(REORDERED, "reading_id", "total") == [(n, n // 5 + 1) for n in range(50)]
+    for stored in ({"readRegisteredTimers": True}, {"stateVarName": "entries"}):
+        state = spark.read.format("statestore").options(batchId=0, **stored)
+        assert state.load(f"{feed.run.restart}/keyed/progress").count() == 1
+
+
+def test_a_busy_key_keeps_its_order_across_files_and_packs(spark, feed):
+    places = Output("places", "reading_id bigint, place bigint")
+
+    class Places(KeyedFunction):
+        state_schema = "seen bigint"
+        output_schema = places.schema
+
+        def on_record(self, record, context):
+            [seen] = context.state or [0]
+            context.emit(record.reading_id, seen)
+            context.state = (seen + 1,)
+
+    count = 5 * PACK_ROWS
+    for first in range(3):
+        feed.land(READINGS, *((n, 1, at(0), n or None) for n in reversed(range(first, count, 3))))
+    stream = read_feed(spark, READINGS, feed.run)
+    placed = process_by_key(
+        stream, Places(), feed.run, keys=["source_id"], order=["num"], clock="arrival"
+    )
+    deliver(placed, places, feed.run)
+    assert feed.delivered(places) == [(n, n) for n in range(count)]

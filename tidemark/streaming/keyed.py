@@ -12,6 +12,7 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from heapq import heappop, heappush
+from itertools import zip_longest
 from typing import Any
 
 import pyarrow as pa
@@ -23,10 +24,11 @@ from pyspark.sql.streaming.stateful_processor import (
     StatefulProcessorHandle,
     TimerValues,
 )
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tidemark.operators.watermarks import with_high_water
 from tidemark.sinks.folders import BatchFolder, Output
+from tidemark.streaming.packs import KEY_HASH, PACK_COLUMNS, PACK_ROWS, pack, unpack
 from tidemark.streaming.runs import StreamRun, deliver
 from tidemark.streaming.steps import MicroBatch, run_steps
 from tidemark.streaming.windows import END_OF_TIME, with_watermark
@@ -119,8 +121,11 @@ def process_by_key(
     record behind the watermark is handled like any other. Without a clock the wall clock is used,
     in whole milliseconds, and the job must be run with ``wall_clock``.
 
-    Handlers are sequential, and a key's records of one micro-batch are sorted in memory. Thin
-    out a busy key with ``combine_in_tasks``, or limit the micro-batch.
+    Timers that the ``clock_after`` of a key's last record has reached fire in the same micro-batch,
+    so neither they nor the entries that they remove are ever stored.
+
+    Handlers are sequential, and a key's packed records and its results of one micro-batch are held
+    in memory. Thin out a busy key with ``combine_in_tasks``, or limit the micro-batch.
     """
     records = stream.withColumns({name: F.unix_micros(name) for name in _instants(stream.schema)})
     if clock is not None:
@@ -131,12 +136,16 @@ def process_by_key(
         records = with_watermark(records.withColumn("_time", shown), "_time", run).drop("_time")
 
     output = StructType.fromDDL(function.output_schema)
-    results = records.groupBy(*keys).transformWithState(
-        _Processor(function, stream.columns, order, clock),
-        _as_micros(function.output_schema),
+    slack = run.slack // timedelta(milliseconds=1)
+    processor = _Processor(function, stream.columns, order, clock, clock_after, slack)
+    packs = _packed(records, keys, processor.order)
+    columns = packs.groupBy(*keys).transformWithState(
+        processor,
+        _as_arrays(processor.output_schema),
         outputMode="Append",
         timeMode="ProcessingTime" if clock is None else "EventTime",
     )
+    results = columns.select(F.inline(F.arrays_zip(*columns.columns))).toDF(*output.names)
     return results.withColumns({name: F.timestamp_micros(name) for name in _instants(output)})
 
 
@@ -164,7 +173,8 @@ def run_in_event_time(
     def stamp(catch_up: Callable[[], None]) -> None:
         def step(rows: DataFrame, batch: MicroBatch) -> None:
             marked = with_high_water(rows, time, order, batch.high_water.before)
-            before, after = (F.col(name) - delay for name in ("high_water_before", "high_water"))
+            before = F.col("high_water_before") - delay
+            after = F.lit(batch.high_water.after).cast("bigint") - delay
             stamps = before.alias("watermark"), after.alias("watermark_after")
             relay.publish(batch.number, marked.select(*rows.columns, *stamps))
             catch_up()
@@ -200,12 +210,23 @@ def combine_in_tasks(stream: DataFrame, combine: Callable[[pa.Table], pa.Table])
 
 
 class _Processor(StatefulProcessor):
-    """Reads a key's state and timers once per micro-batch, and writes back what has changed."""
+    """Reads a key's state and timers once per micro-batch, and writes back what has changed.
+
+    It takes packs of records, and returns many results at a time, as one array per column.
+    """
 
     def __init__(
-        self, function: KeyedFunction, columns: list[str], order: Sequence[str], clock: str | None
+        self,
+        function: KeyedFunction,
+        columns: list[str],
+        order: Sequence[str],
+        clock: str | None,
+        clock_after: str | None,
+        slack: int,
     ):
-        self.function, self.columns, self.order, self.clock = function, columns, order, clock
+        self.function, self.columns = function, columns
+        self.order = [columns.index(name) for name in (clock, *order) if name]
+        self.clock, self.clock_after, self.slack = clock, clock and clock_after, slack
         self.state_schema = _as_micros(function.state_schema)
         self.output_schema = _as_micros(function.output_schema)
         self.map_schemas = [_as_micros(schema) for schema in function.map_schemas or ()]
@@ -213,7 +234,7 @@ class _Processor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._record = namedtuple("Record", self.columns)
-        self._output = Row(*self.output_schema.names)
+        self._output = Row(*_as_arrays(self.output_schema).names)
         self._state = handle.getValueState("state", self.state_schema)
         self._map = self.map_schemas and handle.getMapState("entries", *self.map_schemas)
         self._woken: set[tuple] = set()
@@ -228,12 +249,16 @@ class _Processor(StatefulProcessor):
 
         reached = self._reached(timerValues)
         context.advance(reached, self.function.on_timer)
-        for record in sorted(map(self._record._make, rows), key=self._position):
+        record, results = None, []
+        for record in map(self._record._make, unpack(rows, self.order)):
             time = getattr(record, self.clock) if self.clock else reached
             context.advance(time, self.function.on_timer)
             context.now = time
             self.function.on_record(record, context)
+            if len(context.emitted) >= PACK_ROWS:
+                results += self._take_emitted(context)
         context.advance(context.watermark, self.function.on_timer)
+        context.advance(self._reached_after(record), self.function.on_timer)
 
         if context.state is not None:
             self._state.update(tuple(context.state))
@@ -244,7 +269,7 @@ class _Processor(StatefulProcessor):
             self._handle.deleteTimer(self._to_spark(due))
         for due in context.timers - timers:
             self._handle.registerTimer(self._to_spark(due))
-        return (self._output(*values) for values in context.emitted)
+        return iter(results + self._take_emitted(context))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -255,9 +280,13 @@ class _Processor(StatefulProcessor):
         self._woken.add(key)
         return self.handleInputRows(key, (), timerValues)
 
-    def _position(self, record: Any) -> list[tuple]:
-        values = (getattr(record, name) for name in (self.clock, *self.order) if name)
-        return [(value is not None, value) for value in values]
+    def _take_emitted(self, context: KeyContext) -> list[Row]:
+        results, names = [], self.output_schema.names
+        for start in range(0, len(context.emitted), PACK_ROWS):
+            columns = zip_longest(names, *context.emitted[start : start + PACK_ROWS])
+            results.append(self._output(*(values for _, *values in columns)))
+        context.emitted.clear()
+        return results
 
     def _save_entries(self, before: dict, after: dict) -> None:
         for name in before.keys() - after.keys():
@@ -272,6 +301,11 @@ class _Processor(StatefulProcessor):
         watermark = times.getCurrentWatermarkInMs()
         return self._from_spark(watermark) if watermark > 0 else None
 
+    def _reached_after(self, record: Any) -> int | None:
+        """A time that the next micro-batch's watermark is sure to reach."""
+        after = getattr(record, self.clock_after) if record and self.clock_after else None
+        return None if after is None else after - self.slack
+
     def _from_spark(self, millis: int) -> int:
         return millis - CLOCK_ORIGIN if self.clock else millis * 1000
 
@@ -282,6 +316,13 @@ class _Processor(StatefulProcessor):
         return millis
 
 
+def _packed(records: DataFrame, keys: Sequence[str], order: Sequence[int]) -> DataFrame:
+    key = records.select(*keys).schema.toNullable()
+    schema = StructType([*key, *(StructField(name, BinaryType()) for name in PACK_COLUMNS)])
+    hashed = records.withColumn(KEY_HASH, F.xxhash64(F.struct(*keys)))
+    return hashed.mapInArrow(partial(_combine_batches, partial(pack, key.names, order)), schema)
+
+
 def _combine_batches(
     combine: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -300,6 +341,11 @@ def _instants(schema: StructType) -> list[str]:
     return [column.name for column in schema if column.dataType.typeName() == "timestamp"]
 
 
+def _as_arrays(schema: StructType) -> StructType:
+    types = (ArrayType(column.dataType) for column in schema)
+    return StructType([StructField(f"column_{place}", each) for place, each in enumerate(types)])
+
+
 def _as_micros(columns: str) -> StructType:
     schema = StructType.fromDDL(columns)
     longs = {name: StructField(name, LongType()) for name in _instants(schema)}
