@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_of, stored_rows, wait_until, write_table
-from tidemark.plans.fraud import alerts
+from tidemark.plans.fraud import alerts, live
 from tidemark.plans.fraud.live import run_live_fraud_alerts
 from tidemark.plans.fraud.rule import FraudRule
 from tidemark.plans.fraud.watch_list import WatchList, run_alerts_to_writer
@@ -284,6 +284,43 @@ def test_a_live_match_expires_by_the_wall_clock_while_the_feed_is_silent(feed):
     assert feed.delivered(alerts.ALERTS, "record_id") == [(4,)]
 
 
+def test_live_handlers_see_only_small_last_payments_and_pairs_survive_restarts(
+    spark, feed, monkeypatch
+):
+    class OnlySmall(live.PendingSmallPayment):
+        def on_record(self, record, context):
+            if record.record_id not in (1, 2, 3):
+                raise ValueError(f"payment {record.record_id} needs no timer")
+            super().on_record(record, context)
+
+    monkeypatch.setattr(live, "PendingSmallPayment", OnlySmall)
+    feed.land(PAYMENTS, *(payment(n, n, 0, 0.5) for n in (1, 2, 3, 4)))
+    feed.land(PAYMENTS, payment(5, 4, 1, 20.0), payment(6, 5, 1, 20.0))
+    job = partial(run_live_fraud_alerts, spark, feed.run, FraudRule(within=timedelta(hours=1)))
+    job()
+    feed.land(PAYMENTS, payment(7, 1, 2, 600.0), payment(8, 2, 2, None))
+    job()
+    assert feed.carried("pending", "record_id") == [(3,)]
+
+    feed.lose_last_commit()
+    feed.land(PAYMENTS, *(payment(10 + n, n, 3, 600.0) for n in (1, 2, 3, 4, 5)))
+    job()
+    assert feed.delivered(alerts.ALERTS, "record_id") == [(7,), (13,)]
+
+
+def test_a_live_payment_that_was_followed_in_time_does_not_expire(spark, feed):
+    rule = FraudRule(within=timedelta(seconds=8))
+    feed.land(PAYMENTS, payment(1, 1, 0, 0.5), payment(2, 2, 0, 0.5))
+    feed.land(PAYMENTS, payment(3, 1, 1, 20.0))
+    run_live_fraud_alerts(spark, replace(feed.run, max_bytes_per_batch=1), rule)
+    time.sleep(rule.within.total_seconds())
+    feed.land(PAYMENTS, payment(4, 2, 2, 600.0))
+    run_live_fraud_alerts(spark, feed.run, rule)
+    assert feed.delivered(alerts.EXPIRED, "record_id") == [(2,)]
+    assert feed.delivered(alerts.ALERTS) == feed.carried("pending") == []
+    assert feed.state_rows(stateVarName="state") == 0
+
+
 def test_a_live_window_closes_while_the_feed_is_silent(feed):
     feed.land_text("a,b,a", "")
     with feed.polled_by(partial(streams.run_live_word_count, window=timedelta(seconds=1))):

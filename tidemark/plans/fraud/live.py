@@ -1,8 +1,9 @@
 """Fraud alerts on a live feed, with the wall clock and Spark's processing-time timers.
 
-The work is split so that a busy account does not slow the job down. Spark's keyed state sees only
-each account's last payments, and keeps the pending one and its timer. The matching runs on the
-whole micro-batch with the batch operator.
+The work is split so that neither a busy account nor a great many accounts slow the job down.
+Spark's keyed state sees only those last payments of an account that are small, and keeps their
+timers. The matching runs with the batch operator, on the whole micro-batch and the pending
+payments. These are carried until their account pays again or their timer fires.
 """
 
 from functools import partial
@@ -26,28 +27,20 @@ from tidemark.streaming.steps import MicroBatch, run_steps
 
 
 class PendingSmallPayment(KeyedFunction):
-    """Holds an account's last payment while it is small and its timer runs.
-
-    The payment is emitted once: for matching when the account pays again, or else as expired.
-    """
+    """Holds an account's latest small payment, and emits it when its timer fires."""
 
     state_schema = "record_id bigint, amount double, seen_at timestamp"
     output_schema = f"account_id bigint, {state_schema}, expired boolean"
 
     def __init__(self, rule: FraudRule):
-        self._small_below = rule.small_below
         self._within = micros(rule.within)
 
     def on_record(self, record: Any, context: KeyContext) -> None:
         if context.state is not None:
             *_, seen_at = context.state
-            if seen_at != context.now:
-                context.emit(*context.key, *context.state, False)
             context.delete_timer(seen_at + self._within)
-            context.clear_state()
-        if record.amount is not None and record.amount < self._small_below:
-            context.state = (record.record_id, record.amount, context.now)
-            context.set_timer(context.now + self._within)
+        context.state = (record.record_id, record.amount, context.now)
+        context.set_timer(context.now + self._within)
 
     def on_timer(self, context: KeyContext) -> None:
         context.emit(*context.key, *context.state, True)
@@ -62,8 +55,9 @@ def run_live_fraud_alerts(
     The payments of a micro-batch share one wall-clock time, and their arrival only orders them.
     """
     payments = account_payments(read_feed(spark, PAYMENTS, run))
-    remembered = process_by_key(
-        combine_in_tasks(payments, _last_per_account),
+    last_of_tasks = combine_in_tasks(payments, _last_per_account).repartition("account_id")
+    timed_out = process_by_key(
+        combine_in_tasks(last_of_tasks, _last_per_account).where(rule.is_small()),
         PendingSmallPayment(rule),
         run,
         keys=["account_id"],
@@ -72,13 +66,21 @@ def run_live_fraud_alerts(
     seen = with_processing_time(payments, "seen_at")
     pattern = rule.pattern(["seen_at", *PAYMENTS.arrival_order])
     expired_at = deadline(F.col("seen_at"), rule.within)
+    latest = F.max(F.struct(*pattern.order, "amount")).alias("last")
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
-        expired, current = split_by(batch.cache(rows), F.col("expired"))
+        fired, fresh = split_by(batch.cache(rows), F.col("expired"))
+        fresh = fresh.drop("expired")
+        pending = batch.resume("pending", fresh.limit(0))
+        # A timer finds nothing to expire if its account has paid again in the meantime.
+        expired = pending.join(fired, ["account_id", "seen_at"], "left_semi")
+        current = fresh.unionByName(pending.join(fired, ["account_id", "seen_at"], "left_anti"))
+        last = current.groupBy("account_id").agg(latest).select("account_id", "last.*")
+        batch.carry("pending", last.where(rule.is_small()))
         batch.emit(ALERTS, followed_by(current, pattern).withColumnRenamed("seen_at", "alerted_at"))
         batch.emit(EXPIRED, expired.withColumn("expired_at", expired_at))
 
-    both = seen.unionByName(remembered, allowMissingColumns=True)
+    both = seen.unionByName(timed_out, allowMissingColumns=True)
     run_steps(both, step, run, wall_clock=True)
 
 
