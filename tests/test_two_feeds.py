@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import Feed, at, rows_of
+from tests.support import Feed, at, rows_of, stored_rows
 from tidemark.plans.fraud.reviews import OUTCOMES, run_alert_reviews
 from tidemark.plans.payments.feeds import (
     FEED_ALERTS,
@@ -11,6 +11,7 @@ from tidemark.plans.payments.feeds import (
     run_payment_feeds,
 )
 from tidemark.sources.tables import FRAUD_REVIEWS, PAYMENT_LINES, PAYMENTS
+from tidemark.streaming.steps import MicroBatch
 
 DAY = 86_400
 
@@ -39,6 +40,32 @@ def test_a_lagging_line_still_comes_between_typed_payments(spark, feed, second):
     assert feed.delivered(REJECTED, "feed", "id") == [("payment_lines", 3), ("payments", 3)]
 
 
+def test_copies_count_once_and_only_small_payments_are_held_in_memory(
+    spark, feed, second, slicing, monkeypatch
+):
+    cache, cached = MicroBatch.cache, []
+
+    def counting_cache(batch, rows):
+        cached.append(cache(batch, rows).count())
+        return rows
+
+    monkeypatch.setattr(MicroBatch, "cache", counting_cache)
+    usual = [(n, 7, at(n), at(n), 2.0) for n in range(30)]
+    small, invalid = (30, 7, at(30), at(30), 0.0), (31, None, at(31), at(31), 2.0)
+    feed.land(PAYMENTS, *usual, *[small, invalid] * 2)
+    made = round(at(30).timestamp() * 1000)
+    # These lines, the corrupt one included, are made up for the test.
+    lines = [(1, at(32), f"7,{made},-0"), (2, at(33), f"7,{made},600"), (3, at(34), "made-up junk")]
+    second.land(PAYMENT_LINES, *lines * 10)
+    run_payment_feeds(spark, feed.last_run, second.run.input)
+
+    assert rows_of(read_feeds_report(spark, feed.run.output)) == [(7, at(0), 32, 660.0, 1)]
+    assert feed.delivered(FEED_ALERTS) == [("payment_lines", 2, 7, at(33))]
+    assert feed.delivered(REJECTED, "feed", "id") == [("payment_lines", 3), ("payments", 31)]
+    assert cached == [1]
+    assert stored_rows(f"{feed.run.restart}/working") == 0
+
+
 def test_an_alert_waits_until_it_is_decided_or_both_feeds_pass_its_deadline(spark, feed, second):
     small = [(10 + n, n, None, at(n), 0.5) for n in (1, 2, 3)]
     feed.land(PAYMENTS, *small, *((n, n, None, at(n + 5), 600.0) for n in (1, 2, 3)))

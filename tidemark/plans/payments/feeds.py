@@ -25,6 +25,10 @@ REJECTED = Output("quarantine", "feed string, id bigint, arrival timestamp, stat
 FEEDS = (PAYMENTS.name, PAYMENT_LINES.name)
 # Of rows that arrive together, typed payments come before lines.
 MERGED_ORDER = ("arrival", "is_line", "id")
+# Copies of a row are dropped as resends. Numbering them lets tasks share a great many copies.
+COPY_ORDER = (*MERGED_ORDER, "copy")
+# A sort is fastest when its first column settles most comparisons, as ``ts`` does.
+RESEND_KEYS = sorted(PAYMENT_IDENTITY, key=lambda name: name != "ts")
 
 
 def run_payment_feeds(
@@ -37,20 +41,23 @@ def run_payment_feeds(
     """
     report, pattern = _report(spark, run.output), rule.pattern(MERGED_ORDER)
     hour = floor_time(F.col("ts"), HOUR).alias("hour_start")
+    feed = F.when(F.col("is_line"), PAYMENT_LINES.name).otherwise(PAYMENTS.name)
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
-        merged = batch.cache(align_feeds(rows, batch, "arrival").distinct())
+        numbered = rows.drop("feed").withColumn("copy", F.monotonically_increasing_id())
+        merged = align_feeds(batch.store(numbered), batch, "arrival")
         valid, rejected = split_by(merged, F.expr("status = 'ok'"))
-        kept = drop_repeats(valid, batch, PAYMENT_IDENTITY, MERGED_ORDER, RESEND_MEMORY)
-        pairs = settle_pairs(batch.cache(kept), batch, pattern, ["feed", "ts"], whole_batch=False)
+        firsts = drop_repeats(valid, batch, RESEND_KEYS, COPY_ORDER, RESEND_MEMORY)
+        kept = batch.store(firsts.drop("status", "copy"))
+        pairs = settle_pairs(kept, batch, pattern, ["ts"], whole_batch=False)
         alerts = pairs.where("outcome = 'matched'").select("account_id", "next.*")
 
         spent = kept.select("account_id", hour, F.lit(1), to_cents(F.col("amount")), F.lit(0))
         alerted = alerts.select("account_id", hour, F.lit(0), F.lit(0), F.lit(1))
         changes = spent.union(alerted).toDF("account_id", "hour_start", "n", "cents", "alerts")
         batch.merge(report, changes)
-        batch.emit(FEED_ALERTS, alerts.withColumnRenamed("arrival", "alerted_at"))
-        batch.emit(REJECTED, rejected)
+        batch.emit(FEED_ALERTS, alerts.withColumns({"feed": feed, "alerted_at": F.col("arrival")}))
+        batch.emit(REJECTED, rejected.drop("copy").distinct().withColumn("feed", feed))
 
     run_steps(_both_feeds(spark, run, lines), step, run, order=("arrival", "id"), feeds=FEEDS)
 

@@ -11,6 +11,7 @@ A micro-batch reads only what its predecessor carried, and publishes each folder
 repeating it after a failure neither loses nor doubles a row.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -23,8 +24,10 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.ordering import Position
 from tidemark.operators.rows import split_by
+from tidemark.session import temporary_settings
 from tidemark.sinks.folders import BatchFolder, Output
 from tidemark.sinks.merged_table import MergedTable
+from tidemark.storage import FileSystem, materialize
 from tidemark.streaming.progress import ONLY_FEED, ProgressLog
 from tidemark.streaming.runs import StreamRun, end_signals, execute
 
@@ -32,6 +35,8 @@ from tidemark.streaming.runs import StreamRun, end_signals, execute
 SEED_BATCH = -1
 # Up to this many keys are broadcast to find their stored rows; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
+# Spark's default for timestamps in Parquet is converted value by value, on every pass.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # A caller's own sink: it is given the rows of a micro-batch and that batch's number.
 Writer = Callable[[DataFrame, int], None]
@@ -90,6 +95,7 @@ class MicroBatch:
         # Kept from batch to batch, as only the object that wrote a version may retire it.
         self._stores = {} if stores is None else stores
         self._cached: list[DataFrame] = []
+        self._removals: list[Callable[[], None]] = []
         self._resumed: dict[str, StructType] = {}
         self._writes: list[Callable[[], None]] = []
 
@@ -102,6 +108,18 @@ class MicroBatch:
         rows.select().write.format("noop").mode("append").save()
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``cache``, but in Parquet files below the restart location.
+
+        For most of a large micro-batch this is faster, and leaves executor memory to the sorts.
+        """
+        folder = f"{self._run.restart}/working/{uuid.uuid4().hex}"
+        files = FileSystem(self.spark, folder)
+        files.make_folder(folder)
+        self._removals.append(partial(files.discard, folder))
+        with temporary_settings(rows.sparkSession, PLAIN_TIMESTAMPS):
+            return materialize(rows, folder=folder)
+
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those carried as ``name``. Columns that were not carried are null."""
         if name in self._resumed:
@@ -165,6 +183,8 @@ class MicroBatch:
         finally:
             for rows in reversed(self._cached):
                 rows.unpersist()
+            for remove in self._removals:
+                remove()
 
     def _folder(self, path: str) -> BatchFolder:
         if path not in self._stores:
